@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from kelvinlake.schemas import WIRE_READING
 
-_DATE_AND_TIME = r"\A\d{4}-\d\d-\d\d[ T]\d\d:\d\d(?::\d\d(?:\.\d+)?)?"
+_TIME_KEY = '"timestamp"'
+_DATE_OR_SECONDS = _TIME_KEY + r'\s*:\s*(?:"\s*\d{4}-|-?\d{1,12}\b)'
 _QUOTED_NUMBER = r"\A *-?[0-9]+(?:[.,][0-9]+)? *\z"
 
-# Epoch seconds of the first and last moment of the years 1 to 9999.
-_CALENDAR_SECONDS = (-62_135_596_800, 253_402_300_799)
+# The years 1 to 9999 in epoch microseconds.
+_CALENDAR = (-62_135_596_800_000_000, 253_402_300_799_999_999)
 
 # Texts that Spark's JSON reader would take for infinity, though no sensor means that by them.
 _FALSE_INFINITIES = ("+INF", "-INF", "+Infinity")
@@ -17,21 +18,17 @@ _FALSE_INFINITIES = ("+INF", "-INF", "+Infinity")
 
 def wire_fields(payload: Column) -> Column:
     """The top-level fields of a payload as a struct; a field of the wrong type is null."""
-    return F.from_json(payload, WIRE_READING)
+    return F.from_json(payload, WIRE_READING, {"timeZone": "UTC"})
 
 
-def event_time(text: Column, payload: Column) -> Column:
-    """The instant meant by the ``timestamp`` field, whose text is ``text``.
+def event_time(value: Column, payload: Column) -> Column:
+    """The ``timestamp`` field, parsed as ``value``: a date and time, or seconds since the epoch.
 
-    A date with a time of day is in UTC unless it names a zone. An unquoted integer counts seconds
-    since the epoch; the payload is parsed again only to tell it from quoted digits.
+    Text is in UTC unless it names a zone. Spark's JSON reader would also put a bare time of day on
+    today's date and let a huge number wrap around; both give null here.
     """
-    seconds = F.from_json(payload, "timestamp BIGINT")["timestamp"]
-    return (
-        F.when(text.rlike(_DATE_AND_TIME + r"\z"), F.concat(text, F.lit("Z")).try_cast("timestamp"))
-        .when(text.rlike(_DATE_AND_TIME + " ?[A-Z+-]"), text.try_cast("timestamp"))
-        .when(text.try_cast("bigint").between(*_CALENDAR_SECONDS), F.timestamp_seconds(seconds))
-    )
+    well_formed = payload.rlike(_DATE_OR_SECONDS) | ~payload.contains(_TIME_KEY)
+    return F.when(F.unix_micros(value).between(*_CALENDAR) & well_formed, value)
 
 
 def temperature(value: Column, payload: Column) -> Column:

@@ -55,8 +55,8 @@ INSPECTIONS = schema(
     inspection_id=LONG, device_id=LONG, inspected_at=TIMESTAMP, found_faulty=BOOLEAN
 )
 
-# The JSON object that a sensor sends. Its time has several spellings, so it is read as text.
-WIRE_READING = schema(timestamp=STRING, deviceId=INT, temperature=DOUBLE)
+# The JSON object that a sensor sends.
+WIRE_READING = schema(timestamp=TIMESTAMP, deviceId=INT, temperature=DOUBLE)
 
 # A bronze reading remembers how it came in and, if that was by bus, its place there.
 BRONZE = schema(READINGS, origin=STRING, partition_id=LONG, sequence_number=LONG)
