@@ -14,7 +14,7 @@ from kelvinlake.plans.bronze import (
     decoded_messages,
 )
 from kelvinlake.schemas import BRONZE, READINGS
-from kelvinlake.storage.merge import cached
+from kelvinlake.storage.merge import cached, latest_rows
 from kelvinlake.storage.table import Table
 from kelvinlake.storage.workspace import ScratchWorkspace
 
@@ -37,28 +37,25 @@ def merge_replay(
         def merged(stored: DataFrame) -> DataFrame:
             keyless = stored.unionByName(as_bronze(replay, FROM_BUS)).where(~keyed)
             quarantine.append(keyless.exceptAll(quarantine.read()))
-            new = replay.withColumn("origin", F.lit(FROM_BUS))
-            return _one_per_key(stored.unionByName(new, allowMissingColumns=True).where(keyed))
+            return _one_per_key(stored.where(keyed), replay.where(keyed))
 
         other_dates = bronze.snapshot().live if whole_table else ()
         bronze.rewrite({*bronze.dates_of(replay), *other_dates}, merged)
 
 
-def _one_per_key(rows: DataFrame) -> DataFrame:
-    """Stored rows have no ``enqueued_time``, which ranks them below every message."""
+def _one_per_key(stored: DataFrame, replay: DataFrame) -> DataFrame:
+    """The replay is ranked on its own, so the much larger table needs a hash aggregate, no sort."""
+    key = ["device_id", "event_time"]
+    last_sent = as_bronze(latest_rows(replay, key, ["enqueued_time", "temperature"]), FROM_BUS)
+    rows = stored.unionByName(last_sent.withColumn("sent", F.lit(True)), allowMissingColumns=True)
+    winner = (
+        F.coalesce(F.max_by(name, "sent"), F.max_by(name, "temperature")).alias(name)
+        for name in ("temperature", *BUS_POSITION)
+    )
     on_bus = F.bool_or(F.col("origin").isin(FROM_BUS, FROM_BOTH))
     elsewhere = F.bool_or(F.col("origin") != FROM_BUS)
-    return (
-        rows.groupBy("device_id", "event_time")
-        .agg(
-            F.max(F.struct("enqueued_time", "temperature", *BUS_POSITION)).alias("winner"),
-            F.when(on_bus & elsewhere, FROM_BOTH)
-            .when(on_bus, FROM_BUS)
-            .otherwise(FROM_HISTORY)
-            .alias("origin"),
-        )
-        .select("device_id", "event_time", "origin", "winner.*")
-    )
+    origin = F.when(on_bus & elsewhere, FROM_BOTH).when(on_bus, FROM_BUS).otherwise(FROM_HISTORY)
+    return rows.groupBy(key).agg(*winner, origin.alias("origin"))
 
 
 def bronze_backfill_merge(spark: SparkSession, folder: str) -> DataFrame:

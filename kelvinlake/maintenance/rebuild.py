@@ -9,10 +9,9 @@ from kelvinlake.plans.bronze import (
     FROM_BUS,
     accepted,
     as_bronze,
-    decode,
+    decode_to_split,
     lacks_temperature,
     rejected,
-    with_text_only_if,
     with_wire_device_id,
 )
 from kelvinlake.plans.gold import alarm_counts
@@ -35,7 +34,7 @@ def rebuild(workspace: Workspace, messages: DataFrame, fleet: DataFrame) -> None
         def stage(table: Table, rows: DataFrame) -> DataFrame:
             return pending.enter_context(table.replacing(rows))
 
-        with cached(with_text_only_if(decode(messages), lacks_temperature())) as decoded:
+        with cached(decode_to_split(messages, lacks_temperature())) as decoded:
             bronze = stage(workspace.bronze, as_bronze(accepted(decoded), FROM_BUS))
             errors = stage(workspace.error_queue, rejected(decoded))
         if missing := messages.count() - bronze.count() - errors.count():

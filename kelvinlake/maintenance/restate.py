@@ -1,10 +1,11 @@
 """Restating silver with the location and limits that a device had at the time of each reading."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kelvinlake.maintenance.registry import as_changes
 from kelvinlake.operators.series import as_of_join
+from kelvinlake.operators.skew import lookup_join
 from kelvinlake.plans.silver import with_alerts
 from kelvinlake.schemas import BOOLEAN, DOUBLE, LONG, READINGS, TIMESTAMP, schema
 from kelvinlake.session import materialize
@@ -22,6 +23,9 @@ RESTATED_SILVER = schema(
     temp_low_alert=BOOLEAN,
 )
 
+# Up to this many states, comparing a reading with all of its device's is cheaper than sorting it.
+_FEW_STATES = 32
+
 
 def restate(readings: DataFrame, registry: Registry, changes: DataFrame) -> DataFrame:
     """Judge each reading by its device's state at its event time.
@@ -30,12 +34,33 @@ def restate(readings: DataFrame, registry: Registry, changes: DataFrame) -> Data
     """
     timed = readings.select(*READINGS.names).dropna(subset=["device_id", "event_time"])
     states = materialize(_device_states(registry, changes))
-    judged = (
-        as_of_join(timed, states, ["device_id"], "event_time", "changed_at")
-        .where("latest.monitored")
-        .select(*READINGS.names, "latest.*")
+    restless = materialize(states.groupBy("device_id").count().where(F.col("count") > _FEW_STATES))
+    judged = _by_lookup(timed, states.join(restless, "device_id", "anti"))
+    if not restless.isEmpty():
+        their_readings = lookup_join(timed, restless, ["device_id"], "semi")
+        their_states = states.join(restless, "device_id", "semi")
+        judged = judged.unionByName(_by_sorting(their_readings, their_states))
+    return with_alerts(judged.where("monitored")).select(*RESTATED_SILVER.names)
+
+
+def _by_lookup(readings: DataFrame, states: DataFrame) -> DataFrame:
+    """Each reading with the one of its device's few states that was in force, without a sort."""
+    in_order = Window.partitionBy("device_id").orderBy("changed_at", "change_id")
+    periods = states.withColumn("until", F.lead("changed_at").over(in_order))
+    return (
+        lookup_join(readings, periods, ["device_id"])
+        .where(F.isnull("changed_at") | (F.col("changed_at") <= F.col("event_time")))
+        .where(F.isnull("until") | (F.col("event_time") < F.col("until")))
+        .drop("until")
     )
-    return with_alerts(judged).select(*RESTATED_SILVER.names)
+
+
+def _by_sorting(readings: DataFrame, states: DataFrame) -> DataFrame:
+    """The same for any number of states. Copies of a reading are sorted only once."""
+    instant = ["device_id", "event_time"]
+    times = readings.select(*instant).distinct()
+    in_force = as_of_join(times, states, ["device_id"], "event_time", "changed_at")
+    return readings.join(in_force.select(*instant, "latest.*"), instant)
 
 
 def _device_states(registry: Registry, changes: DataFrame) -> DataFrame:

@@ -15,8 +15,7 @@ def medians(rows: DataFrame, keys: Sequence[str], column: str, name: str) -> Dat
     """Per group, the median of ``column`` as ``name`` and the number of values as ``n_values``.
 
     The median of an even number of values is the mean of the middle two. Keys and values must not
-    be null. Spark's own ``median`` holds a group's distinct values in memory, so it is only used
-    for groups that fit one task.
+    be null. Only groups that were counted and fit one task are sorted in memory.
     """
     values = rows.select(*keys, F.col(column).alias("_value"))
     crowded = crowded_groups(values, keys)
@@ -27,7 +26,14 @@ def medians(rows: DataFrame, keys: Sequence[str], column: str, name: str) -> Dat
 
 
 def _in_memory(values: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
-    return values.groupBy(*keys).agg(F.median("_value").alias(name), F.count("*").alias("n_values"))
+    """Most groups are tiny, and for those a list is much cheaper than ``median``'s hash map."""
+    n = F.size("_sorted")
+    lower, upper = (F.get("_sorted", F.shiftright(place, 1)) for place in (n - 1, n))
+    return (
+        values.groupBy(*keys)
+        .agg(F.sort_array(F.collect_list("_value")).alias("_sorted"))
+        .select(*keys, (lower / 2 + upper / 2).alias(name), n.cast("bigint").alias("n_values"))
+    )
 
 
 def _bracketed(values: DataFrame, keys: Sequence[str], name: str) -> DataFrame:

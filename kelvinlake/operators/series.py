@@ -17,54 +17,72 @@ from kelvinlake.operators.skew import crowded_groups, lookup_join
 from kelvinlake.session import rows_per_task
 
 SLICE = "_slice"
+CROWDED = "_crowded"
+
+_MIN_CUTS = 64
 
 
 def with_slices(
     rows: DataFrame, keys: Sequence[str], time: str, period: timedelta = DAY
 ) -> DataFrame:
-    """Add the column ``SLICE``, the epoch microsecond at which a row's slice begins.
+    """Add ``SLICE``, the epoch microsecond at which a row's slice begins, and ``CROWDED``.
 
-    A slice is one period of one key. A crowded period is cut into as many equally long slices as
-    it needs tasks.
+    A slice is one period of one key. A crowded period, one with too many rows for a task, is cut
+    into equally long parts. Those that hold a burst are cut again, until each fits a task or is a
+    single instant.
     """
-    position = F.unix_micros(time)
-    periods = rows.withColumn(SLICE, floor_to(position, micros(period)))
-    crowded = crowded_groups(
-        periods, [*keys, SLICE], (F.max(position) - F.min(position) + 1).alias("_span")
-    )
-    if crowded is None:
-        return periods
-    tasks = F.ceil(F.col("group_rows") / rows_per_task(rows.sparkSession))
-    widths = crowded.select(*keys, SLICE, F.ceil(F.col("_span") / tasks).alias("_width"))
-    offset = F.coalesce(floor_to(position - F.col(SLICE), F.col("_width")), F.lit(0))
-    return (
-        lookup_join(periods, widths, [*keys, SLICE], "left")
-        .withColumn(SLICE, F.col(SLICE) + offset)
-        .drop("_width")
-    )
+    groups, position = [*keys, SLICE], F.unix_micros(time)
+    tasks = F.count("*") / rows_per_task(rows.sparkSession)
+    cuts = F.greatest(2 * tasks, F.lit(_MIN_CUTS))
+    width = F.ceil((F.max(position) - F.min(position) + 1) / cuts).alias("_width")
+    finer = {
+        SLICE: F.col(SLICE) + F.zeroifnull(floor_to(position - F.col(SLICE), F.col("_width"))),
+        CROWDED: F.col(CROWDED) | F.isnotnull("_width"),
+    }
+    sliced = rows.withColumns({SLICE: floor_to(position, micros(period)), CROWDED: F.lit(False)})
+    crowded = crowded_groups(sliced, groups, width)
+    while crowded is not None:
+        cut = lookup_join(sliced, crowded.drop("group_rows"), groups, "left").withColumns(finer)
+        sliced = cut.drop("_width")
+        crowded = crowded_groups(cut.where(F.col("_width") > 1), groups, width)
+    return sliced
+
+
+def highest_only(sliced: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Of rows that differ in nothing but ``value``, the highest, partitioned by key and slice.
+
+    Only a crowded period can hold enough copies to swamp a task, so only its rows are thinned out
+    beforehand. All others are shuffled once, for this step and the windows that follow.
+    """
+    others = [name for name in sliced.columns if name != value]
+
+    def thinned(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(others).agg(F.max(value).alias(value))
+
+    bounded = sliced.where(~F.col(CROWDED)).unionByName(thinned(sliced.where(CROWDED)))
+    return thinned(bounded.repartition(*keys, SLICE))
 
 
 def with_previous(
     sliced: DataFrame, keys: Sequence[str], order: str, columns: Sequence[str] = ()
 ) -> DataFrame:
-    """Add ``previous``: ``order`` and ``columns`` of the key's preceding row, null for its first.
+    """Add ``previous_NAME`` for ``order`` and each column, from the key's preceding row.
 
-    ``order`` has to be unique within a key.
+    They are null in a key's first row. ``order`` has to be unique within a key, and no column may
+    be null.
     """
-    in_slice = Window.partitionBy(*keys, SLICE).orderBy(order)
-    in_key = Window.partitionBy(*keys).orderBy(order)
-    row = F.struct(order, *columns)
-    opens_slice = F.col("previous").isNull()
-    linked = sliced.withColumns(
-        {"previous": F.lag(row).over(in_slice), "_closes": F.lead(order).over(in_slice).isNull()}
-    )
-    stitched = (
-        linked.where(opens_slice | F.col("_closes"))
-        .withColumns({"previous": F.lag(row).over(in_key), "_opens": opens_slice})
-        .where("_opens")
-        .drop("_opens")
+    groups = [*keys, SLICE]
+    names = {name: f"previous_{name}" for name in (order, *columns)}
+    in_slice = Window.partitionBy(*groups).orderBy(order)
+    in_key = Window.partitionBy(*keys).orderBy(SLICE)
+    last_row = F.struct(*(F.max_by(name, order).alias(name) for name in names))
+    carried = sliced.groupBy(groups).agg(F.lag(last_row).over(in_key).alias("_carried"))
+    return (
+        sliced.withColumns({new: F.lag(name).over(in_slice) for name, new in names.items()})
+        .join(carried, groups)
+        .withColumns({new: F.coalesce(new, f"_carried.{name}") for name, new in names.items()})
+        .drop("_carried")
     )
-    return linked.where(~opens_slice).unionByName(stitched).drop("_closes")
 
 
 def with_running_max(
@@ -130,13 +148,15 @@ def runs(
     order: Sequence[str],
     state: str,
     measures: Mapping[str, Callable[[str], Column]] | None = None,
+    wanted: Column | bool = True,
 ) -> DataFrame:
     """One row per longest stretch of a key's consecutive rows with the same ``state``.
 
     ``order`` starts with the time column; the rest breaks ties. A run has its ``start_time``,
     ``end_time`` and ``length``, and the ``next_time`` and ``next_state`` of the row that ends it,
     null for the key's last run. ``measures`` maps further columns to an aggregate that may be
-    applied to its own results, such as ``F.max`` or ``F.sum``.
+    applied to its own results, such as ``F.max`` or ``F.sum``. Only ``wanted`` runs are returned;
+    the others are dropped before the second shuffle unless they may go on in another slice.
     """
     measures = measures or {}
     single_rows = sliced.withColumns(
@@ -150,9 +170,13 @@ def runs(
     )
     pieces = _join_pieces(single_rows, [*keys, SLICE], order, state, measures)
     at_edge = (F.col("_run") == 0) | F.col("next_time").isNull()
-    edges = pieces.where(at_edge).withColumnRenamed("_run", "_piece")
-    stitched = _join_pieces(edges, keys, [SLICE, "_piece"], state, measures)
-    return pieces.where(~at_edge).drop(SLICE).unionByName(stitched).drop("_run")
+    candidates = (
+        pieces.where(at_edge | wanted)
+        .withColumn("_enclosed_in", F.when(~at_edge, F.col(SLICE)))
+        .withColumnRenamed("_run", "_piece")
+    )
+    whole = _join_pieces(candidates, [*keys, "_enclosed_in"], [SLICE, "_piece"], state, measures)
+    return whole.where(F.lit(wanted)).drop("_enclosed_in", "_run")
 
 
 def _join_pieces(

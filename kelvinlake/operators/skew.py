@@ -22,25 +22,38 @@ def crowded_groups(rows: DataFrame, keys: Sequence[str], *measures: Column) -> D
     return None if crowded.isEmpty() else crowded
 
 
-def measured_bytes(rows: DataFrame) -> int:
-    """The uncompressed size of a table of flat columns. Runs one job."""
+def spread(scan: DataFrame) -> DataFrame:
+    """Deal the rows out to all cores if the source delivers fewer partitions than there are cores.
+
+    This pays before costly work on each row. A large source is returned as it is.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether a table of flat columns is small enough, by its uncompressed size. Runs one job."""
     row_bytes = F.lit(_FIELD_BYTES * (len(rows.columns) + 1))
     for name, kind in rows.dtypes:
         if kind in ("string", "binary"):
             row_bytes += F.coalesce(F.octet_length(name), F.lit(0))
-    return rows.agg(F.sum(row_bytes)).first()[0] or 0
+    return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= broadcast_bytes(rows.sparkSession)
 
 
 def lookup_join(
-    facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "inner"
+    facts: DataFrame,
+    dimension: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    small: bool | None = None,
 ) -> DataFrame:
-    """Join a large, skewed batch or stream to a dimension that has one row per key.
+    """Join a large, skewed batch or stream to a dimension that has one or a few rows per key.
 
-    The dimension is measured and broadcast if it is small. Otherwise each key's facts are spread
-    over several copies of its dimension row, and adaptive execution splits what is still too
-    large. ``how`` is ``inner``, ``left``, ``semi`` or ``anti``.
+    The dimension is broadcast if it is ``small``, which is measured unless the caller has done so.
+    Otherwise each key's facts are spread over several copies of its dimension rows, and adaptive
+    execution splits what is still too large. ``how`` is ``inner``, ``left``, ``semi`` or ``anti``.
     """
-    if measured_bytes(dimension) <= broadcast_bytes(facts.sparkSession):
+    if fits_broadcast(dimension) if small is None else small:
         return facts.join(F.broadcast(dimension), list(keys), how)
     salted = facts.withColumn("_salt", F.pmod(F.hash(*facts.columns), SALTS))
     copies = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))

@@ -1,13 +1,12 @@
 """Rate limiting in event time: let a row through, wait, let the next one through."""
 
-import math
 from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kelvinlake.functions.clock import micros, micros_between
+from kelvinlake.functions.clock import floor_to, micros, micros_between
 from kelvinlake.operators.series import as_of_join
 from kelvinlake.operators.skew import crowded_groups, lookup_join
 from kelvinlake.session import materialize
@@ -19,15 +18,17 @@ def throttle(rows: DataFrame, keys: Sequence[str], time: str, pause: timedelta)
     ``time`` has to be unique within a key. ``rows`` is read several times, so it should be stored.
     """
     position = F.unix_micros(time)
-    crowded = crowded_groups(
-        rows, keys, F.min(position).alias("_first"), F.max(position).alias("_last")
-    )
+    extent = F.min(position).alias("_first"), (F.max(position) - F.min(position)).alias("_span")
+    crowded = crowded_groups(rows, keys, *extent)
     if crowded is None:
         return _walk(rows, keys, time, pause)
     ordinary = _walk(lookup_join(rows, crowded, keys, "anti"), keys, time, pause)
-    flood = lookup_join(rows, crowded, keys, "semi").withColumn("_at", position)
-    kept = _leap(flood.select(*keys, "_at"), crowded, keys, pause)
-    return ordinary.unionByName(lookup_join(flood, kept, [*keys, "_at"], "semi").drop("_at"))
+    flood = lookup_join(rows, crowded, keys).withColumn("_at", position - F.col("_first"))
+    longest = crowded.agg(F.max("_span")).first()[0]
+    levels = _exits(flood.select(*keys, "_at"), keys, micros(pause), longest)
+    kept = materialize(_descend(crowded.select(*keys), levels, keys))
+    passed = lookup_join(flood, kept, [*keys, "_at"], "semi")
+    return ordinary.unionByName(passed.select(*rows.columns))
 
 
 def _walk(rows: DataFrame, keys: Sequence[str], time: str, pause: timedelta) -> DataFrame:
@@ -45,36 +46,47 @@ def _walk(rows: DataFrame, keys: Sequence[str], time: str, pause: timedelta) ->
     )
 
 
-def _leap(times: DataFrame, spans: DataFrame, keys: Sequence[str], pause: timedelta) -> DataFrame:
-    """The kept times of keys too large for one task, found by pointer doubling.
+def _exits(times: DataFrame, keys: Sequence[str], pause: int, longest: int) -> list[DataFrame]:
+    """For blocks of 1, 2, 4 ... pauses, where a walk that enters one at ``_at`` goes ``_to`` next.
 
-    Every time points to the one that would be kept after it. Each pass follows the pointers from
-    the times known to be kept and then makes all pointers twice as long, so a day takes six passes
-    and a year fifteen at a pause of half an hour, however many rows there are.
+    A walk enters a block within its first pause, or else at the first time of a later pause. So
+    each level has about half the rows of the one below, from which one join derives it. A day
+    takes six levels and a year fifteen at a pause of half an hour, however many rows there are.
     """
-    longest = spans.agg(F.max(F.col("_last") - F.col("_first"))).first()[0]
-    passes = math.ceil(math.log2(longest // micros(pause) + 1))
-    on = [*keys, "_at"]
-    kept = spans.select(*keys, F.col("_first").alias("_at"))
-    pointers = _successors(times, keys, pause)
-    for _ in range(passes):
-        pointers = materialize(pointers)
-        reached = lookup_join(pointers, kept, on, "semi").select(*keys, F.col("_to").alias("_at"))
-        kept = materialize(kept.unionByName(reached).distinct())
-        pointers = (
-            pointers.withColumnRenamed("_to", "_via")
-            .join(pointers.withColumnRenamed("_at", "_via"), [*keys, "_via"])
-            .drop("_via")
+    levels = [materialize(_successors(times, keys, pause))]
+    for level in range(1, (longest // pause).bit_length()):
+        block = pause * 2**level
+        entries = levels[-1].where(F.col("_opens") | (F.col("_at") % block < pause))
+        onward = levels[-1].select(*keys, F.col("_at").alias("_to"), F.col("_to").alias("_then"))
+        inside = floor_to(F.col("_to"), block) == floor_to(F.col("_at"), block)
+        exits = entries.join(onward, [*keys, "_to"], "left").withColumn(
+            "_to", F.when(inside, F.col("_then")).otherwise(F.col("_to"))
         )
-    return kept
+        levels.append(materialize(exits.drop("_then").dropna(subset="_to")))
+    return levels
 
 
-def _successors(times: DataFrame, keys: Sequence[str], pause: timedelta) -> DataFrame:
-    """``_to``, the first time at least ``pause`` later: an as-of join with time running backwards."""
-    due = times.withColumn("_due", F.timestamp_micros(-F.col("_at") - micros(pause)))
+def _successors(times: DataFrame, keys: Sequence[str], pause: int) -> DataFrame:
+    """``_to``, the first time at least a pause later: an as-of join with time running backwards.
+
+    ``_opens`` marks the first time within each pause's length.
+    """
+    firsts = times.groupBy(*keys, floor_to(F.col("_at"), pause)).agg(F.min("_at").alias("_at"))
+    openers = firsts.select(*keys, "_at", F.lit(True).alias("_opens"))
+    due = times.withColumn("_due", F.timestamp_micros(-F.col("_at") - pause))
     targets = times.select(*keys, F.timestamp_micros(-F.col("_at")).alias("_mirrored"))
-    return (
+    successors = (
         as_of_join(due, targets, keys, "_due", "_mirrored")
         .where(F.col("latest").isNotNull())
         .select(*keys, "_at", (-F.unix_micros("latest._mirrored")).alias("_to"))
     )
+    return lookup_join(successors, materialize(openers), [*keys, "_at"], "left")
+
+
+def _descend(starts: DataFrame, levels: list[DataFrame], keys: Sequence[str]) -> DataFrame:
+    """All times of each key's walk: where it enters a block tells where it enters both halves."""
+    kept = starts.withColumn("_at", F.lit(0))
+    for exits in reversed(levels):
+        both = F.explode(F.array_compact(F.array("_at", "_to"))).alias("_at")
+        kept = kept.join(exits, [*keys, "_at"], "left").select(*keys, both).distinct()
+    return kept

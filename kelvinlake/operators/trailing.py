@@ -8,111 +8,107 @@ copies. Parts are only ever pooled, never subtracted, so an extreme value leaves
 behind once it has left the stretch.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import timedelta
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from kelvinlake.functions.clock import floor_to, micros, shifted
-from kelvinlake.operators.series import SLICE, with_slices
+from kelvinlake.operators.series import CROWDED, SLICE, highest_only, with_slices
 
-_FIELDS = ("n", "mean", "variance", "low", "high")
 
+class _Part(NamedTuple):
+    """What has to be known of some values to pool them with others."""
 
-def with_trailing_stats(
+    n: Column
+    mean: Column
+    variance: Column
+    low: Column
+    high: Column
+
+    @classmethod
+    def of(cls, value: Column) -> "_Part":
+        return cls(F.count(value), F.avg(value), F.var_pop(value), F.min(value), F.max(value))
+
+    @classmethod
+    def stored_as(cls, name: str) -> "_Part":
+        return cls(*(F.col(f"_{name}_{field}") for field in cls._fields))
+
+    def store_as(self, name: str) -> list[Column]:
+        return [column.alias(f"_{name}_{field}") for field, column in zip(self._fields, self)]
+
+    def before(self, order: WindowSpec) -> "_Part":
+        frame = order.rowsBetween(Window.unboundedPreceding, -1)
+        return _Part(*(total.over(frame) for total in self))
+
+
+def trailing_stats(
     rows: DataFrame, keys: Sequence[str], time: str, value: str, span: timedelta
 ) -> DataFrame:
-    """Add the ``n_before``, ``mean_before`` and ``sigma_before`` of the values that trail a row.
+    """Each key's highest value per time, with ``n_before``, ``mean_before`` and ``sigma_before``.
 
-    These are the key's values from ``span`` before the row, included, up to the row, excluded.
-    The sample deviation is exactly 0 if they are all equal. ``time`` has to be unique per key.
+    These describe the key's such values from ``span`` earlier, included, up to that time,
+    excluded. The sample deviation is exactly 0 if they are all equal.
     """
-    doubled = rows.withColumn("_copy", F.explode(F.lit([False, True]))).withColumn(
-        "_at", F.when(F.col("_copy"), shifted(time, span)).otherwise(F.col(time))
-    )
-    sliced = with_slices(doubled, keys, "_at", span)
-    original, copy = F.when(~F.col("_copy"), F.col(value)), F.when(F.col("_copy"), F.col(value))
+    twice = F.posexplode(F.array(time, shifted(time, span))).alias("_copy", time)
+    sliced = with_slices(rows.select(*keys, value, twice), keys, time, span)
+    sliced = highest_only(sliced, keys, value)
+    is_copy = F.col("_copy") == 1
+    originals, copies = (_Part.of(F.when(side, F.col(value))) for side in (~is_copy, is_copy))
     in_slice = Window.partitionBy(*keys, SLICE)
-    forwards = _before(in_slice.orderBy("_at", "_copy"))
-    backwards = _before(in_slice.orderBy(F.desc("_at"), F.desc("_copy")))
-    parts = (
-        sliced.withColumns(
-            {
-                "_head": _part(*(total.over(forwards) for total in _totals(original))),
-                "_tail": _part(*(total.over(backwards) for total in _totals(copy))),
-            }
-        )
-        .where(~F.col("_copy"))
-        .join(_other_slices(sliced, keys, original, copy, span), [*keys, SLICE])
-    )
-    pooled = parts.withColumns(
-        {"_head": _pool("_head", "_earlier"), "_tail": _pool("_tail", "_later")}
-    ).withColumn("_all", _pool("_head", "_tail"))
-    n = F.col("_all.n")
-    sigma = F.sqrt(F.try_divide(F.col("_all.variance") * n, n - 1))
-    return pooled.select(
-        *rows.columns,
-        n.alias("n_before"),
-        F.col("_all.mean").alias("mean_before"),
-        F.when(F.col("_all.low") == F.col("_all.high"), 0.0).otherwise(sigma).alias("sigma_before"),
+    backwards = in_slice.orderBy(F.desc(time), F.desc("_copy"))
+    return (
+        sliced.select("*", *copies.before(backwards).store_as("tail"))
+        .where(~is_copy)
+        .select("*", *originals.before(in_slice.orderBy(time)).store_as("head"))
+        .join(_other_slices(sliced, keys, originals, copies, span), [*keys, SLICE], "left")
+        .select(*keys, time, value, *_pooled("head", "tail", "earlier", "later"))
     )
 
 
 def _other_slices(
-    sliced: DataFrame, keys: Sequence[str], original: Column, copy: Column, span: timedelta
+    sliced: DataFrame, keys: Sequence[str], originals: _Part, copies: _Part, span: timedelta
 ) -> DataFrame:
-    """For each slice, the originals in its block's earlier slices and the copies in later ones."""
+    """Where a block was cut up, the originals in its earlier slices and the copies in later ones."""
     in_block = Window.partitionBy(*keys, floor_to(F.col(SLICE), micros(span)))
     return (
-        sliced.groupBy(*keys, SLICE)
-        .agg(_part(*_totals(original)).alias("_earlier"), _part(*_totals(copy)).alias("_later"))
-        .transform(_pool_before, "_earlier", in_block.orderBy(SLICE))
-        .transform(_pool_before, "_later", in_block.orderBy(F.desc(SLICE)))
+        sliced.where(CROWDED)
+        .groupBy(*keys, SLICE)
+        .agg(*originals.store_as("originals"), *copies.store_as("copies"))
+        .transform(_pool_before, "originals", "earlier", in_block.orderBy(SLICE))
+        .transform(_pool_before, "copies", "later", in_block.orderBy(F.desc(SLICE)))
     )
 
 
-def _pool_before(slices: DataFrame, name: str, order: WindowSpec) -> DataFrame:
-    """Replace each part by the pool of those before it, summing around the first one's mean."""
-    n, mean, variance, low, high = (F.col(name)[field] for field in _FIELDS)
-    frame = _before(order)
-    offset = mean - F.col("_anchor")
-    count = F.coalesce(F.sum(n).over(frame), F.lit(0))
-    shift = F.try_divide(F.sum(n * offset).over(frame), count)
-    square = F.try_divide(F.sum(n * (variance + offset * offset)).over(frame), count)
-    pooled = _part(
-        count,
-        F.col("_anchor") + shift,
-        F.abs(square - shift * shift),
-        F.min(low).over(frame),
-        F.max(high).over(frame),
-    )
-    anchored = slices.withColumn("_anchor", F.first(mean, ignorenulls=True).over(order))
-    return anchored.withColumn(name, pooled).drop("_anchor")
-
-
-def _pool(first: str, second: str) -> Column:
-    """Two parts as one, by the pairwise formula of Chan, Golub and LeVeque."""
-    a, b = F.col(first), F.col(second)
-    weight = b["n"] / (a["n"] + b["n"])
-    gap = b["mean"] - a["mean"]
-    both = _part(
-        a["n"] + b["n"],
-        a["mean"] + weight * gap,
-        (1 - weight) * (a["variance"] + weight * gap * gap) + weight * b["variance"],
-        F.least(a["low"], b["low"]),
-        F.greatest(a["high"], b["high"]),
-    )
-    return F.when(b["n"] == 0, a).when(a["n"] == 0, b).otherwise(both)
-
-
-def _totals(value: Column) -> tuple[Column, ...]:
-    return F.count(value), F.avg(value), F.var_pop(value), F.min(value), F.max(value)
-
-
-def _part(*fields: Column) -> Column:
-    return F.struct(*(field.alias(name) for field, name in zip(fields, _FIELDS)))
-
-
-def _before(order: WindowSpec) -> WindowSpec:
-    return order.rowsBetween(Window.unboundedPreceding, -1)
+def _pool_before(slices: DataFrame, source: str, target: str, order: WindowSpec) -> DataFrame:
+    """Add the pool of the parts before each, summing around the first one's mean."""
+    own = _Part.stored_as(source)
+    offset = own.mean - F.col("_anchor")
+    running = _Part(
+        F.sum(own.n),
+        F.sum(own.n * offset),
+        F.sum(own.n * (own.variance + offset**2)),
+        F.min(own.low),
+        F.max(own.high),
+    ).before(order)
+    shift = F.try_divide(running.mean, running.n)
+    variance = F.abs(F.try_divide(running.variance, running.n) - shift**2)
+    pooled = running._replace(mean=F.col("_anchor") + shift, variance=variance)
+    anchored = slices.withColumn("_anchor", F.first(own.mean, ignorenulls=True).over(order))
+    return anchored.select(*slices.columns, *pooled.store_as(target))
+
+
+def _pooled(*names: str) -> list[Column]:
+    parts = [_Part.stored_as(name) for name in names]
+
+    def total(term: Callable[[_Part], Column]) -> Column:
+        return sum(F.coalesce(term(part), F.lit(0)) for part in parts)
+
+    n = total(lambda part: part.n)
+    mean = F.try_divide(total(lambda part: part.n * part.mean), n)
+    squares = total(lambda part: part.n * (part.variance + (part.mean - mean) ** 2))
+    low, high = F.least(*(part.low for part in parts)), F.greatest(*(part.high for part in parts))
+    sigma = F.when(low == high, 0.0).when(low < high, F.sqrt(F.try_divide(squares, n - 1)))
+    return [n.alias("n_before"), mean.alias("mean_before"), sigma.alias("sigma_before")]

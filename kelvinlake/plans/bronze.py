@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kelvinlake.functions import payload as wire
+from kelvinlake.operators.skew import spread
 from kelvinlake.schemas import BRONZE, READINGS
 from kelvinlake.sources.dataset import read_table
 
@@ -46,9 +47,10 @@ def rejected(decoded: DataFrame) -> DataFrame:
     return decoded.where(lacks_temperature())
 
 
-def with_text_only_if(decoded: DataFrame, needed: Column) -> DataFrame:
-    """Blank the body and payload of all other messages, which makes a cached batch much smaller."""
-    return decoded.withColumns({name: F.when(needed, F.col(name)) for name in ("body", "payload")})
+def decode_to_split(batch: DataFrame, is_rejected: Column) -> DataFrame:
+    """Decode a batch that will be cached. Only rejected messages keep their body and payload."""
+    texts = {name: F.when(is_rejected, F.col(name)) for name in ("body", "payload")}
+    return decode(spread(batch)).withColumns(texts)
 
 
 def as_bronze(readings: DataFrame, origin: str) -> DataFrame:
@@ -71,7 +73,7 @@ def with_wire_device_id(rows: DataFrame, column: str = "device_id") -> DataFrame
 
 def decoded_messages(spark: SparkSession, folder: str) -> DataFrame:
     """The retained bus messages of an input folder, decoded."""
-    return decode(read_table(spark, folder, "bus_messages"))
+    return decode(spread(read_table(spark, folder, "bus_messages")))
 
 
 def bronze_history(spark: SparkSession, folder: str) -> DataFrame:

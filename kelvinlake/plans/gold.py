@@ -5,10 +5,10 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kelvinlake.functions.clock import interval, period_start
+from kelvinlake.functions.clock import EPOCH, interval, period_start, shifted
 from kelvinlake.plans.bronze import accepted, decoded_messages
 from kelvinlake.plans.silver import assess, timed_alarms
-from kelvinlake.schemas import READINGS
+from kelvinlake.schemas import GOLD, READINGS
 from kelvinlake.sources.registry import Registry
 
 ALARM_WINDOW = timedelta(minutes=5)
@@ -24,20 +24,19 @@ def alarm_counts(silver: DataFrame, lateness: timedelta | None = None) -> DataFr
     """The gold rows of a batch or stream of silver rows.
 
     With ``lateness``, a stream forgets windows that ended that long before its newest alarm.
-    Readings within their limits do not move that watermark.
+    Readings within their limits do not move that watermark. It starts at the epoch, so the windows
+    of a clock that was reset to an even earlier time close together with the epoch's first.
     """
-    alarms = timed_alarms(silver)
+    alarms, keys = timed_alarms(silver), ["device_id", alarm_window()]
     if lateness is not None:
-        alarms = alarms.withWatermark("event_time", interval(lateness))
+        alarms = alarms.withColumn("clock", F.greatest("event_time", F.lit(EPOCH)))
+        alarms = alarms.withWatermark("clock", interval(lateness))
+        keys.append(F.window("clock", interval(ALARM_WINDOW)))
     return (
-        alarms.groupBy(F.window("event_time", interval(ALARM_WINDOW)), "device_id")
+        alarms.groupBy(keys)
         .agg(F.count("*").alias("no_of_alarms"))
-        .select(
-            "device_id",
-            F.col("window.start").alias("interval_beginning"),
-            F.col("window.end").alias("interval_end"),
-            "no_of_alarms",
-        )
+        .withColumn("interval_end", shifted("interval_beginning", ALARM_WINDOW))
+        .select(*GOLD.names)
     )
 
 

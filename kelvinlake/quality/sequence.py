@@ -15,7 +15,7 @@ def sequence_gaps(messages: DataFrame) -> DataFrame:
 
     A bus has few partitions, so each is cut into ranges of numbers that fit one task.
     """
-    number, before = F.col("sequence_number"), F.col("previous.sequence_number")
+    number, before = F.col("sequence_number"), F.col("previous_sequence_number")
     sliced = without_redeliveries(messages, "enqueued_time").withColumn(
         SLICE, floor_to(number, rows_per_task(messages.sparkSession))
     )
@@ -27,7 +27,7 @@ def sequence_gaps(messages: DataFrame) -> DataFrame:
             (before + 1).alias("first_missing"),
             (number - 1).alias("last_missing"),
             (number - before - 1).alias("n_missing"),
-            F.col("previous.enqueued_time").alias("enqueued_before"),
+            F.col("previous_enqueued_time").alias("enqueued_before"),
             F.col("enqueued_time").alias("enqueued_after"),
         )
     )

@@ -1,10 +1,12 @@
 """Recalibrating accepted ranges after repeatedly discarding outliers."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kelvinlake.functions.temperature import normal_limits
-from kelvinlake.operators.skew import lookup_join
+from kelvinlake.operators.skew import fits_broadcast, lookup_join
 from kelvinlake.reports.limits import history_by_type
 from kelvinlake.session import materialize
 
@@ -24,7 +26,8 @@ def clipped_limits(temperatures: DataFrame, sigmas: float = 3, max_passes: int =
         F.min("temperature").alias("coldest"),
         F.max("temperature").alias("hottest"),
     )
-    state = materialize(_fit_remaining(counts, everything, sigmas))
+    fit_remaining = _fitter(counts, sigmas, few_types=fits_broadcast(everything))
+    state = materialize(fit_remaining(everything))
     has_outliers = (F.col("coldest") < F.col("hottest")) & (
         F.greatest(F.col("hottest") - F.col("temp_mu"), F.col("temp_mu") - F.col("coldest"))
         > F.col("reach")
@@ -33,38 +36,39 @@ def clipped_limits(temperatures: DataFrame, sigmas: float = 3, max_passes: int =
         unsettled = state.where(has_outliers).withColumn("n_rounds", F.col("n_rounds") + 1)
         if unsettled.isEmpty():
             break
-        refitted = _fit_remaining(counts, unsettled, sigmas)
-        state = materialize(state.where(~has_outliers).unionByName(refitted))
+        state = materialize(state.where(~has_outliers).unionByName(fit_remaining(unsettled)))
     return state.select(
         "s_st_id", "n_readings", "n_rounds", "n_kept", "temp_mu", "temp_sigma"
     ).withColumns(normal_limits("temp_mu", "temp_sigma"))
 
 
-def _fit_remaining(counts: DataFrame, state: DataFrame, sigmas: float) -> DataFrame:
-    """Drop the values out of ``reach`` and fit the rest.
+def _fitter(counts: DataFrame, sigmas: float, few_types: bool) -> Callable[[DataFrame], DataFrame]:
+    """One pass as a function of the state: drop the values out of ``reach`` and fit the rest.
 
     Sums are taken around the previous mean, which keeps the variance accurate.
     """
-    offset = F.col("temperature") - F.col("temp_mu")
-    shift = F.sum(F.col("count") * offset) / F.sum("count")
-    variance = F.sum(F.col("count") * offset * offset) / F.sum("count") - shift * shift
-    all_equal = F.min("temperature") == F.max("temperature")
+    value, count = F.col("temperature"), F.col("count")
+    offset = value - F.col("temp_mu")
+    remains = value.between(F.col("coldest"), F.col("hottest")) & (F.abs(offset) <= F.col("reach"))
+    shift = F.sum(count * offset) / F.sum(count)
+    variance = F.sum(count * offset * offset) / F.sum(count) - shift * shift
+    all_equal = F.min(value) == F.max(value)
     sigma = F.when(all_equal, 0.0).otherwise(F.sqrt(F.greatest(variance, F.lit(0.0))))
-    return (
-        lookup_join(counts, state, ["s_st_id"])
-        .where(F.col("temperature").between(F.col("coldest"), F.col("hottest")))
-        .where(F.abs(offset) <= F.col("reach"))
-        .groupBy("s_st_id", "n_readings", "n_rounds")
-        .agg(
-            F.sum("count").alias("n_kept"),
-            (F.max("temp_mu") + shift).alias("temp_mu"),
-            sigma.alias("temp_sigma"),
-            (sigma * sigmas).alias("reach"),
-            F.min("temperature").alias("coldest"),
-            F.max("temperature").alias("hottest"),
-        )
+    fit = (
+        F.sum(count).alias("n_kept"),
+        (F.max("temp_mu") + shift).alias("temp_mu"),
+        sigma.alias("temp_sigma"),
+        (sigma * sigmas).alias("reach"),
+        F.min(value).alias("coldest"),
+        F.max(value).alias("hottest"),
     )
 
+    def fit_remaining(state: DataFrame) -> DataFrame:
+        values = lookup_join(counts, state, ["s_st_id"], small=few_types).where(remains)
+        return values.groupBy("s_st_id", "n_readings", "n_rounds").agg(*fit)
+
+    return fit_remaining
+
 
 def sigma_clipped_limits(spark: SparkSession, folder: str) -> DataFrame:
     """Each type's range from the history without its spikes and broken-probe values."""

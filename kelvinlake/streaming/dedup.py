@@ -8,13 +8,13 @@ from kelvinlake.operators.skew import lookup_join
 from kelvinlake.plans.bronze import (
     FROM_BUS,
     as_bronze,
-    decode,
-    with_text_only_if,
+    decode_to_split,
     with_wire_device_id,
 )
 from kelvinlake.schemas import READINGS
 from kelvinlake.sources.bus import BusSource
 from kelvinlake.storage.merge import cached
+from kelvinlake.storage.table import Table
 from kelvinlake.storage.workspace import ScratchWorkspace, Workspace
 from kelvinlake.streaming.control import finish
 
@@ -26,22 +26,26 @@ def start_dedup_ingest(workspace: Workspace, source: BusSource) -> StreamingQuer
     state store would have to keep every key for ever, or forget keys and miss distant copies. A
     batch scans only the dates that it touches.
     """
-    keys = READINGS.names
     complete = F.isnotnull("event_time") & F.isnotnull("device_id") & F.isnotnull("temperature")
 
     def store(batch: DataFrame, label: str) -> None:
-        with cached(batch) as decoded:
-            readings = as_bronze(decoded.where(complete), FROM_BUS)
-            unseen = readings.dropDuplicates(keys)
-            dates = workspace.bronze.dates_of(readings)
-            if workspace.bronze.snapshot().folders(dates):
-                stored = workspace.bronze.read(dates).select(*keys)
-                unseen = unseen.join(lookup_join(stored, unseen.select(*keys), keys), keys, "anti")
-            workspace.bronze.append(unseen, label)
+        with cached(decode_to_split(batch, ~complete)) as decoded:
+            unseen = _unseen(decoded.where(complete).drop("body", "payload"), workspace.bronze)
+            workspace.bronze.append(as_bronze(unseen, FROM_BUS), label)
             workspace.error_queue.append(decoded.where(~complete), label)
 
-    messages = with_text_only_if(decode(source.stream(workspace.spark)), ~complete)
-    return workspace.start_batches("bronze", messages, store)
+    return workspace.start_batches("bronze", source.stream(workspace.spark), store)
+
+
+def _unseen(readings: DataFrame, bronze: Table) -> DataFrame:
+    """One of each reading that bronze lacks. Bronze is not shuffled if the batch is small."""
+    keys = READINGS.names
+    distinct = readings.dropDuplicates(keys)
+    if not bronze.exists():
+        return distinct
+    stored = bronze.read(bronze.dates_of(readings)).select(*keys)
+    known = lookup_join(stored, distinct.select(*keys), keys, "semi").distinct()
+    return distinct.join(known, keys, "anti")
 
 
 def stream_dedup_ingest(spark: SparkSession, folder: str) -> DataFrame:

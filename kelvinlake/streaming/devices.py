@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from kelvinlake.functions.clock import MINUTE, latest_time, micros, micros_between
-from kelvinlake.plans.bronze import BUS_POSITION, decode
-from kelvinlake.schemas import DOUBLE, INT, LONG, READINGS, TIMESTAMP, schema
+from kelvinlake.operators.skew import spread
+from kelvinlake.plans.bronze import BUS_POSITION, accepted, decode
+from kelvinlake.schemas import DOUBLE, INT, LONG, TIMESTAMP, schema
 from kelvinlake.sources.bus import BusSource
 from kelvinlake.sources.dataset import read_table
 from kelvinlake.storage.merge import accumulate, keep_latest
@@ -39,14 +40,12 @@ def device_state(workspace: Workspace) -> Table:
 def start_device_state(workspace: Workspace, source: BusSource) -> StreamingQuery:
     """Keep the reading with the greatest event time; of equal ones, the last on the bus."""
     table = device_state(workspace)
-    readings = decode(source.stream(workspace.spark)).select(*DEVICE_STATE.names)
-    for name in READINGS.names:
-        readings = readings.where(F.col(name).isNotNull())
 
     def store(batch: DataFrame, _label: str) -> None:
-        keep_latest(table, batch, ["device_id"], ["event_time", "enqueued_time", *BUS_POSITION])
+        readings = accepted(decode(spread(batch))).dropna(subset=["device_id", "event_time"])
+        keep_latest(table, readings, ["device_id"], ["event_time", "enqueued_time", *BUS_POSITION])
 
-    return workspace.start_batches("device_state", readings, store)
+    return workspace.start_batches("device_state", source.stream(workspace.spark), store)
 
 
 def heartbeats(workspace: Workspace) -> Table:
@@ -57,10 +56,11 @@ def heartbeats(workspace: Workspace) -> Table:
 def start_heartbeats(workspace: Workspace, source: BusSource) -> StreamingQuery:
     """Record every message as a sign of life, whether or not it holds a reading."""
     table = heartbeats(workspace)
-    messages = decode(source.stream(workspace.spark)).select("device_id", "enqueued_time")
+    messages = source.stream(workspace.spark).select("body", "enqueued_time")
 
     def store(batch: DataFrame, _label: str) -> None:
-        heard = batch.groupBy("device_id").agg(F.max("enqueued_time").alias("last_seen"))
+        senders = decode(spread(batch)).groupBy("device_id")
+        heard = senders.agg(F.max("enqueued_time").alias("last_seen"))
         accumulate(table, heard, {"last_seen": F.max})
 
     return workspace.start_batches("heartbeats", messages, store)

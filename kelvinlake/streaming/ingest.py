@@ -13,10 +13,9 @@ from kelvinlake.plans.bronze import (
     FROM_BUS,
     accepted,
     as_bronze,
-    decode,
+    decode_to_split,
     lacks_temperature,
     rejected,
-    with_text_only_if,
     with_wire_device_id,
 )
 from kelvinlake.schemas import READINGS, TIMESTAMP, schema
@@ -45,12 +44,12 @@ def start_ingest(
         messages = messages.where(F.col("enqueued_time") >= first_time)
 
     def split(batch: DataFrame, label: str) -> None:
-        with cached(with_text_only_if(batch, lacks_temperature())) as decoded:
+        with cached(decode_to_split(batch, lacks_temperature())) as decoded:
             workspace.bronze.append(as_bronze(accepted(decoded), FROM_BUS), label)
             workspace.error_queue.append(rejected(decoded), label)
         after_batch()
 
-    return workspace.start_batches("bronze", decode(messages), split)
+    return workspace.start_batches("bronze", messages, split)
 
 
 def _first_enqueued_time(

@@ -8,10 +8,9 @@ from kelvinlake.plans.bronze import (
     FROM_FILE,
     accepted,
     as_bronze,
-    decode,
+    decode_to_split,
     lacks_temperature,
     rejected,
-    with_text_only_if,
     with_wire_device_id,
 )
 from kelvinlake.schemas import INT, STRING, TIMESTAMP, schema
@@ -41,11 +40,11 @@ def start_landing_ingest(workspace: Workspace, landing: str) -> StreamingQuery:
     )
 
     def split(batch: DataFrame, label: str) -> None:
-        with cached(with_text_only_if(batch, lacks_temperature())) as decoded:
+        with cached(decode_to_split(batch, lacks_temperature())) as decoded:
             workspace.bronze.append(as_bronze(accepted(decoded), FROM_FILE), label)
             bad_lines(workspace).append(rejected(decoded), label)
 
-    return workspace.start_batches("landing", decode(lines), split)
+    return workspace.start_batches("landing", lines, split)
 
 
 def landing_summary(workspace: Workspace) -> DataFrame:

@@ -23,18 +23,15 @@ def excursions(readings: DataFrame, sensors: DataFrame) -> DataFrame:
     """
     side = F.col("side")
     judged = _with_side(points(readings), sensors).withColumn("peak", side * F.col("temperature"))
-    return (
-        runs(judged, ["device_id"], ["event_time"], "side", {"peak": F.max})
-        .where(side != _IN_RANGE)
-        .select(
-            "device_id",
-            "start_time",
-            "end_time",
-            F.when(side == _HIGH, "high").otherwise("low").alias("side"),
-            F.col("length").alias("n_points"),
-            (side * F.col("peak")).alias("peak_temp"),
-            F.when(F.col("next_state") == _IN_RANGE, F.col("next_time")).alias("recovered_at"),
-        )
+    found = runs(judged, ["device_id"], ["event_time"], "side", {"peak": F.max}, side != _IN_RANGE)
+    return found.select(
+        "device_id",
+        "start_time",
+        "end_time",
+        F.when(side == _HIGH, "high").otherwise("low").alias("side"),
+        F.col("length").alias("n_points"),
+        (side * F.col("peak")).alias("peak_temp"),
+        F.when(F.col("next_state") == _IN_RANGE, F.col("next_time")).alias("recovered_at"),
     )
 
 

@@ -31,13 +31,11 @@ def jumps(
 
 def stuck_runs(readings: DataFrame, min_points: int = 6, lasting: timedelta = HOUR) -> DataFrame:
     """The long runs of points with exactly the same temperature."""
-    return (
-        runs(points(readings), ["device_id"], ["event_time"], "temperature")
-        .where(F.col("length") >= min_points)
-        .where(micros_between("start_time", "end_time") >= micros(lasting))
-        .select(
-            "device_id", "start_time", "end_time", F.col("length").alias("n_points"), "temperature"
-        )
+    lasts = micros_between("start_time", "end_time") >= micros(lasting)
+    is_long = lasts & (F.col("length") >= min_points)
+    stuck = runs(points(readings), ["device_id"], ["event_time"], "temperature", wanted=is_long)
+    return stuck.select(
+        "device_id", "start_time", "end_time", F.col("length").alias("n_points"), "temperature"
     )
 
 

@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kelvinlake.operators.trailing import with_trailing_stats
+from kelvinlake.operators.trailing import trailing_stats
 from kelvinlake.sources.dataset import read_table
 from kelvinlake.timeseries.points import usable
 
@@ -20,13 +20,8 @@ def outliers(
 
     A baseline without any variation gives no verdict; that is a matter for ``stuck_runs``.
     """
-    series = (
-        usable(readings)
-        .groupBy("device_id", "event_time")
-        .agg(F.max("temperature").alias("temperature"))
-    )
     return (
-        with_trailing_stats(series, ["device_id"], "event_time", "temperature", baseline)
+        trailing_stats(usable(readings), ["device_id"], "event_time", "temperature", baseline)
         .where((F.col("n_before") >= min_points) & (F.col("sigma_before") > 0))
         .where(F.abs(F.col("temperature") - F.col("mean_before")) > sigmas * F.col("sigma_before"))
         .withColumnsRenamed(

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from kelvinlake.functions.clock import HOUR, period_start
 from kelvinlake.functions.temperature import is_finite
 from kelvinlake.operators.medians import medians
-from kelvinlake.operators.series import SLICE, with_previous, with_slices
+from kelvinlake.operators.series import highest_only, with_previous, with_slices
 from kelvinlake.schemas import READINGS
 
 
@@ -19,11 +19,8 @@ def usable(readings: DataFrame) -> DataFrame:
 
 def points(readings: DataFrame) -> DataFrame:
     """One temperature per device and time, the highest, sliced for the series operators."""
-    return (
-        with_slices(usable(readings), ["device_id"], "event_time")
-        .groupBy("device_id", SLICE, "event_time")
-        .agg(F.max("temperature").alias("temperature"))
-    )
+    sliced = with_slices(usable(readings), ["device_id"], "event_time")
+    return highest_only(sliced, ["device_id"], "temperature")
 
 
 def steps(readings: DataFrame) -> DataFrame:
@@ -32,8 +29,8 @@ def steps(readings: DataFrame) -> DataFrame:
         "device_id",
         "event_time",
         "temperature",
-        F.col("previous.event_time").alias("previous_time"),
-        F.col("previous.temperature").alias("previous_temp"),
+        F.col("previous_event_time").alias("previous_time"),
+        F.col("previous_temperature").alias("previous_temp"),
     )
 
 
