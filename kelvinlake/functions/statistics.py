@@ -15,6 +15,13 @@ def clipped(value: Column, bound: Column | float) -> Column:
     return F.when(value > bound, bound).when(value < -bound, -bound).otherwise(value)
 
 
+def middle(ordered: Column | str) -> Column:
+    """The median of a sorted array: its middle value, or the mean of the middle two."""
+    n = F.size(ordered)
+    lower, upper = (F.get(ordered, F.shiftright(place, 1)) for place in (n - 1, n))
+    return lower / 2 + upper / 2
+
+
 def robust_sigma(median_distance: Column) -> Column:
     """The standard deviation that a median absolute deviation suggests, at least ``MIN_SPREAD``."""
     return F.greatest(median_distance * SIGMA_PER_MAD, F.lit(MIN_SPREAD))

@@ -28,7 +28,8 @@ def anomaly_scores(hourly: DataFrame, fleet: DataFrame, threshold: float = 5.0)
     """
     hours = materialize(hourly.join(fleet.select("device_id", "st_id", "l_id"), "device_id"))
     examples = materialize(_with_site_features(_with_type_norms(hours)))
-    expected = F.col("type_level") + F.col("type_sigma") * fit_ridge(examples, _FEATURES, "movement")
+    movement = fit_ridge(examples, _FEATURES, "movement")
+    expected = F.col("type_level") + F.col("type_sigma") * movement
     error = F.abs(F.col("temperature") - expected)
     usual = examples.groupBy("st_id").agg(
         robust_sigma(F.percentile_approx(error, 0.5)).alias("usual_error")
@@ -68,14 +69,15 @@ def _with_site_features(hours: DataFrame) -> DataFrame:
     site_hour = ["l_id", "hour_start"]
     same_hour = Window.partitionBy("l_id", utc_hour("hour_start"))
     total, count = F.col("total"), F.col("count")
-    rhythm = cautious_mean(F.sum(total).over(same_hour) - total, F.sum(count).over(same_hour) - count)
+    on_other_days = (F.sum(today).over(same_hour) - today for today in (total, count))
     sites = (
         hours.groupBy(site_hour)
         .agg(F.sum("movement").alias("total"), F.count("*").alias("count"))
-        .withColumn("site_rhythm", rhythm)
+        .withColumn("site_rhythm", cautious_mean(*on_other_days))
     )
     others = total - F.col("movement") - (count - 1) * F.col("site_rhythm")
-    return hours.join(sites, site_hour).withColumn("neighbours_now", cautious_mean(others, count - 1))
+    neighbours_now = cautious_mean(others, count - 1)
+    return hours.join(sites, site_hour).withColumn("neighbours_now", neighbours_now)
 
 
 def learned_anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -40,7 +40,10 @@ def symptoms(readings: DataFrame, registry: Registry) -> DataFrame:
     shares = (
         lookup_join(readings, limits, ["device_id"], "left")
         .groupBy("device_id")
-        .agg(_share(~plausible).alias("invalid"), _share(too_high() | too_low()).alias("out_of_range"))
+        .agg(
+            _share(~plausible).alias("invalid"),
+            _share(too_high() | too_low()).alias("out_of_range"),
+        )
     )
     patterns = _step_symptoms(steps(readings.where(plausible)), registry.devices)
     return (
@@ -61,12 +64,13 @@ def _step_symptoms(series: DataFrame, devices: DataFrame) -> DataFrame:
         )
     )
     movement = clipped((F.col("temperature") - F.col("level")) / F.col("type_spread"), 4.0)
+    offset = F.abs(F.col("level") - F.col("type_level")) / F.col("type_spread")
     clock_is_right = F.abs(F.col("day") - F.col("middle_day")) <= 2 * F.col("day_spread")
     return (
         lookup_join(series, materialize(_habits(series, devices)), ["device_id"])
         .groupBy("device_id")
         .agg(
-            F.max(F.abs(F.col("level") - F.col("type_level")) / F.col("type_spread")).alias("offset"),
+            F.max(offset).alias("offset"),
             F.abs(F.regr_slope(movement, F.when(clock_is_right, F.col("day")))).alias("drift"),
             _share(F.col("step") == 0).alias("frozen"),
             _share(F.col("step") > 3 * F.col("type_spread")).alias("spiking"),

@@ -25,7 +25,7 @@ _MAX_SIGMAS = 3.0
 
 
 def forecast(hourly: DataFrame, wanted: DataFrame, origin: datetime) -> DataFrame:
-    """Add a forecast to ``wanted`` device hours, using only the ``hourly`` values before ``origin``.
+    """Add a forecast to ``wanted`` device hours, from the ``hourly`` values before ``origin``.
 
     Also adds ``baseline_temp``, the median of those values, and their number ``n_hours``. Devices
     without any are left out.
@@ -67,7 +67,7 @@ def _with_features(hours: DataFrame, hourly: DataFrame, origin: datetime) -> Dat
     trend = F.col("slope") * (_days_after(origin) - F.col("middle"))
     features = {**waves, "recent": F.col("recent"), "trend": trend}
     return hours.join(_device_models(hourly, origin), "device_id").withColumns(
-        {name: F.coalesce(clipped(value, _MAX_SIGMAS), F.lit(0.0)) for name, value in features.items()}
+        {name: F.zeroifnull(clipped(value, _MAX_SIGMAS)) for name, value in features.items()}
     )
 
 

@@ -29,7 +29,7 @@ def daily_profiles(readings: DataFrame) -> DataFrame:
             F.stddev_pop("median").alias("sigma"),
             (F.max("median") - F.min("median")).alias("daily_swing"),
         )
-        .where((F.size("medians") == 24) & (F.col("sigma") > 0))
+        .where((F.size("medians") == 24) & (F.least("daily_swing", "sigma") > 0))
         .select("device_id", "daily_swing", profile.alias("profile"))
     )
 

@@ -39,7 +39,7 @@ def merge_replay(
             quarantine.append(keyless.exceptAll(quarantine.read()))
             return _one_per_key(stored.where(keyed), replay.where(keyed))
 
-        other_dates = bronze.snapshot().live if whole_table else ()
+        other_dates = bronze.dates() if whole_table else []
         bronze.rewrite({*bronze.dates_of(replay), *other_dates}, merged)
 
 

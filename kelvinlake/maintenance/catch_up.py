@@ -81,4 +81,5 @@ def gold_incremental_merge(spark: SparkSession, folder: str) -> DataFrame:
     """The history's alarm counts with what the retained messages add, however late they are."""
     history = read_table(spark, folder, "readings")
     limits = Registry.load(spark, folder).limits()
-    return catch_up(ScratchWorkspace(spark), history, decoded_messages(spark, folder), limits).read()
+    gold = catch_up(ScratchWorkspace(spark), history, decoded_messages(spark, folder), limits)
+    return gold.read()

@@ -1,18 +1,22 @@
 """Rewriting the many small files that streams leave into few large ones."""
 
 import math
-from itertools import accumulate
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kelvinlake.functions.clock import utc_date
 from kelvinlake.plans.bronze import bronze_history
-from kelvinlake.storage.table import DATE_COLUMN, Table
+from kelvinlake.storage.table import DATE_COLUMN, Table, partition_of_file
 from kelvinlake.storage.workspace import ScratchWorkspace
 
 TARGET_FILE_BYTES = 128 * 1024**2
 
+# The history is stored the way a stream leaves it: in at least so many files, none of them large.
+_STREAMED_FILES = 32
+_STREAMED_FILE_ROWS = 250_000
+
 
 class RowsDifferError(RuntimeError):
     """What was written does not hold the rows that it should."""
@@ -21,22 +25,17 @@ class RowsDifferError(RuntimeError):
 def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> list[str]:
     """Rewrite the dates that have more files than their size calls for, and return them.
 
-    Each date gets one task per target file, so a large date does not hold up the rest. The new
+    One task per target file reads its share of a date's files, so nothing is shuffled. The new
     files take over only once they are known to hold the same rows.
     """
-    plan = _files_wanted(table, target_bytes)
-    first_task = dict(zip(plan, accumulate(plan.values(), initial=0)))
-
-    def of_date(values: dict[str, int]) -> Column:
-        return F.map_from_arrays(F.lit(list(values)), F.lit(list(values.values())))[table.partition()]
+    wanted = _files_wanted(table, target_bytes)
 
     def pack(rows: DataFrame) -> DataFrame:
-        place = F.hash("_metadata.file_path", "_metadata.row_index")
-        task = of_date(first_task) + F.pmod(place, of_date(plan))
-        return rows.withColumn("_task", task).repartitionById(sum(plan.values()), "_task")
+        dates = (rows.where(partition_of_file() == date).coalesce(n) for date, n in wanted.items())
+        return reduce(DataFrame.union, dates)
 
-    table.rewrite(list(plan), pack, check=require_same_rows)
-    return list(plan)
+    table.rewrite(list(wanted), pack, check=require_same_rows)
+    return list(wanted)
 
 
 def _files_wanted(table: Table, target_bytes: int) -> dict[str, int]:
@@ -61,8 +60,9 @@ def compact_bronze_table(
     spark: SparkSession, folder: str, target_bytes: int = TARGET_FILE_BYTES
 ) -> DataFrame:
     """Store the history as many small files, compact them, and summarise each date."""
-    bronze = ScratchWorkspace(spark).bronze
-    bronze.append(bronze_history(spark, folder).repartition(2 * spark.sparkContext.defaultParallelism))
+    bronze, history = ScratchWorkspace(spark).bronze, bronze_history(spark, folder)
+    rows_per_file = min(math.ceil(history.count() / _STREAMED_FILES), _STREAMED_FILE_ROWS)
+    bronze.append(history, rows_per_file=rows_per_file)
     files_before = bronze.data_files().count()
     compact(bronze, target_bytes)
     bronze.reclaim()

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from kelvinlake.plans.bronze import bronze_history
 from kelvinlake.plans.silver import silver_enriched
-from kelvinlake.storage import catalog
+from kelvinlake.storage.catalog import describe
 from kelvinlake.storage.table import Table
 from kelvinlake.storage.workspace import ScratchWorkspace
 from kelvinlake.streaming.ingest import ingest_retained
@@ -46,10 +46,9 @@ def layer_file_inventory(spark: SparkSession, folder: str) -> DataFrame:
 def bronze_device_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Readings per device, counted in SQL over the history as a registered bronze table."""
     workspace = ScratchWorkspace(spark)
-    name = workspace.catalog_name("bronze")
     workspace.bronze.append(bronze_history(spark, folder))
-    workspace.create_database()
-    catalog.register(workspace.bronze, name)
+    workspace.publish("bronze")
+    name = workspace.catalog_name("bronze")
     return spark.sql(
         f"SELECT device_id, count(*) AS n_readings FROM {name} GROUP BY ALL ORDER BY device_id"
     )
@@ -58,8 +57,6 @@ def bronze_device_counts(spark: SparkSession, folder: str) -> DataFrame:
 def describe_silver_table(spark: SparkSession, folder: str) -> DataFrame:
     """The columns of the history's silver table as the catalog has them."""
     workspace = ScratchWorkspace(spark)
-    name = workspace.catalog_name("silver")
     workspace.silver.append(silver_enriched(spark, folder))
-    workspace.create_database()
-    catalog.register(workspace.silver, name)
-    return catalog.describe(spark, name)
+    workspace.publish("silver")
+    return describe(spark, workspace.catalog_name("silver"))

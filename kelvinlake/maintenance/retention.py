@@ -19,7 +19,7 @@ def purge(table: Table, cutoff: datetime) -> DataFrame:
     removed rows, which can be read until their files are reclaimed.
     """
     last_date = cutoff.astimezone(UTC).date().isoformat()
-    dates = [date for date in table.snapshot().live if date != UNDATED and date <= last_date]
+    dates = [date for date in table.dates() if date != UNDATED and date <= last_date]
     expired = F.col(table.dated_by) < cutoff
     removed = table.read(dates).where(expired)
     table.rewrite([date for date in dates if date < last_date], lambda rows: rows.limit(0))

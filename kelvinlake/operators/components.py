@@ -34,7 +34,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
     """Point each node and its lesser neighbours at the least of them."""
     least = edges.groupBy("high").agg(F.min("low").alias("least"))
     moved = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
-    return edges.join(least, "high").select(moved.alias("high"), F.col("least").alias("low")).distinct()
+    return edges.join(least, "high").select(moved, "least").toDF("high", "low").distinct()
 
 
 def _only_stars(edges: DataFrame) -> bool:

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from kelvinlake.functions.statistics import middle
 from kelvinlake.operators.skew import crowded_groups, lookup_join
 from kelvinlake.session import materialize
 
@@ -27,12 +28,11 @@ def medians(rows: DataFrame, keys: Sequence[str], column: str, name: str) -> Dat
 
 def _in_memory(values: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     """Most groups are tiny, and for those a list is much cheaper than ``median``'s hash map."""
-    n = F.size("_sorted")
-    lower, upper = (F.get("_sorted", F.shiftright(place, 1)) for place in (n - 1, n))
+    n_values = F.size("_sorted").cast("bigint").alias("n_values")
     return (
         values.groupBy(*keys)
         .agg(F.sort_array(F.collect_list("_value")).alias("_sorted"))
-        .select(*keys, (lower / 2 + upper / 2).alias(name), n.cast("bigint").alias("n_values"))
+        .select(*keys, middle("_sorted").alias(name), n_values)
     )
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from kelvinlake.functions.clock import DAY, floor_to, micros
 from kelvinlake.operators.skew import crowded_groups, lookup_join
-from kelvinlake.session import rows_per_task
+from kelvinlake.session import materialize, rows_per_task
 
 SLICE = "_slice"
 CROWDED = "_crowded"
@@ -79,7 +79,7 @@ def with_previous(
     carried = sliced.groupBy(groups).agg(F.lag(last_row).over(in_key).alias("_carried"))
     return (
         sliced.withColumns({new: F.lag(name).over(in_slice) for name, new in names.items()})
-        .join(carried, groups)
+        .join(carried, groups, "left")
         .withColumns({new: F.coalesce(new, f"_carried.{name}") for name, new in names.items()})
         .drop("_carried")
     )
@@ -137,7 +137,7 @@ def as_of_join(
         ),
         allowMissingColumns=True,
     )
-    sliced = with_slices(timeline, keys, "_time")
+    sliced = with_slices(materialize(timeline), keys, "_time")
     filled = with_running_max(sliced, keys, ["_time", "_probe"], "latest")
     return filled.where("_probe").select(*probes.columns, "latest")
 

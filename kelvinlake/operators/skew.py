@@ -51,10 +51,12 @@ def lookup_join(
 
     The dimension is broadcast if it is ``small``, which is measured unless the caller has done so.
     Otherwise each key's facts are spread over several copies of its dimension rows, and adaptive
-    execution splits what is still too large. ``how`` is ``inner``, ``left``, ``semi`` or ``anti``.
+    execution splits what is still too large. The salt is the input partition, which also spreads
+    identical rows and is the same when a task is retried. ``how`` is ``inner``, ``left``, ``semi``
+    or ``anti``.
     """
     if fits_broadcast(dimension) if small is None else small:
         return facts.join(F.broadcast(dimension), list(keys), how)
-    salted = facts.withColumn("_salt", F.pmod(F.hash(*facts.columns), SALTS))
+    salted = facts.withColumn("_salt", F.spark_partition_id() % SALTS)
     copies = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")

@@ -1,13 +1,22 @@
-"""Rate limiting in event time: let a row through, wait, let the next one through."""
+"""Rate limiting in event time: let a row through, wait, let the next one through.
+
+Each kept row depends on the one before, which seems to tie a key's rows to one task. But cut time
+into blocks one pause long, and every block into the same number of lanes. A pause that starts in
+some lane ends in the same lane of the next block. The walk goes on there if that cell has a row
+which is late enough, and otherwise restarts at the first row of a later cell. So every lane can
+work out on its own the *leg* that would be walked from the first row of each of its cells, and a
+short walk over the legs then picks the real ones.
+"""
 
 from collections.abc import Sequence
 from datetime import timedelta
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kelvinlake.functions.clock import floor_to, micros, micros_between
-from kelvinlake.operators.series import as_of_join
+from kelvinlake.functions.clock import micros, period_number
 from kelvinlake.operators.skew import crowded_groups, lookup_join
 from kelvinlake.session import materialize
 
@@ -16,77 +25,56 @@ def throttle(rows: DataFrame, keys: Sequence[str], time: str, pause: timedelta)
     """Each key's first row, then always its earliest row at least ``pause`` after the last kept.
 
     ``time`` has to be unique within a key. ``rows`` is read several times, so it should be stored.
+    A key with too many rows for one task gets as many lanes as makes a lane and the list of legs
+    about equally long.
     """
-    position = F.unix_micros(time)
-    extent = F.min(position).alias("_first"), (F.max(position) - F.min(position)).alias("_span")
-    crowded = crowded_groups(rows, keys, *extent)
+    blocks = F.approx_count_distinct(period_number(time, pause), rsd=0.25)
+    crowded = crowded_groups(rows, keys, F.ceil(F.sqrt(F.count("*") / blocks)).alias("_lanes"))
+    stops = rows.withColumns({"_entry": F.unix_micros(time), "_exit": F.unix_micros(time)})
     if crowded is None:
-        return _walk(rows, keys, time, pause)
-    ordinary = _walk(lookup_join(rows, crowded, keys, "anti"), keys, time, pause)
-    flood = lookup_join(rows, crowded, keys).withColumn("_at", position - F.col("_first"))
-    longest = crowded.agg(F.max("_span")).first()[0]
-    levels = _exits(flood.select(*keys, "_at"), keys, micros(pause), longest)
-    kept = materialize(_descend(crowded.select(*keys), levels, keys))
-    passed = lookup_join(flood, kept, [*keys, "_at"], "semi")
-    return ordinary.unionByName(passed.select(*rows.columns))
+        return _walk(stops, keys, micros(pause)).select(rows.columns)
+    ordinary = _walk(lookup_join(stops, crowded, keys, "anti"), keys, micros(pause))
+    flooding = _walk_by_lanes(lookup_join(stops, crowded, keys), keys, micros(pause))
+    return ordinary.select(rows.columns).union(flooding.select(rows.columns))
 
 
-def _walk(rows: DataFrame, keys: Sequence[str], time: str, pause: timedelta) -> DataFrame:
-    """Fold over each key's sorted rows; the caller has checked that they fit one task."""
-    others = [name for name in rows.columns if name not in (*keys, time)]
+def _walk(stops: DataFrame, keys: Sequence[str], pause: int) -> DataFrame:
+    """Keep each stop whose ``_entry`` is a pause after the last kept ``_exit``, in one task."""
+    others = [name for name in stops.columns if name not in (*keys, "_entry")]
 
-    def keep_if_due(kept: Column, row: Column) -> Column:
-        due = micros_between(F.element_at(kept, -1)[time], row[time]) >= micros(pause)
-        return F.when(due, F.array_append(kept, row)).otherwise(kept)
+    def keep_if_due(kept: Column, stop: Column) -> Column:
+        due = stop["_entry"] >= F.element_at(kept, -1)["_exit"] + pause
+        return F.when(due, F.array_append(kept, stop)).otherwise(kept)
 
     return (
-        rows.groupBy(*keys)
-        .agg(F.sort_array(F.collect_list(F.struct(time, *others))).alias("_rows"))
-        .select(*keys, F.inline(F.aggregate("_rows", F.array(F.get("_rows", 0)), keep_if_due)))
+        stops.groupBy(*keys)
+        .agg(F.sort_array(F.collect_list(F.struct("_entry", *others))).alias("_stops"))
+        .select(*keys, F.inline(F.aggregate("_stops", F.array(F.get("_stops", 0)), keep_if_due)))
     )
 
 
-def _exits(times: DataFrame, keys: Sequence[str], pause: int, longest: int) -> list[DataFrame]:
-    """For blocks of 1, 2, 4 ... pauses, where a walk that enters one at ``_at`` goes ``_to`` next.
+def _walk_by_lanes(stops: DataFrame, keys: Sequence[str], pause: int) -> DataFrame:
+    """The same result as ``_walk``, with each of a key's ``_lanes`` in a group of its own."""
+    lane = [*keys, "_lane"]
+    stops = stops.withColumn("_lane", F.floor(F.pmod("_entry", pause) / pause * F.col("_lanes")))
+    walked = _walk(_legs(stops.select(*lane, "_entry", "_exit"), lane, pause), keys, pause)
+    legs = materialize(walked.withColumnsRenamed({"_entry": "_leg_start", "_exit": "_leg_end"}))
+    on_leg = F.col("_entry").between(F.col("_leg_start"), F.col("_leg_end"))
+    return _walk(lookup_join(stops, legs, lane).where(on_leg), [*keys, "_leg_start"], pause)
 
-    A walk enters a block within its first pause, or else at the first time of a later pause. So
-    each level has about half the rows of the one below, from which one join derives it. A day
-    takes six levels and a year fifteen at a pause of half an hour, however many rows there are.
-    """
-    levels = [materialize(_successors(times, keys, pause))]
-    for level in range(1, (longest // pause).bit_length()):
-        block = pause * 2**level
-        entries = levels[-1].where(F.col("_opens") | (F.col("_at") % block < pause))
-        onward = levels[-1].select(*keys, F.col("_at").alias("_to"), F.col("_to").alias("_then"))
-        inside = floor_to(F.col("_to"), block) == floor_to(F.col("_at"), block)
-        exits = entries.join(onward, [*keys, "_to"], "left").withColumn(
-            "_to", F.when(inside, F.col("_then")).otherwise(F.col("_to"))
-        )
-        levels.append(materialize(exits.drop("_then").dropna(subset="_to")))
-    return levels
-
-
-def _successors(times: DataFrame, keys: Sequence[str], pause: int) -> DataFrame:
-    """``_to``, the first time at least a pause later: an as-of join with time running backwards.
-
-    ``_opens`` marks the first time within each pause's length.
-    """
-    firsts = times.groupBy(*keys, floor_to(F.col("_at"), pause)).agg(F.min("_at").alias("_at"))
-    openers = firsts.select(*keys, "_at", F.lit(True).alias("_opens"))
-    due = times.withColumn("_due", F.timestamp_micros(-F.col("_at") - pause))
-    targets = times.select(*keys, F.timestamp_micros(-F.col("_at")).alias("_mirrored"))
-    successors = (
-        as_of_join(due, targets, keys, "_due", "_mirrored")
-        .where(F.col("latest").isNotNull())
-        .select(*keys, "_at", (-F.unix_micros("latest._mirrored")).alias("_to"))
-    )
-    return lookup_join(successors, materialize(openers), [*keys, "_at"], "left")
 
+def _legs(stops: DataFrame, lane: Sequence[str], pause: int) -> DataFrame:
+    """Each cell's first stop, with the ``_exit`` at which a walk from there leaves the lane."""
+
+    def legs_of(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("_entry")
+        times = rows["_entry"].to_numpy()
+        block, here = times // pause, np.arange(len(times))
+        onward = np.searchsorted(times, times + pause)
+        in_next_block = onward < np.searchsorted(block, block + 2)
+        end = np.where(in_next_block, onward, here)
+        while (end != end[end]).any():
+            end = end[end]
+        return rows.assign(_exit=times[end])[np.searchsorted(block, block) == here]
 
-def _descend(starts: DataFrame, levels: list[DataFrame], keys: Sequence[str]) -> DataFrame:
-    """All times of each key's walk: where it enters a block tells where it enters both halves."""
-    kept = starts.withColumn("_at", F.lit(0))
-    for exits in reversed(levels):
-        both = F.explode(F.array_compact(F.array("_at", "_to"))).alias("_at")
-        kept = kept.join(exits, [*keys, "_at"], "left").select(*keys, both).distinct()
-    return kept
+    return stops.groupBy(*lane).applyInPandas(legs_of, stops.schema)

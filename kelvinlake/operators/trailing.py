@@ -71,7 +71,7 @@ def trailing_stats(
 def _other_slices(
     sliced: DataFrame, keys: Sequence[str], originals: _Part, copies: _Part, span: timedelta
 ) -> DataFrame:
-    """Where a block was cut up, the originals in its earlier slices and the copies in later ones."""
+    """In a block that was cut up: the originals of earlier slices and the copies of later ones."""
     in_block = Window.partitionBy(*keys, floor_to(F.col(SLICE), micros(span)))
     return (
         sliced.where(CROWDED)

@@ -43,7 +43,10 @@ def active_devices(readings: DataFrame, sketch_bits: int = 14) -> DataFrame:
     grain = F.when(F.isnotnull("hour"), "hour").when(F.isnotnull("day"), "day").otherwise("all")
     return (
         hours.rollup("day", "hour")
-        .agg(F.sum("n").alias("n_readings"), F.theta_union_agg("sketch", sketch_bits).alias("sketch"))
+        .agg(
+            F.sum("n").alias("n_readings"),
+            F.theta_union_agg("sketch", sketch_bits).alias("sketch"),
+        )
         .select(
             grain.alias("grain"),
             F.coalesce("hour", "day").alias("period_start"),

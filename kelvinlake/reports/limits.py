@@ -31,7 +31,9 @@ def history_by_type(spark: SparkSession, folder: str) -> DataFrame:
     return temperatures_by_type(readings, read_table(spark, folder, "devices"))
 
 
-def fitted_limits(temperatures: DataFrame, sensor_types: DataFrame, tail: float = 0.01) -> DataFrame:
+def fitted_limits(
+    temperatures: DataFrame, sensor_types: DataFrame, tail: float = 0.01
+) -> DataFrame:
     """For every type, the range that leaves ``tail`` of a fitted normal curve on each side."""
     fits = temperatures.groupBy(F.col("s_st_id").alias("st_id")).agg(
         F.count("*").alias("n"),

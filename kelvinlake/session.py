@@ -14,14 +14,16 @@ def session_builder(app_name: str = "kelvinlake") -> SparkSession.Builder:
     """A builder with settings that suit the jobs; results do not depend on any of them.
 
     Timestamps are stored as 64-bit microseconds because only those carry the Parquet statistics
-    that let a time filter skip row groups. Spark removes the intermediate results that it wrote
-    once nothing refers to them, so a stream does not pile them up. Recording the Python line of
-    every expression is off, as it would slow down the planning of each batch.
+    that let a time filter skip row groups. A task keeps one file open for each of the few dates
+    that it sees, instead of sorting its rows by date. Spark removes the intermediate results that
+    it wrote once nothing refers to them, so a stream does not pile them up. Recording the Python
+    line of every expression is off, as it would slow down the planning of each batch.
     """
     return (
         SparkSession.builder.appName(app_name)
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
+        .config("spark.sql.maxConcurrentOutputFileWriters", "8")
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.ui.enabled", "false")

@@ -8,7 +8,7 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kelvinlake.storage.table import DATE_COLUMN, Snapshot, Table
+from kelvinlake.storage.table import DATE_COLUMN, UNDATED, Table
 
 WRITE_COLUMN = "write_id"
 
@@ -19,71 +19,48 @@ def sql_text(value: str) -> str:
 
 
 def register(table: Table, name: str) -> None:
-    """Create an external table over ``table`` if there is none, and bring it up to date.
+    """Create an external table over the folder of ``table`` if there is none, and update it.
 
-    A dated table has one catalog partition per live folder, so superseded rows stay hidden and a
-    filter on ``utc_date`` prunes. An undated table is registered as its generation's folder, which
-    is right only as long as it is appended to or replaced, but not rewritten.
+    Each live folder is one partition, so superseded rows stay hidden and a filter on ``utc_date``
+    reads only the dates that it asks for.
     """
-    now = table.snapshot()
-    if table.dated_by:
-        _register_partitions(table, name, now)
-    else:
-        _register_folder(table, name, now)
-    table.spark.catalog.refreshTable(name)
-
-
-def describe(spark: SparkSession, name: str) -> DataFrame:
-    """The position, name and type of each column of a catalog table."""
-    columns = (
-        F.struct(
-            F.lit(position).alias("col_position"),
-            F.lit(column.name.lower()).alias("col_name"),
-            F.lit(column.dataType.lower()).alias("data_type"),
-        )
-        for position, column in enumerate(spark.catalog.listColumns(name), start=1)
-    )
-    return spark.range(1).select(F.inline(F.array(*columns)))
-
-
-def _register_folder(table: Table, name: str, now: Snapshot) -> None:
-    if len(now.folders()) != len(now.writes):
-        raise ValueError(f"{table.path} holds superseded rows that a plain folder would show")
-    location = sql_text(now.generation)
-    table.make_folder()
-    if table.spark.catalog.tableExists(name):
-        table.spark.sql(f"ALTER TABLE {name} SET LOCATION {location}")
-    else:
-        table.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {name} ({table.schema.toDDL()}) USING PARQUET "
-            f"OPTIONS (recursiveFileLookup true) LOCATION {location}"
-        )
-
-
-def _register_partitions(table: Table, name: str, now: Snapshot) -> None:
     spark = table.spark
     table.make_folder()
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {name} ({table.schema.toDDL()}) USING PARQUET "
-        f"PARTITIONED BY ({DATE_COLUMN} STRING, {WRITE_COLUMN} STRING) "
+        f"PARTITIONED BY ({DATE_COLUMN} DATE, {WRITE_COLUMN} STRING) "
         f"LOCATION {sql_text(table.path)}"
     )
     live = {
-        (date, posixpath.basename(posixpath.dirname(folder))): folder
-        for date, folders in now.live.items()
+        _partition(date, posixpath.relpath(folder, table.path).split("/")[1]): folder
+        for date, folders in table.listing().live.items()
         for folder in folders
     }
-    listed = {
-        tuple(part.split("=")[1] for part in row[0].split("/"))
+    registered = {
+        _partition(*(part.split("=")[1] for part in row.partition.split("/")))
         for row in spark.sql(f"SHOW PARTITIONS {name}").collect()
     }
-    if gone := listed - live.keys():
-        spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {', '.join(map(_partition, gone))}")
-    if new := live.keys() - listed:
-        added = (f"{_partition(key)} LOCATION {sql_text(live[key])}" for key in new)
-        spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(added)}")
+    if gone := registered - live.keys():
+        spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {', '.join(gone)}")
+    if new := live.keys() - registered:
+        located = (f"{partition} LOCATION {sql_text(live[partition])}" for partition in new)
+        spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(located)}")
+
+
+def describe(spark: SparkSession, name: str) -> DataFrame:
+    """The position, name and type of a catalog table's columns, without the partition columns."""
+    columns = (column for column in spark.catalog.listColumns(name) if not column.isPartition)
+    rows = (
+        F.struct(
+            F.lit(position).alias("col_position"),
+            F.lit(column.name.lower()).alias("col_name"),
+            F.lit(column.dataType.lower()).alias("data_type"),
+        )
+        for position, column in enumerate(columns, start=1)
+    )
+    return spark.range(1).select(F.inline(F.array(*rows)))
 
 
-def _partition(key: tuple[str, str]) -> str:
-    date, write = map(sql_text, key)
-    return f"PARTITION ({DATE_COLUMN} = {date}, {WRITE_COLUMN} = {write})"
+def _partition(date: str, write: str) -> str:
+    value = "NULL" if date == UNDATED else sql_text(date)
+    return f"PARTITION ({DATE_COLUMN} = {value}, {WRITE_COLUMN} = {sql_text(write)})"

@@ -52,7 +52,11 @@ def accumulate(
     """
     keys = [name for name in table.schema.names if name not in measures]
     totals = [aggregate(name).alias(name) for name, aggregate in measures.items()]
-    merge(table, rows, lambda stored, new: stored.unionByName(new).groupBy(keys).agg(*totals), label)
+
+    def fold(stored: DataFrame, new: DataFrame) -> DataFrame:
+        return stored.unionByName(new).groupBy(keys).agg(*totals)
+
+    merge(table, rows, fold, label)
 
 
 def keep_latest(table: Table, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> None:

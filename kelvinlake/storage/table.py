@@ -23,12 +23,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from kelvinlake.functions.clock import utc_date
+from kelvinlake.functions.clock import DAY, period_start, utc_date
 from kelvinlake.session import batch_bytes
 from kelvinlake.storage.files import Files
 
 DATE_COLUMN = "utc_date"
-UNDATED = "none"
+# What Spark calls the partition of rows without a date.
+UNDATED = "__HIVE_DEFAULT_PARTITION__"
 APPEND, REWRITE, BASE = "append", "rewrite", "base"
 
 
@@ -46,6 +47,7 @@ class Write(NamedTuple):
 
     @classmethod
     def parse(cls, name: str) -> "Write":
+        """The write that a folder is named after."""
         number, revision, kind, label = name.split("-", 3)
         return cls(int(number), int(revision), kind, label)
 
@@ -54,7 +56,7 @@ class Write(NamedTuple):
 
 
 @dataclass(frozen=True)
-class Snapshot:
+class Listing:
     """A table at one moment: its generation's folder, its writes and each date's live folders."""
 
     generation: str
@@ -81,6 +83,12 @@ def partition_of(time: Column | str) -> Column:
     return F.coalesce(utc_date(time).cast("string"), F.lit(UNDATED))
 
 
+def partition_of_file() -> Column:
+    """The partition of the file that a row is read from. A filter on it skips whole files."""
+    date = F.regexp_substr("_metadata.file_path", F.lit(f"(?<={DATE_COLUMN}=)[^/]+(?=/[^/]+$)"))
+    return F.coalesce(date, F.lit(UNDATED))
+
+
 class Table:
     """Rows of a declared schema, partitioned by the UTC date of ``dated_by`` if that is given."""
 
@@ -100,7 +108,7 @@ class Table:
         """A glob for the appended folders. Rewrites hold no new rows, so streams skip them."""
         return f"{self.path}/[0-9]*/*-0000-{APPEND}-*"
 
-    def snapshot(self) -> Snapshot:
+    def listing(self) -> Listing:
         """List the table's folders."""
         generation = max(self._generations(), default=f"{self.path}/000000")
         writes = [Write.parse(name) for name in self._files.names(generation, "[0-9]*")]
@@ -110,19 +118,19 @@ class Table:
                 if write.kind == REWRITE:
                     live.pop(date, None)
                 live.setdefault(date, []).append(folder)
-        return Snapshot(generation, writes, live)
+        return Listing(generation, writes, live)
 
     def exists(self) -> bool:
         """Whether anything has been written, be it no rows."""
-        return bool(self.snapshot().writes)
+        return bool(self.listing().writes)
 
     def make_folder(self) -> None:
         """Create the folder of a table that has no rows yet."""
-        self._files.make_folder(self.snapshot().generation)
+        self._files.make_folder(self.listing().generation)
 
     def read(self, dates: Collection[str] | None = None) -> DataFrame:
         """The rows of the given dates, or of all, as they are now; later writes don't show."""
-        return self._scan(self.snapshot().folders(dates))
+        return self._scan(self.listing().folders(dates))
 
     def stream(self) -> DataFrame:
         """The appended rows as a stream."""
@@ -132,31 +140,32 @@ class Table:
     def data_files(self) -> DataFrame:
         """The ``path``, ``n_bytes`` and date of each live data file, from the listing alone."""
         reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
-        path = F.col("_metadata.file_path")
-        date = F.regexp_substr(path, F.lit(f"(?<={DATE_COLUMN}=)[^/]+(?=/[^/]+$)"))
-        return reader.load(self.snapshot().folders()).select(
-            path.alias("path"),
+        return reader.load(self.listing().folders()).select(
+            F.col("_metadata.file_path").alias("path"),
             F.col("length").alias("n_bytes"),
-            F.coalesce(date, F.lit(UNDATED)).alias(DATE_COLUMN),
+            partition_of_file().alias(DATE_COLUMN),
         )
 
-    def partition(self) -> Column:
-        """The partition that a row of this table belongs to."""
-        return partition_of(self.dated_by) if self.dated_by else F.lit(UNDATED)
+    def dates(self) -> list[str]:
+        """The table's partitions in ascending order; ``UNDATED`` comes last."""
+        return sorted(self.listing().live)
 
     def dates_of(self, rows: DataFrame) -> list[str]:
         """The partitions that ``rows`` fall into: one value per calendar day at most."""
         if not self.dated_by:
             return [UNDATED]
-        return [row[0] for row in rows.select(self.partition()).distinct().collect()]
+        days = rows.select(period_start(self.dated_by, DAY).alias("day")).distinct()
+        return [row[0] for row in days.select(partition_of("day")).collect()]
 
-    def append(self, rows: DataFrame, label: str | None = None) -> None:
+    def append(
+        self, rows: DataFrame, label: str | None = None, rows_per_file: int | None = None
+    ) -> None:
         """Add ``rows``, unless a write with this label has been made."""
-        if label and self.snapshot().has(label):
+        if label and self.listing().has(label):
             return
         with self._staging() as staged:
-            self._write(rows, staged)
-            now = self.snapshot()
+            self._write(rows, staged, rows_per_file)
+            now = self.listing()
             write = Write(now.last().number + 1, 0, APPEND, label or uuid4().hex)
             self._publish(staged, f"{now.generation}/{write}")
 
@@ -172,7 +181,7 @@ class Table:
         ``check`` sees the old and the newly written rows and may raise to keep the old. Rows that
         are appended meanwhile stay in the table.
         """
-        before = self.snapshot()
+        before = self.listing()
         if not dates or before.has(label):
             return
         stored = self._scan(before.folders(dates))
@@ -182,7 +191,7 @@ class Table:
                 self._cover_exactly(staged, dates)
             if check:
                 check(stored, self._scan([staged]))
-            now, base = self.snapshot(), before.last()
+            now, base = self.listing(), before.last()
             if (now.generation, now.last(REWRITE)) != (before.generation, before.last(REWRITE)):
                 raise ConcurrentWriteError(f"{self.path} changed during the rewrite")
             write = Write(base.number, base.revision + 1, REWRITE, label or uuid4().hex)
@@ -194,7 +203,7 @@ class Table:
         with self._staging() as staged:
             self._write(rows, f"{staged}/{Write(0, 0, BASE, uuid4().hex)}")
             yield self._scan([staged])
-            number = int(posixpath.basename(self.snapshot().generation)) + 1
+            number = int(posixpath.basename(self.listing().generation)) + 1
             self._publish(staged, f"{self.path}/{number:06d}")
 
     def replace(self, rows: DataFrame) -> None:
@@ -203,8 +212,11 @@ class Table:
             pass
 
     def superseded(self) -> list[str]:
-        """The folders that no longer hold live rows and only take up space."""
-        now = self.snapshot()
+        """The folders that no longer hold live rows and only take up space.
+
+        They may be deleted once the streams that follow this table have caught up.
+        """
+        now = self.listing()
         live = set(now.folders())
         unused = [generation for generation in self._generations() if generation < now.generation]
         for write in now.writes[:-1]:
@@ -239,11 +251,14 @@ class Table:
     def _scan(self, folders: list[str]) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(*folders, recursiveFileLookup=True)
 
-    def _write(self, rows: DataFrame, folder: str) -> None:
+    def _write(self, rows: DataFrame, folder: str, rows_per_file: int | None = None) -> None:
         rows = rows.select(*self.schema.names).to(self.schema)
         if self.dated_by:
-            rows = rows.withColumn(DATE_COLUMN, self.partition())
-        rows.write.parquet(folder, partitionBy=DATE_COLUMN if self.dated_by else None)
+            rows = rows.withColumn(DATE_COLUMN, utc_date(self.dated_by))
+        writer = rows.write.partitionBy([DATE_COLUMN] if self.dated_by else [])
+        if rows_per_file:
+            writer = writer.option("maxRecordsPerFile", rows_per_file)
+        writer.parquet(folder)
 
     def _cover_exactly(self, staged: str, dates: Collection[str]) -> None:
         """Give a date that lost all its rows an empty folder, and refuse rows of other dates."""

@@ -3,6 +3,7 @@
 import re
 from collections.abc import Callable
 from datetime import timedelta
+from typing import Self
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,12 +13,20 @@ from pyspark.sql.types import StructType
 from kelvinlake import schemas
 from kelvinlake.functions.clock import interval
 from kelvinlake.session import shared_folder
-from kelvinlake.storage.catalog import sql_text
+from kelvinlake.storage.catalog import register, sql_text
 from kelvinlake.storage.files import Files
 from kelvinlake.storage.table import Table
 
 BatchWriter = Callable[[DataFrame, str], None]
 
+# The tables of the main flow, each with its schema and the time that it is partitioned by.
+LAYERS = {
+    "bronze": (schemas.BRONZE, "event_time"),
+    "error_queue": (schemas.ERROR_QUEUE, "enqueued_time"),
+    "silver": (schemas.SILVER, "event_time"),
+    "gold": (schemas.GOLD, "interval_beginning"),
+}
+
 
 class Workspace:
     """One deployment. Opening the same folder again resumes its streams where they stopped.
@@ -38,12 +47,10 @@ class Workspace:
         self.database = database
         self.every = every
         self._streams: dict[str, StreamingQuery] = {}
-        self.bronze = self.table("bronze", schemas.BRONZE, "event_time")
-        self.error_queue = self.table("error_queue", schemas.ERROR_QUEUE, "enqueued_time")
-        self.silver = self.table("silver", schemas.SILVER)
-        self.gold = self.table("gold", schemas.GOLD, "interval_beginning")
+        self.layers = {name: self.table(name, *layout) for name, layout in LAYERS.items()}
+        self.bronze, self.error_queue, self.silver, self.gold = self.layers.values()
 
-    def __enter__(self):
+    def __enter__(self) -> Self:
         return self
 
     def __exit__(self, *failure) -> None:
@@ -74,6 +81,12 @@ class Workspace:
         location = sql_text(f"{self.folder}/database")
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION {location}")
 
+    def publish(self, *layers: str) -> None:
+        """Register layers in the database, or bring their entries up to date."""
+        self.create_database()
+        for layer in layers:
+            register(self.layers[layer], self.catalog_name(layer))
+
     def start(self, name: str, writer: DataStreamWriter) -> StreamingQuery:
         """Start a named stream with a checkpoint of its own."""
         trigger = {"processingTime": interval(self.every)} if self.every else {"availableNow": True}

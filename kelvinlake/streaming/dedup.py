@@ -5,12 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from kelvinlake.operators.skew import lookup_join
-from kelvinlake.plans.bronze import (
-    FROM_BUS,
-    as_bronze,
-    decode_to_split,
-    with_wire_device_id,
-)
+from kelvinlake.plans.bronze import FROM_BUS, as_bronze, decode_to_split, with_wire_device_id
 from kelvinlake.schemas import READINGS
 from kelvinlake.sources.bus import BusSource
 from kelvinlake.storage.merge import cached

@@ -11,10 +11,10 @@ from pyspark.sql.streaming import StreamingQuery
 from kelvinlake.maintenance.registry import apply_changes, current_devices, stored_registry
 from kelvinlake.plans.bronze import bronze_history
 from kelvinlake.plans.silver import enrich
+from kelvinlake.schemas import SILVER
 from kelvinlake.sources.dataset import read_table, stream_table
 from kelvinlake.sources.registry import Registry
 from kelvinlake.sources.replay import deliver
-from kelvinlake.storage import catalog
 from kelvinlake.storage.workspace import ScratchWorkspace, Workspace
 from kelvinlake.streaming.control import catch_up, finish
 
@@ -26,13 +26,13 @@ def start_enrich(
     after_batch: Callable[[], None] = lambda: None,
 ) -> StreamingQuery:
     """Join a stream of bronze readings to the fleet and append the result to silver."""
-    name = _register_silver(workspace)
 
     def store(batch: DataFrame, label: str) -> None:
         workspace.silver.append(batch, label)
-        workspace.spark.catalog.refreshTable(name)
+        workspace.publish("silver")
         after_batch()
 
+    workspace.publish("silver")
     return workspace.start_batches("silver", enrich(readings, fleet), store)
 
 
@@ -43,22 +43,15 @@ def start_live_enrich(
 
     The fleet is measured anew too, so one that outgrows a broadcast needs no restart.
     """
-    name = _register_silver(workspace)
 
     def store(batch: DataFrame, label: str) -> None:
         workspace.silver.append(enrich(batch, load_fleet()), label)
-        workspace.spark.catalog.refreshTable(name)
+        workspace.publish("silver")
 
+    workspace.publish("silver")
     return workspace.start_batches("silver", readings, store)
 
 
-def _register_silver(workspace: Workspace) -> str:
-    name = workspace.catalog_name("silver")
-    workspace.create_database()
-    catalog.register(workspace.silver, name)
-    return name
-
-
 def enrich_history(spark: SparkSession, folder: str) -> Workspace:
     """A new workspace into whose silver table an input folder's readings have been streamed."""
     workspace = ScratchWorkspace(spark)
@@ -69,7 +62,7 @@ def enrich_history(spark: SparkSession, folder: str) -> Workspace:
 
 def stream_silver_enrich(spark: SparkSession, folder: str) -> DataFrame:
     """The silver table of the history, read by its catalog name."""
-    return spark.table(enrich_history(spark, folder).catalog_name("silver"))
+    return spark.table(enrich_history(spark, folder).catalog_name("silver")).select(SILVER.names)
 
 
 def stream_silver_live_registry(spark: SparkSession, folder: str, deliveries: int = 3) -> DataFrame:
@@ -80,6 +73,7 @@ def stream_silver_live_registry(spark: SparkSession, folder: str, deliveries: in
     of its delivery. ``silver_point_in_time`` restates that to the exact moment.
     """
     registry = Registry.load(spark, folder)
+    history = bronze_history(spark, folder)
     changes = read_table(spark, folder, "device_changes")
     with ScratchWorkspace(spark, every=timedelta(milliseconds=50)) as workspace:
         devices = stored_registry(workspace, registry.devices)
@@ -88,7 +82,7 @@ def stream_silver_live_registry(spark: SparkSession, folder: str, deliveries: in
             workspace.bronze.stream(),
             lambda: replace(registry, devices=current_devices(devices)).fleet(),
         )
-        for now in deliver(bronze_history(spark, folder), "event_time", workspace.bronze, deliveries):
+        for now in deliver(history, "event_time", workspace.bronze, deliveries):
             catch_up(query)
             apply_changes(devices, changes.where(F.col("changed_at") <= now))
     return workspace.silver.read()

@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +13,6 @@ from kelvinlake.plans.bronze import with_wire_device_id
 from kelvinlake.session import materialize
 from kelvinlake.sources.bus import BusSource
 from kelvinlake.sources.registry import Registry
-from kelvinlake.storage import catalog
 from kelvinlake.storage.workspace import ScratchWorkspace, Workspace
 from kelvinlake.streaming.alarms import current_report, start_alarm_report
 from kelvinlake.streaming.control import PATIENCE, await_first_batch, finish, supervise
@@ -41,7 +41,7 @@ def run_flow(
 
     Without ``live``, each stream works off its backlog in turn, which suits a scheduled run.
     """
-    with Workspace(spark, folder, database, live and live.every) as workspace:
+    with Workspace(spark, folder, database, live.every if live else None) as workspace:
         start_flow(workspace, source, registry, start)
         if live:
             supervise(list(workspace.active_streams().values()), live.duration)
@@ -57,19 +57,13 @@ def start_flow(
 ) -> None:
     """Set up the database and start the three streams, each reading what the one before stored."""
     wait = await_first_batch if workspace.every else finish
-
-    def register_bronze() -> None:
-        catalog.register(workspace.bronze, workspace.catalog_name("bronze"))
-
-    def register_gold() -> None:
-        catalog.register(workspace.gold, workspace.catalog_name("gold"))
-
+    publish_ingested = partial(workspace.publish, "bronze", "error_queue")
+    publish_gold = partial(workspace.publish, "gold")
     set_up_dimensions(workspace, registry)
-    register_bronze()
-    register_gold()
-    wait(start_ingest(workspace, source, start, register_bronze), patience)
+    workspace.publish(*workspace.layers)
+    wait(start_ingest(workspace, source, start, publish_ingested), patience)
     wait(start_enrich(workspace, workspace.bronze.stream(), stored_fleet(workspace)), patience)
-    wait(start_alarm_report(workspace, workspace.silver.stream(), register_gold), patience)
+    wait(start_alarm_report(workspace, workspace.silver.stream(), publish_gold), patience)
 
 
 def bus_to_dashboard(spark: SparkSession, folder: str) -> DataFrame:
@@ -85,8 +79,7 @@ def teardown_workspace(spark: SparkSession, folder: str) -> DataFrame:
     with ScratchWorkspace(spark, every=timedelta(seconds=1)) as workspace:
         start_flow(workspace, BusSource.retained(folder), Registry.load(spark, folder))
         running = len(workspace.active_streams())
-        layers = {name: getattr(workspace, name) for name in ("bronze", "error_queue", "silver", "gold")}
-        removed = materialize(layer_totals(layers))
+        removed = materialize(layer_totals(workspace.layers))
         workspace.teardown()
     return removed.withColumns(
         {

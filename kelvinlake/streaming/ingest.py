@@ -63,7 +63,7 @@ def _first_enqueued_time(
         return None
     if start == "latest":
         newest = latest_time(source.read(workspace.spark), "enqueued_time")
-        start = newest and newest + MICROSECOND
+        start = newest + MICROSECOND if newest else None
     position = F.lit(start).cast("timestamp").alias("enqueued_time")
     saved.replace(workspace.spark.range(0, 1, numPartitions=1).select(position))
     return start

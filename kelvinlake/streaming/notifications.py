@@ -52,11 +52,10 @@ def start_notifications(
 
 def _after_last_pause(alarms: DataFrame, outbox: Table, pause: timedelta) -> DataFrame:
     """The alarms that no earlier batch's notification silences. Older dates are not read."""
-    dates = outbox.snapshot().live
-    oldest = dates and alarms.agg(partition_of(shifted(F.min("notified_at"), -pause))).first()[0]
-    recent = [date for date in dates if date >= oldest]
-    if not recent:
+    if not outbox.exists():
         return alarms
+    oldest = alarms.agg(partition_of(shifted(F.min("notified_at"), -pause))).first()[0]
+    recent = [date for date in outbox.dates() if date >= oldest]
     quiet_until = shifted(F.max("notified_at"), pause).alias("quiet_until")
     pauses = outbox.read(recent).groupBy("device_id").agg(quiet_until)
     return (

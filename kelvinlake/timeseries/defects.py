@@ -5,7 +5,15 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kelvinlake.functions.clock import DAY, HOUR, MINUTE, elapsed, micros, micros_between, period_number
+from kelvinlake.functions.clock import (
+    DAY,
+    HOUR,
+    MINUTE,
+    elapsed,
+    micros,
+    micros_between,
+    period_number,
+)
 from kelvinlake.operators.medians import medians
 from kelvinlake.operators.series import runs
 from kelvinlake.session import materialize

@@ -37,4 +37,5 @@ def steps(readings: DataFrame) -> DataFrame:
 def hourly_values(readings: DataFrame) -> DataFrame:
     """Each device's median ``temperature`` per ``hour_start``, which spikes do not disturb."""
     hours = usable(readings).withColumn("hour_start", period_start("event_time", HOUR))
-    return medians(hours, ["device_id", "hour_start"], "temperature", "temperature").drop("n_values")
+    values = medians(hours, ["device_id", "hour_start"], "temperature", "temperature")
+    return values.drop("n_values")

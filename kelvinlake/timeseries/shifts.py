@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from kelvinlake.functions.clock import HOUR, shifted, utc_hour
-from kelvinlake.functions.statistics import robust_sigma
+from kelvinlake.functions.statistics import middle, robust_sigma
 from kelvinlake.sources.dataset import read_table
 from kelvinlake.timeseries.points import hourly_values
 
@@ -30,6 +30,7 @@ def level_segments(
     series = device.orderBy("hour_start")
     before, after = series.rowsBetween(-lasting_hours, -1), series.rowsBetween(0, lasting_hours - 1)
     has_room = F.least(F.count("*").over(before), F.count("*").over(after)) == lasting_hours
+    step = F.avg("smooth").over(after) - F.avg("smooth").over(before)
     contrast = F.col("contrast")
     is_peak = (contrast > F.max(contrast).over(before)) & (contrast >= F.max(contrast).over(after))
     noise = robust_sigma(F.median("wobble").over(device)) / 2**0.5
@@ -38,15 +39,12 @@ def level_segments(
         _without_rhythm(hourly, series)
         .withColumns(
             {
-                "smooth": _running_median("steady", series, incident_hours),
+                "nearby": _sorted_around("steady", series, incident_hours),
                 "wobble": F.abs(F.col("steady") - F.lag("steady").over(series)),
             }
         )
-        .withColumn(
-            "contrast",
-            F.when(has_room, F.abs(F.avg("smooth").over(after) - F.avg("smooth").over(before)))
-            .otherwise(0.0),
-        )
+        .withColumn("smooth", middle("nearby"))
+        .withColumn("contrast", F.when(has_room, F.abs(step)).otherwise(0.0))
         .withColumn("cut", is_peak & (contrast >= F.greatest(F.lit(min_shift), sigmas * noise)))
         .withColumn("segment_no", (F.count_if("cut").over(series) + 1).cast("int"))
         .groupBy("device_id", "segment_no")
@@ -66,14 +64,15 @@ def _without_rhythm(hourly: DataFrame, series: WindowSpec) -> DataFrame:
     Swings are measured from the surrounding day's median, so a shift does not pass for rhythm.
     """
     same_hour = Window.partitionBy("device_id", utc_hour("hour_start"))
-    swings = hourly.withColumn(
-        "swing", F.col("temperature") - _running_median("temperature", series, 12)
+    return (
+        hourly.withColumn("day", _sorted_around("temperature", series, 12))
+        .withColumn("swing", F.col("temperature") - middle("day"))
+        .withColumn("steady", F.col("temperature") - F.median("swing").over(same_hour))
     )
-    return swings.withColumn("steady", F.col("temperature") - F.median("swing").over(same_hour))
 
 
-def _running_median(column: str, series: WindowSpec, reach: int) -> Column:
-    return F.percentile(column, 0.5).over(series.rowsBetween(-reach, reach))
+def _sorted_around(column: str, series: WindowSpec, reach: int) -> Column:
+    return F.sort_array(F.collect_list(column).over(series.rowsBetween(-reach, reach)))
 
 
 def temperature_change_points(spark: SparkSession, folder: str) -> DataFrame:
