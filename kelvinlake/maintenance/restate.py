@@ -11,7 +11,8 @@ from kelvinlake.schemas import BOOLEAN, DOUBLE, LONG, READINGS, TIMESTAMP, schem
 from kelvinlake.session import materialize
 from kelvinlake.sources.dataset import read_table
 from kelvinlake.sources.registry import LIMITS, Registry
-from kelvinlake.storage.workspace import ScratchWorkspace
+from kelvinlake.storage.table import Table
+from kelvinlake.storage.workspace import ScratchWorkspace, Workspace
 
 RESTATED_SILVER = schema(
     device_id=LONG,
@@ -84,10 +85,18 @@ def _device_states(registry: Registry, changes: DataFrame) -> DataFrame:
     )
 
 
+def restate_silver(
+    workspace: Workspace, readings: DataFrame, registry: Registry, changes: DataFrame
+) -> Table:
+    """Write the restated silver table, in place of what an earlier run wrote."""
+    restated = workspace.table("restated_silver", RESTATED_SILVER)
+    restated.replace(restate(readings, registry, changes))
+    return restated
+
+
 def silver_point_in_time(spark: SparkSession, folder: str) -> DataFrame:
     """The stored, restated silver table of the history."""
     readings = read_table(spark, folder, "readings")
     changes = read_table(spark, folder, "device_changes")
-    restated = ScratchWorkspace(spark).table("restated_silver", RESTATED_SILVER)
-    restated.replace(restate(readings, Registry.load(spark, folder), changes))
-    return restated.read()
+    registry = Registry.load(spark, folder)
+    return restate_silver(ScratchWorkspace(spark), readings, registry, changes).read()

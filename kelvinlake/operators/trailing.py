@@ -50,7 +50,7 @@ def trailing_stats(
     """Each key's highest value per time, with ``n_before``, ``mean_before`` and ``sigma_before``.
 
     These describe the key's such values from ``span`` earlier, included, up to that time,
-    excluded. The sample deviation is exactly 0 if they are all equal.
+    excluded. The sample deviation is exactly 0 if they are all equal, and null for fewer than two.
     """
     twice = F.posexplode(F.array(time, shifted(time, span))).alias("_copy", time)
     sliced = with_slices(rows.select(*keys, value, twice), keys, time, span)
@@ -110,5 +110,5 @@ def _pooled(*names: str) -> list[Column]:
     mean = F.try_divide(total(lambda part: part.n * part.mean), n)
     squares = total(lambda part: part.n * (part.variance + (part.mean - mean) ** 2))
     low, high = F.least(*(part.low for part in parts)), F.greatest(*(part.high for part in parts))
-    sigma = F.when(low == high, 0.0).when(low < high, F.sqrt(F.try_divide(squares, n - 1)))
+    sigma = F.when(low < high, F.sqrt(F.try_divide(squares, n - 1))).when(n > 1, 0.0)
     return [n.alias("n_before"), mean.alias("mean_before"), sigma.alias("sigma_before")]

@@ -3,11 +3,15 @@
 import os
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
+from kelvinlake.schemas import READINGS
 from kelvinlake.session import BROADCAST_BYTES, ROWS_PER_TASK, SHARED_FOLDER, session_builder
-from kelvinlake.storage.workspace import ScratchWorkspace
+from kelvinlake.sources.registry import Registry
+from kelvinlake.storage.workspace import ScratchWorkspace, Workspace
+from kelvinlake.streaming.control import finish
 from tests.awkward import awkward_tables
-from tests.support import write_tables
+from tests.support import Bus, Feed, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -86,3 +90,51 @@ def either_way(request):
 def workspace(spark):
     with ScratchWorkspace(spark) as scratch:
         yield scratch
+
+
+@pytest.fixture(scope="session")
+def two_sites(tmp_path_factory):
+    """An input folder with devices 1 and 2 at one site and 3 at another; all accept 10 to 20."""
+    return write_tables(
+        tmp_path_factory.mktemp("two_sites"),
+        devices=[(1, 1, 1), (2, 1, 1), (3, 1, 2)],
+        sensor_types=[(1, "probe", "Acme ", 10.0, 20.0)],
+        locations=[(1, "North", "Leeds", 53.8, -1.5), (2, "South", "Bath", 51.4, -2.4)],
+    )
+
+
+@pytest.fixture
+def registry(spark, two_sites):
+    return Registry.load(spark, two_sites)
+
+
+@pytest.fixture
+def bus(spark, tmp_path):
+    return Bus(spark, tmp_path / "bus")
+
+
+@pytest.fixture
+def readings(spark, tmp_path):
+    return Feed(spark, tmp_path / "readings", READINGS)
+
+
+@pytest.fixture
+def replayed(monkeypatch):
+    """Run a stream so that it dies after writing a batch, and then once more to its end."""
+    start_batches = Workspace.start_batches
+
+    def start_doomed(workspace, name, rows, write, *mode):
+        def write_and_die(batch, label):
+            write(batch, label)
+            raise OSError("lost before the batch was recorded")
+
+        return start_batches(workspace, name, rows, write_and_die, *mode)
+
+    def run(start, *arguments):
+        with monkeypatch.context() as patch:
+            patch.setattr(Workspace, "start_batches", start_doomed)
+            with pytest.raises(StreamingQueryException, match="lost before the batch"):
+                finish(start(*arguments))
+        finish(start(*arguments))
+
+    return run

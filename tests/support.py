@@ -1,8 +1,12 @@
 """Building small inputs and comparing results."""
 
 import json
+from contextlib import redirect_stdout
 from datetime import UTC, datetime, timedelta
+from io import StringIO
+from itertools import count
 from pathlib import Path
+from types import SimpleNamespace
 from uuid import uuid4
 
 import duckdb
@@ -13,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from kelvinlake.schemas import BUS_MESSAGES
+from kelvinlake.sources.bus import BusSource
 from kelvinlake.sources.dataset import TABLES
 
 MIDNIGHT = datetime(2025, 3, 3, tzinfo=UTC)
@@ -35,6 +41,11 @@ def message(number: int, content: bytes | None, enqueued: datetime | None = None
     return 0, number, enqueued or at(12, seconds=number), "gateway", content
 
 
+def messages(spark: SparkSession, *bodies: bytes | None) -> DataFrame:
+    """Bodies as bus messages, numbered from 0."""
+    return frame(spark, BUS_MESSAGES, [message(*numbered) for numbered in enumerate(bodies)])
+
+
 def arrow_table(schema: StructType, rows) -> pa.Table:
     """Tuples as an Arrow table with the given columns."""
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
@@ -54,11 +65,32 @@ def write_tables(folder: Path, **rows) -> str:
     return str(folder)
 
 
-def drop_file(folder: Path, schema: StructType, rows) -> None:
-    """Add one more Parquet file to a folder that a stream follows."""
-    name = f"{uuid4().hex}.parquet"
-    pq.write_table(arrow_table(schema, rows), folder / f".{name}")
-    (folder / f".{name}").rename(folder / name)
+class Feed:
+    """A folder that a stream follows and that gains one Parquet file at a time."""
+
+    def __init__(self, spark: SparkSession, folder: Path, schema: StructType):
+        folder.mkdir()
+        self.spark, self.folder, self.schema = spark, folder, schema
+
+    def add(self, *rows: tuple) -> None:
+        name = f"{uuid4().hex}.parquet"
+        pq.write_table(arrow_table(self.schema, rows), self.folder / f".{name}")
+        (self.folder / f".{name}").rename(self.folder / name)
+
+    def stream(self) -> DataFrame:
+        return self.spark.readStream.schema(self.schema).parquet(str(self.folder))
+
+
+class Bus(Feed):
+    """A feed of bus messages that numbers them as they are sent."""
+
+    def __init__(self, spark: SparkSession, folder: Path):
+        super().__init__(spark, folder, BUS_MESSAGES)
+        self.source = BusSource(str(folder))
+        self._numbers = count()
+
+    def send(self, *bodies: bytes | None, enqueued: datetime | None = None) -> None:
+        self.add(*(message(next(self._numbers), content, enqueued) for content in bodies))
 
 
 def tuples(rows: DataFrame | pa.Table, *columns: str) -> list[tuple]:
@@ -69,6 +101,19 @@ def tuples(rows: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     return [tuple(row.values()) for row in ordered.to_pylist()]
 
 
+def records(rows: DataFrame | pa.Table) -> list[SimpleNamespace]:
+    """All rows with their columns as attributes, in no particular order."""
+    table = rows.toArrow() if isinstance(rows, DataFrame) else rows
+    return [SimpleNamespace(**row) for row in table.to_pylist()]
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
 def duckdb_result(folder: str, statement: str) -> pa.Table:
     """The result of a statement over the tables of an input folder."""
     with duckdb.connect() as database:
