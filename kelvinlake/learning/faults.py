@@ -1,5 +1,8 @@
 """Learning from inspections which patterns in the readings mean a faulty sensor."""
 
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -141,7 +144,9 @@ def fault_scores(measured: DataFrame, findings: DataFrame, folds: int = 4) -> Da
         others = inspected.where(F.col("fold") != held_out)
         return fit_risk(others, _FEATURES, "found_faulty", balance)
 
-    score = F.coalesce(*(F.when(fold == number, score_of(number)) for number in range(folds)))
+    with ThreadPoolExecutor(folds) as pool:
+        scores = pool.map(inheritable_thread_target(measured.sparkSession)(score_of), range(folds))
+    score = F.coalesce(*(F.when(fold == number, score) for number, score in enumerate(scores)))
     return fleet.select("device_id", "found_faulty", score.alias("fault_score"))
 
 

@@ -1,14 +1,14 @@
 """Rewriting the many small files that streams leave into few large ones."""
 
 import math
-from functools import reduce
+from itertools import accumulate
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kelvinlake.functions.clock import utc_date
 from kelvinlake.plans.bronze import bronze_history
-from kelvinlake.storage.table import DATE_COLUMN, Table, partition_of_file
+from kelvinlake.storage.table import DATE_COLUMN, Table
 from kelvinlake.storage.workspace import ScratchWorkspace
 
 TARGET_FILE_BYTES = 128 * 1024**2
@@ -25,14 +25,21 @@ class RowsDifferError(RuntimeError):
 def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> list[str]:
     """Rewrite the dates that have more files than their size calls for, and return them.
 
-    One task per target file reads its share of a date's files, so nothing is shuffled. The new
+    Each date gets one task per target file, so a large date does not hold up the rest. The new
     files take over only once they are known to hold the same rows.
     """
     wanted = _files_wanted(table, target_bytes)
+    first_task = dict(zip(wanted, accumulate(wanted.values(), initial=0)))
+
+    def of_date(values: dict[str, int]) -> Column:
+        lookup = F.map_from_arrays(F.lit(list(values)), F.lit(list(values.values())))
+        return lookup[table.partition()]
 
     def pack(rows: DataFrame) -> DataFrame:
-        dates = (rows.where(partition_of_file() == date).coalesce(n) for date, n in wanted.items())
-        return reduce(DataFrame.union, dates)
+        # Dealing rows by their place in the old files also spreads identical ones.
+        place = F.hash("_metadata.file_name", "_metadata.row_index")
+        task = of_date(first_task) + F.pmod(place, of_date(wanted))
+        return rows.withColumn("_task", task).repartitionById(sum(wanted.values()), "_task")
 
     table.rewrite(list(wanted), pack, check=require_same_rows)
     return list(wanted)

@@ -57,11 +57,16 @@ def _by_lookup(readings: DataFrame, states: DataFrame) -> DataFrame:
 
 
 def _by_sorting(readings: DataFrame, states: DataFrame) -> DataFrame:
-    """The same for any number of states. Copies of a reading are sorted only once."""
-    instant = ["device_id", "event_time"]
-    times = readings.select(*instant).distinct()
+    """The same for any number of states.
+
+    Each input partition asks once for an instant and gets an answer of its own, so any number of
+    readings at one instant are neither sorted nor joined in one task.
+    """
+    instant = ["device_id", "event_time", "asker"]
+    asking = materialize(readings.withColumn("asker", F.spark_partition_id()))
+    times = asking.select(*instant).distinct()
     in_force = as_of_join(times, states, ["device_id"], "event_time", "changed_at")
-    return readings.join(in_force.select(*instant, "latest.*"), instant)
+    return asking.join(in_force.select(*instant, "latest.*"), instant).drop("asker")
 
 
 def _device_states(registry: Registry, changes: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from kelvinlake.functions.temperature import too_high, too_low
 from kelvinlake.operators.skew import lookup_join
 from kelvinlake.schemas import READINGS, SILVER
-from kelvinlake.sources.dataset import read_table
+from kelvinlake.sources.dataset import read_table, stream_table
 from kelvinlake.sources.registry import Registry
 
 
@@ -43,6 +43,12 @@ def assessed_history(spark: SparkSession, folder: str) -> DataFrame:
     return assess(read_table(spark, folder, "readings"), Registry.load(spark, folder).limits())
 
 
+def assessed_stream(spark: SparkSession, folder: str, whole_backlog: bool = False) -> DataFrame:
+    """``assessed_history`` as a stream."""
+    readings = stream_table(spark, folder, "readings", whole_backlog)
+    return assess(readings, Registry.load(spark, folder).limits())
+
+
 def silver_enriched(spark: SparkSession, folder: str) -> DataFrame:
     """The silver rows of the whole history, computed on the fly for ad hoc analysis."""
     return enrich(read_table(spark, folder, "readings"), Registry.load(spark, folder).fleet())

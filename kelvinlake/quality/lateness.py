@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kelvinlake.functions.clock import MINUTE, SECOND, elapsed, micros, micros_between
@@ -50,17 +50,23 @@ def watermark_losses(silver: DataFrame, delays: Sequence[int] = CANDIDATE_DELAYS
     its window ended the delay or more before any alarm that arrived earlier. ``silver`` has to
     carry ``enqueued_time``.
     """
-    alarms = materialize(timed_alarms(silver).select("device_id", "event_time", "enqueued_time"))
+    alarms = materialize(
+        timed_alarms(silver).groupBy("device_id", "event_time", "enqueued_time").count()
+    )
     instants = alarms.groupBy("enqueued_time").agg(F.max("event_time").alias("newest"))
     sliced = with_slices(instants, [], "enqueued_time")
     seen_before = with_running_max(sliced, [], ["enqueued_time"], "newest", include_own=False)
     overdue = micros_between(alarm_window(), "newest") - micros(ALARM_WINDOW)
+
+    def late_alarms(delay: int) -> Column:
+        return F.when(overdue >= micros(delay * MINUTE), F.col("count"))
+
     windows = (
         alarms.join(seen_before, "enqueued_time")
         .groupBy("device_id", alarm_window())
         .agg(
-            F.count("*").alias("alarms"),
-            *(F.count_if(overdue >= micros(d * MINUTE)).alias(f"late_{d}") for d in delays),
+            F.sum("count").alias("alarms"),
+            *(F.sum(late_alarms(delay)).alias(f"late_{delay}") for delay in delays),
         )
     )
     outcomes = (

@@ -1,8 +1,11 @@
 """The Spark session and the settings that the library reads from it."""
 
 import tempfile
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 SHARED_FOLDER = "spark.checkpoint.dir"
 ROWS_PER_TASK = "spark.kelvinlake.rowsPerTask"
@@ -13,23 +16,32 @@ BATCH_BYTES = "spark.kelvinlake.batchBytes"
 def session_builder(app_name: str = "kelvinlake") -> SparkSession.Builder:
     """A builder with settings that suit the jobs; results do not depend on any of them.
 
-    Timestamps are stored as 64-bit microseconds because only those carry the Parquet statistics
-    that let a time filter skip row groups. A task keeps one file open for each of the few dates
-    that it sees, instead of sorting its rows by date. Spark removes the intermediate results that
-    it wrote once nothing refers to them, so a stream does not pile them up. Recording the Python
-    line of every expression is off, as it would slow down the planning of each batch.
+    Spark removes the intermediate results that it wrote once nothing refers to them, so a stream
+    does not pile them up. Recording the Python line of every expression is off, as it would slow
+    down the planning of each batch.
     """
     return (
         SparkSession.builder.appName(app_name)
         .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
-        .config("spark.sql.maxConcurrentOutputFileWriters", "8")
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.ui.enabled", "false")
     )
 
 
+@contextmanager
+def by_default(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply, for the length of a block, those settings that the session has not made itself."""
+    missing = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in missing:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key in missing:
+            spark.conf.unset(key)
+
+
 def rows_per_task(spark: SparkSession) -> int:
     """The size from which a group of rows is split over several tasks."""
     return int(spark.conf.get(ROWS_PER_TASK, "500000"))
@@ -40,9 +52,22 @@ def broadcast_bytes(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_BYTES, str(64 * 1024**2)))
 
 
-def batch_bytes(spark: SparkSession) -> int:
-    """How much of a backlog of files a stream takes into one batch."""
-    return int(spark.conf.get(BATCH_BYTES, str(256 * 1024**3)))
+def file_stream(spark: SparkSession, whole_backlog: bool = False) -> DataStreamReader:
+    """A reader that takes waiting files in batches of a bounded size, or all in one.
+
+    A job that judges by event time needs the ``whole_backlog``: its files are in no such order, so
+    the rows of a later batch would seem late.
+    """
+    if whole_backlog:
+        return spark.readStream
+    limit = spark.conf.get(BATCH_BYTES, str(256 * 1024**3))
+    return spark.readStream.option("maxBytesPerTrigger", limit)
+
+
+def stream_defaults(spark: SparkSession) -> dict[str, str]:
+    """Settings for starting a stream. On one machine, 200 state stores would only be overhead."""
+    cores = str(spark.sparkContext.defaultParallelism)
+    return {"spark.sql.shuffle.partitions": cores} if _is_local(spark) else {}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -54,7 +79,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SHARED_FOLDER, None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not context.master.startswith("local"):
+    if not _is_local(spark):
         raise ValueError(f"set {SHARED_FOLDER} to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="kelvinlake-"))
     return context.getCheckpointDir()
@@ -66,3 +91,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(shared_folder(rows.sparkSession))
     return rows.checkpoint()
+
+
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")

@@ -3,10 +3,11 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from kelvinlake.schemas import BUS_MESSAGES
-from kelvinlake.session import batch_bytes
+from kelvinlake.session import file_stream
 from kelvinlake.sources.dataset import stream_path
 
 FILE_FORMATS = ("parquet", "orc", "json", "avro")
@@ -42,16 +43,14 @@ class BusSource:
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """The messages as a stream. Files come in batches of a bounded size."""
-        reader = spark.readStream
-        if self.format in FILE_FORMATS and "maxFilesPerTrigger" not in self.options:
-            reader = reader.option("maxBytesPerTrigger", batch_bytes(spark))
-        return self._load(reader)
+        paces_itself = self.format not in FILE_FORMATS or "maxFilesPerTrigger" in self.options
+        return self._load(spark.readStream if paces_itself else file_stream(spark))
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The messages that the source holds now, as a batch."""
         return self._load(spark.read)
 
-    def _load(self, reader) -> DataFrame:
+    def _load(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
         reader = reader.format(self.format).options(**self.options)
         if self.format in FILE_FORMATS:
             reader = reader.schema(BUS_MESSAGES)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from kelvinlake import schemas
+from kelvinlake.session import file_stream
 
 TABLES = {
     "bus_messages": schemas.BUS_MESSAGES,
@@ -20,9 +21,11 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(f"{folder}/{name}.parquet")
 
 
-def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One input table as a stream whose first batch is everything already there."""
-    return spark.readStream.schema(TABLES[name]).parquet(stream_path(folder, name))
+def stream_table(
+    spark: SparkSession, folder: str, name: str, whole_backlog: bool = False
+) -> DataFrame:
+    """One input table as a stream; see ``file_stream``."""
+    return file_stream(spark, whole_backlog).schema(TABLES[name]).parquet(stream_path(folder, name))
 
 
 def stream_path(folder: str, name: str) -> str:

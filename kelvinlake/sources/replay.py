@@ -10,21 +10,27 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kelvinlake.functions.clock import EPOCH, MICROSECOND
+from kelvinlake.functions.clock import EPOCH, HOUR, period_number
+from kelvinlake.operators.skew import spread
 from kelvinlake.storage.table import Table
 
 
 def deliver(rows: DataFrame, time: str, inbox: Table, deliveries: int) -> Iterator[datetime]:
-    """Append ``rows`` to ``inbox`` in equally long stretches of ``time``, one per iteration.
+    """Append ``rows`` to ``inbox`` in stretches of whole hours of ``time``, one per iteration.
 
     Yields the time before which everything has been delivered. Rows without a time come first.
     """
-    position = F.unix_micros(time)
-    first, last = rows.agg(F.min(position), F.max(position)).first()
-    first, last = first or 0, last or 0
-    step = (last - first) // deliveries + 1
-    for start in range(first, first + deliveries * step, step):
-        since, until = EPOCH + start * MICROSECOND, EPOCH + (start + step) * MICROSECOND
-        due = (F.col(time) >= since) & (F.col(time) < until)
-        inbox.append(rows.where(due | F.col(time).isNull() if start == first else due))
+    waiting = F.lit(True)
+    for until in _ends_of_stretches(rows, time, deliveries):
+        due = F.isnull(time) | (F.col(time) < until)
+        inbox.append(spread(rows.where(waiting & due)))
+        waiting = F.col(time) >= until
         yield until
+
+
+def _ends_of_stretches(rows: DataFrame, time: str, stretches: int) -> list[datetime]:
+    """Stretches have about equally many rows. Equal lengths would be thrown by one wrong clock."""
+    hours = rows.groupBy(period_number(time, HOUR).alias("hour")).count()
+    shares = [n / stretches for n in range(1, stretches + 1)]
+    last_hours = hours.agg(F.percentile("hour", shares, F.col("count"))).first()[0] or [0]
+    return sorted({EPOCH + (hour // 1 + 1) * HOUR for hour in last_hours})

@@ -1,12 +1,13 @@
 """The few file operations that Spark has no Python API for, on any Hadoop file system."""
 
 import posixpath
+from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
 
 class Files:
-    """The file system that holds ``root``."""
+    """The file system that holds ``root``. An object moves and deletes only what it made."""
 
     def __init__(self, spark: SparkSession, root: str):
         jvm = spark.sparkContext._jvm
@@ -14,6 +15,7 @@ class Files:
         self._paths_of = getattr(jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths
         self._as_text = getattr(jvm, "org.apache.commons.lang3.ArrayUtils").toString
         self._system = self._path(root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        self._own: set[str] = set()
 
     def absolute(self, path: str) -> str:
         """``path`` with its scheme and without relative parts."""
@@ -37,12 +39,24 @@ class Files:
         """Create a folder with its parents, unless it exists."""
         self._system.mkdirs(self._path(path))
 
+    def fresh(self, parent: str, prefix: str = "") -> str:
+        """A new, unique path in ``parent``. What is written there counts as this object's own."""
+        path = self.absolute(f"{parent}/{prefix}{uuid4().hex}")
+        self._own.add(path)
+        return path
+
     def rename(self, source: str, target: str) -> None:
-        """Move a folder to a path that is still free."""
+        """Move an own folder to a path that is still free."""
+        if source not in self._own:
+            raise PermissionError(f"{source} was not made by this run")
         self.make_folder(posixpath.dirname(target))
         if self.exists(target) or not self._system.rename(self._path(source), self._path(target)):
             raise OSError(f"could not rename {source} to {target}")
-
-    def remove(self, path: str) -> None:
-        """Delete a folder. Callers pass only folders that they named and made themselves."""
-        self._system.delete(self._path(path), True)
+        self._own.remove(source)
+        self._own.add(target)
+
+    def remove_if_own(self, path: str) -> None:
+        """Delete an own folder, or a folder directly inside one. Any other path is left alone."""
+        if path in self._own or posixpath.dirname(path) in self._own:
+            self._system.delete(self._path(path), True)
+            self._own.discard(path)

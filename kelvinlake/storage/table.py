@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from kelvinlake.functions.clock import DAY, period_start, utc_date
-from kelvinlake.session import batch_bytes
+from kelvinlake.session import by_default, file_stream
 from kelvinlake.storage.files import Files
 
 DATE_COLUMN = "utc_date"
@@ -32,6 +32,13 @@ DATE_COLUMN = "utc_date"
 UNDATED = "__HIVE_DEFAULT_PARTITION__"
 APPEND, REWRITE, BASE = "append", "rewrite", "base"
 
+_WRITE_SETTINGS = {
+    # Only these timestamps carry the statistics that let a time filter skip row groups.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A task keeps a file open for each of its few dates instead of sorting its rows by date.
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
+}
+
 
 class ConcurrentWriteError(RuntimeError):
     """Another job rewrote or replaced the table while this one was rewriting it."""
@@ -83,12 +90,6 @@ def partition_of(time: Column | str) -> Column:
     return F.coalesce(utc_date(time).cast("string"), F.lit(UNDATED))
 
 
-def partition_of_file() -> Column:
-    """The partition of the file that a row is read from. A filter on it skips whole files."""
-    date = F.regexp_substr("_metadata.file_path", F.lit(f"(?<={DATE_COLUMN}=)[^/]+(?=/[^/]+$)"))
-    return F.coalesce(date, F.lit(UNDATED))
-
-
 class Table:
     """Rows of a declared schema, partitioned by the UTC date of ``dated_by`` if that is given."""
 
@@ -100,7 +101,6 @@ class Table:
         self.dated_by = dated_by
         self._files = Files(spark, path)
         self.path = self._files.absolute(path)
-        self._written: list[str] = []
         self._listed: dict[str, dict[str, str]] = {}
 
     @property
@@ -132,20 +132,26 @@ class Table:
         """The rows of the given dates, or of all, as they are now; later writes don't show."""
         return self._scan(self.listing().folders(dates))
 
-    def stream(self) -> DataFrame:
-        """The appended rows as a stream."""
-        reader = self.spark.readStream.option("maxBytesPerTrigger", batch_bytes(self.spark))
-        return reader.schema(self.schema).parquet(self.appends, recursiveFileLookup=True)
+    def stream(self, whole_backlog: bool = False) -> DataFrame:
+        """The appended rows as a stream; see ``file_stream``."""
+        reader = file_stream(self.spark, whole_backlog).schema(self.schema)
+        return reader.parquet(self.appends, recursiveFileLookup=True)
 
     def data_files(self) -> DataFrame:
         """The ``path``, ``n_bytes`` and date of each live data file, from the listing alone."""
         reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        path = F.col("_metadata.file_path")
+        date = F.regexp_substr(path, F.lit(f"(?<={DATE_COLUMN}=)[^/]+(?=/[^/]+$)"))
         return reader.load(self.listing().folders()).select(
-            F.col("_metadata.file_path").alias("path"),
+            path.alias("path"),
             F.col("length").alias("n_bytes"),
-            partition_of_file().alias(DATE_COLUMN),
+            F.coalesce(date, F.lit(UNDATED)).alias(DATE_COLUMN),
         )
 
+    def partition(self) -> Column:
+        """The partition that a row of this table belongs to."""
+        return partition_of(self.dated_by) if self.dated_by else F.lit(UNDATED)
+
     def dates(self) -> list[str]:
         """The table's partitions in ascending order; ``UNDATED`` comes last."""
         return sorted(self.listing().live)
@@ -167,7 +173,7 @@ class Table:
             self._write(rows, staged, rows_per_file)
             now = self.listing()
             write = Write(now.last().number + 1, 0, APPEND, label or uuid4().hex)
-            self._publish(staged, f"{now.generation}/{write}")
+            self._files.rename(staged, f"{now.generation}/{write}")
 
     def rewrite(
         self,
@@ -195,7 +201,7 @@ class Table:
             if (now.generation, now.last(REWRITE)) != (before.generation, before.last(REWRITE)):
                 raise ConcurrentWriteError(f"{self.path} changed during the rewrite")
             write = Write(base.number, base.revision + 1, REWRITE, label or uuid4().hex)
-            self._publish(staged, f"{now.generation}/{write}")
+            self._files.rename(staged, f"{now.generation}/{write}")
 
     @contextmanager
     def replacing(self, rows: DataFrame) -> Iterator[DataFrame]:
@@ -204,7 +210,7 @@ class Table:
             self._write(rows, f"{staged}/{Write(0, 0, BASE, uuid4().hex)}")
             yield self._scan([staged])
             number = int(posixpath.basename(self.listing().generation)) + 1
-            self._publish(staged, f"{self.path}/{number:06d}")
+            self._files.rename(staged, f"{self.path}/{number:06d}")
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the table's whole content."""
@@ -227,11 +233,8 @@ class Table:
 
     def reclaim(self) -> None:
         """Delete those superseded folders that this very object wrote; all others are left."""
-        superseded = self.superseded()
-        for folder in superseded:
-            if any(f"{folder}/".startswith(f"{own}/") for own in self._written):
-                self._files.remove(folder)
-        self._written = [own for own in self._written if own not in superseded]
+        for folder in self.superseded():
+            self._files.remove_if_own(folder)
 
     def _generations(self) -> list[str]:
         return [f"{self.path}/{name}" for name in self._files.names(self.path, "[0-9]*")]
@@ -258,7 +261,8 @@ class Table:
         writer = rows.write.partitionBy([DATE_COLUMN] if self.dated_by else [])
         if rows_per_file:
             writer = writer.option("maxRecordsPerFile", rows_per_file)
-        writer.parquet(folder)
+        with by_default(rows.sparkSession, _WRITE_SETTINGS):
+            writer.parquet(folder)
 
     def _cover_exactly(self, staged: str, dates: Collection[str]) -> None:
         """Give a date that lost all its rows an empty folder, and refuse rows of other dates."""
@@ -270,12 +274,8 @@ class Table:
 
     @contextmanager
     def _staging(self) -> Iterator[str]:
-        folder = f"{self.path}/staging/{uuid4().hex}"
+        folder = self._files.fresh(f"{self.path}/staging")
         try:
             yield folder
         finally:
-            self._files.remove(folder)
-
-    def _publish(self, staged: str, target: str) -> None:
-        self._files.rename(staged, target)
-        self._written.append(target)
+            self._files.remove_if_own(folder)

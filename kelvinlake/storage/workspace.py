@@ -1,10 +1,10 @@
 """A working folder and a database, with the tables and streams that live in them."""
 
+import posixpath
 import re
 from collections.abc import Callable
 from datetime import timedelta
 from typing import Self
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from kelvinlake import schemas
 from kelvinlake.functions.clock import interval
-from kelvinlake.session import shared_folder
+from kelvinlake.session import by_default, shared_folder, stream_defaults
 from kelvinlake.storage.catalog import register, sql_text
 from kelvinlake.storage.files import Files
 from kelvinlake.storage.table import Table
@@ -90,12 +90,13 @@ class Workspace:
     def start(self, name: str, writer: DataStreamWriter) -> StreamingQuery:
         """Start a named stream with a checkpoint of its own."""
         trigger = {"processingTime": interval(self.every)} if self.every else {"availableNow": True}
-        self._streams[name] = (
-            writer.queryName(self.session_name(name))
-            .option("checkpointLocation", self.checkpoint_path(name))
-            .trigger(**trigger)
-            .start()
-        )
+        with by_default(self.spark, stream_defaults(self.spark)):
+            self._streams[name] = (
+                writer.queryName(self.session_name(name))
+                .option("checkpointLocation", self.checkpoint_path(name))
+                .trigger(**trigger)
+                .start()
+            )
         return self._streams[name]
 
     def start_batches(
@@ -127,8 +128,10 @@ class ScratchWorkspace(Workspace):
     """A workspace for a single run, under a fresh name in the cluster's shared folder."""
 
     def __init__(self, spark: SparkSession, every: timedelta | None = None):
-        name = f"kelvinlake_{uuid4().hex}"
-        super().__init__(spark, f"{shared_folder(spark)}/{name}", name, every)
+        shared = shared_folder(spark)
+        self._maker = Files(spark, shared)
+        folder = self._maker.fresh(shared, prefix="kelvinlake_")
+        super().__init__(spark, folder, posixpath.basename(folder), every)
 
     def teardown(self) -> None:
         """Stop the streams, then drop the database and folder made for this run. Safe to repeat."""
@@ -136,4 +139,4 @@ class ScratchWorkspace(Workspace):
         for view in self.spark.catalog.listTables(pattern=self.session_name("*")):
             self.spark.catalog.dropTempView(view.name)
         self.spark.sql(f"DROP DATABASE IF EXISTS `{self.database}` CASCADE")
-        self.files.remove(self.folder)
+        self._maker.remove_if_own(self.folder)

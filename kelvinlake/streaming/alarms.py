@@ -18,9 +18,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from kelvinlake.plans.bronze import accepted, decode, with_wire_device_id
 from kelvinlake.plans.gold import ALLOWED_LATENESS, alarm_counts, dashboard
-from kelvinlake.plans.silver import assess
+from kelvinlake.plans.silver import assess, assessed_stream
 from kelvinlake.schemas import BUS_MESSAGES, GOLD, READINGS
-from kelvinlake.sources.dataset import read_table, stream_table
+from kelvinlake.sources.dataset import read_table
 from kelvinlake.sources.registry import Registry
 from kelvinlake.sources.replay import deliver
 from kelvinlake.storage.merge import accumulate, upsert
@@ -92,8 +92,7 @@ def stream_gold_alarm_report(spark: SparkSession, folder: str) -> DataFrame:
 def stream_gold_closed_windows(spark: SparkSession, folder: str) -> DataFrame:
     """The history's windows that ended at least 30 minutes before its newest alarm."""
     workspace = ScratchWorkspace(spark)
-    silver = assess(stream_table(spark, folder, "readings"), Registry.load(spark, folder).limits())
-    finish(start_closed_windows(workspace, silver))
+    finish(start_closed_windows(workspace, assessed_stream(spark, folder, whole_backlog=True)))
     return closed_windows(workspace)
 
 
@@ -103,7 +102,7 @@ def stream_gold_upsert(spark: SparkSession, folder: str, deliveries: int = 3) ->
     messages = read_table(spark, folder, "bus_messages")
     with ScratchWorkspace(spark, every=timedelta(milliseconds=50)) as workspace:
         inbox = workspace.table("inbox", BUS_MESSAGES)
-        readings = accepted(decode(inbox.stream())).select(*READINGS.names)
+        readings = accepted(decode(inbox.stream(whole_backlog=True))).select(*READINGS.names)
         query = start_alarm_upsert(workspace, assess(readings, limits))
         for _ in deliver(messages, "enqueued_time", inbox, deliveries):
             catch_up(query)

@@ -14,7 +14,7 @@ from kelvinlake.plans.bronze import (
     with_wire_device_id,
 )
 from kelvinlake.schemas import INT, STRING, TIMESTAMP, schema
-from kelvinlake.session import batch_bytes
+from kelvinlake.session import file_stream
 from kelvinlake.storage.merge import cached
 from kelvinlake.storage.table import Table
 from kelvinlake.storage.workspace import Workspace
@@ -34,7 +34,7 @@ def start_landing_ingest(workspace: Workspace, landing: str) -> StreamingQuery:
     instead spread a line that holds an array over several rows.
     """
     lines = (
-        workspace.spark.readStream.option("maxBytesPerTrigger", batch_bytes(workspace.spark))
+        file_stream(workspace.spark)
         .text(landing, recursiveFileLookup=True)
         .select(F.col("value").alias("body"), F.col("_metadata.file_path").alias("source_file"))
     )

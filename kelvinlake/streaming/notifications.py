@@ -9,10 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 from kelvinlake.functions.clock import shifted
 from kelvinlake.operators.skew import lookup_join
 from kelvinlake.operators.throttle import throttle
-from kelvinlake.plans.silver import assess, timed_alarms
+from kelvinlake.plans.silver import assessed_stream, timed_alarms
 from kelvinlake.schemas import DOUBLE, LONG, TIMESTAMP, schema
-from kelvinlake.sources.dataset import stream_table
-from kelvinlake.sources.registry import Registry
 from kelvinlake.storage.merge import cached
 from kelvinlake.storage.table import Table, partition_of
 from kelvinlake.storage.workspace import ScratchWorkspace, Workspace
@@ -68,6 +66,5 @@ def _after_last_pause(alarms: DataFrame, outbox: Table, pause: timedelta) -> Dat
 def stream_alarm_notifications(spark: SparkSession, folder: str) -> DataFrame:
     """The notifications that the history gives, at most one per device in 30 minutes."""
     workspace = ScratchWorkspace(spark)
-    silver = assess(stream_table(spark, folder, "readings"), Registry.load(spark, folder).limits())
-    finish(start_notifications(workspace, silver))
+    finish(start_notifications(workspace, assessed_stream(spark, folder, whole_backlog=True)))
     return notifications(workspace).read()

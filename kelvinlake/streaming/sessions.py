@@ -13,10 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from kelvinlake.functions.clock import micros, micros_between, period_number, utc_date
-from kelvinlake.plans.silver import assess, timed_alarms
+from kelvinlake.plans.silver import assessed_stream, timed_alarms
 from kelvinlake.schemas import LONG, TIMESTAMP, schema
-from kelvinlake.sources.dataset import stream_table
-from kelvinlake.sources.registry import Registry
 from kelvinlake.storage.merge import merge
 from kelvinlake.storage.table import Table
 from kelvinlake.storage.workspace import ScratchWorkspace, Workspace
@@ -89,6 +87,5 @@ def _join_spans(spans: DataFrame, keys: Sequence[str], quiet: timedelta) -> Data
 def stream_alarm_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """The history's alarm episodes, each ending after 30 quiet minutes."""
     workspace = ScratchWorkspace(spark)
-    silver = assess(stream_table(spark, folder, "readings"), Registry.load(spark, folder).limits())
-    finish(start_sessions(workspace, silver))
+    finish(start_sessions(workspace, assessed_stream(spark, folder)))
     return alarm_sessions(workspace)

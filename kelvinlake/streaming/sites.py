@@ -8,10 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from kelvinlake.functions.clock import HOUR, interval, period_start
 from kelvinlake.functions.temperature import is_finite
-from kelvinlake.plans.silver import assess, is_alarm
+from kelvinlake.plans.silver import assessed_stream, is_alarm
 from kelvinlake.schemas import DOUBLE, LONG, TIMESTAMP, schema
-from kelvinlake.sources.dataset import stream_table
-from kelvinlake.sources.registry import Registry
 from kelvinlake.storage.merge import accumulate
 from kelvinlake.storage.table import Table
 from kelvinlake.storage.workspace import ScratchWorkspace, Workspace
@@ -99,6 +97,5 @@ def site_stats(workspace: Workspace) -> DataFrame:
 def stream_site_sliding_stats(spark: SparkSession, folder: str) -> DataFrame:
     """The sliding statistics of every location over the history."""
     workspace = ScratchWorkspace(spark)
-    silver = assess(stream_table(spark, folder, "readings"), Registry.load(spark, folder).limits())
-    finish(start_site_stats(workspace, silver))
+    finish(start_site_stats(workspace, assessed_stream(spark, folder)))
     return site_stats(workspace)

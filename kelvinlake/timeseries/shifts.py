@@ -18,35 +18,21 @@ def level_segments(
     lasting_hours: int = 12,
     incident_hours: int = 4,
     min_shift: float = 2.0,
-    sigmas: float = 4.0,
+    sigmas: float = 3.0,
 ) -> DataFrame:
     """One row per device and stretch of steady level, with the ``shift`` from the stretch before.
 
     The daily rhythm is taken out, and a running median erases incidents of up to
-    ``incident_hours``. A new stretch starts where the means of the ``lasting_hours`` before and
-    after differ most, if by at least ``min_shift`` degrees and ``sigmas`` times the hourly noise.
+    ``incident_hours``. A cut is proposed where the means of the ``lasting_hours`` before and after
+    differ most, if by at least ``min_shift`` degrees and ``sigmas`` times the hourly noise. It
+    stands if the whole stretches on its two sides differ by ``min_shift`` too.
     """
-    device = Window.partitionBy("device_id")
-    series = device.orderBy("hour_start")
-    before, after = series.rowsBetween(-lasting_hours, -1), series.rowsBetween(0, lasting_hours - 1)
-    has_room = F.least(F.count("*").over(before), F.count("*").over(after)) == lasting_hours
-    step = F.avg("smooth").over(after) - F.avg("smooth").over(before)
-    contrast = F.col("contrast")
-    is_peak = (contrast > F.max(contrast).over(before)) & (contrast >= F.max(contrast).over(after))
-    noise = robust_sigma(F.median("wobble").over(device)) / 2**0.5
+    smoothed = _smoothed(_without_rhythm(hourly), incident_hours)
+    needed = F.greatest(F.lit(min_shift), sigmas * F.col("noise"))
+    proposed = _with_cuts(smoothed, lasting_hours, needed)
     level = F.col("level_temp")
     return (
-        _without_rhythm(hourly, series)
-        .withColumns(
-            {
-                "nearby": _sorted_around("steady", series, incident_hours),
-                "wobble": F.abs(F.col("steady") - F.lag("steady").over(series)),
-            }
-        )
-        .withColumn("smooth", middle("nearby"))
-        .withColumn("contrast", F.when(has_room, F.abs(step)).otherwise(0.0))
-        .withColumn("cut", is_peak & (contrast >= F.greatest(F.lit(min_shift), sigmas * noise)))
-        .withColumn("segment_no", (F.count_if("cut").over(series) + 1).cast("int"))
+        _with_confirmed_cuts(proposed, min_shift)
         .groupBy("device_id", "segment_no")
         .agg(
             F.min("hour_start").alias("segment_start"),
@@ -54,25 +40,65 @@ def level_segments(
             F.count("*").alias("n_hours"),
             F.median("steady").alias("level_temp"),
         )
-        .withColumn("shift", level - F.lag(level).over(device.orderBy("segment_no")))
+        .withColumn("shift", level - F.lag(level).over(_device().orderBy("segment_no")))
     )
 
 
-def _without_rhythm(hourly: DataFrame, series: WindowSpec) -> DataFrame:
+def _without_rhythm(hourly: DataFrame) -> DataFrame:
     """Add ``steady``: the temperature less the usual swing at that hour of the day.
 
     Swings are measured from the surrounding day's median, so a shift does not pass for rhythm.
     """
-    same_hour = Window.partitionBy("device_id", utc_hour("hour_start"))
+    usual_swing = F.median("swing").over(_device(utc_hour("hour_start")))
     return (
-        hourly.withColumn("day", _sorted_around("temperature", series, 12))
+        hourly.withColumn("day", _sorted_around("temperature", 12))
         .withColumn("swing", F.col("temperature") - middle("day"))
-        .withColumn("steady", F.col("temperature") - F.median("swing").over(same_hour))
+        .withColumn("steady", F.col("temperature") - usual_swing)
     )
 
 
-def _sorted_around(column: str, series: WindowSpec, reach: int) -> Column:
-    return F.sort_array(F.collect_list(column).over(series.rowsBetween(-reach, reach)))
+def _smoothed(series: DataFrame, reach: int) -> DataFrame:
+    """Add ``smooth``, the running median, and the device's ``noise`` from one hour to the next."""
+    wobble = F.abs(F.col("steady") - F.lag("steady").over(_in_order()))
+    noise = robust_sigma(F.median("wobble").over(_device())) / 2**0.5
+    return series.withColumns(
+        {"nearby": _sorted_around("steady", reach), "wobble": wobble}
+    ).withColumns({"smooth": middle("nearby"), "noise": noise})
+
+
+def _with_cuts(series: DataFrame, hours: int, needed: Column) -> DataFrame:
+    """Add ``cut``: whether the contrast of the ``hours`` on both sides peaks here, high enough."""
+    before, after = _in_order().rowsBetween(-hours, -1), _in_order().rowsBetween(0, hours - 1)
+    has_room = F.least(F.count("*").over(before), F.count("*").over(after)) == hours
+    step = F.avg("smooth").over(after) - F.avg("smooth").over(before)
+    contrast = F.col("contrast")
+    is_peak = (contrast > F.max(contrast).over(before)) & (contrast >= F.max(contrast).over(after))
+    contrasted = series.withColumn("contrast", F.when(has_room, F.abs(step)).otherwise(0.0))
+    return contrasted.withColumn("cut", is_peak & (contrast >= needed))
+
+
+def _with_confirmed_cuts(series: DataFrame, min_shift: float) -> DataFrame:
+    """Add ``segment_no``, counting only the cuts between stretches of a different level."""
+    number = (F.count_if("cut").over(_in_order()) + 1).cast("int")
+    shift = F.abs(F.col("level") - F.lag("level").over(_in_order()))
+    return (
+        series.withColumn("segment_no", number)
+        .withColumn("level", F.median("steady").over(_device("segment_no")))
+        .withColumn("cut", F.col("cut") & (shift >= min_shift))
+        .withColumn("segment_no", number)
+    )
+
+
+def _device(*within: Column | str) -> WindowSpec:
+    return Window.partitionBy("device_id", *within)
+
+
+def _in_order() -> WindowSpec:
+    return _device().orderBy("hour_start")
+
+
+def _sorted_around(column: str, reach: int) -> Column:
+    return F.sort_array(F.collect_list(column).over(_in_order().rowsBetween(-reach, reach)))
 
 
 def temperature_change_points(spark: SparkSession, folder: str) -> DataFrame:

@@ -115,6 +115,16 @@ def test_compaction_rewrites_only_dates_with_too_many_files(workspace, broken_of
     assert compact(bronze) == []
 
 
+def test_compaction_writes_even_files_and_each_in_a_task_of_its_own(workspace):
+    for _ in range(6):
+        store(workspace, *[(at(1), 1, 1.0), (at(25), 1, 1.0)] * 100)
+    (size,) = max(tuples(workspace.bronze.data_files(), "n_bytes"))
+    compact(workspace.bronze, target_bytes=3 * size)
+    files = tuples(file_listing(workspace.bronze), "path", "n_rows")
+    assert [rows for _, rows in files] == pytest.approx([300] * 4, rel=0.25)
+    assert len({Path(path).name.split("-")[1] for path, _ in files}) == 4
+
+
 def test_a_compacted_history_has_all_its_rows_in_fewer_files(spark, awkward_fleet):
     dates = "SELECT event_time::DATE, count(*), count(DISTINCT device_id) FROM readings GROUP BY 1"
     found = tuples(compact_bronze_table(spark, awkward_fleet))

@@ -198,13 +198,15 @@ def test_a_running_stream_follows_changes_to_the_registry(spark, readings, regis
 
 
 def test_a_replayed_history_sees_each_change_from_the_next_delivery_on(spark, tmp_path):
+    wrong_clock = at(days=-9000)
     folder = write_tables(
         tmp_path,
-        readings=[(None, 1, FINE), *((at(hour), 1, FINE) for hour in (0, 4, 5, 9))],
+        readings=[(time, 1, FINE) for time in (None, wrong_clock, *map(at, (0, 4, 5, 8, 9)))],
         devices=[(1, 1, 1)],
         sensor_types=[(1, "probe", "Acme", 10.0, 20.0)],
         locations=[(site, None, None, None, None) for site in (1, 2)],
         device_changes=[(1, 1, at(1), False, 1, 2), (2, 1, at(5, 30), True, None, None)],
     )
     silver = stream_silver_live_registry(spark, folder, deliveries=3)
-    assert tuples(silver, "event_time", "l_id") == [(at(0), 1), (at(4), 2), (at(5), 2), (None, 1)]
+    expected = [(wrong_clock, 1), (at(0), 1), (at(4), 2), (at(5), 2), (None, 1)]
+    assert tuples(silver, "event_time", "l_id") == expected

@@ -1,14 +1,16 @@
 """Stored tables, their catalog entries, and the workspace around them."""
 
 from pathlib import Path
-from urllib.parse import urlparse
+from urllib.parse import unquote, urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from kelvinlake.schemas import READINGS
 from kelvinlake.session import SHARED_FOLDER, materialize, shared_folder
 from kelvinlake.storage.catalog import register
+from kelvinlake.storage.files import Files
 from kelvinlake.storage.merge import accumulate, upsert
 from kelvinlake.storage.table import UNDATED, ConcurrentWriteError, Table
 from kelvinlake.storage.workspace import Workspace
@@ -50,6 +52,13 @@ def test_rows_are_partitioned_by_utc_date_in_any_time_zone(strained, table):
     assert tuples(table.read([TUESDAY, UNDATED])) == [ON_TUESDAY, TIMELESS]
 
 
+def test_stored_times_carry_statistics_and_the_session_keeps_its_settings(spark, table):
+    (file,) = table.read([TUESDAY]).inputFiles()
+    times = pq.read_metadata(unquote(urlparse(file).path)).row_group(0).column(0)
+    assert times.statistics.min == at(24)
+    assert spark.conf.get("spark.sql.parquet.outputTimestampType", None) is None
+
+
 def test_a_labelled_write_happens_once_also_after_a_restart(spark, table):
     reopened(table).append(frame(spark, READINGS, [LATE]), "first")
     for _ in range(2):
@@ -116,6 +125,15 @@ def test_a_run_deletes_only_superseded_folders_that_it_wrote_itself(table):
     assert tuples(reopened(table).read()) == [ON_MONDAY, ON_TUESDAY, TIMELESS]
 
 
+def test_a_folder_of_the_caller_is_neither_moved_nor_deleted(spark, tmp_path):
+    files = Files(spark, str(tmp_path))
+    files.make_folder(files.fresh(str(tmp_path)))
+    files.remove_if_own(files.absolute(str(tmp_path)))
+    with pytest.raises(PermissionError):
+        files.rename(str(tmp_path), f"{tmp_path}-moved")
+    assert len(list(tmp_path.iterdir())) == 1
+
+
 def test_the_catalog_shows_exactly_the_live_rows(spark, workspace, table):
     name = workspace.catalog_name("readings")
     workspace.create_database()
