@@ -27,6 +27,11 @@ def interval(duration: timedelta) -> str:
     return f"{micros(duration)} microseconds"
 
 
+def quotient(dividend: Column, divisor: int) -> Column:
+    """Exact division of whole numbers, rounded towards zero."""
+    return F.call_function("div", dividend, F.lit(divisor))
+
+
 def floor_to(position: Column, step: int | Column) -> Column:
     """The greatest multiple of ``step`` that does not exceed ``position``, also below zero."""
     return position - F.pmod(position, step)
@@ -40,7 +45,7 @@ def period_start(time: Column | str, length: timedelta) -> Column:
 def period_number(time: Column | str, length: timedelta) -> Column:
     """How many whole periods of the given length lie between the epoch and ``time``."""
     step = micros(length)
-    return F.call_function("div", floor_to(F.unix_micros(time), step), F.lit(step))
+    return quotient(floor_to(F.unix_micros(time), step), step)
 
 
 def utc_date(time: Column | str) -> Column:

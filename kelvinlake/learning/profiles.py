@@ -3,10 +3,11 @@
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kelvinlake.functions.clock import utc_hour
+from kelvinlake.functions.temperature import is_finite
 from kelvinlake.operators.medians import medians
 from kelvinlake.session import materialize
 from kelvinlake.sources.dataset import read_table
@@ -19,17 +20,23 @@ def daily_profiles(readings: DataFrame) -> DataFrame:
     ``daily_swing`` is their range in degrees. Devices that miss an hour or never move have none.
     """
     hours = usable(readings).withColumn("hour", utc_hour("event_time"))
-    profile = F.transform("medians", lambda item: (item["median"] - F.col("mean")) / F.col("sigma"))
-    return (
+    days = (
         medians(hours, ["device_id", "hour"], "temperature", "median")
         .groupBy("device_id")
         .agg(
-            F.sort_array(F.collect_list(F.struct("hour", "median"))).alias("medians"),
-            F.avg("median").alias("mean"),
-            F.stddev_pop("median").alias("sigma"),
+            F.sort_array(F.collect_list(F.struct("hour", "median")))["median"].alias("medians"),
+            F.min("median").alias("least"),
             (F.max("median") - F.min("median")).alias("daily_swing"),
         )
-        .where((F.size("medians") == 24) & (F.least("daily_swing", "sigma") > 0))
+        .where((F.size("medians") == 24) & (F.col("daily_swing") > 0) & is_finite("daily_swing"))
+    )
+    # Scaled to between 0 and 1 first, no values overflow when they are squared.
+    shape = F.transform("medians", lambda median: (median - F.col("least")) / F.col("daily_swing"))
+    profile = F.transform("shape", lambda value: (value - F.col("mean")) / F.col("sigma"))
+    return (
+        days.withColumn("shape", shape)
+        .withColumn("mean", F.aggregate("shape", F.lit(0.0), lambda total, value: total + value) / 24)
+        .withColumn("sigma", F.sqrt(_sum_of_squares("shape") / 24 - F.col("mean") ** 2))
         .select("device_id", "daily_swing", profile.alias("profile"))
     )
 
@@ -49,13 +56,18 @@ def cluster_profiles(profiles: DataFrame, clusters: int = 4, starts: int = 2) ->
     centres = assigned.groupBy("cluster_id").agg(
         vector_to_array(Summarizer.mean(F.col("features"))).alias("centre")
     )
-    squares = F.zip_with("profile", "centre", lambda own, centre: (own - centre) * (own - centre))
-    distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
+    offsets = F.zip_with("profile", "centre", lambda own, centre: own - centre)
+    distance = F.sqrt(_sum_of_squares(offsets))
+    # There is one centre per cluster, however large the fleet is.
     return assigned.join(F.broadcast(centres), "cluster_id").select(
         "device_id", "daily_swing", "cluster_id", distance.alias("centre_distance")
     )
 
 
+def _sum_of_squares(values: Column | str) -> Column:
+    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value * value)
+
+
 def device_profile_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """The history's sensors in four groups of similar daily rhythm."""
     return cluster_profiles(daily_profiles(read_table(spark, folder, "readings")))

@@ -13,9 +13,8 @@ def connected_components(links: DataFrame, first: str, second: str) -> DataFrame
     and Beyond" (2014). The number of edges never grows, no neighbourhood is collected, and the
     number of passes grows only with the logarithm of a chain's length.
     """
-    edges = links.where(F.col(first) != F.col(second)).select(
-        F.greatest(first, second).alias("high"), F.least(first, second).alias("low")
-    )
+    high, low = F.greatest(first, second), F.least(first, second)
+    edges = materialize(links.where(high != low).select(high.alias("high"), low.alias("low")))
     while True:
         edges = materialize(_small_star(_large_star(edges)))
         if _only_stars(edges):

@@ -1,6 +1,13 @@
-"""Linking members that share several items, without pairing up everyone who shares one."""
+"""Linking members that share several items, without pairing up everyone who shares one.
 
-from collections.abc import Sequence
+Members with few items are grouped by each subset that they could share, which forms no pairs. That
+would be too many subsets for a busy member, so those are compared directly, but only with members
+that they are not yet connected to. The split by size follows Deng, Tao and Li, "Overlap Set
+Similarity Joins with Theoretical Guarantees" (2018).
+"""
+
+from collections.abc import Iterator, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,42 +18,25 @@ _GROWTH = 8
 
 
 def spanning_links(
-    holdings: DataFrame, member: str, item: Sequence[str], min_shared: int
+    holdings: DataFrame, member: str, item: Sequence[str], min_shared: int, few_items: int = 12
 ) -> DataFrame:
     """Links from ``leader`` to ``member`` that connect exactly what all links would connect.
 
     Two members are linked if they hold at least ``min_shared`` of the same items; ``holdings`` has
-    one row per member and item. In each pass a few leaders per item, its busiest holders, are
-    compared with the holders not yet known to be connected to them, and then retire from that
-    item. An item is done once its remaining holders are all connected, so a crowd that belongs
-    together takes one comparison per member. The number of leaders grows until no item is left.
+    one row per member and item. A member with more than ``few_items`` counts as busy, which
+    changes the work but not what is connected.
     """
     item = list(item)
-    holdings = materialize(_ranked(holdings.withColumnRenamed(member, "member"), item, min_shared))
-    waiting = holdings.where(F.col("place") >= min_shared).drop("place")
-    links = holdings.select(F.col("member").alias("leader"), "member").limit(0)
-    busiest_first = Window.partitionBy(*item).orderBy("label", "member")
-    leaders_per_item = 1
-    while not waiting.isEmpty():
-        leaders = (
-            waiting.withColumn("turn", F.row_number().over(busiest_first))
-            .where(F.col("turn") <= leaders_per_item)
-            .drop("turn")
-        )
-        found = materialize(_compare(leaders, waiting, holdings, item, min_shared))
-        links = links.unionByName(found.select("leader", "member"))
-        followers = waiting.join(leaders, [*item, "member"], "anti")
-        waiting = materialize(_still_apart(followers, found, item))
-        leaders_per_item *= _GROWTH
-    return links
+    ranked = _ranked(holdings.withColumnRenamed(member, "member"), item, min_shared)
+    ranked = materialize(ranked.withColumn("busy", F.col("held") > few_items))
+    among_quiet = _by_subsets(ranked.where(~F.col("busy")), item, min_shared)
+    return reduce(DataFrame.union, _by_leaders(ranked, item, min_shared), among_quiet)
 
 
 def _ranked(holdings: DataFrame, item: list[str], min_shared: int) -> DataFrame:
-    """Add ``place``, an item's rank among its holder's, most crowded first, and a first ``label``.
+    """The holdings that can be part of a link.
 
-    Of ``min_shared`` common items, the least crowded has at least that place for both holders. So
-    each member's most crowded items need not propose any partners. Members with the same label are
-    known to be connected, and busy members have the lesser labels.
+    ``held`` is their number for the member, and ``place`` ranks them, most crowded item first.
     """
     crowds = holdings.groupBy(*item).agg(F.count("*").alias("crowd")).where(F.col("crowd") > 1)
     own = Window.partitionBy("member")
@@ -59,19 +49,62 @@ def _ranked(holdings: DataFrame, item: list[str], min_shared: int) -> DataFrame:
             F.count("*").over(own).alias("held"),
         )
         .where(F.col("held") >= min_shared)
-        .withColumn("label", F.struct((-F.col("held")).alias("idleness"), "member"))
-        .drop("held")
     )
 
 
+def _by_subsets(holdings: DataFrame, item: list[str], min_shared: int) -> DataFrame:
+    """Link all members that hold the same ``min_shared`` items to the least of them."""
+    chosen = [f"item_{n}" for n in range(min_shared)]
+    items = F.sort_array(F.collect_list(F.struct(*item)))
+    subsets = holdings.groupBy("member").agg(items.alias("rest"))
+    for name in chosen:
+        subsets = (
+            subsets.select("*", F.posexplode("rest").alias("skipped", name))
+            .withColumn("rest", F.slice("rest", F.col("skipped") + 2, F.size("rest")))
+            .drop("skipped")
+        )
+    holders = subsets.groupBy(chosen).agg(F.min("member").alias("leader"), F.count("*").alias("n"))
+    shared = subsets.join(holders.where(F.col("n") > 1), chosen)
+    return shared.select("leader", "member").where(F.col("leader") != F.col("member")).distinct()
+
+
+def _by_leaders(holdings: DataFrame, item: list[str], min_shared: int) -> Iterator[DataFrame]:
+    """The links of the busy members, one pass at a time.
+
+    In each pass a few busy holders per item lead: they are compared with the item's holders and
+    then retire from it. Members with the same ``label`` are known to be connected and need no
+    comparing, so a crowd that belongs together takes one comparison per member. The number of
+    leaders grows until no item is left.
+
+    Of ``min_shared`` common items, the least crowded has at least that place for both holders. So
+    a member's most crowded items need not propose any partners.
+    """
+    busiest_least = F.struct((-F.col("held")).alias("idleness"), "member")
+    waiting = holdings.where(F.col("place") >= min_shared).withColumn("label", busiest_least)
+    turn = F.row_number().over(Window.partitionBy(*item).orderBy("label", "member"))
+    leaders_per_item = 1
+    while not waiting.where("busy").isEmpty():
+        in_line = waiting.where("busy").withColumn("turn", turn)
+        leaders = in_line.where(F.col("turn") <= leaders_per_item).select(*item, "member", "label")
+        found = materialize(_compare(leaders, waiting, holdings, item, min_shared))
+        yield found.select("leader", "member")
+        followers = waiting.join(leaders, [*item, "member"], "anti")
+        waiting = materialize(_still_apart(followers, found, item))
+        leaders_per_item *= _GROWTH
+
+
 def _compare(
     leaders: DataFrame, waiting: DataFrame, holdings: DataFrame, item: list[str], min_shared: int
 ) -> DataFrame:
-    """The links between leaders and the other holders of their items, counted over all items."""
+    """The links between leaders and the other holders of their items, counted over all items.
+
+    A busy holder with a lesser label leads in this pass too, and makes that comparison itself.
+    """
+    label, leader_label = F.col("label"), F.col("leader_label")
     candidates = (
         leaders.withColumnsRenamed({"member": "leader", "label": "leader_label"})
         .join(waiting, item)
-        .where(F.col("label") > F.col("leader_label"))
+        .where((label > leader_label) | ((label < leader_label) & ~F.col("busy")))
         .select("leader", "leader_label", "member")
         .distinct()
     )
@@ -86,10 +119,11 @@ def _compare(
 
 
 def _still_apart(waiting: DataFrame, found: DataFrame, item: list[str]) -> DataFrame:
-    """Let members take on their leaders' labels, and drop the items that have only one left."""
+    """Let members take on their leaders' labels, and drop the items with nothing left to link."""
     offers = found.groupBy("member").agg(F.min("leader_label").alias("offer"))
     labelled = waiting.join(offers, "member", "left").select(
-        *item, "member", F.least("label", "offer").alias("label")
+        *item, "member", "busy", F.least("label", "offer").alias("label")
     )
-    mixed = labelled.groupBy(*item).agg((F.min("label") != F.max("label")).alias("mixed"))
-    return labelled.join(mixed.where("mixed"), item, "semi")
+    is_open = F.bool_or("busy") & (F.min("label") != F.max("label"))
+    open_items = labelled.groupBy(*item).agg(is_open.alias("open")).where("open")
+    return labelled.join(open_items, item, "semi")

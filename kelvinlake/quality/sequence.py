@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kelvinlake.functions.clock import floor_to
+from kelvinlake.functions.clock import quotient
 from kelvinlake.operators.series import SLICE, with_previous
 from kelvinlake.plans.bronze import without_redeliveries
 from kelvinlake.session import rows_per_task
@@ -17,7 +17,7 @@ def sequence_gaps(messages: DataFrame) -> DataFrame:
     """
     number, before = F.col("sequence_number"), F.col("previous_sequence_number")
     sliced = without_redeliveries(messages, "enqueued_time").withColumn(
-        SLICE, floor_to(number, rows_per_task(messages.sparkSession))
+        SLICE, quotient(number, rows_per_task(messages.sparkSession))
     )
     return (
         with_previous(sliced, ["partition_id"], "sequence_number", ["enqueued_time"])
@@ -26,7 +26,7 @@ def sequence_gaps(messages: DataFrame) -> DataFrame:
             "partition_id",
             (before + 1).alias("first_missing"),
             (number - 1).alias("last_missing"),
-            (number - before - 1).alias("n_missing"),
+            (number - (before + 1)).alias("n_missing"),
             F.col("previous_enqueued_time").alias("enqueued_before"),
             F.col("enqueued_time").alias("enqueued_after"),
         )

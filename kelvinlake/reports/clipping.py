@@ -1,8 +1,8 @@
 """Recalibrating accepted ranges after repeatedly discarding outliers."""
 
-from collections.abc import Callable
+import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kelvinlake.functions.temperature import normal_limits
@@ -18,56 +18,62 @@ def clipped_limits(temperatures: DataFrame, sigmas: float = 3, max_passes: int =
     narrows an interval, the state between passes is one row per type.
     """
     counts = materialize(temperatures.groupBy("s_st_id", "temperature").count())
-    everything = counts.groupBy("s_st_id").agg(
-        F.sum("count").alias("n_readings"),
-        F.lit(0).alias("n_rounds"),
-        (F.sum(F.col("count") * F.col("temperature")) / F.sum("count")).alias("temp_mu"),
-        F.lit(float("inf")).alias("reach"),
-        F.min("temperature").alias("coldest"),
-        F.max("temperature").alias("hottest"),
-    )
-    fit_remaining = _fitter(counts, sigmas, few_types=fits_broadcast(everything))
-    state = materialize(fit_remaining(everything))
-    has_outliers = (F.col("coldest") < F.col("hottest")) & (
-        F.greatest(F.col("hottest") - F.col("temp_mu"), F.col("temp_mu") - F.col("coldest"))
-        > F.col("reach")
-    )
+    unclipped = materialize(_whole_ranges(counts))
+    few_types = fits_broadcast(unclipped)
+    fit = _weighted_fit()
+
+    def is_outlier(value: str) -> Column:
+        return F.abs(F.col(value) - F.col("temp_mu")) > sigmas * F.col("temp_sigma")
+
+    has_outliers = (F.col("temp_sigma") > 0) & (is_outlier("coldest") | is_outlier("hottest"))
+    kept_so_far = F.col("temperature").between(F.col("coldest"), F.col("hottest"))
+    remains = kept_so_far & ~is_outlier("temperature")
+
+    def clip(types: DataFrame) -> DataFrame:
+        values = lookup_join(counts, types, ["s_st_id"], small=few_types).where(remains)
+        return values.groupBy("s_st_id", "n_readings", "n_rounds", "anchor").agg(*fit)
+
+    state = materialize(clip(unclipped))
     for _ in range(max_passes):
         unsettled = state.where(has_outliers).withColumn("n_rounds", F.col("n_rounds") + 1)
         if unsettled.isEmpty():
             break
-        state = materialize(state.where(~has_outliers).unionByName(fit_remaining(unsettled)))
+        state = materialize(state.where(~has_outliers).unionByName(clip(unsettled)))
     return state.select(
         "s_st_id", "n_readings", "n_rounds", "n_kept", "temp_mu", "temp_sigma"
     ).withColumns(normal_limits("temp_mu", "temp_sigma"))
 
 
-def _fitter(counts: DataFrame, sigmas: float, few_types: bool) -> Callable[[DataFrame], DataFrame]:
-    """One pass as a function of the state: drop the values out of ``reach`` and fit the rest.
+def _whole_ranges(counts: DataFrame) -> DataFrame:
+    """The state before the first fit, under which no value is an outlier."""
+    return counts.groupBy("s_st_id").agg(
+        F.sum("count").alias("n_readings"),
+        F.lit(0).alias("n_rounds"),
+        F.percentile_approx("temperature", 0.5, 100).alias("anchor"),
+        F.lit(0.0).alias("temp_mu"),
+        F.lit(math.inf).alias("temp_sigma"),
+        F.min("temperature").alias("coldest"),
+        F.max("temperature").alias("hottest"),
+    )
 
-    Sums are taken around the previous mean, which keeps the variance accurate.
+
+def _weighted_fit() -> list[Column]:
+    """The aggregates of one pass.
+
+    Sums are taken around ``anchor``, a value from the bulk. The previous mean would not do, as one
+    huge outlier puts it so far off that the differences between the others are rounded away.
     """
-    value, count = F.col("temperature"), F.col("count")
-    offset = value - F.col("temp_mu")
-    remains = value.between(F.col("coldest"), F.col("hottest")) & (F.abs(offset) <= F.col("reach"))
+    count, offset = F.col("count"), F.col("temperature") - F.col("anchor")
+    coldest, hottest = F.min("temperature"), F.max("temperature")
     shift = F.sum(count * offset) / F.sum(count)
-    variance = F.sum(count * offset * offset) / F.sum(count) - shift * shift
-    all_equal = F.min(value) == F.max(value)
-    sigma = F.when(all_equal, 0.0).otherwise(F.sqrt(F.greatest(variance, F.lit(0.0))))
-    fit = (
+    variance = F.greatest(F.sum(count * offset * offset) / F.sum(count) - shift * shift, F.lit(0.0))
+    return [
         F.sum(count).alias("n_kept"),
-        (F.max("temp_mu") + shift).alias("temp_mu"),
-        sigma.alias("temp_sigma"),
-        (sigma * sigmas).alias("reach"),
-        F.min(value).alias("coldest"),
-        F.max(value).alias("hottest"),
-    )
-
-    def fit_remaining(state: DataFrame) -> DataFrame:
-        values = lookup_join(counts, state, ["s_st_id"], small=few_types).where(remains)
-        return values.groupBy("s_st_id", "n_readings", "n_rounds").agg(*fit)
-
-    return fit_remaining
+        (F.col("anchor") + shift).alias("temp_mu"),
+        F.when(coldest < hottest, F.sqrt(variance)).otherwise(0.0).alias("temp_sigma"),
+        coldest.alias("coldest"),
+        hottest.alias("hottest"),
+    ]
 
 
 def sigma_clipped_limits(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """The Spark session and the settings that the library reads from it."""
 
 import tempfile
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,35 +11,33 @@ SHARED_FOLDER = "spark.checkpoint.dir"
 ROWS_PER_TASK = "spark.kelvinlake.rowsPerTask"
 BROADCAST_BYTES = "spark.kelvinlake.broadcastBytes"
 BATCH_BYTES = "spark.kelvinlake.batchBytes"
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
+_WRITE_SETTINGS = {
+    # Only these timestamps carry the statistics that let a time filter skip row groups.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A task keeps a file open for each of its few dates instead of sorting its rows by date.
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
+}
+_SESSION_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    # Spark removes intermediate results that nothing refers to, so a stream does not pile them up.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the Python line of every expression would slow down the planning of each batch.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.ui.enabled": "false",
+}
 
 
 def session_builder(app_name: str = "kelvinlake") -> SparkSession.Builder:
-    """A builder with settings that suit the jobs; results do not depend on any of them.
+    """A builder with settings that suit the jobs; results do not depend on any of them."""
+    return SparkSession.builder.appName(app_name).config(map=_SESSION_SETTINGS | _WRITE_SETTINGS)
 
-    Spark removes the intermediate results that it wrote once nothing refers to them, so a stream
-    does not pile them up. Recording the Python line of every expression is off, as it would slow
-    down the planning of each batch.
-    """
-    return (
-        SparkSession.builder.appName(app_name)
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .config("spark.ui.enabled", "false")
-    )
 
-
-@contextmanager
-def by_default(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply, for the length of a block, those settings that the session has not made itself."""
-    missing = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in missing:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in missing:
-            spark.conf.unset(key)
+def tune_writes(spark: SparkSession) -> None:
+    """Give a session the write settings of ``session_builder``, unless it has its own."""
+    for key, value in _WRITE_SETTINGS.items():
+        spark.conf.set(key, spark.conf.get(key, value))
 
 
 def rows_per_task(spark: SparkSession) -> int:
@@ -64,10 +62,20 @@ def file_stream(spark: SparkSession, whole_backlog: bool = False) -> DataStreamR
     return spark.readStream.option("maxBytesPerTrigger", limit)
 
 
-def stream_defaults(spark: SparkSession) -> dict[str, str]:
-    """Settings for starting a stream. On one machine, 200 state stores would only be overhead."""
-    cores = str(spark.sparkContext.defaultParallelism)
-    return {"spark.sql.shuffle.partitions": cores} if _is_local(spark) else {}
+@contextmanager
+def fitting_state_partitions(spark: SparkSession) -> Iterator[None]:
+    """A stream started in this block gets one state store per local core, not Spark's 200.
+
+    On a cluster, or if the session has chosen a number, nothing changes.
+    """
+    if not _is_local(spark) or spark.conf.get(SHUFFLE_PARTITIONS, None):
+        yield
+        return
+    spark.conf.set(SHUFFLE_PARTITIONS, spark.sparkContext.defaultParallelism)
+    try:
+        yield
+    finally:
+        spark.conf.unset(SHUFFLE_PARTITIONS)
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -4,18 +4,18 @@ A file stream takes files in the order in which they were written, which says no
 times in them. Jobs whose outcome depends on the order of arrival are fed through a replay.
 """
 
+import math
 from collections.abc import Iterator
-from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kelvinlake.functions.clock import EPOCH, HOUR, period_number
+from kelvinlake.functions.clock import HOUR, micros, period_number
 from kelvinlake.operators.skew import spread
 from kelvinlake.storage.table import Table
 
 
-def deliver(rows: DataFrame, time: str, inbox: Table, deliveries: int) -> Iterator[datetime]:
+def deliver(rows: DataFrame, time: str, inbox: Table, deliveries: int) -> Iterator[Column]:
     """Append ``rows`` to ``inbox`` in stretches of whole hours of ``time``, one per iteration.
 
     Yields the time before which everything has been delivered. Rows without a time come first.
@@ -28,9 +28,10 @@ def deliver(rows: DataFrame, time: str, inbox: Table, deliveries: int) -> Iterat
         yield until
 
 
-def _ends_of_stretches(rows: DataFrame, time: str, stretches: int) -> list[datetime]:
+def _ends_of_stretches(rows: DataFrame, time: str, stretches: int) -> list[Column]:
     """Stretches have about equally many rows. Equal lengths would be thrown by one wrong clock."""
     hours = rows.groupBy(period_number(time, HOUR).alias("hour")).count()
     shares = [n / stretches for n in range(1, stretches + 1)]
     last_hours = hours.agg(F.percentile("hour", shares, F.col("count"))).first()[0] or [0]
-    return sorted({EPOCH + (hour // 1 + 1) * HOUR for hour in last_hours})
+    ends = sorted({(math.floor(hour) + 1) * micros(HOUR) for hour in last_hours})
+    return [F.timestamp_micros(F.lit(end)) for end in ends]

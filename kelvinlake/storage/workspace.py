@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from kelvinlake import schemas
 from kelvinlake.functions.clock import interval
-from kelvinlake.session import by_default, shared_folder, stream_defaults
+from kelvinlake.session import fitting_state_partitions, shared_folder, tune_writes
 from kelvinlake.storage.catalog import register, sql_text
 from kelvinlake.storage.files import Files
 from kelvinlake.storage.table import Table
@@ -90,7 +90,7 @@ class Workspace:
     def start(self, name: str, writer: DataStreamWriter) -> StreamingQuery:
         """Start a named stream with a checkpoint of its own."""
         trigger = {"processingTime": interval(self.every)} if self.every else {"availableNow": True}
-        with by_default(self.spark, stream_defaults(self.spark)):
+        with fitting_state_partitions(self.spark):
             self._streams[name] = (
                 writer.queryName(self.session_name(name))
                 .option("checkpointLocation", self.checkpoint_path(name))
@@ -109,6 +109,7 @@ class Workspace:
         """
 
         def write_batch(batch: DataFrame, number: int) -> None:
+            tune_writes(batch.sparkSession)  # The stream's own session, not the caller's.
             query_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
             write(batch, f"{name}-{query_id[:8]}-{number}")
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from kelvinlake.functions.clock import MINUTE, latest_time, micros, micros_between
+from kelvinlake.functions.clock import MINUTE, latest_time, micros, micros_between, quotient
 from kelvinlake.operators.skew import spread
 from kelvinlake.plans.bronze import BUS_POSITION, accepted, decode
 from kelvinlake.schemas import DOUBLE, INT, LONG, TIMESTAMP, schema
@@ -80,7 +80,7 @@ def silent_devices(
         devices.select("device_id", "l_id")
         .join(heard, "device_id", "left")
         .where(F.col("last_seen").isNull() | (silence > micros(tolerance)))
-        .withColumn("silent_minutes", F.floor(silence / micros(MINUTE)))
+        .withColumn("silent_minutes", quotient(silence, micros(MINUTE)))
     )
 
 

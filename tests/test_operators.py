@@ -20,6 +20,7 @@ from kelvinlake.session import BROADCAST_BYTES, rows_per_task
 from tests.support import at, frame, tuples
 
 COLUMNS = "key long, time timestamp, value double"
+HOLDINGS = "id long, item long"
 
 
 @pytest.fixture(scope="module")
@@ -170,17 +171,18 @@ def test_components_follow_long_chains(spark):
     assert tuples(found) == components_by_brute_force(links)
 
 
-def test_spanning_links_connect_what_all_pairs_would(spark):
+@pytest.mark.parametrize("few_items", [0, 4, 6], ids=["all busy", "some busy", "none busy"])
+def test_spanning_links_connect_what_all_pairs_would(spark, few_items):
     random = Random(7)
     held = {member: {0, *random.sample(range(40), random.randrange(1, 6))} for member in range(70)}
     pairs = [(a, b) for a, b in combinations(held, 2) if len(held[a] & held[b]) >= 3]
     rows = [(member, item) for member, items in held.items() for item in items]
-    links = tuples(spanning_links(frame(spark, "id long, item long", rows), "id", ["item"], 3))
+    links = tuples(spanning_links(frame(spark, HOLDINGS, rows), "id", ["item"], 3, few_items))
     assert {tuple(sorted(link)) for link in links} <= set(pairs)
     assert components_by_brute_force(links) == components_by_brute_force(pairs) != []
 
 
-def test_a_crowd_that_belongs_together_takes_one_link_per_member(spark):
-    rows = [(member, item) for member in range(200) for item in range(5)]
-    links = spanning_links(frame(spark, "id long, item long", rows), "id", ["item"], 3)
-    assert links.count() == 199
+@pytest.mark.parametrize("items", [5, 50])
+def test_a_crowd_that_belongs_together_takes_one_link_per_member(spark, items):
+    rows = [(member, item) for member in range(200) for item in range(items)]
+    assert spanning_links(frame(spark, HOLDINGS, rows), "id", ["item"], 3).count() == 199

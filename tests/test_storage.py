@@ -8,12 +8,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from kelvinlake.schemas import READINGS
-from kelvinlake.session import SHARED_FOLDER, materialize, shared_folder
+from kelvinlake.session import SHARED_FOLDER, SHUFFLE_PARTITIONS, materialize, shared_folder
 from kelvinlake.storage.catalog import register
 from kelvinlake.storage.files import Files
 from kelvinlake.storage.merge import accumulate, upsert
 from kelvinlake.storage.table import UNDATED, ConcurrentWriteError, Table
-from kelvinlake.storage.workspace import Workspace
+from kelvinlake.storage.workspace import ScratchWorkspace, Workspace
+from kelvinlake.streaming.control import finish
 from tests.support import at, frame, tuples
 
 MONDAY, TUESDAY = "2025-03-03", "2025-03-04"
@@ -52,11 +53,10 @@ def test_rows_are_partitioned_by_utc_date_in_any_time_zone(strained, table):
     assert tuples(table.read([TUESDAY, UNDATED])) == [ON_TUESDAY, TIMELESS]
 
 
-def test_stored_times_carry_statistics_and_the_session_keeps_its_settings(spark, table):
+def test_stored_times_carry_statistics(table):
     (file,) = table.read([TUESDAY]).inputFiles()
     times = pq.read_metadata(unquote(urlparse(file).path)).row_group(0).column(0)
     assert times.statistics.min == at(24)
-    assert spark.conf.get("spark.sql.parquet.outputTimestampType", None) is None
 
 
 def test_a_labelled_write_happens_once_also_after_a_restart(spark, table):
@@ -153,6 +153,19 @@ def test_the_catalog_shows_exactly_the_live_rows(spark, workspace, table):
     assert all(map(exists, table.superseded()))
 
 
+def test_a_local_stream_has_a_partition_per_core_and_changes_no_setting(spark, bus, configure):
+    configure(SHUFFLE_PARTITIONS, 1)
+    spark.conf.unset(SHUFFLE_PARTITIONS)
+    before = spark.conf.getAll
+    bus.send(b"")
+    counts = bus.stream().groupBy("publisher").count()
+    query = ScratchWorkspace(spark).start_batches("n", counts, lambda b, _: b.collect(), "update")
+    finish(query)
+    (state,) = query.lastProgress.stateOperators
+    assert state.numShufflePartitions == spark.sparkContext.defaultParallelism
+    assert spark.conf.getAll == before
+
+
 def test_a_database_name_cannot_smuggle_in_sql(spark, tmp_path):
     with pytest.raises(ValueError, match="plain database name"):
         Workspace(spark, str(tmp_path), "a`; DROP DATABASE b")
