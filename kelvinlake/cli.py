@@ -13,11 +13,10 @@ from kelvinlake.maintenance.rebuild import rebuild
 from kelvinlake.maintenance.repair import replay_errors
 from kelvinlake.maintenance.retention import purge
 from kelvinlake.session import session_builder
-from kelvinlake.sources.bus import KAFKA_COLUMNS, BusSource
+from kelvinlake.sources.bus import BusSource, StartPosition
 from kelvinlake.sources.registry import Registry
 from kelvinlake.storage.workspace import LAYERS, Workspace
 from kelvinlake.streaming.flow import Live, run_flow
-from kelvinlake.streaming.ingest import StartPosition
 
 Command = Callable[[Namespace], DataFrame | None]
 
@@ -106,7 +105,7 @@ def _workspace(options: Namespace) -> Workspace:
 
 def _source(options: Namespace) -> BusSource:
     if options.format == "kafka":
-        return BusSource(format="kafka", options=dict(options.option), columns=KAFKA_COLUMNS)
+        return BusSource.kafka(dict(options.option))
     path = options.source or BusSource.retained(options.tables).path
     return BusSource(path, options.format, dict(options.option))
 

@@ -7,8 +7,9 @@ level is deliberately not a feature, so a sensor that has always read too high s
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kelvinlake.functions.clock import utc_hour
+from kelvinlake.functions.clock import HOUR, period_start, utc_hour
 from kelvinlake.functions.statistics import clipped, robust_sigma
+from kelvinlake.functions.temperature import is_finite
 from kelvinlake.learning.linear import fit_ridge
 from kelvinlake.operators.skew import lookup_join
 from kelvinlake.session import materialize
@@ -20,33 +21,68 @@ _FEATURES = ("site_rhythm", "neighbours_now")
 _MAX_SIGMAS = 3.0
 
 
-def anomaly_scores(hourly: DataFrame, fleet: DataFrame, threshold: float = 5.0) -> DataFrame:
-    """Each monitored device-hour with its ``expected_temp`` and an ``anomaly_score``.
+def anomaly_scores(readings: DataFrame, fleet: DataFrame, threshold: float = 5.0) -> DataFrame:
+    """Each monitored device-hour with its median and expected temperature and ``anomaly_score``.
 
-    The score is the distance from the expectation in the usual errors for that sensor type. Hours
-    that score above ``threshold`` are marked ``is_anomaly``.
+    The score, in standard deviations, is that of the hour's worst ``symptom``: its ``level`` is off
+    the expectation, its ``spread`` is wide, or its readings are ``frozen`` or ``invalid``. What is
+    usual is learned per sensor type. Hours that score above ``threshold`` are ``is_anomaly``.
     """
-    hours = materialize(hourly.join(fleet.select("device_id", "st_id", "l_id"), "device_id"))
-    examples = materialize(_with_site_features(_with_type_norms(hours)))
-    movement = fit_ridge(examples, _FEATURES, "movement")
-    expected = F.col("type_level") + F.col("type_sigma") * movement
-    error = F.abs(F.col("temperature") - expected)
-    usual = examples.groupBy("st_id").agg(
-        robust_sigma(F.percentile_approx(error, 0.5)).alias("usual_error")
+    places = fleet.select("device_id", "st_id", "l_id")
+    hours = _with_expectation(materialize(_device_hours(readings).join(places, "device_id")))
+    error = F.abs(F.col("temperature") - F.col("expected_temp"))
+    usual = hours.groupBy("st_id").agg(
+        robust_sigma(F.percentile_approx(error, 0.5)).alias("usual_error"),
+        robust_sigma(F.percentile_approx("spread", 0.5)).alias("usual_spread"),
+        _rarity("n_frozen").alias("frozen_rarity"),
+        _rarity("n_invalid").alias("invalid_rarity"),
     )
-    score = error / F.col("usual_error")
-    return lookup_join(examples, materialize(usual), ["st_id"]).select(
+    scores = {
+        "level": error / F.col("usual_error"),
+        "spread": F.col("spread") / F.col("usual_spread"),
+        "frozen": _surprise("n_frozen", "frozen_rarity"),
+        "invalid": _surprise("n_invalid", "invalid_rarity"),
+    }
+    worst = F.greatest(*scores.values())
+    symptom = F.coalesce(*(F.when(score == worst, name) for name, score in scores.items()))
+    return lookup_join(hours, materialize(usual), ["st_id"]).select(
         "device_id",
         "hour_start",
         "st_id",
         "l_id",
         "temperature",
-        expected.alias("expected_temp"),
-        score.alias("anomaly_score"),
-        (score > threshold).alias("is_anomaly"),
+        "expected_temp",
+        worst.alias("anomaly_score"),
+        symptom.alias("symptom"),
+        (worst > threshold).alias("is_anomaly"),
     )
 
 
+def _device_hours(readings: DataFrame) -> DataFrame:
+    """What each device did in each hour. ``temperature`` is null if it sent no finite one."""
+    value, time = (F.when(is_finite(), F.col(name)) for name in ("temperature", "event_time"))
+    spread = F.when(F.min(time) < F.max(time), F.max(value) - F.min(value))
+    return (
+        readings.dropna(subset=["device_id", "event_time"])
+        .groupBy("device_id", period_start("event_time", HOUR).alias("hour_start"))
+        .agg(
+            F.count("*").alias("n_readings"),
+            F.count_if(~is_finite()).alias("n_invalid"),
+            F.when(spread == 0, F.count(value) - 1).otherwise(0).alias("n_frozen"),
+            spread.alias("spread"),
+        )
+        .join(hourly_values(readings), ["device_id", "hour_start"], "left")
+    )
+
+
+def _with_expectation(hours: DataFrame) -> DataFrame:
+    """Add ``expected_temp``: the type's level, moved as the regression on the site suggests."""
+    examples = materialize(_with_site_features(_with_type_norms(hours)))
+    movement = fit_ridge(examples.dropna(subset="movement"), _FEATURES, "movement")
+    expected = F.col("type_level") + F.col("type_sigma") * movement
+    return examples.withColumn("expected_temp", expected)
+
+
 def _with_type_norms(hours: DataFrame) -> DataFrame:
     """Add ``movement``, the distance from the type's level, cut short so defects teach little."""
     quartiles = F.percentile_approx("temperature", [0.25, 0.5, 0.75])
@@ -68,19 +104,29 @@ def _with_site_features(hours: DataFrame) -> DataFrame:
 
     site_hour = ["l_id", "hour_start"]
     same_hour = Window.partitionBy("l_id", utc_hour("hour_start"))
-    total, count = F.col("total"), F.col("count")
+    own, total, count = F.zeroifnull("movement"), F.col("total"), F.col("count")
     on_other_days = (F.sum(today).over(same_hour) - today for today in (total, count))
     sites = (
         hours.groupBy(site_hour)
-        .agg(F.sum("movement").alias("total"), F.count("*").alias("count"))
+        .agg(F.sum(own).alias("total"), F.count("movement").alias("count"))
         .withColumn("site_rhythm", cautious_mean(*on_other_days))
     )
-    others = total - F.col("movement") - (count - 1) * F.col("site_rhythm")
-    neighbours_now = cautious_mean(others, count - 1)
+    neighbours = count - F.isnotnull("movement").cast("int")
+    neighbours_now = cautious_mean(total - own - neighbours * F.col("site_rhythm"), neighbours)
     return hours.join(sites, site_hour).withColumn("neighbours_now", neighbours_now)
 
 
+def _rarity(events: str) -> Column:
+    """Minus the logarithm of the share of readings that are such an event."""
+    return F.log((F.sum("n_readings") + 2) / (F.sum(events) + 1))
+
+
+def _surprise(events: str, rarity: str) -> Column:
+    """The deviations at which a normal curve has fallen as low as the chance of so many events."""
+    return F.sqrt(2 * F.col(events) * F.col(rarity))
+
+
 def learned_anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How abnormal each hour of each monitored device in the history was."""
-    hourly = hourly_values(read_table(spark, folder, "readings"))
-    return anomaly_scores(hourly, Registry.load(spark, folder).fleet())
+    readings = read_table(spark, folder, "readings")
+    return anomaly_scores(readings, Registry.load(spark, folder).fleet())

@@ -35,7 +35,7 @@ def daily_profiles(readings: DataFrame) -> DataFrame:
     profile = F.transform("shape", lambda value: (value - F.col("mean")) / F.col("sigma"))
     return (
         days.withColumn("shape", shape)
-        .withColumn("mean", F.aggregate("shape", F.lit(0.0), lambda total, value: total + value) / 24)
+        .withColumn("mean", _sum("shape") / 24)
         .withColumn("sigma", F.sqrt(_sum_of_squares("shape") / 24 - F.col("mean") ** 2))
         .select("device_id", "daily_swing", profile.alias("profile"))
     )
@@ -64,8 +64,12 @@ def cluster_profiles(profiles: DataFrame, clusters: int = 4, starts: int = 2) ->
     )
 
 
+def _sum(values: Column | str) -> Column:
+    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
+
+
 def _sum_of_squares(values: Column | str) -> Column:
-    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value * value)
+    return _sum(F.transform(values, lambda value: value * value))
 
 
 def device_profile_clusters(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 
 from kelvinlake.session import broadcast_bytes, materialize, rows_per_task
 
+# Copies of each dimension row in a salted join.
 SALTS = 16
+# Partitions that one partition of a small source is spread over at most.
+_MAX_SPREAD = 8
 _FIELD_BYTES = 8
 
 
@@ -23,12 +26,14 @@ def crowded_groups(rows: DataFrame, keys: Sequence[str], *measures: Column) -> D
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Deal the rows out to all cores if the source delivers fewer partitions than there are cores.
+    """Deal the rows out to more cores if the source has fewer partitions than there are cores.
 
-    This pays before costly work on each row. A large source is returned as it is.
+    This pays before costly work on each row. A large source is returned as it is, and a small one
+    does not become a tiny task, and later a tiny file, on every core of a large cluster.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+    partitions = scan.rdd.getNumPartitions()
+    wanted = min(partitions * _MAX_SPREAD, scan.sparkSession.sparkContext.defaultParallelism)
+    return scan.repartition(wanted) if partitions < wanted else scan
 
 
 def fits_broadcast(rows: DataFrame) -> bool:

@@ -8,6 +8,7 @@ from kelvinlake.operators.components import connected_components
 from kelvinlake.operators.overlap import spanning_links
 from kelvinlake.plans.gold import ALARM_WINDOW, alarm_window
 from kelvinlake.plans.silver import assessed_history, timed_alarms
+from kelvinlake.session import materialize
 from kelvinlake.sources.dataset import read_table
 
 
@@ -18,7 +19,7 @@ def incidents(silver: DataFrame, min_devices: int = 3) -> DataFrame:
     stand there.
     """
     site_window = ["l_id", "interval_beginning"]
-    alarms = timed_alarms(silver).groupBy("l_id", alarm_window(), "device_id").count()
+    alarms = materialize(timed_alarms(silver).groupBy("l_id", alarm_window(), "device_id").count())
     critical = (
         alarms.groupBy(*site_window)
         .agg(F.count("*").alias("devices"), F.sum("count").alias("alarms"))

@@ -1,19 +1,24 @@
 """The message bus, behind any Structured Streaming connector."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
+from datetime import datetime, timedelta
+from typing import Literal, Self
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
+from kelvinlake.functions.clock import EPOCH
 from kelvinlake.schemas import BUS_MESSAGES
 from kelvinlake.session import file_stream
 from kelvinlake.sources.dataset import stream_path
 
+StartPosition = datetime | Literal["earliest", "latest"]
+
 FILE_FORMATS = ("parquet", "orc", "json", "avro")
 
 # The bus columns in terms of the columns of Spark's Kafka connector.
-KAFKA_COLUMNS = (
+_KAFKA_COLUMNS = (
     "partition AS partition_id",
     "offset AS sequence_number",
     "timestamp AS enqueued_time",
@@ -37,10 +42,30 @@ class BusSource:
     columns: Sequence[str] = ("*",)
 
     @classmethod
-    def retained(cls, folder: str) -> "BusSource":
+    def retained(cls, folder: str) -> Self:
         """The ``bus_messages`` table of an input folder."""
         return cls(stream_path(folder, "bus_messages"))
 
+    @classmethod
+    def kafka(cls, options: Mapping[str, str]) -> Self:
+        """Kafka topics, read from their beginning like files. The key names the publisher."""
+        options = {"startingOffsets": "earliest", **options}
+        return cls(format="kafka", options=options, columns=_KAFKA_COLUMNS)
+
+    def seek(self, start: StartPosition) -> Self | None:
+        """The same source beginning at ``start``, or ``None`` if its connector cannot seek."""
+        if self.format != "kafka":
+            return None
+        if start == "earliest":
+            return self
+        if start == "latest":
+            return replace(self, options={**self.options, "startingOffsets": "latest"})
+        position = {
+            "startingTimestamp": str((start - EPOCH) // timedelta(milliseconds=1)),
+            "startingOffsetsByTimestampStrategy": "latest",
+        }
+        return replace(self, options={**self.options, **position})
+
     def stream(self, spark: SparkSession) -> DataFrame:
         """The messages as a stream. Files come in batches of a bounded size."""
         paces_itself = self.format not in FILE_FORMATS or "maxFilesPerTrigger" in self.options

@@ -159,14 +159,16 @@ class Table:
     def append(
         self, rows: DataFrame, label: str | None = None, rows_per_file: int | None = None
     ) -> None:
-        """Add ``rows``, unless a write with this label has been made."""
-        if label and self.listing().has(label):
+        """Add ``rows``, unless a write with this label has been made before or is meanwhile."""
+        if self.listing().has(label):
+            rows.count()  # A stream with state fails if a batch is not run, even a replayed one.
             return
         with self._staging() as staged:
             self._write(rows, staged, rows_per_file)
             now = self.listing()
-            write = Write(now.last().number + 1, 0, APPEND, label or uuid4().hex)
-            self._files.rename(staged, f"{now.generation}/{write}")
+            if not now.has(label):
+                write = Write(now.last().number + 1, 0, APPEND, label or uuid4().hex)
+                self._files.rename(staged, f"{now.generation}/{write}")
 
     def rewrite(
         self,

@@ -87,6 +87,14 @@ class Workspace:
         for layer in layers:
             register(self.layers[layer], self.catalog_name(layer))
 
+    def expose(self, name: str, table: Table) -> None:
+        """Make the present rows of a table a temporary view for SQL, under its ``session_name``."""
+        table.read().createOrReplaceTempView(self.session_name(name))
+
+    def view(self, name: str) -> DataFrame:
+        """The rows that were last exposed under a name."""
+        return self.spark.table(self.session_name(name))
+
     def start(self, name: str, writer: DataStreamWriter) -> StreamingQuery:
         """Start a named stream with a checkpoint of its own."""
         trigger = {"processingTime": interval(self.every)} if self.every else {"availableNow": True}

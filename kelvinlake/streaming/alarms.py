@@ -38,22 +38,19 @@ def start_alarm_report(
     in its state and write them all after each batch; this rewrites only the dates that changed.
     """
 
-    def expose() -> None:
-        workspace.gold.read().createOrReplaceTempView(workspace.session_name("alarm_counts"))
-
     def add(batch: DataFrame, label: str) -> None:
         accumulate(workspace.gold, alarm_counts(batch), {"no_of_alarms": F.sum}, label)
-        expose()
+        workspace.expose("alarm_counts", workspace.gold)
         after_batch()
 
-    expose()
+    workspace.expose("alarm_counts", workspace.gold)
     alarms = silver.select("device_id", "event_time", "temp_high_alert", "temp_low_alert")
     return workspace.start_batches("gold", alarms, add)
 
 
 def current_report(workspace: Workspace) -> DataFrame:
     """The dashboard over the view that ``start_alarm_report`` keeps current."""
-    return dashboard(workspace.spark.table(workspace.session_name("alarm_counts")))
+    return dashboard(workspace.view("alarm_counts"))
 
 
 def start_alarm_upsert(

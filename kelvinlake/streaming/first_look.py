@@ -1,17 +1,15 @@
-"""A first look at the raw stream in SQL, before anything is validated or stored."""
+"""Looking at a stream in SQL, such as the raw messages before anything is validated or stored."""
+
+from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from kelvinlake.plans.bronze import decode
-from kelvinlake.schemas import DOUBLE, INT, schema
 from kelvinlake.sources.bus import BusSource
-from kelvinlake.storage.table import Table
 from kelvinlake.storage.workspace import ScratchWorkspace, Workspace
 from kelvinlake.streaming.control import finish
 
-FIRST_LOOK = schema(device_id=INT, min_temp=DOUBLE, max_temp=DOUBLE, mean_temp=DOUBLE)
-
 
 def expose_messages(workspace: Workspace, source: BusSource) -> str:
     """Make the decoded stream a temporary view for SQL and return the view's name."""
@@ -20,14 +18,30 @@ def expose_messages(workspace: Workspace, source: BusSource) -> str:
     return view
 
 
-def first_look(workspace: Workspace) -> Table:
-    """The least, greatest and mean temperature of each device so far."""
-    return workspace.table("first_look", FIRST_LOOK)
+def start_live_view(
+    workspace: Workspace, name: str, rows: DataFrame, mode: Literal["append", "complete"]
+) -> StreamingQuery:
+    """Keep the result so far of any streaming query readable as ``workspace.view(name)``.
+
+    Unlike Spark's memory sink, this stores the result in a table, so it may be of any size and
+    survives a restart.
+    """
+    table = workspace.table(name, rows.schema.toNullable())
+
+    def store(batch: DataFrame, label: str) -> None:
+        if mode == "append":
+            table.append(batch, label)
+        else:
+            table.reclaim()
+            table.replace(batch)
+        workspace.expose(name, table)
+
+    workspace.expose(name, table)
+    return workspace.start_batches(name, rows, store, mode)
 
 
 def start_first_look(workspace: Workspace, source: BusSource) -> StreamingQuery:
-    """Store the whole, ordered statistics after every batch. The state is one row per device."""
-    table = first_look(workspace)
+    """Keep the whole, ordered statistics current. The state is one row per device."""
     statistics = workspace.spark.sql(
         f"""
         SELECT device_id,
@@ -39,16 +53,16 @@ def start_first_look(workspace: Workspace, source: BusSource) -> StreamingQuery:
         ORDER BY device_id
         """
     )
+    return start_live_view(workspace, "first_look", statistics, "complete")
 
-    def store(batch: DataFrame, _label: str) -> None:
-        table.reclaim()
-        table.replace(batch)
 
-    return workspace.start_batches("first_look", statistics, store, "complete")
+def first_look(workspace: Workspace) -> DataFrame:
+    """The least, greatest and mean temperature of each device so far."""
+    return workspace.view("first_look").orderBy("device_id")
 
 
 def stream_first_look_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Temperature statistics per device; messages without a device form one row."""
     workspace = ScratchWorkspace(spark)
     finish(start_first_look(workspace, BusSource.retained(folder)))
-    return first_look(workspace).read().orderBy("device_id")
+    return first_look(workspace)

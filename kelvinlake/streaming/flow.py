@@ -11,13 +11,13 @@ from kelvinlake.maintenance.dimensions import set_up_dimensions, stored_fleet
 from kelvinlake.maintenance.inventory import layer_totals
 from kelvinlake.plans.bronze import with_wire_device_id
 from kelvinlake.session import materialize
-from kelvinlake.sources.bus import BusSource
+from kelvinlake.sources.bus import BusSource, StartPosition
 from kelvinlake.sources.registry import Registry
 from kelvinlake.storage.workspace import ScratchWorkspace, Workspace
 from kelvinlake.streaming.alarms import current_report, start_alarm_report
 from kelvinlake.streaming.control import PATIENCE, await_first_batch, finish, supervise
 from kelvinlake.streaming.enrich import start_enrich
-from kelvinlake.streaming.ingest import StartPosition, start_ingest
+from kelvinlake.streaming.ingest import start_ingest
 
 
 @dataclass(frozen=True)

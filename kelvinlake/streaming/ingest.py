@@ -2,7 +2,6 @@
 
 from collections.abc import Callable
 from datetime import datetime, timedelta
-from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,13 +18,11 @@ from kelvinlake.plans.bronze import (
     with_wire_device_id,
 )
 from kelvinlake.schemas import READINGS, TIMESTAMP, schema
-from kelvinlake.sources.bus import BusSource
+from kelvinlake.sources.bus import BusSource, StartPosition
 from kelvinlake.storage.merge import cached
 from kelvinlake.storage.workspace import ScratchWorkspace, Workspace
 from kelvinlake.streaming.control import finish
 
-StartPosition = datetime | Literal["earliest", "latest"]
-
 
 def start_ingest(
     workspace: Workspace,
@@ -39,9 +36,6 @@ def start_ingest(
     there. It counts only for the first start; afterwards the stream resumes from its checkpoint.
     A batch that is replayed after a crash completes whichever of its two appends is missing.
     """
-    messages = source.stream(workspace.spark)
-    if first_time := _first_enqueued_time(workspace, source, start):
-        messages = messages.where(F.col("enqueued_time") >= first_time)
 
     def split(batch: DataFrame, label: str) -> None:
         with cached(decode_to_split(batch, lacks_temperature())) as decoded:
@@ -49,7 +43,16 @@ def start_ingest(
             workspace.error_queue.append(rejected(decoded), label)
         after_batch()
 
-    return workspace.start_batches("bronze", messages, split)
+    return workspace.start_batches("bronze", _messages_from(workspace, source, start), split)
+
+
+def _messages_from(workspace: Workspace, source: BusSource, start: StartPosition) -> DataFrame:
+    """The connector skips the backlog if it can; otherwise a filter in the scan does."""
+    if positioned := source.seek(start):
+        return positioned.stream(workspace.spark)
+    messages = source.stream(workspace.spark)
+    first_time = _first_enqueued_time(workspace, source, start)
+    return messages.where(F.col("enqueued_time") >= first_time) if first_time else messages
 
 
 def _first_enqueued_time(

@@ -29,15 +29,17 @@ def site_agreement(hourly: DataFrame, devices: DataFrame, min_hours: int = 24) -
     totals = movements.groupBy(site_hour).agg(
         F.sum("own").alias("total"), (F.count("*") - 1).alias("neighbours")
     )
+    # Rounding removes the trace that the subtraction leaves where the others never move.
     others = F.round((F.col("total") - F.col("own")) / F.col("neighbours"), 9)
-    spreads = F.stddev_pop("own") * F.stddev_pop(others)
+    spreads = F.stddev_pop("own") * F.stddev_pop("others")
     return (
         movements.join(totals.where(F.col("neighbours") > 0), site_hour)
+        .withColumn("others", others)
         .groupBy("l_id", "device_id")
         .agg(
             F.max("neighbours").alias("n_neighbours"),
             F.count("*").alias("n_hours"),
-            clipped(F.try_divide(F.covar_pop("own", others), spreads), 1.0).alias("correlation"),
+            clipped(F.try_divide(F.covar_pop("own", "others"), spreads), 1.0).alias("correlation"),
         )
         .where(F.col("n_hours") >= min_hours)
     )

@@ -7,7 +7,7 @@ from pyspark.errors import StreamingQueryException
 
 from kelvinlake.schemas import BUS_MESSAGES, READINGS
 from kelvinlake.session import BATCH_BYTES
-from kelvinlake.sources.bus import KAFKA_COLUMNS, BusSource
+from kelvinlake.sources.bus import BusSource
 from kelvinlake.storage.workspace import Workspace
 from kelvinlake.streaming.control import finish
 from kelvinlake.streaming.dedup import start_dedup_ingest
@@ -89,7 +89,15 @@ def test_a_connector_with_other_columns_is_mapped_to_the_message_schema(spark):
     assert BusSource(format="rate", columns=columns).stream(spark).columns == BUS_MESSAGES.names
     kafka = "key binary, value binary, partition int, offset long, timestamp timestamp"
     record = frame(spark, kafka, [(b"gateway", GOOD, 0, 5, at(3))])
-    assert tuples(record.selectExpr(*KAFKA_COLUMNS).to(BUS_MESSAGES)) == [message(5, GOOD, at(3))]
+    mapped = record.selectExpr(*BusSource.kafka({}).columns).to(BUS_MESSAGES)
+    assert tuples(mapped) == [message(5, GOOD, at(3))]
+
+
+def test_kafka_is_told_the_start_position():
+    topic = BusSource.kafka({"subscribe": "plant"})
+    assert topic.seek("earliest").options == {"subscribe": "plant", "startingOffsets": "earliest"}
+    assert topic.seek("latest").options["startingOffsets"] == "latest"
+    assert topic.seek(at(seconds=0.25)).options["startingTimestamp"] == "1740960000250"
 
 
 def test_copies_are_recognised_however_late_and_however_spelled(workspace, bus, replayed):

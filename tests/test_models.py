@@ -17,12 +17,14 @@ from kelvinlake.learning.faults import (
 from kelvinlake.learning.forecast import backtest, temperature_forecast
 from kelvinlake.learning.profiles import cluster_profiles, device_profile_clusters
 from kelvinlake.plain_sql import with_layers
-from kelvinlake.schemas import DEVICES, INSPECTIONS
+from kelvinlake.schemas import DEVICES, INSPECTIONS, READINGS
+from kelvinlake.sources.dataset import read_table
 from kelvinlake.timeseries.agreement import site_agreement
 from kelvinlake.timeseries.shifts import level_segments, temperature_change_points
-from tests.support import assert_same_rows, at, duckdb_result, frame, records, tuples
+from tests.support import NAN, assert_same_rows, at, duckdb_result, frame, records, tuples
 
 FINDINGS = "device_id long, found_faulty boolean"
+PLACES = "device_id long, st_id long, l_id long"
 
 
 def rhythm(hour: int) -> float:
@@ -40,6 +42,13 @@ def hourly(spark, shapes: dict, hours: int = 96):
     return frame(spark, "device_id long, hour_start timestamp, temperature double", rows)
 
 
+def separation(devices, score: str) -> float:
+    """How often a faulty device outscores a sound one, ties counting half."""
+    scored = tuples(devices, "found_faulty", score)
+    faulty, sound = (np.array([s for found, s in scored if found is it]) for it in (True, False))
+    return (np.sign(faulty[:, None] - sound).mean() + 1) / 2
+
+
 def test_only_lasting_shifts_split_a_series(spark):
     shapes = {
         1: rhythm,
@@ -147,10 +156,7 @@ def test_as_many_clusters_are_used_as_there_are_shapes(spark, shapes):
 
 
 def test_faulty_devices_outscore_sound_ones_out_of_sample(spark, medium_fleet):
-    rows = records(faulty_sensor_classifier(spark, medium_fleet))
-    faulty = np.array([row.fault_score for row in rows if row.found_faulty])
-    sound = np.array([row.fault_score for row in rows if row.found_faulty is False])
-    assert (np.sign(faulty[:, None] - sound).mean() + 1) / 2 >= 0.75
+    assert separation(faulty_sensor_classifier(spark, medium_fleet), "fault_score") >= 0.75
 
 
 def test_every_registered_device_gets_a_fault_score(spark, awkward_fleet):
@@ -188,13 +194,40 @@ def test_anomalies_are_what_neither_type_nor_site_explains(spark):
     shapes[0] = lambda hour: weather(hour) + 6 * (hour == 18)
     shapes[1] = lambda hour: weather(hour) + 20
     places = [(device, 1, device // 20) for device in shapes]
-    fleet = frame(spark, "device_id long, st_id long, l_id long", places)
-    flagged = anomaly_scores(hourly(spark, shapes), fleet).where("is_anomaly")
+    fleet = frame(spark, PLACES, places)
+    readings = hourly(spark, shapes).withColumnRenamed("hour_start", "event_time")
+    flagged = anomaly_scores(readings, fleet).where("is_anomaly")
     always_hot = [(1, at(hour)) for hour in range(96)]
     assert tuples(flagged, "device_id", "hour_start") == [(0, at(18)), *always_hot]
 
 
+def test_defects_that_leave_the_median_alone_are_named(spark):
+    random = Random(8)
+    hours = {(d, h): [random.gauss(15, 1) for _ in range(6)] for d in range(8) for h in range(48)}
+    hours[1, 10][0] = 60.0
+    hours[2, 20] = [15.0] * 6
+    hours[3, 30] = [NAN] * 6
+    rows = [
+        (at(hour, 10 * n), device, value)
+        for (device, hour), values in hours.items()
+        for n, value in enumerate(values)
+    ]
+    fleet = frame(spark, PLACES, [(device, 1, 1) for device in range(8)])
+    flagged = anomaly_scores(frame(spark, READINGS, rows), fleet).where("is_anomaly")
+    expected = [(1, at(10), "spread"), (2, at(20), "frozen"), (3, at(30), "invalid")]
+    assert tuples(flagged, "device_id", "hour_start", "symptom") == expected
+
+
+def test_anomaly_scores_agree_with_findings_that_they_never_saw(spark, medium_fleet):
+    scores = learned_anomaly_scores(spark, medium_fleet).groupBy("device_id").avg("anomaly_score")
+    findings = latest_findings(read_table(spark, medium_fleet, "inspections"))
+    assert separation(scores.join(findings, "device_id"), "avg(anomaly_score)") >= 0.75
+
+
 def test_every_monitored_hour_gets_a_finite_anomaly_score(spark, awkward_fleet):
     scored = learned_anomaly_scores(spark, awkward_fleet).where(F.col("anomaly_score") < math.inf)
-    hours = with_layers("SELECT device_id, hour_start FROM hourly JOIN fleet USING (device_id)")
+    hours = with_layers(
+        "SELECT DISTINCT device_id, date_trunc('hour', event_time) AS hour_start FROM silver "
+        "WHERE event_time IS NOT NULL"
+    )
     assert_same_rows(scored.select("device_id", "hour_start"), duckdb_result(awkward_fleet, hours))

@@ -7,6 +7,7 @@ import pytest
 
 from kelvinlake.maintenance.registry import apply_changes, current_devices, stored_registry
 from kelvinlake.plain_sql import with_layers
+from kelvinlake.plans.gold import ALLOWED_LATENESS, alarm_counts
 from kelvinlake.plans.silver import assess
 from kelvinlake.schemas import DEVICE_CHANGES
 from kelvinlake.session import BATCH_BYTES
@@ -29,7 +30,7 @@ from kelvinlake.streaming.devices import (
 )
 from kelvinlake.streaming.enrich import start_live_enrich, stream_silver_live_registry
 from kelvinlake.streaming.faults import faults_after_alarm, start_fault_matching
-from kelvinlake.streaming.first_look import first_look, start_first_look
+from kelvinlake.streaming.first_look import first_look, start_first_look, start_live_view
 from kelvinlake.streaming.notifications import notifications, start_notifications
 from kelvinlake.streaming.sessions import alarm_sessions, start_sessions
 from kelvinlake.streaming.sites import site_stats, start_site_stats
@@ -76,6 +77,21 @@ def test_the_upsert_forgets_the_windows_that_alarms_have_left_behind(workspace,
     assert first_run.lastProgress.stateOperators[0].numRowsTotal == 1
 
 
+@pytest.mark.parametrize(
+    ("mode", "expected"),
+    [
+        ("complete", [(at(10), 2), (at(11, 25), 1), (at(11, 30), 1), (at(12), 2), (at(12, 35), 1)]),
+        ("append", [(at(10), 1), (at(11, 30), 1), (at(12), 2)]),
+    ],
+)
+def test_a_live_view_shows_the_result_so_far(workspace, with_late_alarms, mode, expected):
+    def start(workspace, silver):
+        return start_live_view(workspace, "counts", alarm_counts(silver, ALLOWED_LATENESS), mode)
+
+    with_late_alarms(start)
+    assert tuples(workspace.view("counts"), *COUNTS) == expected
+
+
 def test_an_open_window_survives_a_restart_and_is_written_once(workspace, readings, silver):
     readings.add(*alarms(at(10), at(12)), (at(20), 1, FINE))
     finish(start_closed_windows(workspace, silver))
@@ -145,7 +161,7 @@ def test_the_first_look_covers_all_batches_and_unusable_messages(workspace, bus,
     bus.send(body(None, 1, 20.0), body(at(), 1, 30.0), body(at(), None, 4.0), b"")
     replayed(start_first_look, workspace, bus.source)
     expected = [(1, 10.0, 30.0, 20.0), (2, None, None, None), (None, 4.0, 4.0, 4.0)]
-    assert tuples(first_look(workspace).read()) == expected
+    assert tuples(first_look(workspace)) == expected
 
 
 def test_a_late_message_never_sets_a_device_back(workspace, bus, replayed):
