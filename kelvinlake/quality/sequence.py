@@ -1,34 +1,73 @@
 """Detecting lost messages from holes in the sequence numbers of the bus."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kelvinlake.functions.clock import quotient
 from kelvinlake.operators.series import SLICE, with_previous
-from kelvinlake.plans.bronze import without_redeliveries
-from kelvinlake.session import rows_per_task
+from kelvinlake.operators.skew import lookup_join
+from kelvinlake.plans.bronze import BUS_POSITION
+from kelvinlake.session import materialize, rows_per_task
 from kelvinlake.sources.dataset import read_table
 
+_WORD_BITS = 64
+_RANGES = "array<struct<first: bigint, last: bigint>>"
+
 
 def sequence_gaps(messages: DataFrame) -> DataFrame:
     """Each stretch of missing numbers in a partition, with the arrival times on either side.
 
-    A bus has few partitions, so each is cut into ranges of numbers that fit one task.
+    The holes are found without shuffling or sorting the messages themselves. A second scan then
+    fetches the two messages around each.
     """
-    number, before = F.col("sequence_number"), F.col("previous_sequence_number")
-    sliced = without_redeliveries(messages, "enqueued_time").withColumn(
-        SLICE, quotient(number, rows_per_task(messages.sparkSession))
+    holes = materialize(_holes(_unbroken_ranges(messages)))
+    number, first, last = F.col("sequence_number"), F.col("first_missing"), F.col("last_missing")
+    sides = holes.withColumn("sequence_number", F.explode(F.array(first - 1, last + 1)))
+    return (
+        lookup_join(messages, sides, BUS_POSITION)
+        .groupBy(holes.columns)
+        .agg(
+            (last - first + 1).alias("n_missing"),
+            F.min_by("enqueued_time", number).alias("enqueued_before"),
+            F.max_by("enqueued_time", number).alias("enqueued_after"),
+        )
+    )
+
+
+def _unbroken_ranges(messages: DataFrame) -> DataFrame:
+    """The numbers that are present, from ``first`` to ``last``, gathered as one bit each."""
+    place = F.pmod("sequence_number", _WORD_BITS).cast("int")
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), place)
+    bits, base = F.col("bits"), F.col("base")
+
+    def numbers_of(mask: Column) -> Column:
+        places = F.filter(F.lit(list(range(_WORD_BITS))), lambda at: F.bit_get(mask, at) == 1)
+        return F.transform(places, lambda at: base + at)
+
+    firsts = numbers_of(bits.bitwiseAND(F.bitwise_not(F.shiftleft(bits, 1))))
+    lasts = numbers_of(bits.bitwiseAND(F.bitwise_not(F.shiftrightunsigned(bits, 1))))
+    whole_word = F.array(F.struct(base, base + (_WORD_BITS - 1)))
+    ranges = F.when(F.bit_count(bits) == _WORD_BITS, whole_word.cast(_RANGES)).otherwise(
+        F.arrays_zip(firsts, lasts).cast(_RANGES)
+    )
+    return (
+        messages.groupBy("partition_id", (F.col("sequence_number") - place).alias("base"))
+        .agg(F.bit_or(bit).alias("bits"))
+        .select("partition_id", F.inline(ranges))
     )
+
+
+def _holes(ranges: DataFrame) -> DataFrame:
+    """What lies between neighbouring ranges. A bus has few partitions, so each is cut up."""
+    sliced = ranges.withColumn(SLICE, quotient(F.col("first"), rows_per_task(ranges.sparkSession)))
+    first_missing = F.col("previous_last") + 1
     return (
-        with_previous(sliced, ["partition_id"], "sequence_number", ["enqueued_time"])
-        .where(before + 1 < number)
+        with_previous(materialize(sliced), ["partition_id"], "first", ["last"])
+        .where(first_missing < F.col("first"))
         .select(
             "partition_id",
-            (before + 1).alias("first_missing"),
-            (number - 1).alias("last_missing"),
-            (number - (before + 1)).alias("n_missing"),
-            F.col("previous_enqueued_time").alias("enqueued_before"),
-            F.col("enqueued_time").alias("enqueued_after"),
+            first_missing.alias("first_missing"),
+            (F.col("first") - 1).alias("last_missing"),
         )
     )
 

@@ -72,10 +72,14 @@ class Listing:
         """Whether a write with this label has been made."""
         return any(write.label == label for write in self.writes)
 
-    def last(self, kind: str | None = None) -> Write:
-        """The newest write, or the newest of one kind."""
-        writes = (write for write in self.writes if kind in (None, write.kind))
-        return max(writes, default=Write(0, 0, BASE, ""))
+    def last(self) -> Write:
+        """The newest write."""
+        return max(self.writes, default=Write(0, 0, BASE, ""))
+
+    def only_extends(self, earlier: "Listing") -> bool:
+        """Whether all that happened since ``earlier`` are appends that sort after it."""
+        new = set(self.writes) - set(earlier.writes)
+        return all(write.kind == APPEND and write.number > earlier.last().number for write in new)
 
 
 def partition_of(time: Column | str) -> Column:
@@ -96,15 +100,10 @@ class Table:
         self.path = self._files.absolute(path)
         self._listed: dict[str, dict[str, str]] = {}
 
-    @property
-    def appends(self) -> str:
-        """A glob for the appended folders. Rewrites hold no new rows, so streams skip them."""
-        return f"{self.path}/[0-9]*/*-0000-{APPEND}-*"
-
     def listing(self) -> Listing:
         """List the table's folders."""
         generation = max(self._generations(), default=f"{self.path}/000000")
-        writes = [Write.parse(name) for name in self._files.names(generation, "[0-9]*")]
+        writes = sorted(map(Write.parse, self._files.names(generation, "[0-9]*")))
         live: dict[str, list[str]] = {}
         for write in writes:
             for date, folder in self._parts(f"{generation}/{write}").items():
@@ -126,9 +125,9 @@ class Table:
         return self._scan(self.listing().folders(dates))
 
     def stream(self, whole_backlog: bool = False) -> DataFrame:
-        """The appended rows as a stream; see ``file_stream``."""
+        """The appended rows as a ``file_stream``. It skips rewrites, which hold no new rows."""
         reader = file_stream(self.spark, whole_backlog).schema(self.schema)
-        return reader.parquet(self.appends, recursiveFileLookup=True)
+        return reader.parquet(f"{self.path}/[0-9]*/*-0000-{APPEND}-*", recursiveFileLookup=True)
 
     def data_files(self) -> DataFrame:
         """The ``path``, ``n_bytes`` and date of each live data file, from the listing alone."""
@@ -192,11 +191,11 @@ class Table:
                 self._cover_exactly(staged, dates)
             if check:
                 check(stored, self._scan([staged]))
-            now, base = self.listing(), before.last()
-            if (now.generation, now.last(REWRITE)) != (before.generation, before.last(REWRITE)):
+            if not self.listing().only_extends(before):
                 raise ConcurrentWriteError(f"{self.path} changed during the rewrite")
+            base = before.last()
             write = Write(base.number, base.revision + 1, REWRITE, label or uuid4().hex)
-            self._files.rename(staged, f"{now.generation}/{write}")
+            self._files.rename(staged, f"{before.generation}/{write}")
 
     @contextmanager
     def replacing(self, rows: DataFrame) -> Iterator[DataFrame]:

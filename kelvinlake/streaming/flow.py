@@ -15,7 +15,7 @@ from kelvinlake.sources.bus import BusSource, StartPosition
 from kelvinlake.sources.registry import Registry
 from kelvinlake.storage.workspace import ScratchWorkspace, Workspace
 from kelvinlake.streaming.alarms import current_report, start_alarm_report
-from kelvinlake.streaming.control import PATIENCE, await_first_batch, finish, supervise
+from kelvinlake.streaming.control import PATIENCE, await_first_batch, catch_up, finish, supervise
 from kelvinlake.streaming.enrich import start_enrich
 from kelvinlake.streaming.ingest import start_ingest
 
@@ -76,8 +76,10 @@ def bus_to_dashboard(spark: SparkSession, folder: str) -> DataFrame:
 
 def teardown_workspace(spark: SparkSession, folder: str) -> DataFrame:
     """Run the flow in a scratch workspace, tear it down, and report what went and what is left."""
-    with ScratchWorkspace(spark, every=timedelta(seconds=1)) as workspace:
+    with ScratchWorkspace(spark, every=timedelta(milliseconds=100)) as workspace:
         start_flow(workspace, BusSource.retained(folder), Registry.load(spark, folder))
+        for query in workspace.active_streams().values():
+            catch_up(query)
         running = len(workspace.active_streams())
         removed = materialize(layer_totals(workspace.layers))
         workspace.teardown()

@@ -21,6 +21,9 @@ from kelvinlake.storage.workspace import Workspace
 
 BAD_LINES = schema(source_file=STRING, payload=STRING, event_time=TIMESTAMP, device_id=INT)
 
+# By default, Spark ignores a file that lands with a modification time of over a week ago.
+_ANY_AGE = "36500d"
+
 
 def bad_lines(workspace: Workspace) -> Table:
     """The quarantine of lines without a temperature, with the file that each came from."""
@@ -35,6 +38,7 @@ def start_landing_ingest(workspace: Workspace, landing: str) -> StreamingQuery:
     """
     lines = (
         file_stream(workspace.spark)
+        .option("maxFileAge", _ANY_AGE)
         .text(landing, recursiveFileLookup=True)
         .select(F.col("value").alias("body"), F.col("_metadata.file_path").alias("source_file"))
     )

@@ -1,5 +1,6 @@
 """Getting messages and files into bronze exactly once. The broken bodies are made up."""
 
+import os
 from datetime import UTC, datetime
 
 import pytest
@@ -119,12 +120,13 @@ def test_copies_are_recognised_however_late_and_however_spelled(workspace, bus,
     assert tuples(workspace.error_queue.read(), "body") == [(FAULT,), (body(None, 1, 3.0),)]
 
 
-def test_each_landed_file_is_loaded_once_and_bad_lines_name_it(workspace, tmp_path, replayed):
+def test_a_file_of_any_age_is_loaded_once_and_bad_lines_name_it(workspace, tmp_path, replayed):
     array = b"[" + GOOD + b", " + GOOD + b"]"
     first, second = tmp_path / "first.jsonl", tmp_path / "second.jsonl"
     first.write_bytes(b"\n".join([GOOD, GOOD, FAULT]))
     finish(start_landing_ingest(workspace, str(tmp_path)))
     second.write_bytes(b"\n".join([array, body(at(3), 1, NAN)]))
+    os.utime(second, (at().timestamp(),) * 2)
     replayed(start_landing_ingest, workspace, str(tmp_path))
     assert tuples(landing_summary(workspace)) == [(1, 3, 1, at(3)), (None, 0, 1, None)]
     quarantined = tuples(bad_lines(workspace).read(), "source_file", "payload")

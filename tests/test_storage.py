@@ -90,6 +90,15 @@ def test_an_upsert_touches_only_the_dates_of_its_rows(spark, table):
     assert table.read([TUESDAY, UNDATED]).inputFiles() == other_files
 
 
+def test_the_newest_rewrite_wins_after_any_number_of_them(spark, table):
+    table.rewrite([MONDAY], lambda rows: rows)
+    listing = table.listing()
+    folder = Path(urlparse(listing.generation).path)
+    (folder / str(listing.last())).rename(folder / str(listing.last()._replace(revision=9999)))
+    table.rewrite([MONDAY], lambda _: frame(spark, READINGS, [LATE]))
+    assert tuples(table.read([MONDAY])) == [LATE]
+
+
 def test_a_rewrite_may_not_leave_its_dates(spark, table):
     with pytest.raises(ValueError, match="outside its dates"):
         table.rewrite([TUESDAY], lambda _: frame(spark, READINGS, [LATE]))
