@@ -7,15 +7,14 @@ level is deliberately not a feature, so a sensor that has always read too high s
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kelvinlake.functions.clock import HOUR, period_start, utc_hour
+from kelvinlake.functions.clock import utc_hour
 from kelvinlake.functions.statistics import clipped, robust_sigma
-from kelvinlake.functions.temperature import is_finite
+from kelvinlake.learning.hours import device_hours
 from kelvinlake.learning.linear import fit_ridge
 from kelvinlake.operators.skew import lookup_join
 from kelvinlake.session import materialize
 from kelvinlake.sources.dataset import read_table
 from kelvinlake.sources.registry import Registry
-from kelvinlake.timeseries.points import hourly_values
 
 _FEATURES = ("site_rhythm", "neighbours_now")
 _MAX_SIGMAS = 3.0
@@ -26,22 +25,23 @@ def anomaly_scores(readings: DataFrame, fleet: DataFrame, threshold: float = 5.0
 
     The score, in standard deviations, is that of the hour's worst ``symptom``: its ``level`` is off
     the expectation, its ``spread`` is wide, or its readings are ``frozen`` or ``invalid``. What is
-    usual is learned per sensor type. Hours that score above ``threshold`` are ``is_anomaly``.
+    usual is learned per sensor type. Hours that score above ``threshold`` are ``is_anomaly``, and
+    an hour with an impossible value always does.
     """
     places = fleet.select("device_id", "st_id", "l_id")
-    hours = _with_expectation(materialize(_device_hours(readings).join(places, "device_id")))
+    hours = _with_expectation(materialize(device_hours(readings).join(places, "device_id")))
     error = F.abs(F.col("temperature") - F.col("expected_temp"))
     usual = hours.groupBy("st_id").agg(
         robust_sigma(F.percentile_approx(error, 0.5)).alias("usual_error"),
         robust_sigma(F.percentile_approx("spread", 0.5)).alias("usual_spread"),
-        _rarity("n_frozen").alias("frozen_rarity"),
-        _rarity("n_invalid").alias("invalid_rarity"),
+        ((F.sum("n_frozen") + 1) / (F.sum("n_readings") + 2)).alias("repeat_chance"),
     )
     scores = {
         "level": error / F.col("usual_error"),
         "spread": F.col("spread") / F.col("usual_spread"),
-        "frozen": _surprise("n_frozen", "frozen_rarity"),
-        "invalid": _surprise("n_invalid", "invalid_rarity"),
+        # The deviations at which a normal curve falls to the chance of so many repetitions.
+        "frozen": F.sqrt(2 * F.col("n_frozen") * -F.log("repeat_chance")),
+        "invalid": F.when(F.col("n_invalid") > 0, threshold + F.sqrt("n_invalid")),
     }
     worst = F.greatest(*scores.values())
     symptom = F.coalesce(*(F.when(score == worst, name) for name, score in scores.items()))
@@ -58,23 +58,6 @@ def anomaly_scores(readings: DataFrame, fleet: DataFrame, threshold: float = 5.0
     )
 
 
-def _device_hours(readings: DataFrame) -> DataFrame:
-    """What each device did in each hour. ``temperature`` is null if it sent no finite one."""
-    value, time = (F.when(is_finite(), F.col(name)) for name in ("temperature", "event_time"))
-    spread = F.when(F.min(time) < F.max(time), F.max(value) - F.min(value))
-    return (
-        readings.dropna(subset=["device_id", "event_time"])
-        .groupBy("device_id", period_start("event_time", HOUR).alias("hour_start"))
-        .agg(
-            F.count("*").alias("n_readings"),
-            F.count_if(~is_finite()).alias("n_invalid"),
-            F.when(spread == 0, F.count(value) - 1).otherwise(0).alias("n_frozen"),
-            spread.alias("spread"),
-        )
-        .join(hourly_values(readings), ["device_id", "hour_start"], "left")
-    )
-
-
 def _with_expectation(hours: DataFrame) -> DataFrame:
     """Add ``expected_temp``: the type's level, moved as the regression on the site suggests."""
     examples = materialize(_with_site_features(_with_type_norms(hours)))
@@ -116,16 +99,6 @@ def _with_site_features(hours: DataFrame) -> DataFrame:
     return hours.join(sites, site_hour).withColumn("neighbours_now", neighbours_now)
 
 
-def _rarity(events: str) -> Column:
-    """Minus the logarithm of the share of readings that are such an event."""
-    return F.log((F.sum("n_readings") + 2) / (F.sum(events) + 1))
-
-
-def _surprise(events: str, rarity: str) -> Column:
-    """The deviations at which a normal curve has fallen as low as the chance of so many events."""
-    return F.sqrt(2 * F.col(events) * F.col(rarity))
-
-
 def learned_anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How abnormal each hour of each monitored device in the history was."""
     readings = read_table(spark, folder, "readings")

@@ -6,16 +6,15 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kelvinlake.functions.clock import DAY, HOUR, SECOND, elapsed, period_number
+from kelvinlake.functions.clock import DAY, HOUR, period_number
 from kelvinlake.functions.statistics import MIN_SPREAD, clipped
-from kelvinlake.functions.temperature import ABSOLUTE_ZERO, is_finite, too_high, too_low
+from kelvinlake.functions.temperature import too_high, too_low
+from kelvinlake.learning.hours import device_hours
 from kelvinlake.learning.linear import fit_risk
-from kelvinlake.operators.skew import lookup_join
 from kelvinlake.session import materialize
 from kelvinlake.sources.dataset import read_table
 from kelvinlake.sources.registry import LIMITS, Registry
 from kelvinlake.storage.merge import latest_rows
-from kelvinlake.timeseries.points import steps
 
 # Each symptom with the least difference between two sensors that means anything.
 SYMPTOMS = {
@@ -28,89 +27,65 @@ SYMPTOMS = {
     "skipping": 0.01,
 }
 _FEATURES = (*SYMPTOMS, "worst")
-_SKETCH_ACCURACY = 100
 
 
 def symptoms(readings: DataFrame, registry: Registry) -> DataFrame:
     """Every registered device with a measure of each symptom, null where nothing is known.
 
-    ``invalid`` and ``out_of_range`` are shares of its readings. ``frozen``, ``spiking`` and
-    ``skipping`` are the shares of its steps that repeat a value, leap, or miss a report. ``offset``
+    ``invalid`` and ``frozen`` are shares of its readings, ``out_of_range`` and ``spiking`` shares
+    of its hours, and ``skipping`` is the share of its usual readings that an hour lacks. ``offset``
     and ``drift`` per day are measured against its type, in the usual spread of that type.
     """
-    plausible = is_finite() & (F.col("temperature") >= ABSOLUTE_ZERO)
-    limits = registry.sensors().select("device_id", *LIMITS)
-    shares = (
-        lookup_join(readings, limits, ["device_id"], "left")
-        .groupBy("device_id")
-        .agg(
-            _share(~plausible).alias("invalid"),
-            _share(too_high() | too_low()).alias("out_of_range"),
-        )
-    )
-    patterns = _step_symptoms(steps(readings.where(plausible)), registry.devices)
-    return (
-        registry.devices.join(shares, "device_id", "left")
-        .join(patterns, "device_id", "left")
-        .select("device_id", *SYMPTOMS)
-    )
-
-
-def _step_symptoms(series: DataFrame, devices: DataFrame) -> DataFrame:
-    series = materialize(
-        series.select(
-            "device_id",
-            "temperature",
-            (period_number("event_time", HOUR) * (HOUR / DAY)).alias("day"),
-            F.abs(F.col("temperature") - F.col("previous_temp")).alias("step"),
-            elapsed("previous_time", "event_time", SECOND).alias("pause"),
-        )
-    )
+    hours = materialize(device_hours(readings))
+    habits = _habits(hours, registry)
     movement = clipped((F.col("temperature") - F.col("level")) / F.col("type_spread"), 4.0)
     offset = F.abs(F.col("level") - F.col("type_level")) / F.col("type_spread")
-    clock_is_right = F.abs(F.col("day") - F.col("middle_day")) <= 2 * F.col("day_spread")
-    return (
-        lookup_join(series, materialize(_habits(series, devices)), ["device_id"])
+    clock_is_right = F.abs(_day() - F.col("middle_day")) <= 2 * F.col("day_spread")
+    measured = (
+        hours.join(habits, "device_id")
         .groupBy("device_id")
         .agg(
+            (F.sum("n_invalid") / F.sum("n_readings")).alias("invalid"),
+            _share(too_high() | too_low()).alias("out_of_range"),
             F.max(offset).alias("offset"),
-            F.abs(F.regr_slope(movement, F.when(clock_is_right, F.col("day")))).alias("drift"),
-            _share(F.col("step") == 0).alias("frozen"),
-            _share(F.col("step") > 3 * F.col("type_spread")).alias("spiking"),
-            _share(F.col("pause") > 1.5 * F.col("cadence")).alias("skipping"),
+            F.abs(F.regr_slope(movement, F.when(clock_is_right, _day()))).alias("drift"),
+            (F.sum("n_frozen") / F.sum("n_readings")).alias("frozen"),
+            _share(F.col("spread") > 3 * F.col("type_spread")).alias("spiking"),
+            F.avg(F.greatest(1 - F.col("n_readings") / F.col("pace"), F.lit(0))).alias("skipping"),
         )
     )
+    return registry.devices.select("device_id").join(measured, "device_id", "left")
 
 
-def _habits(series: DataFrame, devices: DataFrame) -> DataFrame:
+def _habits(hours: DataFrame, registry: Registry) -> DataFrame:
     """What is usual for each device and for its type. A device without a type is its own norm."""
-
-    def middle(column: str) -> Column:
-        return F.percentile_approx(column, 0.5, _SKETCH_ACCURACY)
-
-    temperatures, days = (
-        F.percentile_approx(column, [0.25, 0.5, 0.75], _SKETCH_ACCURACY)
-        for column in ("temperature", "day")
-    )
+    temperatures, days = (F.percentile(of, [0.25, 0.5, 0.75]) for of in ("temperature", _day()))
     own = materialize(
-        series.groupBy("device_id")
+        hours.groupBy("device_id")
         .agg(
             temperatures[1].alias("level"),
-            F.greatest(temperatures[2] - temperatures[0], F.lit(MIN_SPREAD)).alias("spread"),
+            F.greatest(temperatures[2] - temperatures[0], F.lit(MIN_SPREAD)).alias("own_spread"),
             days[1].alias("middle_day"),
             (days[2] - days[0]).alias("day_spread"),
-            middle("pause").alias("cadence"),
+            F.percentile("n_readings", 0.8).alias("pace"),
         )
-        .join(devices.select("device_id", "s_st_id"), "device_id")
+        .join(registry.devices.select("device_id", F.col("s_st_id").alias("st_id")), "device_id")
     )
-    types = own.groupBy("s_st_id").agg(
-        middle("level").alias("type_level"), middle("spread").alias("type_spread")
+    types = own.groupBy("st_id").agg(
+        F.percentile_approx("level", 0.5).alias("type_level"),
+        F.percentile_approx("own_spread", 0.5).alias("type_spread"),
     )
-    return own.join(types, "s_st_id", "left").withColumn(
-        "type_spread", F.coalesce("type_spread", "spread")
+    return (
+        own.join(types, "st_id", "left")
+        .join(registry.sensor_types.select("st_id", *LIMITS), "st_id", "left")
+        .withColumn("type_spread", F.coalesce("type_spread", "own_spread"))
     )
 
 
+def _day() -> Column:
+    return period_number("hour_start", HOUR) * (HOUR / DAY)
+
+
 def _share(condition: Column) -> Column:
     return F.count_if(condition) / F.count("*")
 

@@ -207,6 +207,7 @@ def test_defects_that_leave_the_median_alone_are_named(spark):
     hours[1, 10][0] = 60.0
     hours[2, 20] = [15.0] * 6
     hours[3, 30] = [NAN] * 6
+    hours[4, 40][0] = -999.0
     rows = [
         (at(hour, 10 * n), device, value)
         for (device, hour), values in hours.items()
@@ -214,8 +215,12 @@ def test_defects_that_leave_the_median_alone_are_named(spark):
     ]
     fleet = frame(spark, PLACES, [(device, 1, 1) for device in range(8)])
     flagged = anomaly_scores(frame(spark, READINGS, rows), fleet).where("is_anomaly")
-    expected = [(1, at(10), "spread"), (2, at(20), "frozen"), (3, at(30), "invalid")]
-    assert tuples(flagged, "device_id", "hour_start", "symptom") == expected
+    assert tuples(flagged, "device_id", "hour_start", "symptom") == [
+        (1, at(10), "spread"),
+        (2, at(20), "frozen"),
+        (3, at(30), "invalid"),
+        (4, at(40), "invalid"),
+    ]
 
 
 def test_anomaly_scores_agree_with_findings_that_they_never_saw(spark, medium_fleet):
