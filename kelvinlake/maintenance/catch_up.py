@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kelvinlake.operators.skew import lookup_join
+from kelvinlake.operators.skew import distinct_matches
 from kelvinlake.plans.bronze import BUS_POSITION, accepted, decoded_messages
 from kelvinlake.plans.gold import alarm_counts, alarm_window
 from kelvinlake.plans.silver import assess, timed_alarms
@@ -55,10 +55,8 @@ def catch_up(
         .groupBy(*BUS_POSITION, *_READING_KEY)
         .agg(F.count("*").alias("copies"))
     )
-    loaded = lookup_join(
-        history.select(*_READING_KEY), alarms.select(*_READING_KEY).distinct(), _READING_KEY, "semi"
-    )
-    accumulate(ledger, alarms.join(loaded.distinct(), _READING_KEY, "anti"), {"copies": F.max})
+    loaded = distinct_matches(history.select(_READING_KEY), alarms.select(_READING_KEY).distinct())
+    accumulate(ledger, alarms.join(loaded, _READING_KEY, "anti"), {"copies": F.max})
     dates = ledger.dates_of(alarms)
     gold.rewrite(dates, lambda stored: _recount(stored, ledger.read(dates)))
     return gold

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kelvinlake.functions.payload import quoted_temperature
-from kelvinlake.operators.skew import lookup_join
+from kelvinlake.operators.skew import distinct_matches, lookup_join
 from kelvinlake.plans.bronze import BUS_POSITION, FROM_BUS, as_bronze, without_redeliveries
 from kelvinlake.schemas import READINGS
 from kelvinlake.session import materialize
@@ -27,7 +27,7 @@ def replay_errors(workspace: Workspace) -> DataFrame:
         )
     )
     stored = bronze.read(bronze.dates_of(repairable)).select(*position)
-    known = lookup_join(stored, repairable.select(*position), position, "semi")
+    known = distinct_matches(stored, repairable.select(*position))
     gained = materialize(repairable.drop("enqueued_time").join(known, position, "anti"))
     bronze.append(as_bronze(gained, FROM_BUS))
     queue.rewrite(

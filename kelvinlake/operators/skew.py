@@ -65,3 +65,14 @@ def lookup_join(
     salted = facts.withColumn("_salt", F.spark_partition_id() % SALTS)
     copies = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+
+
+def distinct_matches(facts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The distinct rows of ``facts`` that agree with a row of ``wanted`` in all of its columns.
+
+    ``wanted`` may be too large to copy for a salt. If it cannot be broadcast, the facts are made
+    distinct before the join instead, which thins out repeated rows ahead of the shuffle.
+    """
+    if fits_broadcast(wanted):
+        return facts.join(F.broadcast(wanted), wanted.columns, "semi").distinct()
+    return facts.distinct().join(wanted, wanted.columns, "semi")

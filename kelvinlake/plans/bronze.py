@@ -21,14 +21,14 @@ def decode(messages: DataFrame) -> DataFrame:
     JSON object. The fields come out of a one-row generator because the optimizer would otherwise
     copy the JSON parsing into every later filter.
     """
-    payload = F.col("payload")
-    with_text = messages.withColumn("payload", F.make_valid_utf8(F.col("body").cast("string")))
-    fields = F.inline(F.array(wire.wire_fields(payload))).alias("_time", "_device", "_temperature")
-    return with_text.select("*", fields).select(
-        *with_text.columns,
-        wire.event_time(F.col("_time"), payload).alias("event_time"),
+    text = F.col("body").cast("string")
+    fields = F.inline(F.array(wire.wire_fields(text))).alias("_time", "_device", "_temperature")
+    return messages.select("*", fields).select(
+        *messages.columns,
+        F.make_valid_utf8(text).alias("payload"),
+        wire.event_time(F.col("_time"), text).alias("event_time"),
         F.col("_device").alias("device_id"),
-        wire.temperature(F.col("_temperature"), payload).alias("temperature"),
+        wire.temperature(F.col("_temperature"), text).alias("temperature"),
     )
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from kelvinlake.functions.clock import quotient
 from kelvinlake.operators.series import SLICE, with_previous
-from kelvinlake.operators.skew import lookup_join
+from kelvinlake.operators.skew import distinct_matches
 from kelvinlake.plans.bronze import BUS_POSITION
 from kelvinlake.session import materialize, rows_per_task
 from kelvinlake.sources.dataset import read_table
@@ -20,11 +20,13 @@ def sequence_gaps(messages: DataFrame) -> DataFrame:
     The holes are found without shuffling or sorting the messages themselves. A second scan then
     fetches the two messages around each.
     """
+    position = list(BUS_POSITION)
     holes = materialize(_holes(_unbroken_ranges(messages)))
     number, first, last = F.col("sequence_number"), F.col("first_missing"), F.col("last_missing")
     sides = holes.withColumn("sequence_number", F.explode(F.array(first - 1, last + 1)))
     return (
-        lookup_join(messages, sides, BUS_POSITION)
+        distinct_matches(messages.select(*position, "enqueued_time"), sides.select(position))
+        .join(sides, position)
         .groupBy(holes.columns)
         .agg(
             (last - first + 1).alias("n_missing"),

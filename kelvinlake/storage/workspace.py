@@ -48,7 +48,8 @@ class Workspace:
         self.every = every
         self._streams: dict[str, StreamingQuery] = {}
         self.layers = {name: self.table(name, *layout) for name, layout in LAYERS.items()}
-        self.bronze, self.error_queue, self.silver, self.gold = self.layers.values()
+        self.bronze, self.error_queue = self.layers["bronze"], self.layers["error_queue"]
+        self.silver, self.gold = self.layers["silver"], self.layers["gold"]
 
     def __enter__(self) -> Self:
         return self

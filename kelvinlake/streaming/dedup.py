@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from kelvinlake.operators.skew import lookup_join
+from kelvinlake.operators.skew import distinct_matches
 from kelvinlake.plans.bronze import FROM_BUS, as_bronze, decode_to_split, with_wire_device_id
 from kelvinlake.schemas import READINGS
 from kelvinlake.sources.bus import BusSource
@@ -39,8 +39,7 @@ def _unseen(readings: DataFrame, bronze: Table) -> DataFrame:
     if not bronze.exists():
         return distinct
     stored = bronze.read(bronze.dates_of(readings)).select(*keys)
-    known = lookup_join(stored, distinct.select(*keys), keys, "semi").distinct()
-    return distinct.join(known, keys, "anti")
+    return distinct.join(distinct_matches(stored, distinct.select(*keys)), keys, "anti")
 
 
 def stream_dedup_ingest(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,10 +1,12 @@
-"""One device with absurd values must neither stop a job nor spoil the results of the others."""
+"""Neither empty tables nor one device with absurd values may stop a job or spoil its results."""
 
 import statistics
+from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
 
 import pytest
 
+from kelvinlake.jobs import JOBS
 from kelvinlake.learning.profiles import daily_profiles
 from kelvinlake.quality.sequence import sequence_gaps
 from kelvinlake.reports.clipping import clipped_limits
@@ -22,6 +24,17 @@ def clipped(spark, values: list[float]) -> tuple:
     return fit
 
 
+def test_every_job_runs_on_empty_tables_also_side_by_side(spark, empty_fleet):
+    with ThreadPoolExecutor(4) as pool:
+        sizes = pool.map(lambda job: len(job(spark, empty_fleet).collect()), JOBS.values())
+    assert {name: size for name, size in zip(JOBS, sizes) if size} == {
+        "describe_silver_table": 14,
+        "layer_file_inventory": 2,
+        "teardown_workspace": 4,
+        "watermark_loss_by_delay": 6,
+    }
+
+
 def test_a_clipped_huge_value_costs_no_precision(spark):
     usual = [15 + n / 10 for n in range(40)]
     expected = (1, 40, statistics.fmean(usual), statistics.pstdev(usual))

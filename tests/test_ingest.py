@@ -101,7 +101,7 @@ def test_kafka_is_told_the_start_position():
     assert topic.seek(at(seconds=0.25)).options["startingTimestamp"] == "1740960000250"
 
 
-def test_copies_are_recognised_however_late_and_however_spelled(workspace, bus, replayed):
+def test_copies_are_recognised_however_late_or_spelled(workspace, bus, replayed, either_way):
     long_ago = datetime(2000, 1, 1, tzinfo=UTC)
     respelled = b'{"temperature": 1.55e1, "deviceId": 1, "timestamp": "2025-03-03T02:00:00+01:00"}'
     bus.send(GOOD, GOOD, body(at(1), 2, NAN), body(at(1), 3, 0.0), body(at(days=90), 1, 1.0))

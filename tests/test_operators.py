@@ -13,7 +13,7 @@ from kelvinlake.operators.components import connected_components
 from kelvinlake.operators.medians import medians
 from kelvinlake.operators.overlap import spanning_links
 from kelvinlake.operators.series import SLICE, as_of_join, runs, with_previous, with_slices
-from kelvinlake.operators.skew import crowded_groups, fits_broadcast, lookup_join
+from kelvinlake.operators.skew import crowded_groups, distinct_matches, fits_broadcast, lookup_join
 from kelvinlake.operators.throttle import throttle
 from kelvinlake.operators.trailing import trailing_stats
 from kelvinlake.session import BROADCAST_BYTES, rows_per_task
@@ -156,6 +156,13 @@ def test_a_salted_lookup_equals_a_plain_join(spark, strained, how):
     assert tuples(lookup_join(facts, names, ["key"], how)) == tuples(facts.join(names, "key", how))
 
 
+def test_each_matching_row_is_found_once(spark, either_way):
+    rows = [(1, "a")] * 50 + [(1, "b"), (2, "c"), (None, "d")]
+    facts = frame(spark, "key long, name string", rows)
+    wanted = frame(spark, "key long", [(1,), (1,), (3,), (None,)])
+    assert tuples(distinct_matches(facts, wanted)) == [(1, "a"), (1, "b")]
+
+
 def components_by_brute_force(links) -> list[tuple]:
     groups = {}
     for one, other in links:
