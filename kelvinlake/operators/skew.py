@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from kelvinlake.session import broadcast_bytes, materialize, rows_per_task
 
-# Copies of each dimension row in a salted join.
-SALTS = 16
+# Bounds the broadcast list of salted keys. A key beyond it has under 0.01 % of the rows.
+_SALTED_KEYS = 10_000
+_UNCOUNTED_SALTS = 16
 # Partitions that one partition of a small source is spread over at most.
 _MAX_SPREAD = 8
 _FIELD_BYTES = 8
@@ -51,19 +52,35 @@ def lookup_join(
     keys: Sequence[str],
     how: str = "inner",
     small: bool | None = None,
+    backlog: DataFrame | None = None,
 ) -> DataFrame:
     """Join a large, skewed batch or stream to a dimension that has one or a few rows per key.
 
     The dimension is broadcast if it is ``small``, which is measured unless the caller has done so.
-    Otherwise each key's facts are spread over several copies of its dimension rows, and adaptive
-    execution splits what is still too large. The salt is the input partition, which also spreads
-    identical rows and is the same when a task is retried. ``how`` is ``inner``, ``left``, ``semi``
-    or ``anti``.
+    Otherwise the facts are counted, and those of a crowded key are spread over a copy of its
+    dimension rows for each task that they fill. A stream cannot be counted, so it is judged by the
+    batch ``backlog``; without one, every key gets a few copies. The salt is the input partition,
+    which also spreads identical rows and is the same when a task is retried. ``how`` is ``inner``,
+    ``left``, ``semi`` or ``anti``.
     """
+    keys = list(keys)
     if fits_broadcast(dimension) if small is None else small:
-        return facts.join(F.broadcast(dimension), list(keys), how)
-    salted = facts.withColumn("_salt", F.spark_partition_id() % SALTS)
-    copies = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+        return facts.join(F.broadcast(dimension), keys, how)
+    counted = backlog if facts.isStreaming else facts
+    if counted is None:
+        salts = F.lit(_UNCOUNTED_SALTS)
+    elif (crowded := crowded_groups(counted, keys)) is None:
+        return facts.join(dimension, keys, how)
+    else:
+        hottest = F.broadcast(crowded.orderBy(F.desc("group_rows"), *keys).limit(_SALTED_KEYS))
+        hottest = hottest.withColumnRenamed("group_rows", "_rows")
+        facts, dimension = (side.join(hottest, keys, "left") for side in (facts, dimension))
+        salts = F.coalesce(F.ceil(F.col("_rows") / rows_per_task(facts.sparkSession)), F.lit(1))
+    # A null key matches nothing, so any salt will do for it.
+    has_null = F.greatest(F.lit(False), *map(F.isnull, keys))
+    salt = F.when(has_null, F.spark_partition_id()).otherwise(F.spark_partition_id() % salts)
+    copies = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))).drop("_rows")
+    salted = facts.withColumn("_salt", salt).drop("_rows")
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 

@@ -62,6 +62,20 @@ def file_stream(spark: SparkSession, whole_backlog: bool = False) -> DataStreamR
     return spark.readStream.option("maxBytesPerTrigger", limit)
 
 
+@contextmanager
+def setting(spark: SparkSession, key: str, value: str | int) -> Iterator[None]:
+    """Change one setting of the session for the length of a block."""
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
+
+
 @contextmanager
 def fitting_state_partitions(spark: SparkSession) -> Iterator[None]:
     """A stream started in this block gets one state store per local core, not Spark's 200.
@@ -71,11 +85,8 @@ def fitting_state_partitions(spark: SparkSession) -> Iterator[None]:
     if not _is_local(spark) or spark.conf.get(SHUFFLE_PARTITIONS, None):
         yield
         return
-    spark.conf.set(SHUFFLE_PARTITIONS, spark.sparkContext.defaultParallelism)
-    try:
+    with setting(spark, SHUFFLE_PARTITIONS, spark.sparkContext.defaultParallelism):
         yield
-    finally:
-        spark.conf.unset(SHUFFLE_PARTITIONS)
 
 
 def shared_folder(spark: SparkSession) -> str:
