@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from kelvinlake.schemas import WIRE_READING
 
-_TIME_KEY = '"timestamp"'
-_DATE_OR_SECONDS = _TIME_KEY + r'\s*:\s*(?:"\s*\d{4}-|-?\d{1,12}\b)'
+_DATE_OR_SECONDS = r"\A(?:\s*\d{4}-|-?\d{1,12}\z)"
+# The same for a key that is surely the top-level one, as no brace or escape comes before it.
+_PLAIN_TIME = r'\A\s*\{[^{\\]*?"timestamp"\s*:\s*(?:"\s*\d{4}-|-?\d{1,12}\b)'
 _QUOTED_NUMBER = r"\A *-?[0-9]+(?:[.,][0-9]+)? *\z"
 
 # The years 1 to 9999 in epoch microseconds.
@@ -25,22 +26,24 @@ def event_time(value: Column, payload: Column) -> Column:
     """The ``timestamp`` field, parsed as ``value``: a date and time, or seconds since the epoch.
 
     Text is in UTC unless it names a zone. Spark's JSON reader would also put a bare time of day on
-    today's date and let a huge number wrap around; both give null here.
+    today's date and let a huge number wrap around; both give null here. Only an unusual payload is
+    parsed a second time for that.
     """
-    well_formed = payload.rlike(_DATE_OR_SECONDS) | ~payload.contains(_TIME_KEY)
-    return F.when(F.unix_micros(value).between(*_CALENDAR) & well_formed, value)
+    well_formed = payload.rlike(_PLAIN_TIME) | _text_of(payload, "timestamp").rlike(_DATE_OR_SECONDS)
+    in_calendar = F.unix_micros(value).between(*_CALENDAR)
+    return F.when(value.isNotNull() & in_calendar & well_formed, value)
 
 
 def temperature(value: Column, payload: Column) -> Column:
     """The ``temperature`` field, parsed as ``value``: a number, NaN, Infinity or -Infinity."""
     return F.when(value.isNull() | (F.abs(value) != float("inf")), value).when(
-        ~_temperature_text(payload).isin(*_FALSE_INFINITIES), value
+        ~_text_of(payload, "temperature").isin(*_FALSE_INFINITIES), value
     )
 
 
 def quoted_temperature(payload: Column) -> Column:
     """A temperature that was sent as quoted text, with a decimal point or comma; else null."""
-    number = F.regexp_substr(_temperature_text(payload), F.lit(_QUOTED_NUMBER))
+    number = F.regexp_substr(_text_of(payload, "temperature"), F.lit(_QUOTED_NUMBER))
     return F.translate(number, ", ", ".").cast("double")
 
 
@@ -58,5 +61,5 @@ def rejection_reason(payload: Column) -> Column:
     )
 
 
-def _temperature_text(payload: Column) -> Column:
-    return F.from_json(payload, "temperature STRING")["temperature"]
+def _text_of(payload: Column, key: str) -> Column:
+    return F.from_json(payload, f"`{key}` STRING")[key]

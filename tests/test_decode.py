@@ -57,6 +57,10 @@ DECODED = {
     payload(temperature="false"): (TIME, 7, None),
     payload(temperature='[18.5, {"deviceId": 9}]'): (TIME, 7, None),
     b'{"board": {"temperature": 40}, "deviceID": 7, "Timestamp": 0}': NOTHING,
+    b'{"meta": {"timestamp": "2025-01-01 00:00:00"}, "timestamp": "12:30:00"}': NOTHING,
+    b'{"meta": {"timestamp": 5}, "timestamp": 18446744073710}': NOTHING,
+    b'{"time\\u0073tamp": "12:30:00", "meta": {"timestamp": 5}}': NOTHING,
+    b'{"meta": {"timestamp": "x"}, "timestamp": "2025-03-03 08:15:02"}': (TIME, None, None),
     b' {"note": "\xff",\n"temperature": 3}\n': (None, None, 3.0),
     payload()[:-1]: NOTHING,
     payload(temperature='"ERROR"')[:-1]: NOTHING,
@@ -151,4 +155,4 @@ def test_a_message_is_accepted_if_it_has_a_number_and_rejected_otherwise(spark,
 
 def test_filters_on_the_fields_do_not_parse_the_json_again(spark, bus):
     readings = accepted(decode(bus.source.read(spark))).dropna(subset=["device_id", "event_time"])
-    assert plan_of(readings).count("from_json(StructField(timestamp") == 1
+    assert plan_of(readings).count("from_json(StructField(timestamp,TimestampType") == 1
