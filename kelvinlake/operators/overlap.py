@@ -2,10 +2,12 @@
 
 Members with few items are grouped by each subset that they could share, which forms no pairs. That
 would be too many subsets for a busy member, so those are compared directly, but only with members
-that they are not yet connected to. The split by size follows Deng, Tao and Li, "Overlap Set
-Similarity Joins with Theoretical Guarantees" (2018).
+that they are not yet connected to. A member turns to subsets as soon as they cost less than its
+next comparisons, so its work is bounded by its own items however many members there are. The split
+by cost follows Deng, Tao and Li, "Overlap Set Similarity Joins with Theoretical Guarantees" (2018).
 """
 
+import math
 from collections.abc import Iterator, Sequence
 from functools import reduce
 
@@ -23,7 +25,7 @@ def spanning_links(
     """Links from ``leader`` to ``member`` that connect exactly what all links would connect.
 
     Two members are linked if they hold at least ``min_shared`` of the same items; ``holdings`` has
-    one row per member and item. A member with more than ``few_items`` counts as busy, which
+    one row per member and item. A member with more than ``few_items`` starts as busy, which
     changes the work but not what is connected.
     """
     item = list(item)
@@ -89,8 +91,20 @@ def _by_leaders(holdings: DataFrame, item: list[str], min_shared: int) -> Iterat
         found = materialize(_compare(leaders, waiting, holdings, item, min_shared))
         yield found.select("leader", "member")
         followers = waiting.join(leaders, [*item, "member"], "anti")
-        waiting = materialize(_still_apart(followers, found, item))
         leaders_per_item *= _GROWTH
+        apart = _still_apart(followers, found, item)
+        waiting = materialize(_reconsidered(apart, leaders_per_item, min_shared))
+        if not waiting.where("calmed").isEmpty():
+            quiet = holdings.join(waiting.where(~F.col("busy")), "member", "semi")
+            yield _by_subsets(quiet, item, min_shared)
+
+
+def _reconsidered(waiting: DataFrame, leaders_per_item: int, min_shared: int) -> DataFrame:
+    """Mark as ``calmed``, and no longer busy, the members whose subsets are now the less work."""
+    subsets = math.prod((F.col("held") - n) / (n + 1) for n in range(min_shared))
+    rivals = F.sum(F.least("rivals", F.lit(leaders_per_item))).over(Window.partitionBy("member"))
+    marked = waiting.withColumn("calmed", F.col("busy") & (subsets <= rivals * F.col("held")))
+    return marked.withColumn("busy", F.col("busy") & ~F.col("calmed"))
 
 
 def _compare(
@@ -119,11 +133,14 @@ def _compare(
 
 
 def _still_apart(waiting: DataFrame, found: DataFrame, item: list[str]) -> DataFrame:
-    """Let members take on their leaders' labels, and drop the items with nothing left to link."""
+    """Let members take on their leaders' labels, and drop the items with nothing left to link.
+
+    ``rivals`` is the number of busy members that still wait for an item.
+    """
     offers = found.groupBy("member").agg(F.min("leader_label").alias("offer"))
     labelled = waiting.join(offers, "member", "left").select(
-        *item, "member", "busy", F.least("label", "offer").alias("label")
+        *item, "member", "held", "busy", F.least("label", "offer").alias("label")
     )
     is_open = F.bool_or("busy") & (F.min("label") != F.max("label"))
-    open_items = labelled.groupBy(*item).agg(is_open.alias("open")).where("open")
-    return labelled.join(open_items, item, "semi")
+    items = labelled.groupBy(*item).agg(is_open.alias("open"), F.count_if("busy").alias("rivals"))
+    return labelled.join(items.where("open").drop("open"), item)

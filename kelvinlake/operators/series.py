@@ -17,7 +17,8 @@ from kelvinlake.operators.skew import crowded_groups, lookup_join
 from kelvinlake.session import materialize, rows_per_task
 
 SLICE = "_slice"
-CROWDED = "_crowded"
+CUT = "_cut"
+_FLOODED = "_flooded"
 
 _MIN_CUTS = 64
 
@@ -25,24 +26,27 @@ _MIN_CUTS = 64
 def with_slices(
     rows: DataFrame, keys: Sequence[str], time: str, period: timedelta = DAY
 ) -> DataFrame:
-    """Add ``SLICE``, the epoch microsecond at which a row's slice begins, and ``CROWDED``.
+    """Add ``SLICE``, the epoch microsecond at which a row's slice begins, and ``CUT``.
 
     A slice is one period of one key. A crowded period, one with too many rows for a task, is cut
     into equally long parts. Those that hold a burst are cut again, until each fits a task or is a
-    single instant.
+    single instant. ``CUT`` is a constant that tells whether any period was cut, so the optimizer
+    drops the work that only cut periods need.
     """
     groups, position = [*keys, SLICE], F.unix_micros(time)
     tasks = F.count("*") / rows_per_task(rows.sparkSession)
     cuts = F.greatest(2 * tasks, F.lit(_MIN_CUTS))
     width = F.ceil((F.max(position) - F.min(position) + 1) / cuts).alias("_width")
-    finer = {
-        SLICE: F.col(SLICE) + F.zeroifnull(floor_to(position - F.col(SLICE), F.col("_width"))),
-        CROWDED: F.col(CROWDED) | F.isnotnull("_width"),
-    }
-    sliced = rows.withColumns({SLICE: floor_to(position, micros(period)), CROWDED: F.lit(False)})
+    finer = F.col(SLICE) + F.zeroifnull(floor_to(position - F.col(SLICE), F.col("_width")))
+    sliced = rows.withColumn(SLICE, floor_to(position, micros(period)))
     crowded = crowded_groups(sliced, groups, width)
+    sliced = sliced.withColumn(CUT, F.lit(crowded is not None))
     while crowded is not None:
-        cut = lookup_join(sliced, crowded.drop("group_rows"), groups, "left").withColumns(finer)
+        cut = lookup_join(sliced, crowded.drop("group_rows"), groups, "left")
+        cut = cut.withColumn(SLICE, finer)
+        if not crowded.where(F.col("_width") == 1).isEmpty():
+            before = F.col(_FLOODED) if _FLOODED in cut.columns else F.lit(False)
+            cut = cut.withColumn(_FLOODED, before | F.col("_width").eqNullSafe(1))
         sliced = cut.drop("_width")
         crowded = crowded_groups(cut.where(F.col("_width") > 1), groups, width)
     return sliced
@@ -51,16 +55,17 @@ def with_slices(
 def highest_only(sliced: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Of rows that differ in nothing but ``value``, the highest, partitioned by key and slice.
 
-    Only a crowded period can hold enough copies to swamp a task, so only its rows are thinned out
-    beforehand. All others are shuffled once, for this step and the windows that follow.
+    Only a single instant can still hold enough copies to swamp a task, so only its rows are thinned
+    out beforehand. All others are shuffled once, for this step and the windows that follow.
     """
     others = [name for name in sliced.columns if name != value]
 
     def thinned(rows: DataFrame) -> DataFrame:
         return rows.groupBy(others).agg(F.max(value).alias(value))
 
-    bounded = sliced.where(~F.col(CROWDED)).unionByName(thinned(sliced.where(CROWDED)))
-    return thinned(bounded.repartition(*keys, SLICE))
+    if _FLOODED in sliced.columns:
+        sliced = sliced.where(~F.col(_FLOODED)).unionByName(thinned(sliced.where(_FLOODED)))
+    return thinned(sliced.repartition(*keys, SLICE))
 
 
 def with_previous(

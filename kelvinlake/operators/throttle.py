@@ -8,12 +8,13 @@ work out on its own the *leg* that would be walked from the first row of each of
 short walk over the legs then picks the real ones.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from datetime import timedelta
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kelvinlake.functions.clock import micros, period_number
@@ -39,18 +40,25 @@ def throttle(rows: DataFrame, keys: Sequence[str], time: str, pause: timedelta)
 
 
 def _walk(stops: DataFrame, keys: Sequence[str], pause: int) -> DataFrame:
-    """Keep each stop whose ``_entry`` is a pause after the last kept ``_exit``, in one task."""
-    others = [name for name in stops.columns if name not in (*keys, "_entry")]
-
-    def keep_if_due(kept: Column, stop: Column) -> Column:
-        due = stop["_entry"] >= F.element_at(kept, -1)["_exit"] + pause
-        return F.when(due, F.array_append(kept, stop)).otherwise(kept)
-
-    return (
-        stops.groupBy(*keys)
-        .agg(F.sort_array(F.collect_list(F.struct("_entry", *others))).alias("_stops"))
-        .select(*keys, F.inline(F.aggregate("_stops", F.array(F.get("_stops", 0)), keep_if_due)))
-    )
+    """Keep each stop whose ``_entry`` is a pause after the last kept ``_exit``.
+
+    This is one pass over each partition's sorted rows, which holds no more than a batch of them.
+    """
+
+    def keep_due(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        due = 0
+        for batch in batches:
+            kept = []
+            columns = (np.array(batch[name]).tolist() for name in ("_opens", "_entry", "_exit"))
+            for row, (opens_key, entry, exit_) in enumerate(zip(*columns)):
+                if opens_key or entry >= due:
+                    kept.append(row)
+                    due = exit_ + pause
+            yield batch.take(pa.array(kept, pa.int64()))
+
+    opens = F.row_number().over(Window.partitionBy(*keys).orderBy("_entry")) == 1
+    ordered = stops.withColumn("_opens", opens).sortWithinPartitions(*keys, "_entry")
+    return ordered.mapInArrow(keep_due, ordered.schema).drop("_opens")
 
 
 def _walk_by_lanes(stops: DataFrame, keys: Sequence[str], pause: int) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from kelvinlake.functions.clock import floor_to, micros, shifted
-from kelvinlake.operators.series import CROWDED, SLICE, highest_only, with_slices
+from kelvinlake.operators.series import CUT, SLICE, highest_only, with_slices
 
 
 class _Part(NamedTuple):
@@ -71,14 +71,19 @@ def trailing_stats(
 def _other_slices(
     sliced: DataFrame, keys: Sequence[str], originals: _Part, copies: _Part, span: timedelta
 ) -> DataFrame:
-    """In a block that was cut up: the originals of earlier slices and the copies of later ones."""
-    in_block = Window.partitionBy(*keys, floor_to(F.col(SLICE), micros(span)))
+    """In a block that was cut up: the originals of earlier slices and the copies of later ones.
+
+    Uncut blocks are dropped only at the end, so that the shuffle of ``sliced`` is reused.
+    """
+    in_block = Window.partitionBy(*keys, "_block")
     return (
-        sliced.where(CROWDED)
+        sliced.where(CUT)
         .groupBy(*keys, SLICE)
         .agg(*originals.store_as("originals"), *copies.store_as("copies"))
+        .withColumn("_block", floor_to(F.col(SLICE), micros(span)))
         .transform(_pool_before, "originals", "earlier", in_block.orderBy(SLICE))
         .transform(_pool_before, "copies", "later", in_block.orderBy(F.desc(SLICE)))
+        .where(F.coalesce(_Part.stored_as("earlier").n, _Part.stored_as("later").n).isNotNull())
     )
 
 

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from kelvinlake.functions.clock import DAY, HOUR, SECOND, floor_to, micros, utc_date
 from kelvinlake.functions.temperature import too_high, too_low
-from kelvinlake.operators.series import runs
+from kelvinlake.operators.series import highest_only, runs, with_slices
 from kelvinlake.operators.skew import lookup_join
 from kelvinlake.sources.dataset import read_table
 from kelvinlake.sources.registry import LIMITS, Registry
-from kelvinlake.timeseries.points import points, steps
+from kelvinlake.timeseries.points import steps, usable
 
 _LOW, _IN_RANGE, _HIGH = -1, 0, 1
 
@@ -22,7 +22,9 @@ def excursions(readings: DataFrame, sensors: DataFrame) -> DataFrame:
     ``recovered_at`` is null if the run still lasts or jumps straight to the other side.
     """
     side = F.col("side")
-    judged = _with_side(points(readings), sensors).withColumn("peak", side * F.col("temperature"))
+    sliced = _with_limits(with_slices(usable(readings), ["device_id"], "event_time"), sensors)
+    judged = _with_side(highest_only(sliced, ["device_id"], "temperature"))
+    judged = judged.withColumn("peak", side * F.col("temperature"))
     found = runs(judged, ["device_id"], ["event_time"], "side", {"peak": F.max}, side != _IN_RANGE)
     return found.select(
         "device_id",
@@ -59,7 +61,7 @@ def time_in_range(readings: DataFrame, sensors: DataFrame, hold: timedelta = HOU
         return F.sum(F.when(F.col("side") == side, share).otherwise(0)) / micros(SECOND)
 
     return (
-        _with_side(held, sensors)
+        _with_side(_with_limits(held, sensors))
         .withColumn("midnight", F.explode(midnights))
         .groupBy("device_id", utc_date(F.timestamp_micros("midnight")).alias("event_date"))
         .agg(
@@ -70,11 +72,14 @@ def time_in_range(readings: DataFrame, sensors: DataFrame, hold: timedelta = HOU
     )
 
 
-def _with_side(rows: DataFrame, sensors: DataFrame) -> DataFrame:
+def _with_limits(rows: DataFrame, sensors: DataFrame) -> DataFrame:
+    return lookup_join(rows, sensors.select("device_id", *LIMITS), ["device_id"])
+
+
+def _with_side(rows: DataFrame) -> DataFrame:
     """Add ``side``. Where swapped limits make a value both too high and too low, it is high."""
     side = F.when(too_high(), _HIGH).when(too_low(), _LOW).otherwise(_IN_RANGE)
-    limits = sensors.select("device_id", *LIMITS)
-    return lookup_join(rows, limits, ["device_id"]).withColumn("side", side).drop(*LIMITS)
+    return rows.withColumn("side", side).drop(*LIMITS)
 
 
 def temperature_excursions(spark: SparkSession, folder: str) -> DataFrame:

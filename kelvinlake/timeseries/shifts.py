@@ -7,7 +7,7 @@ such values a day however much it sends.
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from kelvinlake.functions.clock import HOUR, shifted, utc_hour
+from kelvinlake.functions.clock import HOUR, period_number, shifted, utc_hour
 from kelvinlake.functions.statistics import middle, robust_sigma
 from kelvinlake.sources.dataset import read_table
 from kelvinlake.timeseries.points import hourly_values
@@ -16,31 +16,47 @@ from kelvinlake.timeseries.points import hourly_values
 def level_segments(
     hourly: DataFrame,
     lasting_hours: int = 12,
-    incident_hours: int = 4,
+    incident_hours: int = 8,
     min_shift: float = 2.0,
     sigmas: float = 3.0,
+    outage_hours: int = 12,
 ) -> DataFrame:
     """One row per device and stretch of steady level, with the ``shift`` from the stretch before.
 
     The daily rhythm is taken out, and a running median erases incidents of up to
     ``incident_hours``. A cut is proposed where the means of the ``lasting_hours`` before and after
-    differ most, if by at least ``min_shift`` degrees and ``sigmas`` times the hourly noise. It
-    stands if the whole stretches on its two sides differ by ``min_shift`` too.
+    differ most, if by at least ``min_shift`` degrees and ``sigmas`` times the hourly noise, and if
+    the trend on both sides explains less than half of that. It stands if the whole stretches on
+    its two sides differ by ``min_shift`` too.
+
+    Over ``outage_hours`` without a value, as after a clock reset, always end a stretch. Nothing is
+    compared across such a gap, so the stretch after it has no ``shift``.
     """
-    smoothed = _smoothed(_without_rhythm(hourly), incident_hours)
+    smoothed = _smoothed(_without_rhythm(_with_spells(hourly, outage_hours)), incident_hours)
     needed = F.greatest(F.lit(min_shift), sigmas * F.col("noise"))
     proposed = _with_cuts(smoothed, lasting_hours, needed)
     level = F.col("level_temp")
     return (
         _with_confirmed_cuts(proposed, min_shift)
-        .groupBy("device_id", "segment_no")
+        .groupBy("device_id", "spell", "segment_no")
         .agg(
             F.min("hour_start").alias("segment_start"),
             shifted(F.max("hour_start"), HOUR).alias("segment_end"),
             F.count("*").alias("n_hours"),
             F.median("steady").alias("level_temp"),
         )
-        .withColumn("shift", level - F.lag(level).over(_device().orderBy("segment_no")))
+        .withColumn("shift", level - F.lag(level).over(_device("spell").orderBy("segment_no")))
+        .drop("spell")
+    )
+
+
+def _with_spells(hourly: DataFrame, outage_hours: int) -> DataFrame:
+    """Add the number of the ``hour`` and that of the ``spell`` between two long outages."""
+    resumes = F.col("hour") - F.lag("hour").over(_device().orderBy("hour")) > outage_hours + 1
+    return (
+        hourly.withColumn("hour", period_number("hour_start", HOUR))
+        .withColumn("resumes", resumes)
+        .withColumn("spell", F.count_if("resumes").over(_device().orderBy("hour")))
     )
 
 
@@ -68,18 +84,27 @@ def _smoothed(series: DataFrame, reach: int) -> DataFrame:
 
 def _with_cuts(series: DataFrame, hours: int, needed: Column) -> DataFrame:
     """Add ``cut``: whether the contrast of the ``hours`` on both sides peaks here, high enough."""
-    before, after = _in_order().rowsBetween(-hours, -1), _in_order().rowsBetween(0, hours - 1)
-    has_room = F.least(F.count("*").over(before), F.count("*").over(after)) == hours
-    step = F.avg("smooth").over(after) - F.avg("smooth").over(before)
-    contrast = F.col("contrast")
+    before, after = _in_order().rangeBetween(-hours, -1), _in_order().rangeBetween(0, hours - 1)
+    spell, hour = _device("spell"), F.col("hour")
+    has_room = hour.between(F.min(hour).over(spell) + hours, F.max(hour).over(spell) - hours + 1)
+    has_values = 2 * F.least(F.count("*").over(before), F.count("*").over(after)) >= hours
+
+    def change(column: str) -> Column:
+        return F.avg(column).over(after) - F.avg(column).over(before)
+
+    slope = F.regr_slope("smooth", "hour")
+    trend = (slope.over(before) + slope.over(after)) / 2 * change("hour")
+    step = F.when(has_room & has_values, change("smooth")).otherwise(0.0)
+    contrast = F.abs("step")
     is_peak = (contrast > F.max(contrast).over(before)) & (contrast >= F.max(contrast).over(after))
-    contrasted = series.withColumn("contrast", F.when(has_room, F.abs(step)).otherwise(0.0))
-    return contrasted.withColumn("cut", is_peak & (contrast >= needed))
+    is_sudden = F.try_divide("trend", "step") < 0.5
+    contrasted = series.withColumns({"step": step, "trend": trend})
+    return contrasted.withColumn("cut", is_peak & is_sudden & (contrast >= needed))
 
 
 def _with_confirmed_cuts(series: DataFrame, min_shift: float) -> DataFrame:
     """Add ``segment_no``, counting only the cuts between stretches of a different level."""
-    number = (F.count_if("cut").over(_in_order()) + 1).cast("int")
+    number = (F.count_if("cut").over(_device().orderBy("hour")) + F.col("spell") + 1).cast("int")
     shift = F.abs(F.col("level") - F.lag("level").over(_in_order()))
     return (
         series.withColumn("segment_no", number)
@@ -94,11 +119,11 @@ def _device(*within: Column | str) -> WindowSpec:
 
 
 def _in_order() -> WindowSpec:
-    return _device().orderBy("hour_start")
+    return _device("spell").orderBy("hour")
 
 
 def _sorted_around(column: str, reach: int) -> Column:
-    return F.sort_array(F.collect_list(column).over(_in_order().rowsBetween(-reach, reach)))
+    return F.sort_array(F.collect_list(column).over(_in_order().rangeBetween(-reach, reach)))
 
 
 def temperature_change_points(spark: SparkSession, folder: str) -> DataFrame:
