@@ -7,7 +7,7 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from kelvinlake.jobs import JOBS
-from kelvinlake.maintenance.compaction import TARGET_FILE_BYTES, compact
+from kelvinlake.maintenance.dimensions import refresh_dimensions
 from kelvinlake.maintenance.inventory import file_listing
 from kelvinlake.maintenance.rebuild import rebuild
 from kelvinlake.maintenance.repair import replay_errors
@@ -15,6 +15,8 @@ from kelvinlake.maintenance.retention import purge
 from kelvinlake.session import session_builder
 from kelvinlake.sources.bus import BusSource, StartPosition
 from kelvinlake.sources.registry import Registry
+from kelvinlake.storage.compaction import TARGET_FILE_BYTES, compact
+from kelvinlake.storage.table import Table
 from kelvinlake.storage.workspace import LAYERS, Workspace
 from kelvinlake.streaming.flow import Live, run_flow
 
@@ -54,20 +56,21 @@ def _flow(options: Namespace) -> DataFrame:
     )
 
 
+def _refresh(options: Namespace) -> None:
+    """Load the present registry, by which the flow judges all further readings."""
+    refresh_dimensions(_workspace(options), Registry.load(_session(), options.tables))
+
+
 def _rebuild(options: Namespace) -> None:
     """Replace every layer by what the messages on the bus give under the present registry."""
-    workspace = _workspace(options)
-    fleet = Registry.load(workspace.spark, options.tables).fleet()
-    rebuild(workspace, _source(options).read(workspace.spark), fleet)
-    workspace.publish(*LAYERS)
+    workspace, spark = _workspace(options), _session()
+    rebuild(workspace, _source(options).read(spark), Registry.load(spark, options.tables))
+    _list_retired(*workspace.layers.values())
 
 
 def _replay_errors(options: Namespace) -> DataFrame:
     """Move the repairable messages of the error queue to bronze."""
-    workspace = _workspace(options)
-    recovered = replay_errors(workspace)
-    workspace.publish("bronze", "error_queue")
-    return recovered
+    return replay_errors(_workspace(options))
 
 
 def _files(options: Namespace) -> DataFrame:
@@ -76,22 +79,27 @@ def _files(options: Namespace) -> DataFrame:
 
 
 def _compact(options: Namespace) -> None:
-    """Merge a layer's small files, and print the folders that it no longer needs."""
-    workspace = _workspace(options)
-    compact(workspace.layers[options.layer], options.target_bytes)
-    _publish_and_list_unused(workspace, options.layer)
+    """Merge a layer's small files, and print the folder of those that it no longer needs."""
+    layer = _workspace(options).layers[options.layer]
+    compact(layer, options.target_bytes)
+    _list_retired(layer)
 
 
 def _purge(options: Namespace) -> None:
-    """Expire a layer's rows before a time, and print the folders that it no longer needs."""
-    workspace = _workspace(options)
-    purge(workspace.layers[options.layer], options.before)
-    _publish_and_list_unused(workspace, options.layer)
+    """Expire a layer's rows before a time, and print the folder of the files that held them."""
+    layer = _workspace(options).layers[options.layer]
+    purge(layer, options.before, LAYERS[options.layer][1])
+    _list_retired(layer)
+
+
+def _end(options: Namespace) -> None:
+    """Drop a workspace from the catalog, and print the folders that it leaves to be deleted."""
+    for folder in _workspace(options).teardown():
+        print(folder)
 
 
-def _publish_and_list_unused(workspace: Workspace, layer: str) -> None:
-    workspace.publish(layer)
-    for folder in workspace.layers[layer].superseded():
+def _list_retired(*tables: Table) -> None:
+    for folder in filter(None, map(Table.retired_folder, tables)):
         print(folder)
 
 
@@ -137,6 +145,7 @@ def _parser() -> ArgumentParser:
     flow.add_argument("--start", type=_start, default="earliest", help="earliest, latest or a time")
     flow.add_argument("--every", type=_seconds, help="run on, with a batch every so many seconds")
     flow.add_argument("--duration", type=_seconds, default="1800", help="seconds to run on for")
+    add("refresh", _refresh, tables, workspace)
     add("rebuild", _rebuild, tables, bus, workspace)
     add("replay-errors", _replay_errors, workspace, result)
     add("files", _files, layer, workspace, result)
@@ -144,6 +153,7 @@ def _parser() -> ArgumentParser:
     compaction.add_argument("--target-bytes", type=int, default=TARGET_FILE_BYTES)
     retention = add("purge", _purge, layer, workspace)
     retention.add_argument("--before", type=_time, required=True, help="ISO 8601, UTC by default")
+    add("end", _end, workspace)
     return parser
 
 

@@ -8,9 +8,11 @@ from kelvinlake.learning.anomalies import learned_anomaly_scores
 from kelvinlake.learning.faults import faulty_sensor_classifier
 from kelvinlake.learning.forecast import temperature_forecast
 from kelvinlake.learning.profiles import device_profile_clusters
+from kelvinlake.learning.warning import stream_alarm_early_warning
 from kelvinlake.maintenance.backfill import bronze_backfill_merge
 from kelvinlake.maintenance.catch_up import gold_incremental_merge
 from kelvinlake.maintenance.compaction import compact_bronze_table
+from kelvinlake.maintenance.cycle import bronze_maintenance_cycle
 from kelvinlake.maintenance.dimensions import setup_dimension_tables
 from kelvinlake.maintenance.inventory import (
     bronze_device_counts,
@@ -22,11 +24,13 @@ from kelvinlake.maintenance.registry import registry_history, registry_upsert
 from kelvinlake.maintenance.repair import error_queue_replay
 from kelvinlake.maintenance.restate import silver_point_in_time
 from kelvinlake.maintenance.retention import bronze_retention_purge
+from kelvinlake.maintenance.retraction import retract_faulty_readings
 from kelvinlake.maintenance.rollup import hourly_temperature_rollup
 from kelvinlake.plans.bronze import decode_payloads
 from kelvinlake.plans.gold import alarm_report
 from kelvinlake.plans.silver import silver_enriched
 from kelvinlake.quality.dimensions import dimension_integrity_audit
+from kelvinlake.quality.drift import payload_schema_drift
 from kelvinlake.quality.faults import device_fault_rates, error_queue_triage, manufacturer_scorecard
 from kelvinlake.quality.lateness import device_arrival_delay, watermark_loss_by_delay
 from kelvinlake.quality.reconciliation import layer_reconciliation, unmatched_device_report
@@ -61,10 +65,12 @@ from kelvinlake.streaming.ingest import (
     stream_error_queue,
     stream_ingest_from_position,
 )
+from kelvinlake.streaming.life_cycle import workspace_life_cycle
 from kelvinlake.streaming.notifications import stream_alarm_notifications
 from kelvinlake.streaming.recovery import restart_after_stop
 from kelvinlake.streaming.sessions import stream_alarm_sessions
 from kelvinlake.streaming.sites import stream_site_sliding_stats
+from kelvinlake.streaming.tidy import stream_auto_compaction
 from kelvinlake.timeseries.agreement import site_sensor_agreement
 from kelvinlake.timeseries.compliance import daily_time_in_range, temperature_excursions
 from kelvinlake.timeseries.defects import sensor_drift, stuck_sensor_runs, temperature_jumps
@@ -147,5 +153,11 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
         temperature_forecast,
         faulty_sensor_classifier,
         learned_anomaly_scores,
+        stream_alarm_early_warning,
+        bronze_maintenance_cycle,
+        retract_faulty_readings,
+        payload_schema_drift,
+        workspace_life_cycle,
+        stream_auto_compaction,
     )
 }

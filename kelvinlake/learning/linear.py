@@ -1,6 +1,7 @@
 """Linear models that MLlib fits and plain column expressions apply."""
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping, Sequence
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
@@ -9,6 +10,8 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+INTERCEPT = "intercept"
+
 
 def fit_ridge(examples: DataFrame, features: Sequence[str], target: str) -> Column:
     """The least-squares prediction of ``target``, or 0 if there is nothing to learn from.
@@ -43,6 +46,26 @@ def fit_risk(examples: DataFrame, features: Sequence[str], label: str, weight: C
     return 1 / (1 + F.exp(-_weighted_sum(logistic.fit(training), features)))
 
 
+def fit_logistic(examples: DataFrame, features: Sequence[str], label: str) -> dict[str, float]:
+    """The weight of each feature and of ``INTERCEPT`` for the log odds of a boolean ``label``.
+
+    With only one outcome or none, the model is the smoothed base rate. ``examples`` is read more
+    than once, so it should be stored.
+    """
+    true, false = examples.agg(F.count_if(label), F.count_if(~F.col(label))).first()
+    if not true or not false:
+        return {INTERCEPT: math.log((true + 1) / (false + 1))}
+    training = _with_vector(examples, features).withColumn("label", F.col(label).cast("double"))
+    model = LogisticRegression(regParam=1e-3, standardization=False, tol=1e-4).fit(training)
+    return {INTERCEPT: model.intercept, **dict(zip(features, map(float, model.coefficients)))}
+
+
+def probability(weights: Mapping[str, float]) -> Column:
+    """What a model from ``fit_logistic`` predicts."""
+    terms = (F.col(name) * weight for name, weight in weights.items() if name != INTERCEPT)
+    return 1 / (1 + F.exp(-sum(terms, F.lit(weights[INTERCEPT]))))
+
+
 def _with_vector(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     return rows.withColumn("features", array_to_vector(F.array(*features)))
 

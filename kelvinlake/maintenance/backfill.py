@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kelvinlake.operators.skew import distinct_matches
 from kelvinlake.plans.bronze import (
     BUS_POSITION,
     FROM_BOTH,
@@ -14,10 +15,13 @@ from kelvinlake.plans.bronze import (
     decoded_messages,
 )
 from kelvinlake.schemas import BRONZE, READINGS
-from kelvinlake.storage.merge import cached, latest_rows
+from kelvinlake.session import materialize
+from kelvinlake.storage.merge import latest_rows
 from kelvinlake.storage.table import Table
 from kelvinlake.storage.workspace import ScratchWorkspace
 
+_KEY = ["device_id", "event_time"]
+
 
 def merge_replay(
     bronze: Table, quarantine: Table, decoded: DataFrame, whole_table: bool = False
@@ -28,25 +32,27 @@ def merge_replay(
     temperature. Only the dates of the replay are rewritten, unless ``whole_table`` asks to remove
     the doubles of all other dates too. Rows without device or time move to ``quarantine``, which
     is written first and takes only what it lacks, so the job can be repeated after any failure.
+    Readings that bronze lacked are appended, so the streams that follow it get them once.
     """
     keyed = F.isnotnull("device_id") & F.isnotnull("event_time")
-    readings = accepted(decoded).select(*READINGS.names, *BUS_POSITION, "enqueued_time")
-
-    with cached(readings) as replay:
+    replay = materialize(accepted(decoded).select(*READINGS.names, *BUS_POSITION, "enqueued_time"))
+    sent_keys = replay.where(keyed).select(_KEY).distinct()
+    stored_keys = bronze.read_around(replay, "event_time").select(_KEY)
+    known = materialize(distinct_matches(stored_keys, sent_keys))
+    last_sent = latest_rows(replay.where(keyed), _KEY, ["enqueued_time", "temperature"])
+    last_sent = materialize(as_bronze(last_sent, FROM_BUS))
 
-        def merged(stored: DataFrame) -> DataFrame:
-            keyless = stored.unionByName(as_bronze(replay, FROM_BUS)).where(~keyed)
-            quarantine.append(keyless.exceptAll(quarantine.read()))
-            return _one_per_key(stored.where(keyed), replay.where(keyed))
+    def merged(stored: DataFrame) -> DataFrame:
+        keyless = stored.unionByName(as_bronze(replay, FROM_BUS)).where(~keyed)
+        quarantine.append(keyless.exceptAll(quarantine.read()))
+        return _one_per_key(stored.where(keyed), last_sent.join(known, _KEY, "semi"))
 
-        other_dates = bronze.dates() if whole_table else []
-        bronze.rewrite({*bronze.dates_of(replay), *other_dates}, merged)
+    bronze.rewrite({*bronze.dates_of(replay), *(bronze.dates() if whole_table else [])}, merged)
+    bronze.append(last_sent.join(known, _KEY, "anti"))
 
 
-def _one_per_key(stored: DataFrame, replay: DataFrame) -> DataFrame:
-    """The replay is ranked on its own, so the much larger table needs a hash aggregate, no sort."""
-    key = ["device_id", "event_time"]
-    last_sent = as_bronze(latest_rows(replay, key, ["enqueued_time", "temperature"]), FROM_BUS)
+def _one_per_key(stored: DataFrame, last_sent: DataFrame) -> DataFrame:
+    """The replay was ranked on its own, so the much larger table needs no sort."""
     rows = stored.unionByName(last_sent.withColumn("sent", F.lit(True)), allowMissingColumns=True)
     winner = (
         F.coalesce(F.max_by(name, "sent"), F.max_by(name, "temperature")).alias(name)
@@ -55,7 +61,7 @@ def _one_per_key(stored: DataFrame, replay: DataFrame) -> DataFrame:
     on_bus = F.bool_or(F.col("origin").isin(FROM_BUS, FROM_BOTH))
     elsewhere = F.bool_or(F.col("origin") != FROM_BUS)
     origin = F.when(on_bus & elsewhere, FROM_BOTH).when(on_bus, FROM_BUS).otherwise(FROM_HISTORY)
-    return rows.groupBy(key).agg(*winner, origin.alias("origin"))
+    return rows.groupBy(_KEY).agg(*winner, origin.alias("origin"))
 
 
 def bronze_backfill_merge(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,7 +11,7 @@ from kelvinlake.schemas import LONG, READINGS, TIMESTAMP, schema
 from kelvinlake.session import materialize
 from kelvinlake.sources.dataset import read_table
 from kelvinlake.sources.registry import Registry
-from kelvinlake.storage.merge import accumulate
+from kelvinlake.storage.merge import keep_greatest
 from kelvinlake.storage.table import Table
 from kelvinlake.storage.workspace import ScratchWorkspace, Workspace
 
@@ -56,7 +56,7 @@ def catch_up(
         .agg(F.count("*").alias("copies"))
     )
     loaded = distinct_matches(history.select(_READING_KEY), alarms.select(_READING_KEY).distinct())
-    accumulate(ledger, alarms.join(loaded, _READING_KEY, "anti"), {"copies": F.max})
+    keep_greatest(ledger, alarms.join(loaded, _READING_KEY, "anti"), "copies")
     dates = ledger.dates_of(alarms)
     gold.rewrite(dates, lambda stored: _recount(stored, ledger.read(dates)))
     return gold

@@ -1,78 +1,33 @@
-"""Rewriting the many small files that streams leave into few large ones."""
+"""Compacting a bronze table that streaming has left in many small files."""
 
 import math
-from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kelvinlake.functions.clock import utc_date
 from kelvinlake.plans.bronze import bronze_history
-from kelvinlake.storage.table import DATE_COLUMN, Table
+from kelvinlake.storage.compaction import TARGET_FILE_BYTES, compact
 from kelvinlake.storage.workspace import ScratchWorkspace
 
-TARGET_FILE_BYTES = 128 * 1024**2
-
 # The history is stored the way a stream leaves it: in at least so many files, none of them large.
 _STREAMED_FILES = 32
 _STREAMED_FILE_ROWS = 250_000
 
 
-class RowsDifferError(RuntimeError):
-    """What was written does not hold the rows that it should."""
-
-
-def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> list[str]:
-    """Rewrite the dates that have more files than their size calls for, and return them.
-
-    Each date gets one task per target file, so a large date does not hold up the rest. The new
-    files take over only once they are known to hold the same rows.
-    """
-    wanted = _files_wanted(table, target_bytes)
-    first_task = dict(zip(wanted, accumulate(wanted.values(), initial=0)))
-
-    def of_date(values: dict[str, int]) -> Column:
-        lookup = F.map_from_arrays(F.lit(list(values)), F.lit(list(values.values())))
-        return lookup[table.partition()]
-
-    def pack(rows: DataFrame) -> DataFrame:
-        # Dealing rows by their place in the old files also spreads identical ones.
-        place = F.hash("_metadata.file_name", "_metadata.row_index")
-        task = of_date(first_task) + F.pmod(place, of_date(wanted))
-        return rows.withColumn("_task", task).repartitionById(sum(wanted.values()), "_task")
-
-    table.rewrite(list(wanted), pack, check=require_same_rows)
-    return list(wanted)
-
-
-def _files_wanted(table: Table, target_bytes: int) -> dict[str, int]:
-    dates = table.data_files().groupBy(DATE_COLUMN).agg(F.count("*"), F.sum("n_bytes")).collect()
-    wanted = ((date, files, math.ceil(size / target_bytes)) for date, files, size in sorted(dates))
-    return {date: needed for date, files, needed in wanted if needed < files}
-
-
-def require_same_rows(old: DataFrame, new: DataFrame) -> None:
-    """Raise unless both hold the same rows equally often, judged by count and a sum of hashes."""
-
-    def signed(rows: DataFrame, sign: int) -> DataFrame:
-        digest = F.xxhash64(*old.columns, *map(F.isnull, old.columns)).cast("decimal(20, 0)")
-        return rows.select(F.lit(sign).alias("rows"), (digest * sign).alias("digest"))
-
-    difference = signed(old, 1).union(signed(new, -1)).agg(F.sum("rows"), F.sum("digest")).first()
-    if any(difference):
-        raise RowsDifferError(f"the rewritten rows differ; {difference[0]} fewer than before")
-
-
 def compact_bronze_table(
     spark: SparkSession, folder: str, target_bytes: int = TARGET_FILE_BYTES
 ) -> DataFrame:
-    """Store the history as many small files, compact them, and summarise each date."""
-    bronze, history = ScratchWorkspace(spark).bronze, bronze_history(spark, folder)
+    """Store the history as many small files, compact them, and summarise each date.
+
+    The table has no date folders, so its total size decides the number of files and small dates
+    share one.
+    """
+    bronze, history = ScratchWorkspace(spark, dated=False).bronze, bronze_history(spark, folder)
     rows_per_file = min(math.ceil(history.count() / _STREAMED_FILES), _STREAMED_FILE_ROWS)
     bronze.append(history, rows_per_file=rows_per_file)
     files_before = bronze.data_files().count()
     compact(bronze, target_bytes)
-    bronze.reclaim()
     return (
         bronze.read()
         .groupBy(utc_date("event_time").alias("event_date"))

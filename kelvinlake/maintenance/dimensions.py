@@ -1,34 +1,44 @@
 """The dimension tables in the catalog."""
 
-from uuid import uuid4
-
 from pyspark.sql import DataFrame, SparkSession
 
+from kelvinlake.schemas import LOCATIONS, SENSORS
 from kelvinlake.sources.registry import Registry
+from kelvinlake.storage.table import Table
 from kelvinlake.storage.workspace import ScratchWorkspace, Workspace
 
 
+def dimension_tables(workspace: Workspace, registry: Registry) -> list[tuple[Table, DataFrame]]:
+    """The ``locations`` and ``sensors`` tables, each with the rows that ``registry`` has for it."""
+    return [
+        (workspace.table("locations", LOCATIONS), registry.locations),
+        (workspace.table("sensors", SENSORS), registry.sensors()),
+    ]
+
+
 def set_up_dimensions(workspace: Workspace, registry: Registry) -> None:
-    """Create the database and its ``locations`` and ``sensors`` tables, unless they exist.
+    """Create the database and the dimension tables, unless they exist."""
+    for table, rows in dimension_tables(workspace, registry):
+        if not workspace.spark.catalog.tableExists(workspace.catalog_name(table.name)):
+            if not table.exists():
+                table.replace(rows)
+            workspace.publish(table)
+
 
-    Each attempt writes a folder of its own, so one that broke off does not block the next.
-    """
-    workspace.create_database()
-    dimensions = {"locations": registry.locations, "sensors": registry.sensors().drop("st_id")}
-    for name, rows in dimensions.items():
-        if not workspace.spark.catalog.tableExists(workspace.catalog_name(name)):
-            folder = f"{workspace.table_path(name)}/{uuid4().hex}"
-            rows.write.saveAsTable(workspace.catalog_name(name), "parquet", "ignore", path=folder)
+def refresh_dimensions(workspace: Workspace, registry: Registry) -> None:
+    """Replace the dimension tables. The flow judges by them from its next batch on."""
+    for table, rows in dimension_tables(workspace, registry):
+        table.replace(rows)
+        workspace.publish(table)
 
 
 def stored_fleet(workspace: Workspace) -> DataFrame:
     """The monitored devices according to the catalog's dimension tables."""
-    sensors = workspace.spark.table(workspace.catalog_name("sensors"))
-    return sensors.join(workspace.spark.table(workspace.catalog_name("locations")), "l_id")
+    return workspace.view("sensors").join(workspace.view("locations"), "l_id")
 
 
 def setup_dimension_tables(spark: SparkSession, folder: str) -> DataFrame:
     """The ``sensors`` table of a new database: every device of a known type."""
     workspace = ScratchWorkspace(spark)
     set_up_dimensions(workspace, Registry.load(spark, folder))
-    return spark.table(workspace.catalog_name("sensors")).orderBy("device_id")
+    return workspace.view("sensors").orderBy("device_id")

@@ -15,7 +15,7 @@ from kelvinlake.streaming.ingest import ingest_retained
 
 
 def file_listing(table: Table) -> DataFrame:
-    """The ``path``, ``n_bytes`` and ``n_rows`` of each live data file. No column is decoded."""
+    """The ``path``, ``n_bytes`` and ``n_rows`` of each data file. No column is decoded."""
     files = table.data_files()
     rows = table.read().groupBy(F.col("_metadata.file_path").alias("path")).count()
     return files.join(rows, "path", "left").select(
@@ -47,7 +47,7 @@ def bronze_device_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Readings per device, counted in SQL over the history as a registered bronze table."""
     workspace = ScratchWorkspace(spark)
     workspace.bronze.append(bronze_history(spark, folder))
-    workspace.publish("bronze")
+    workspace.publish(workspace.bronze)
     name = workspace.catalog_name("bronze")
     return spark.sql(
         f"SELECT device_id, count(*) AS n_readings FROM {name} GROUP BY ALL ORDER BY device_id"
@@ -58,5 +58,5 @@ def describe_silver_table(spark: SparkSession, folder: str) -> DataFrame:
     """The columns of the history's silver table as the catalog has them."""
     workspace = ScratchWorkspace(spark)
     workspace.silver.append(silver_enriched(spark, folder))
-    workspace.publish("silver")
+    workspace.publish(workspace.silver)
     return describe(spark, workspace.catalog_name("silver"))

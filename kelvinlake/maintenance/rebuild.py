@@ -3,9 +3,11 @@
 from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from kelvinlake.maintenance.compaction import RowsDifferError
+from kelvinlake.maintenance.dimensions import dimension_tables
 from kelvinlake.plans.bronze import (
+    BUS_POSITION,
     FROM_BUS,
     accepted,
     as_bronze,
@@ -18,17 +20,26 @@ from kelvinlake.plans.gold import alarm_counts
 from kelvinlake.plans.silver import enrich
 from kelvinlake.sources.dataset import read_table
 from kelvinlake.sources.registry import Registry
+from kelvinlake.storage.compaction import RowsDifferError
 from kelvinlake.storage.merge import cached
 from kelvinlake.storage.table import Table
 from kelvinlake.storage.workspace import ScratchWorkspace, Workspace
+from kelvinlake.streaming.alarms import new_silver
+from kelvinlake.streaming.enrich import new_readings
+from kelvinlake.streaming.ingest import rebuilt_positions
 
 
-def rebuild(workspace: Workspace, messages: DataFrame, fleet: DataFrame) -> None:
-    """Replace bronze, the error queue, silver and gold.
+def rebuild(workspace: Workspace, messages: DataFrame, registry: Registry) -> None:
+    """Replace bronze, the error queue, silver, gold and the dimension tables.
 
-    All four are written aside and checked before the first takes over. Streams of the workspace
-    should have worked off ``messages`` and be stopped; they then resume with what arrives later.
+    All are written aside and checked before the first takes over. The streams have to be stopped
+    but may be behind: they resume after the last of ``messages``, under the new registry.
     """
+    if running := workspace.active_streams():
+        raise RuntimeError(f"stop these streams before a rebuild: {', '.join(running)}")
+    # Streams that have never run are enrolled too, or they would begin with the rebuilt rows.
+    for enrol in (new_readings, new_silver):
+        enrol(workspace)
     with ExitStack() as pending:
 
         def stage(table: Table, rows: DataFrame) -> DataFrame:
@@ -39,13 +50,18 @@ def rebuild(workspace: Workspace, messages: DataFrame, fleet: DataFrame) -> None
             errors = stage(workspace.error_queue, rejected(decoded))
         if missing := messages.count() - bronze.count() - errors.count():
             raise RowsDifferError(f"bronze and the error queue miss {missing} messages")
-        silver = stage(workspace.silver, enrich(bronze, fleet))
+        silver = stage(workspace.silver, enrich(bronze, registry.fleet()))
         stage(workspace.gold, alarm_counts(silver))
+        for table, rows in dimension_tables(workspace, registry):
+            stage(table, rows)
+        stored = bronze.select(*BUS_POSITION).union(errors.select(*BUS_POSITION))
+        last = F.max("sequence_number").alias("rebuilt_through")
+        stage(rebuilt_positions(workspace), stored.groupBy("partition_id").agg(last))
 
 
 def rebuild_layers_batch(spark: SparkSession, folder: str) -> DataFrame:
     """The gold table after one batch run over the retained messages."""
     workspace = ScratchWorkspace(spark)
     messages = read_table(spark, folder, "bus_messages")
-    rebuild(workspace, messages, Registry.load(spark, folder).fleet())
+    rebuild(workspace, messages, Registry.load(spark, folder))
     return with_wire_device_id(workspace.gold.read())

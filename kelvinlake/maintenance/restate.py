@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from kelvinlake.maintenance.registry import as_changes
 from kelvinlake.operators.series import as_of_join
 from kelvinlake.operators.skew import lookup_join
-from kelvinlake.plans.silver import with_alerts
-from kelvinlake.schemas import BOOLEAN, DOUBLE, LONG, READINGS, TIMESTAMP, schema
+from kelvinlake.plans.silver import enrich, with_alerts
+from kelvinlake.schemas import BOOLEAN, DOUBLE, LONG, READINGS, SILVER, TIMESTAMP, schema
 from kelvinlake.session import materialize
 from kelvinlake.sources.dataset import read_table
 from kelvinlake.sources.registry import LIMITS, Registry
@@ -33,15 +33,27 @@ def restate(readings: DataFrame, registry: Registry, changes: DataFrame) -> Data
 
     A reading is dropped if the device was then not in service, or of an unknown type or location.
     """
+    return _judged(readings, registry, changes, RESTATED_SILVER.names)
+
+
+def enrich_as_of(readings: DataFrame, registry: Registry, changes: DataFrame) -> DataFrame:
+    """The same with all columns of silver. A reading without a time gets the starting state."""
+    timeless = enrich(readings.where(F.isnull("event_time")), registry.fleet())
+    return _judged(readings, registry, changes, SILVER.names).unionByName(timeless)
+
+
+def _judged(
+    readings: DataFrame, registry: Registry, changes: DataFrame, columns: list[str]
+) -> DataFrame:
     timed = readings.select(*READINGS.names).dropna(subset=["device_id", "event_time"])
-    states = materialize(_device_states(registry, changes))
+    states = materialize(_device_states(registry, changes, columns))
     restless = materialize(states.groupBy("device_id").count().where(F.col("count") > _FEW_STATES))
     judged = _by_lookup(timed, states.join(restless, "device_id", "anti"))
     if not restless.isEmpty():
         their_readings = lookup_join(timed, restless, ["device_id"], "semi")
         their_states = states.join(restless, "device_id", "semi")
         judged = judged.unionByName(_by_sorting(their_readings, their_states))
-    return with_alerts(judged.where("monitored")).select(*RESTATED_SILVER.names)
+    return with_alerts(judged.where("monitored")).select(*columns)
 
 
 def _by_lookup(readings: DataFrame, states: DataFrame) -> DataFrame:
@@ -69,10 +81,11 @@ def _by_sorting(readings: DataFrame, states: DataFrame) -> DataFrame:
     return asking.join(in_force.select(*instant, "latest.*"), instant).drop("asker")
 
 
-def _device_states(registry: Registry, changes: DataFrame) -> DataFrame:
-    """Every state with its limits, so that the readings need no further join."""
-    sites = registry.locations.select("l_id", F.lit(True).alias("site_known"))
+def _device_states(registry: Registry, changes: DataFrame, wanted: list[str]) -> DataFrame:
+    """Every state with its limits and the ``wanted`` data, so the readings need no further join."""
+    sites = registry.locations.withColumn("site_known", F.lit(True))
     monitored = ~F.col("is_removal") & F.isnotnull("st_id") & F.isnotnull("site_known")
+    known = registry.sensor_types.columns + registry.locations.columns
     return (
         as_changes(registry.devices)
         .unionByName(changes.distinct())
@@ -83,9 +96,7 @@ def _device_states(registry: Registry, changes: DataFrame) -> DataFrame:
             "changed_at",
             "change_id",
             monitored.alias("monitored"),
-            "st_id",
-            "l_id",
-            *LIMITS,
+            *(name for name in known if name in (*wanted, *LIMITS)),
         )
     )
 

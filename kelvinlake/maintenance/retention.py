@@ -1,4 +1,4 @@
-"""Expiring old rows from a dated table."""
+"""Expiring old rows from a table."""
 
 from datetime import UTC, datetime, timedelta
 
@@ -12,19 +12,15 @@ from kelvinlake.storage.table import UNDATED, Table
 from kelvinlake.storage.workspace import ScratchWorkspace
 
 
-def purge(table: Table, cutoff: datetime) -> DataFrame:
-    """Take the rows dated strictly before ``cutoff`` out of the table; undated rows stay.
+def purge(table: Table, cutoff: datetime, time: str = "event_time") -> None:
+    """Take the rows whose ``time`` is strictly before ``cutoff`` out; those without one stay.
 
-    Earlier dates go without being read, and only the cutoff's own date is rewritten. Returns the
-    removed rows, which can be read until their files are reclaimed.
+    In a dated table, earlier dates go without being read and only the cutoff's own is rewritten.
     """
-    last_date = cutoff.astimezone(UTC).date().isoformat()
-    dates = [date for date in table.dates() if date != UNDATED and date <= last_date]
-    expired = F.col(table.dated_by) < cutoff
-    removed = table.read(dates).where(expired)
+    last_date = cutoff.astimezone(UTC).date().isoformat() if table.dated_by else UNDATED
+    dates, stays = table.dates(), F.isnull(time) | (F.col(time) >= cutoff)
     table.rewrite([date for date in dates if date < last_date], lambda rows: rows.limit(0))
-    table.rewrite([date for date in dates if date == last_date], lambda rows: rows.where(~expired))
-    return removed
+    table.rewrite([date for date in dates if date == last_date], lambda rows: rows.where(stays))
 
 
 def bronze_retention_purge(
@@ -33,16 +29,16 @@ def bronze_retention_purge(
     """Store the history, keep its last 72 hours, and report per device what went and stayed."""
     bronze = ScratchWorkspace(spark).bronze
     bronze.append(bronze_history(spark, folder))
-    newest = latest_time(bronze.read(), "event_time") or EPOCH
-    removed = purge(bronze, newest - retention).withColumn("kept", F.lit(False))
-    report = materialize(
-        removed.unionByName(bronze.read().withColumn("kept", F.lit(True)))
+    newest = F.max("event_time").alias("newest")
+    before = materialize(bronze.read().groupBy("device_id").agg(F.count("*").alias("had"), newest))
+    purge(bronze, (latest_time(before, "newest") or EPOCH) - retention)
+    kept = F.count_if(F.isnull("had"))
+    return (
+        before.unionByName(bronze.read().select("device_id", "event_time"), True)
         .groupBy("device_id")
         .agg(
-            F.count_if(~F.col("kept")).alias("rows_removed"),
-            F.count_if("kept").alias("rows_kept"),
-            F.min(F.when(F.col("kept"), F.col("event_time"))).alias("oldest_kept"),
+            (F.sum("had") - kept).alias("rows_removed"),
+            kept.alias("rows_kept"),
+            F.min("event_time").alias("oldest_kept"),
         )
     )
-    bronze.reclaim()
-    return report

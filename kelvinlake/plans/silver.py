@@ -23,9 +23,12 @@ def is_alarm() -> Column:
     return F.col("temp_high_alert") | F.col("temp_low_alert")
 
 
-def assess(readings: DataFrame, devices: DataFrame) -> DataFrame:
-    """Join a batch or stream of readings to per-device data that has limits, and flag them."""
-    return with_alerts(lookup_join(readings, devices, ["device_id"]))
+def assess(readings: DataFrame, devices: DataFrame, backlog: DataFrame | None = None) -> DataFrame:
+    """Join a batch or stream of readings to per-device data that has limits, and flag them.
+
+    For a stream, a ``backlog`` of stored readings tells which devices are hot.
+    """
+    return with_alerts(lookup_join(readings, devices, ["device_id"], backlog=backlog))
 
 
 def enrich(readings: DataFrame, fleet: DataFrame) -> DataFrame:
@@ -43,10 +46,11 @@ def assessed_history(spark: SparkSession, folder: str) -> DataFrame:
     return assess(read_table(spark, folder, "readings"), Registry.load(spark, folder).limits())
 
 
-def assessed_stream(spark: SparkSession, folder: str, whole_backlog: bool = False) -> DataFrame:
+def assessed_stream(spark: SparkSession, folder: str, paced: bool = False) -> DataFrame:
     """``assessed_history`` as a stream."""
-    readings = stream_table(spark, folder, "readings", whole_backlog)
-    return assess(readings, Registry.load(spark, folder).limits())
+    readings = stream_table(spark, folder, "readings", paced)
+    backlog = read_table(spark, folder, "readings")
+    return assess(readings, Registry.load(spark, folder).limits(), backlog)
 
 
 def silver_enriched(spark: SparkSession, folder: str) -> DataFrame:

@@ -42,6 +42,14 @@ SENSOR_TYPES = schema(
     min_accept_temp=DOUBLE,
     max_accept_temp=DOUBLE,
 )
+SENSORS = schema(
+    device_id=LONG,
+    l_id=LONG,
+    sensor_type=STRING,
+    manufacturer=STRING,
+    min_accept_temp=DOUBLE,
+    max_accept_temp=DOUBLE,
+)
 LOCATIONS = schema(l_id=LONG, site_name=STRING, city=STRING, latitude=DOUBLE, longitude=DOUBLE)
 DEVICE_CHANGES = schema(
     change_id=LONG,

@@ -50,13 +50,13 @@ def broadcast_bytes(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_BYTES, str(64 * 1024**2)))
 
 
-def file_stream(spark: SparkSession, whole_backlog: bool = False) -> DataStreamReader:
-    """A reader that takes waiting files in batches of a bounded size, or all in one.
+def file_stream(spark: SparkSession, paced: bool = False) -> DataStreamReader:
+    """A reader that takes all waiting files in one batch, or if ``paced`` in bounded ones.
 
-    A job that judges by event time needs the ``whole_backlog``: its files are in no such order, so
-    the rows of a later batch would seem late.
+    Only a job whose result does not depend on where batches end may be paced. Files are in no
+    order of event time, so to any other job the rows of a later batch would seem late.
     """
-    if whole_backlog:
+    if not paced:
         return spark.readStream
     limit = spark.conf.get(BATCH_BYTES, str(256 * 1024**3))
     return spark.readStream.option("maxBytesPerTrigger", limit)

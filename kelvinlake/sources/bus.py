@@ -66,10 +66,10 @@ class BusSource:
         }
         return replace(self, options={**self.options, **position})
 
-    def stream(self, spark: SparkSession) -> DataFrame:
-        """The messages as a stream. Files come in batches of a bounded size."""
+    def stream(self, spark: SparkSession, paced: bool = False) -> DataFrame:
+        """The messages as a stream; for files, see ``file_stream``."""
         paces_itself = self.format not in FILE_FORMATS or "maxFilesPerTrigger" in self.options
-        return self._load(spark.readStream if paces_itself else file_stream(spark))
+        return self._load(file_stream(spark, paced and not paces_itself))
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The messages that the source holds now, as a batch."""

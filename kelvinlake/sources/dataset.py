@@ -21,11 +21,9 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(f"{folder}/{name}.parquet")
 
 
-def stream_table(
-    spark: SparkSession, folder: str, name: str, whole_backlog: bool = False
-) -> DataFrame:
+def stream_table(spark: SparkSession, folder: str, name: str, paced: bool = False) -> DataFrame:
     """One input table as a stream; see ``file_stream``."""
-    return file_stream(spark, whole_backlog).schema(TABLES[name]).parquet(stream_path(folder, name))
+    return file_stream(spark, paced).schema(TABLES[name]).parquet(stream_path(folder, name))
 
 
 def stream_path(folder: str, name: str) -> str:

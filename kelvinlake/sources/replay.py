@@ -5,27 +5,36 @@ times in them. Jobs whose outcome depends on the order of arrival are fed throug
 """
 
 import math
+import posixpath
 from collections.abc import Iterator
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kelvinlake.functions.clock import HOUR, micros, period_number
-from kelvinlake.operators.skew import spread
-from kelvinlake.storage.table import Table
+from kelvinlake.storage.files import Files
 
 
-def deliver(rows: DataFrame, time: str, inbox: Table, deliveries: int) -> Iterator[Column]:
-    """Append ``rows`` to ``inbox`` in stretches of whole hours of ``time``, one per iteration.
+def deliver(rows: DataFrame, time: str, deliveries: int) -> Iterator[tuple[DataFrame, Column]]:
+    """``rows`` in stretches of whole hours of ``time``, each with the time before which it ends.
 
-    Yields the time before which everything has been delivered. Rows without a time come first.
+    Rows without a time come first.
     """
     waiting = F.lit(True)
     for until in _ends_of_stretches(rows, time, deliveries):
-        due = F.isnull(time) | (F.col(time) < until)
-        inbox.append(spread(rows.where(waiting & due)))
+        yield rows.where(waiting & (F.isnull(time) | (F.col(time) < until))), until
         waiting = F.col(time) >= until
-        yield until
+
+
+def deal_out(rows: DataFrame, folder: str, deliveries: int) -> Iterator[int]:
+    """Put ``rows`` into subfolders of ``folder`` of about equal size, one in each iteration."""
+    files = Files(rows.sparkSession, folder)
+    waiting = files.fresh(posixpath.dirname(folder), "waiting-")
+    dealt = rows.withColumn("delivery", F.pmod(F.xxhash64(*rows.columns), deliveries))
+    dealt.write.partitionBy("delivery").parquet(waiting)
+    for number, name in enumerate(files.names(waiting, "delivery=*")):
+        files.rename(f"{waiting}/{name}", f"{folder}/{number}")
+        yield number
 
 
 def _ends_of_stretches(rows: DataFrame, time: str, stretches: int) -> list[Column]:

@@ -3,14 +3,15 @@
 All tables are external: dropping one from the catalog leaves its files alone.
 """
 
-import posixpath
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kelvinlake.storage.table import DATE_COLUMN, UNDATED, Table
 
-WRITE_COLUMN = "write_id"
+# The comment that tells the library's catalog entries from a user's.
+OURS = "maintained by kelvinlake"
 
 
 def sql_text(value: str) -> str:
@@ -19,32 +20,23 @@ def sql_text(value: str) -> str:
 
 
 def register(table: Table, name: str) -> None:
-    """Create an external table over the folder of ``table`` if there is none, and update it.
-
-    Each live folder is one partition, so superseded rows stay hidden and a filter on ``utc_date``
-    reads only the dates that it asks for.
-    """
-    spark = table.spark
+    """Create an external table over the folder of ``table`` if there is none, with all its dates."""
     table.make_folder()
-    spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {name} ({table.schema.toDDL()}) USING PARQUET "
-        f"PARTITIONED BY ({DATE_COLUMN} DATE, {WRITE_COLUMN} STRING) "
-        f"LOCATION {sql_text(table.path)}"
+    layout = f"PARTITIONED BY ({DATE_COLUMN} DATE)" if table.dated_by else ""
+    table.spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {name} ({table.schema.toDDL()}) USING PARQUET {layout} "
+        f"LOCATION {sql_text(table.path)} COMMENT {sql_text(OURS)}"
     )
-    live = {
-        _partition(date, posixpath.relpath(folder, table.path).split("/")[1]): folder
-        for date, folders in table.listing().live.items()
-        for folder in folders
-    }
-    registered = {
-        _partition(*(part.split("=")[1] for part in row.partition.split("/")))
-        for row in spark.sql(f"SHOW PARTITIONS {name}").collect()
-    }
-    if gone := registered - live.keys():
-        spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {', '.join(gone)}")
-    if new := live.keys() - registered:
-        located = (f"{partition} LOCATION {sql_text(live[partition])}" for partition in new)
-        spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(located)}")
+    announce(table, name, table.dates())
+
+
+def announce(table: Table, name: str, dates: Collection[str]) -> None:
+    """Tell the catalog that files have changed, and that some dates may be new. Lists nothing."""
+    if table.dated_by and dates:
+        values = ("NULL" if date == UNDATED else sql_text(date) for date in dates)
+        partitions = " ".join(f"PARTITION ({DATE_COLUMN} = {value})" for value in values)
+        table.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {partitions}")
+    table.spark.catalog.refreshTable(name)
 
 
 def describe(spark: SparkSession, name: str) -> DataFrame:
@@ -59,8 +51,3 @@ def describe(spark: SparkSession, name: str) -> DataFrame:
         for position, column in enumerate(columns, start=1)
     )
     return spark.range(1).select(F.inline(F.array(*rows)))
-
-
-def _partition(date: str, write: str) -> str:
-    value = "NULL" if date == UNDATED else sql_text(date)
-    return f"PARTITION ({DATE_COLUMN} = {value}, {WRITE_COLUMN} = {sql_text(write)})"

@@ -5,9 +5,12 @@ from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+# The paths that this process has made. Nothing else is ever deleted.
+_made: set[str] = set()
+
 
 class Files:
-    """The file system that holds ``root``. An object moves and deletes only what it made."""
+    """The file system that holds ``root``."""
 
     def __init__(self, spark: SparkSession, root: str):
         jvm = spark.sparkContext._jvm
@@ -15,7 +18,6 @@ class Files:
         self._paths_of = getattr(jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths
         self._as_text = getattr(jvm, "org.apache.commons.lang3.ArrayUtils").toString
         self._system = self._path(root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        self._own: set[str] = set()
 
     def absolute(self, path: str) -> str:
         """``path`` with its scheme and without relative parts."""
@@ -25,38 +27,65 @@ class Files:
         """Whether there is a file or folder at ``path``."""
         return self._system.exists(self._path(path))
 
-    def names(self, folder: str, pattern: str) -> list[str]:
+    def names(self, folder: str, pattern: str = "*") -> list[str]:
         """The matching names in a folder, in ascending order. They must not contain commas."""
+        return sorted(self._names(self._system.globStatus(self._path(folder, pattern))))
+
+    def sizes(self, folder: str, pattern: str) -> dict[str, int]:
+        """The bytes of each matching file in a folder, by its path."""
         found = self._system.globStatus(self._path(folder, pattern))
-        if not found:
-            return []
-        # One call into the JVM for the whole listing, not three for each entry.
-        paths = self._paths_of(found)
-        parent = paths[0].getParent().toString()
-        return sorted(self._as_text(paths)[1:-1].replace(f"{parent}/", "").split(","))
+        return {f"{folder}/{name}": found[n].getLen() for n, name in enumerate(self._names(found))}
+
+    def read_text(self, path: str) -> str:
+        """The content of a small file."""
+        stream = self._system.open(self._path(path))
+        try:
+            return stream.readAllBytes().decode()
+        finally:
+            stream.close()
+
+    def write_text(self, path: str, text: str = "") -> None:
+        """Create a small file where there is none."""
+        stream = self._system.create(self._path(path), False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
 
     def make_folder(self, path: str) -> None:
         """Create a folder with its parents, unless it exists."""
         self._system.mkdirs(self._path(path))
 
-    def fresh(self, parent: str, prefix: str = "") -> str:
-        """A new, unique path in ``parent``. What is written there counts as this object's own."""
-        path = self.absolute(f"{parent}/{prefix}{uuid4().hex}")
-        self._own.add(path)
+    def claim(self, path: str) -> None:
+        """Create a folder unless it exists. Only if it did not, it counts as this run's own."""
+        if not self.exists(path):
+            self.make_folder(path)
+            _made.add(path)
+
+    def fresh(self, parent: str, prefix: str = "", suffix: str = "") -> str:
+        """A new, unique path in ``parent``. What is written there counts as this run's own."""
+        path = self.absolute(f"{parent}/{prefix}{uuid4().hex}{suffix}")
+        _made.add(path)
         return path
 
     def rename(self, source: str, target: str) -> None:
-        """Move an own folder to a path that is still free."""
-        if source not in self._own:
-            raise PermissionError(f"{source} was not made by this run")
+        """Move a file or folder to a path that is still free."""
         self.make_folder(posixpath.dirname(target))
         if self.exists(target) or not self._system.rename(self._path(source), self._path(target)):
             raise OSError(f"could not rename {source} to {target}")
-        self._own.remove(source)
-        self._own.add(target)
-
-    def remove_if_own(self, path: str) -> None:
-        """Delete an own folder, or a folder directly inside one. Any other path is left alone."""
-        if path in self._own or posixpath.dirname(path) in self._own:
-            self._system.delete(self._path(path), True)
-            self._own.discard(path)
+
+    def remove_if_own(self, path: str) -> bool:
+        """Delete a path if this run made it, and tell whether it did. Any other is left alone."""
+        if path not in _made:
+            return False
+        self._system.delete(self._path(path), True)
+        _made.discard(path)
+        return True
+
+    def _names(self, statuses) -> list[str]:
+        if not statuses:
+            return []
+        # One call into the JVM for the whole listing, not three for each entry.
+        paths = self._paths_of(statuses)
+        parent = paths[0].getParent().toString()
+        return self._as_text(paths)[1:-1].replace(f"{parent}/", "").split(",")

@@ -20,43 +20,21 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def merge(
-    table: Table,
-    rows: DataFrame,
-    combine: Callable[[DataFrame, DataFrame], DataFrame],
-    label: str | None = None,
+    table: Table, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
 ) -> None:
-    """Store ``combine(stored, rows)`` for the dates that ``rows`` fall into.
-
-    What this run's previous merge superseded is deleted first. A stream thus does not pile up old
-    copies, and a reader of the previous state has one batch of time to finish.
-    """
-    table.reclaim()
+    """Store ``combine(stored, rows)`` for the dates that ``rows`` fall into."""
     with cached(rows):
-        table.rewrite(table.dates_of(rows), lambda stored: combine(stored, rows), label)
-
-
-def upsert(table: Table, rows: DataFrame, keys: Sequence[str]) -> None:
-    """Insert ``rows``, replacing stored rows that have the same keys."""
-    merge(table, rows, lambda stored, new: stored.join(new, list(keys), "anti").unionByName(new))
+        table.rewrite(table.dates_of(rows), lambda stored: combine(stored, rows))
 
 
-def accumulate(
-    table: Table,
-    rows: DataFrame,
-    measures: Mapping[str, Callable[[str], Column]],
-    label: str | None = None,
-) -> None:
-    """Fold partial aggregates into the stored ones; every other column is a key.
-
-    Sums need a label, or a replay would add them twice.
-    """
-    keys = [name for name in table.schema.names if name not in measures]
-    totals = [aggregate(name).alias(name) for name, aggregate in measures.items()]
+def keep_greatest(table: Table, rows: DataFrame, column: str) -> None:
+    """Keep the greatest value of ``column``; every other column is a key. Safe to repeat."""
+    keys = [name for name in table.schema.names if name != column]
 
     def fold(stored: DataFrame, new: DataFrame) -> DataFrame:
-        return stored.unionByName(new).groupBy(keys).agg(*totals)
+        return stored.unionByName(new).groupBy(keys).agg(F.max(column).alias(column))
 
-    merge(table, rows, fold, label)
+    merge(table, rows, fold)
 
 
 def keep_latest(table: Table, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> None:

@@ -1,85 +1,47 @@
-"""A Parquet table whose writes are all-or-nothing and safe to replay.
+"""A table of plain Parquet files, ``PATH/utc_date=2025-03-06/part-*.parquet``.
 
-Spark writes into a staging folder, and one rename makes the result visible::
-
-    PATH/000001/0000000007-0000-append-LABEL/utc_date=2025-03-06/part-*.parquet
-         |      |
-         |      one write: an append adds to its dates, a rewrite supersedes them
-         one generation: replacing the whole table starts the next
-
-Nothing is changed in place, so a failed job leaves the table as it was, and a write whose label
-is already present is skipped. Like a streaming checkpoint, this needs a file system that renames
-folders atomically. One appending job and one rewriting job may work on a table at the same time.
+The folder holds exactly the table's rows, so any Spark user can read it by its path. Changes are
+written aside and renamed into place (``staging``), which needs a file system with atomic renames,
+as a streaming checkpoint does. A reader that overlaps with a rewrite has to start again.
 """
 
 import posixpath
-from collections.abc import Callable, Collection, Iterator
+from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from datetime import timedelta
+from functools import reduce
+from itertools import starmap
+from operator import or_
 from typing import NamedTuple
-from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from kelvinlake.functions.clock import DAY, period_start, utc_date
-from kelvinlake.session import file_stream
+from kelvinlake.functions.clock import DAY, HOUR, floor_to, micros, period_start, utc_date
+from kelvinlake.session import file_stream, setting
 from kelvinlake.storage.files import Files
+from kelvinlake.storage.followers import Followers, file_suffix, is_new_to
+from kelvinlake.storage.staging import Staging
 
 DATE_COLUMN = "utc_date"
 # What Spark calls the partition of rows without a date.
 UNDATED = "__HIVE_DEFAULT_PARTITION__"
-APPEND, REWRITE, BASE = "append", "rewrite", "base"
-
-
-class ConcurrentWriteError(RuntimeError):
-    """Another job rewrote or replaced the table while this one was rewriting it."""
-
-
-class Write(NamedTuple):
-    """The name of a write's folder. A rewrite sorts right after the last write that it read."""
-
-    number: int
-    revision: int
-    kind: str
-    label: str
-
-    @classmethod
-    def parse(cls, name: str) -> "Write":
-        """The write that a folder is named after."""
-        number, revision, kind, label = name.split("-", 3)
-        return cls(int(number), int(revision), kind, label)
 
-    def __str__(self) -> str:
-        return f"{self.number:010d}-{self.revision:04d}-{self.kind}-{self.label}"
+_DATA_FILES = "*.parquet"
+# With more time ranges than this, a filter costs more than it saves.
+_PUSHED_RANGES = 64
 
 
-@dataclass(frozen=True)
-class Listing:
-    """A table at one moment: its generation's folder, its writes and each date's live folders."""
+class StreamsBehindError(RuntimeError):
+    """Files cannot be rewritten before the streams that follow their table have read them."""
 
-    generation: str
-    writes: list[Write]
-    live: dict[str, list[str]]
 
-    def folders(self, dates: Collection[str] | None = None) -> list[str]:
-        """The live folders of the given dates, or of all."""
-        chosen = self.live if dates is None else dates
-        return [folder for date in chosen for folder in self.live.get(date, [])]
+class Batch(NamedTuple):
+    """A stream's micro-batch. A replay has the same number as the first attempt."""
 
-    def has(self, label: str | None) -> bool:
-        """Whether a write with this label has been made."""
-        return any(write.label == label for write in self.writes)
-
-    def last(self) -> Write:
-        """The newest write."""
-        return max(self.writes, default=Write(0, 0, BASE, ""))
-
-    def only_extends(self, earlier: "Listing") -> bool:
-        """Whether all that happened since ``earlier`` are appends that sort after it."""
-        new = set(self.writes) - set(earlier.writes)
-        return all(write.kind == APPEND and write.number > earlier.last().number for write in new)
+    stream: str
+    number: int
 
 
 def partition_of(time: Column | str) -> Column:
@@ -88,65 +50,89 @@ def partition_of(time: Column | str) -> Column:
 
 
 class Table:
-    """Rows of a declared schema, partitioned by the UTC date of ``dated_by`` if that is given."""
+    """Rows of a declared schema, partitioned by the UTC date of ``dated_by`` if that is given.
+
+    After each change, ``on_change`` gets the table, the dates that gained files and the batch.
+    """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, dated_by: str | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        dated_by: str | None = None,
+        on_change: Callable[["Table", list[str], Batch | None], None] = lambda *_: None,
     ):
         self.spark = spark
         self.schema = schema
         self.dated_by = dated_by
+        self._on_change = on_change
         self._files = Files(spark, path)
         self.path = self._files.absolute(path)
-        self._listed: dict[str, dict[str, str]] = {}
-
-    def listing(self) -> Listing:
-        """List the table's folders."""
-        generation = max(self._generations(), default=f"{self.path}/000000")
-        writes = sorted(map(Write.parse, self._files.names(generation, "[0-9]*")))
-        live: dict[str, list[str]] = {}
-        for write in writes:
-            for date, folder in self._parts(f"{generation}/{write}").items():
-                if write.kind == REWRITE:
-                    live.pop(date, None)
-                live.setdefault(date, []).append(folder)
-        return Listing(generation, writes, live)
+        self.name = posixpath.basename(self.path)
+        self.followers = Followers(spark, self._files, self.path)
+        self._staging = Staging(self._files, self.path)
 
     def exists(self) -> bool:
         """Whether anything has been written, be it no rows."""
-        return bool(self.listing().writes)
+        self._staging.complete()
+        return self._files.exists(f"{self.path}/_written")
 
     def make_folder(self) -> None:
         """Create the folder of a table that has no rows yet."""
-        self._files.make_folder(self.listing().generation)
+        self._files.claim(self.path)
+
+    def retired_folder(self) -> str | None:
+        """Where replaced files of earlier runs wait to be deleted, if there are any."""
+        return self._staging.retired if self._files.exists(self._staging.retired) else None
 
     def read(self, dates: Collection[str] | None = None) -> DataFrame:
-        """The rows of the given dates, or of all, as they are now; later writes don't show."""
-        return self._scan(self.listing().folders(dates))
+        """The rows of the given dates, or of all; later appends don't show."""
+        return self._scan(self._folders(dates))
+
+    def read_around(self, rows: DataFrame, time: str, reach: timedelta = timedelta()) -> DataFrame:
+        """At least the stored rows whose ``time`` is within ``reach`` of that of one of ``rows``.
 
-    def stream(self, whole_backlog: bool = False) -> DataFrame:
-        """The appended rows as a ``file_stream``. It skips rewrites, which hold no new rows."""
-        reader = file_stream(self.spark, whole_backlog).schema(self.schema)
-        return reader.parquet(f"{self.path}/[0-9]*/*-0000-{APPEND}-*", recursiveFileLookup=True)
+        Only their dates are listed, and the files' statistics let the scan skip the other hours.
+        """
+        since = F.unix_micros(F.min(time)) - micros(reach)
+        until = F.unix_micros(F.max(time)) + micros(reach)
+        midnights = F.sequence(floor_to(since, micros(DAY)), until, F.lit(micros(DAY)))
+        dates = F.transform(midnights, lambda midnight: partition_of(F.timestamp_micros(midnight)))
+        hours = rows.dropna(subset=time).groupBy(period_start(time, HOUR))
+        hours = hours.agg(F.array(since, until).alias("ends"), dates.alias("dates")).collect()
+        stored = self.read({day for hour in hours for day in hour.dates} if self.dated_by else None)
+        if len(hours) > _PUSHED_RANGES:
+            return stored
+        spans = ([F.timestamp_micros(F.lit(end)) for end in hour.ends] for hour in hours)
+        return stored.where(reduce(or_, starmap(F.col(time).between, spans), F.lit(False)))
+
+    def stream(self, checkpoint: str, paced: bool = False) -> DataFrame:
+        """For the stream with this checkpoint: all rows at its first start, then every append."""
+        self.make_folder()
+        self._staging.complete()
+        reader = file_stream(self.spark, paced).schema(self.schema)
+        rows = reader.parquet(self.path, recursiveFileLookup=True)
+        return rows.where(is_new_to(self.followers.enrol(checkpoint))).select(*self.schema.names)
 
     def data_files(self) -> DataFrame:
-        """The ``path``, ``n_bytes`` and date of each live data file, from the listing alone."""
+        """The ``path`` and ``n_bytes`` of each data file, from the listing alone."""
         reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
-        path = F.col("_metadata.file_path")
-        date = F.regexp_substr(path, F.lit(f"(?<={DATE_COLUMN}=)[^/]+(?=/[^/]+$)"))
-        return reader.load(self.listing().folders()).select(
-            path.alias("path"),
-            F.col("length").alias("n_bytes"),
-            F.coalesce(date, F.lit(UNDATED)).alias(DATE_COLUMN),
-        )
+        path, size = F.col("_metadata.file_path").alias("path"), F.col("length").alias("n_bytes")
+        return reader.load(self._folders()).select(path, size)
+
+    def file_sizes(self, date: str) -> dict[str, int]:
+        """The bytes of each data file of one date, by its path."""
+        return self._files.sizes(self._folder(self.path, date), _DATA_FILES)
 
     def partition(self) -> Column:
         """The partition that a row of this table belongs to."""
         return partition_of(self.dated_by) if self.dated_by else F.lit(UNDATED)
 
     def dates(self) -> list[str]:
-        """The table's partitions in ascending order; ``UNDATED`` comes last."""
-        return sorted(self.listing().live)
+        """The table's partitions in ascending order, emptied ones too; ``UNDATED`` comes last."""
+        self._staging.complete()
+        return self._dates_in(self.path)
 
     def dates_of(self, rows: DataFrame) -> list[str]:
         """The partitions that ``rows`` fall into: one value per calendar day at most."""
@@ -156,119 +142,123 @@ class Table:
         return [row[0] for row in days.select(partition_of("day")).collect()]
 
     def append(
-        self, rows: DataFrame, label: str | None = None, rows_per_file: int | None = None
+        self, rows: DataFrame, batch: Batch | None = None, rows_per_file: int | None = None
     ) -> None:
-        """Add ``rows``, unless a write with this label has been made before or is meanwhile."""
-        if self.listing().has(label):
+        """Add ``rows`` in as few files as their bytes need, unless this batch has been added."""
+        markers = self._markers(batch.stream) if batch else {}
+        if any(number >= batch.number for number in markers):
             rows.count()  # A stream with state fails if a batch is not run, even a replayed one.
             return
-        with self._staging() as staged:
-            self._write(rows, staged, rows_per_file)
-            now = self.listing()
-            if not now.has(label):
-                write = Write(now.last().number + 1, 0, APPEND, label or uuid4().hex)
-                self._files.rename(staged, f"{now.generation}/{write}")
-
-    def rewrite(
+        with self._staged(rows, not rows_per_file, rows_per_file) as staged:
+            self._publish(staged, list(markers.values()), seen_by=0, batch=batch)
+
+    def rewrite(self, dates: Collection[str], change: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace the rows of some dates by ``change(rows)``, which must stay in those dates.
+
+        Rows that are appended meanwhile stay in the table. Followers get nothing of a rewrite.
+        """
+        if dates:
+            self.rewrite_files(self.require_followed(dates), dates, change, rebalance=True)
+
+    def require_followed(self, dates: Collection[str]) -> list[str]:
+        """The data files of some dates, provided that every follower has read them."""
+        paths = self._paths(dates)
+        if self.followers.unread(paths):
+            raise StreamsBehindError(f"let the streams that follow {self.path} catch up first")
+        return paths
+
+    def rewrite_files(
         self,
+        paths: Sequence[str],
         dates: Collection[str],
         change: Callable[[DataFrame], DataFrame],
-        label: str | None = None,
         check: Callable[[DataFrame, DataFrame], None] | None = None,
+        rebalance: bool = False,
     ) -> None:
-        """Replace the rows of some dates by ``change(rows)``, which must stay in those dates.
+        """Rewrite some files of ``dates`` that all followers have read.
 
-        ``check`` sees the old and the newly written rows and may raise to keep the old. Rows that
-        are appended meanwhile stay in the table.
+        ``check`` sees the old and the newly written rows and may raise to keep the old.
         """
-        before = self.listing()
-        if not dates or before.has(label):
-            return
-        stored = self._scan(before.folders(dates))
-        with self._staging() as staged:
-            self._write(change(stored), staged)
-            if self.dated_by:
-                self._cover_exactly(staged, dates)
+        seen_by, stored = self.followers.count(), self._scan(paths)
+        with self._staged(change(stored), rebalance) as staged:
+            if set(self._dates_in(staged)) - set(dates):
+                raise ValueError(f"a rewrite of {self.path} produced rows outside its dates")
             if check:
                 check(stored, self._scan([staged]))
-            if not self.listing().only_extends(before):
-                raise ConcurrentWriteError(f"{self.path} changed during the rewrite")
-            base = before.last()
-            write = Write(base.number, base.revision + 1, REWRITE, label or uuid4().hex)
-            self._files.rename(staged, f"{before.generation}/{write}")
+            self._publish(staged, paths, seen_by)
 
     @contextmanager
     def replacing(self, rows: DataFrame) -> Iterator[DataFrame]:
-        """Write ``rows`` aside and yield them; they replace the table if the block succeeds."""
-        with self._staging() as staged:
-            self._write(rows, f"{staged}/{Write(0, 0, BASE, uuid4().hex)}")
+        """Write ``rows`` aside and yield them; they replace the table if the block succeeds.
+
+        Followers go on with the next append.
+        """
+        with self._staged(rows, rebalance=bool(self.dated_by)) as staged:
             yield self._scan([staged])
-            number = int(posixpath.basename(self.listing().generation)) + 1
-            self._files.rename(staged, f"{self.path}/{number:06d}")
+            self._publish(staged, self._paths(self.dates()), self.followers.count())
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the table's whole content."""
         with self.replacing(rows):
             pass
 
-    def superseded(self) -> list[str]:
-        """The folders that no longer hold live rows and only take up space.
+    def _folder(self, root: str, date: str) -> str:
+        return f"{root}/{DATE_COLUMN}={date}" if self.dated_by else root
 
-        They may be deleted once the streams that follow this table have caught up.
-        """
-        now = self.listing()
-        live = set(now.folders())
-        unused = [generation for generation in self._generations() if generation < now.generation]
-        for write in now.writes[:-1]:
-            folder = f"{now.generation}/{write}"
-            parts = set(self._parts(folder).values())
-            unused += sorted(parts - live) if parts & live else [folder]
-        return unused
-
-    def reclaim(self) -> None:
-        """Delete those superseded folders that this very object wrote; all others are left."""
-        for folder in self.superseded():
-            self._files.remove_if_own(folder)
-
-    def _generations(self) -> list[str]:
-        return [f"{self.path}/{name}" for name in self._files.names(self.path, "[0-9]*")]
-
-    def _parts(self, write: str) -> dict[str, str]:
-        """A write's folders by date. A published write gains none, so it is listed only once."""
-        if write not in self._listed:
-            self._listed[write] = self._list_parts(write)
-        return self._listed[write]
-
-    def _list_parts(self, write: str) -> dict[str, str]:
+    def _dates_in(self, root: str) -> list[str]:
         if not self.dated_by:
-            return {UNDATED: write}
-        names = self._files.names(write, f"{DATE_COLUMN}=*")
-        return {name.split("=")[1]: f"{write}/{name}" for name in names}
-
-    def _scan(self, folders: list[str]) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(*folders, recursiveFileLookup=True)
-
-    def _write(self, rows: DataFrame, folder: str, rows_per_file: int | None = None) -> None:
-        rows = rows.select(*self.schema.names).to(self.schema)
-        if self.dated_by:
-            rows = rows.withColumn(DATE_COLUMN, utc_date(self.dated_by))
-        writer = rows.write.partitionBy([DATE_COLUMN] if self.dated_by else [])
-        if rows_per_file:
-            writer = writer.option("maxRecordsPerFile", rows_per_file)
-        writer.parquet(folder)
-
-    def _cover_exactly(self, staged: str, dates: Collection[str]) -> None:
-        """Give a date that lost all its rows an empty folder, and refuse rows of other dates."""
-        found = self._list_parts(staged).keys()
-        if found - set(dates):
-            raise ValueError(f"a rewrite of {self.path} produced rows outside its dates")
-        for date in set(dates) - found:
-            self._files.make_folder(f"{staged}/{DATE_COLUMN}={date}")
+            return [UNDATED]
+        return [name.split("=")[1] for name in self._files.names(root, f"{DATE_COLUMN}=*")]
+
+    def _folders(self, dates: Collection[str] | None = None) -> list[str]:
+        self._staging.complete()
+        wanted = [self.path] if dates is None else [self._folder(self.path, day) for day in dates]
+        return list(filter(self._files.exists, wanted))
+
+    def _paths(self, dates: Collection[str]) -> list[str]:
+        folders = self._folders(dates)
+        return [f"{own}/{name}" for own in folders for name in self._files.names(own, _DATA_FILES)]
+
+    def _markers(self, stream: str) -> dict[int, str]:
+        """The empty file that is named after the last batch of a stream, by that number."""
+        self._staging.complete()
+        names = self._files.names(f"{self.path}/_written", f"{stream}-*")
+        return {int(name.rsplit("-", 1)[1]): f"{self.path}/_written/{name}" for name in names}
+
+    def _scan(self, paths: Sequence[str]) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(*paths, recursiveFileLookup=True)
 
     @contextmanager
-    def _staging(self) -> Iterator[str]:
-        folder = self._files.fresh(f"{self.path}/staging")
-        try:
-            yield folder
-        finally:
-            self._files.remove_if_own(folder)
+    def _staged(
+        self, rows: DataFrame, rebalance: bool, rows_per_file: int | None = None
+    ) -> Iterator[str]:
+        """To ``rebalance`` is to give each date a task, which adaptive execution splits by size."""
+        self.make_folder()
+        with self._staging.folder() as staged:
+            # The session of a stream with state has adaptive execution switched off.
+            with setting(rows.sparkSession, "spark.sql.adaptive.enabled", "true"):
+                rows = rows.select(*self.schema.names).to(self.schema)
+                date = utc_date(self.dated_by) if self.dated_by else F.lit(UNDATED)
+                rows = rows.withColumn(DATE_COLUMN, date)
+                rows = rows.hint("rebalance", DATE_COLUMN) if rebalance else rows
+                undated = rows.drop(DATE_COLUMN)
+                writer = rows.write.partitionBy(DATE_COLUMN) if self.dated_by else undated.write
+                writer.option("maxRecordsPerFile", rows_per_file or 0).parquet(staged)
+            yield staged
+
+    def _publish(
+        self, staged: str, replaced: Sequence[str], seen_by: int, batch: Batch | None = None
+    ) -> None:
+        dates, targets = self._dates_in(staged), {}
+        for date in dates:
+            source, target = self._folder(staged, date), self._folder(self.path, date)
+            for name in self._files.names(source, _DATA_FILES):
+                task = f"part-{name.split('-')[1]}-"
+                new_path = self._files.fresh(target, task, file_suffix(seen_by))
+                targets[posixpath.relpath(f"{source}/{name}", staged)] = new_path
+        if batch or not self.exists():
+            self._files.write_text(f"{staged}/_marker")
+            naming = (f"{batch.stream}-", f"-{batch.number}") if batch else ()
+            targets["_marker"] = self._files.fresh(f"{self.path}/_written", *naming)
+        self._staging.publish(staged, targets, replaced)
+        self._on_change(self, dates, batch)

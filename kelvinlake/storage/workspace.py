@@ -13,11 +13,12 @@ from pyspark.sql.types import StructType
 from kelvinlake import schemas
 from kelvinlake.functions.clock import interval
 from kelvinlake.session import fitting_state_partitions, shared_folder, tune_writes
-from kelvinlake.storage.catalog import register, sql_text
+from kelvinlake.storage.catalog import OURS, announce, register, sql_text
+from kelvinlake.storage.compaction import AutoCompaction
 from kelvinlake.storage.files import Files
-from kelvinlake.storage.table import Table
+from kelvinlake.storage.table import Batch, Table
 
-BatchWriter = Callable[[DataFrame, str], None]
+BatchWriter = Callable[[DataFrame, Batch], None]
 
 # The tables of the main flow, each with its schema and the time that it is partitioned by.
 LAYERS = {
@@ -31,13 +32,20 @@ LAYERS = {
 class Workspace:
     """One deployment. Opening the same folder again resumes its streams where they stopped.
 
-    Streams work off what is available and stop, or run on with a batch ``every`` so often. Used
-    as a context manager, the workspace stops its streams on the way out. It never deletes its
-    folder or database, as the caller named them.
+    Streams work off what is available and stop, or run on with a batch ``every`` so often, and
+    they merge their small files as they go. Used as a context manager, the workspace stops its
+    streams on the way out. Where a day's rows are far from filling a file, create it with layers
+    that are not ``dated``, so that days can share one; the folder remembers that choice.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, database: str, every: timedelta | None = None
+        self,
+        spark: SparkSession,
+        folder: str,
+        database: str,
+        every: timedelta | None = None,
+        compaction: AutoCompaction = AutoCompaction(),
+        dated: bool = True,
     ):
         if not re.fullmatch(r"[A-Za-z_][A-Za-z0-9_]*", database):
             raise ValueError(f"not a plain database name: {database!r}")
@@ -46,8 +54,12 @@ class Workspace:
         self.folder = self.files.absolute(folder)
         self.database = database
         self.every = every
-        self._streams: dict[str, StreamingQuery] = {}
-        self.layers = {name: self.table(name, *layout) for name, layout in LAYERS.items()}
+        self.compaction = compaction
+        dated = self._settle_layout(dated)
+        self.layers = {
+            name: self.table(name, schema, time if dated else None)
+            for name, (schema, time) in LAYERS.items()
+        }
         self.bronze, self.error_queue = self.layers["bronze"], self.layers["error_queue"]
         self.silver, self.gold = self.layers["silver"], self.layers["gold"]
 
@@ -67,10 +79,10 @@ class Workspace:
 
     def table(self, name: str, schema: StructType, dated_by: str | None = None) -> Table:
         """A table in this workspace; it need not exist yet."""
-        return Table(self.spark, self.table_path(name), schema, dated_by)
+        return Table(self.spark, self.table_path(name), schema, dated_by, self._after_change)
 
     def catalog_name(self, name: str) -> str:
-        """A table's name within the database."""
+        """A table's or view's name within the database."""
         return f"`{self.database}`.`{name}`"
 
     def session_name(self, name: str) -> str:
@@ -79,74 +91,127 @@ class Workspace:
 
     def create_database(self) -> None:
         """Create the database unless it exists."""
-        location = sql_text(f"{self.folder}/database")
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION {location}")
+        if not self.spark.catalog.databaseExists(self.database):
+            location = sql_text(self.files.fresh(self.folder, "database-"))
+            self.spark.sql(
+                f"CREATE DATABASE IF NOT EXISTS `{self.database}` "
+                f"COMMENT {sql_text(OURS)} LOCATION {location}"
+            )
 
-    def publish(self, *layers: str) -> None:
-        """Register layers in the database, or bring their entries up to date."""
+    def publish(self, *tables: Table) -> None:
+        """Register tables in the database. From then on, their entries follow every change."""
         self.create_database()
-        for layer in layers:
-            register(self.layers[layer], self.catalog_name(layer))
+        for table in tables:
+            register(table, self.catalog_name(table.name))
 
-    def expose(self, name: str, table: Table) -> None:
-        """Make the present rows of a table a temporary view for SQL, under its ``session_name``."""
-        table.read().createOrReplaceTempView(self.session_name(name))
+    def define_view(self, name: str, query: str) -> None:
+        """Store a query in the database. It is run when it is read, so it is always current."""
+        name, comment = self.catalog_name(name), sql_text(OURS)
+        self.spark.sql(f"CREATE VIEW IF NOT EXISTS {name} COMMENT {comment} AS {query}")
 
     def view(self, name: str) -> DataFrame:
-        """The rows that were last exposed under a name."""
-        return self.spark.table(self.session_name(name))
+        """The present rows of a published table or view."""
+        return self.spark.table(self.catalog_name(name))
+
+    def follow(self, table: Table, stream: str, paced: bool = False) -> DataFrame:
+        """The rows of ``table`` for the stream of this name, each once; see ``Table.stream``."""
+        self.files.claim(self.checkpoint_path(stream))
+        return table.stream(self.checkpoint_path(stream), paced)
 
     def start(self, name: str, writer: DataStreamWriter) -> StreamingQuery:
         """Start a named stream with a checkpoint of its own."""
         trigger = {"processingTime": interval(self.every)} if self.every else {"availableNow": True}
+        self.files.claim(self.checkpoint_path(name))
         with fitting_state_partitions(self.spark):
-            self._streams[name] = (
+            return (
                 writer.queryName(self.session_name(name))
                 .option("checkpointLocation", self.checkpoint_path(name))
                 .trigger(**trigger)
                 .start()
             )
-        return self._streams[name]
 
     def start_batches(
         self, name: str, rows: DataFrame, write: BatchWriter, mode: str = "append"
     ) -> StreamingQuery:
-        """Start a stream that calls ``write(batch, label)``.
+        """Start a stream that calls ``write`` with each batch's rows and its ``Batch`` label.
 
-        A replayed batch has the same label as before. The label holds the checkpoint's id, so the
-        batches of a new checkpoint are not mistaken for replays.
+        The label holds the checkpoint's id, so a new checkpoint's batches don't pass for replays.
         """
 
         def write_batch(batch: DataFrame, number: int) -> None:
             tune_writes(batch.sparkSession)  # The stream's own session, not the caller's.
             query_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-            write(batch, f"{name}-{query_id[:8]}-{number}")
+            write(batch, Batch(f"{name}-{query_id[:8]}", number))
 
         return self.start(name, rows.writeStream.outputMode(mode).foreachBatch(write_batch))
 
     def active_streams(self) -> dict[str, StreamingQuery]:
-        """This workspace's running streams by name."""
-        return {name: query for name, query in self._streams.items() if query.isActive}
+        """The running streams of this workspace by name, whichever object started them."""
+        running = {query.name: query for query in self.spark.streams.active}
+        names = {name: self.session_name(name) for name in self._contents("checkpoints")}
+        return {name: running[full] for name, full in names.items() if full in running}
 
     def stop_streams(self) -> None:
         """Stop this workspace's streams and no others."""
         for query in self.active_streams().values():
             query.stop()
 
+    def teardown(self) -> list[str]:
+        """Stop the streams and drop what the library put in the catalog. Safe to repeat.
+
+        Tables and checkpoints that this run created are deleted. The folders of earlier runs are
+        returned, for their owner to delete. A database with a user's own tables stays, as do the
+        workspace's folder and any other files in it.
+        """
+        self.stop_streams()
+        self.spark.catalog.dropTempView(self.session_name("messages"))
+        if self.spark.catalog.databaseExists(self.database):
+            self._drop_catalog_entries()
+        folders = [
+            f"{self.folder}/{kind}/{name}"
+            for kind in ("tables", "checkpoints")
+            for name in self._contents(kind)
+        ]
+        return [folder for folder in folders if not self.files.remove_if_own(folder)]
+
+    def _contents(self, kind: str) -> list[str]:
+        return self.files.names(f"{self.folder}/{kind}")
+
+    def _settle_layout(self, dated: bool) -> bool:
+        marker = self.table_path("_undated")
+        if not dated and not self._contents("tables"):
+            self.files.claim(marker)
+        return not self.files.exists(marker)
+
+    def _after_change(self, table: Table, dates: list[str], batch: Batch | None) -> None:
+        if self.spark.catalog.tableExists(self.catalog_name(table.name)):
+            announce(table, self.catalog_name(table.name), dates)
+        if batch:
+            self.compaction.tidy(table, dates)
+
+    def _drop_catalog_entries(self) -> None:
+        catalog = self.spark.catalog
+        entries = [entry for entry in catalog.listTables(self.database) if not entry.isTemporary]
+        ours = [entry for entry in entries if entry.description == OURS]
+        for entry in sorted(ours, key=lambda entry: entry.tableType != "VIEW"):
+            kind = "VIEW" if entry.tableType == "VIEW" else "TABLE"
+            self.spark.sql(f"DROP {kind} {self.catalog_name(entry.name)}")
+        database = catalog.getDatabase(self.database)
+        is_empty = ours == entries and not self.files.names(database.locationUri)
+        if database.description == OURS and is_empty:
+            self.spark.sql(f"DROP DATABASE `{self.database}`")
+
 
 class ScratchWorkspace(Workspace):
     """A workspace for a single run, under a fresh name in the cluster's shared folder."""
 
-    def __init__(self, spark: SparkSession, every: timedelta | None = None):
+    def __init__(self, spark: SparkSession, every: timedelta | None = None, **options):
         shared = shared_folder(spark)
-        self._maker = Files(spark, shared)
-        folder = self._maker.fresh(shared, prefix="kelvinlake_")
-        super().__init__(spark, folder, posixpath.basename(folder), every)
-
-    def teardown(self) -> None:
-        """Stop the streams, then drop the database and folder made for this run. Safe to repeat."""
-        self.stop_streams()
-        for view in self.spark.catalog.listTables(pattern=self.session_name("*")):
-            self.spark.catalog.dropTempView(view.name)
-        self.spark.sql(f"DROP DATABASE IF EXISTS `{self.database}` CASCADE")
-        self._maker.remove_if_own(self.folder)
+        folder = Files(spark, shared).fresh(shared, prefix="kelvinlake_")
+        super().__init__(spark, folder, posixpath.basename(folder), every, **options)
+
+    def teardown(self) -> list[str]:
+        """End the workspace and delete the whole folder, which was made for this run."""
+        super().teardown()
+        self.files.remove_if_own(self.folder)
+        return []

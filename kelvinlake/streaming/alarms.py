@@ -7,9 +7,10 @@ job                       late alarms  newest windows  state
 ``start_alarm_upsert``    may be lost  shown           windows that are still open
 ``start_closed_windows``  may be lost  held back       windows that are still open
 ========================  ===========  ==============  ==========================
+
+Each appends only what a batch has changed, however much is stored already.
 """
 
-from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,34 +19,40 @@ from pyspark.sql.streaming import StreamingQuery
 
 from kelvinlake.plans.bronze import accepted, decode, with_wire_device_id
 from kelvinlake.plans.gold import ALLOWED_LATENESS, alarm_counts, dashboard
-from kelvinlake.plans.silver import assess, assessed_stream
+from kelvinlake.plans.silver import assess, assessed_stream, timed_alarms
 from kelvinlake.schemas import BUS_MESSAGES, GOLD, READINGS
 from kelvinlake.sources.dataset import read_table
 from kelvinlake.sources.registry import Registry
 from kelvinlake.sources.replay import deliver
-from kelvinlake.storage.merge import accumulate, upsert
+from kelvinlake.storage.table import Batch, Table
 from kelvinlake.storage.workspace import ScratchWorkspace, Workspace
 from kelvinlake.streaming.control import catch_up, finish
 from kelvinlake.streaming.enrich import enrich_history
 
 
-def start_alarm_report(
-    workspace: Workspace, silver: DataFrame, after_batch: Callable[[], None] = lambda: None
-) -> StreamingQuery:
-    """Add each batch's alarm counts to the gold table and refresh its view for SQL.
+def new_silver(workspace: Workspace) -> DataFrame:
+    """The silver rows that the alarm report has not counted yet."""
+    return workspace.follow(workspace.silver, "gold", paced=True)
+
+
+def start_alarm_report(workspace: Workspace, silver: DataFrame) -> StreamingQuery:
+    """Append each batch's alarm counts to the gold table; the view ``alarm_counts`` sums them.
 
     The result is that of an aggregation in complete mode. That would hold every window ever seen
-    in its state and write them all after each batch; this rewrites only the dates that changed.
+    in its state and write them all after each batch.
     """
 
-    def add(batch: DataFrame, label: str) -> None:
-        accumulate(workspace.gold, alarm_counts(batch), {"no_of_alarms": F.sum}, label)
-        workspace.expose("alarm_counts", workspace.gold)
-        after_batch()
+    def add(batch: DataFrame, label: Batch) -> None:
+        workspace.gold.append(alarm_counts(batch), label)
 
-    workspace.expose("alarm_counts", workspace.gold)
+    workspace.publish(workspace.gold)
+    workspace.define_view(
+        "alarm_counts",
+        "SELECT device_id, interval_beginning, interval_end, sum(no_of_alarms) AS no_of_alarms "
+        f"FROM {workspace.catalog_name('gold')} GROUP BY ALL",
+    )
     alarms = silver.select("device_id", "event_time", "temp_high_alert", "temp_low_alert")
-    return workspace.start_batches("gold", alarms, add)
+    return workspace.start_batches("gold", timed_alarms(alarms), add)
 
 
 def current_report(workspace: Workspace) -> DataFrame:
@@ -56,12 +63,22 @@ def current_report(workspace: Workspace) -> DataFrame:
 def start_alarm_upsert(
     workspace: Workspace, silver: DataFrame, lateness: timedelta = ALLOWED_LATENESS
 ) -> StreamingQuery:
-    """Upsert the totals of the windows that each batch changed, which a replay leaves as is."""
+    """Upsert the totals of the windows that each batch changed, which a replay leaves as is.
 
-    def store(batch: DataFrame, _label: str) -> None:
-        upsert(workspace.gold, batch, ["device_id", "interval_beginning"])
+    A new total is appended and supersedes the smaller ones before it; see ``upserted_counts``.
+    """
+    totals, table = alarm_counts(silver, lateness), _window_totals(workspace)
+    return workspace.start_batches("gold_upsert", totals, table.append, "update")
 
-    return workspace.start_batches("gold_upsert", alarm_counts(silver, lateness), store, "update")
+
+def upserted_counts(workspace: Workspace) -> DataFrame:
+    """The latest count of each window that ``start_alarm_upsert`` has written."""
+    *keys, count = GOLD.names
+    return _window_totals(workspace).read().groupBy(keys).agg(F.max(count).alias(count))
+
+
+def _window_totals(workspace: Workspace) -> Table:
+    return workspace.table("window_totals", GOLD, "interval_beginning")
 
 
 def start_closed_windows(
@@ -69,9 +86,9 @@ def start_closed_windows(
 ) -> StreamingQuery:
     """Append each window's count once, when the watermark passes its end, through a file sink."""
     writer = alarm_counts(silver, lateness).writeStream.format("parquet").outputMode("append")
-    return workspace.start(
-        "closed_windows", writer.option("path", workspace.table_path("closed_windows"))
-    )
+    path = workspace.table_path("closed_windows")
+    workspace.files.claim(path)
+    return workspace.start("closed_windows", writer.option("path", path))
 
 
 def closed_windows(workspace: Workspace) -> DataFrame:
@@ -82,14 +99,14 @@ def closed_windows(workspace: Workspace) -> DataFrame:
 def stream_gold_alarm_report(spark: SparkSession, folder: str) -> DataFrame:
     """The dashboard of the history, streamed from its stored silver table."""
     workspace = enrich_history(spark, folder)
-    finish(start_alarm_report(workspace, workspace.silver.stream()))
+    finish(start_alarm_report(workspace, new_silver(workspace)))
     return current_report(workspace)
 
 
 def stream_gold_closed_windows(spark: SparkSession, folder: str) -> DataFrame:
     """The history's windows that ended at least 30 minutes before its newest alarm."""
     workspace = ScratchWorkspace(spark)
-    finish(start_closed_windows(workspace, assessed_stream(spark, folder, whole_backlog=True)))
+    finish(start_closed_windows(workspace, assessed_stream(spark, folder)))
     return closed_windows(workspace)
 
 
@@ -97,10 +114,11 @@ def stream_gold_upsert(spark: SparkSession, folder: str, deliveries: int = 3) ->
     """The gold table after replaying the bus in order of arrival under the watermark."""
     limits = Registry.load(spark, folder).limits()
     messages = read_table(spark, folder, "bus_messages")
-    with ScratchWorkspace(spark, every=timedelta(milliseconds=50)) as workspace:
-        inbox = workspace.table("inbox", BUS_MESSAGES)
-        readings = accepted(decode(inbox.stream(whole_backlog=True))).select(*READINGS.names)
-        query = start_alarm_upsert(workspace, assess(readings, limits))
-        for _ in deliver(messages, "enqueued_time", inbox, deliveries):
-            catch_up(query)
-    return with_wire_device_id(workspace.gold.read())
+    workspace = ScratchWorkspace(spark)
+    inbox = workspace.table("inbox", BUS_MESSAGES)
+    readings = accepted(decode(workspace.follow(inbox, "gold_upsert"))).select(*READINGS.names)
+    silver = assess(readings, limits, backlog=decode(messages))
+    for stretch, _ in deliver(messages, "enqueued_time", deliveries):
+        inbox.append(stretch)
+        finish(start_alarm_upsert(workspace, silver))
+    return with_wire_device_id(upserted_counts(workspace))

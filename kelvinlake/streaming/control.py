@@ -1,52 +1,67 @@
-"""Waiting for streams, never without a limit."""
+"""Waiting for streams for as long as they make progress, and no longer."""
 
 import time
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
-from threading import Timer
 
+from pyspark import SparkContext
 from pyspark.sql.streaming import StreamingQuery
 
-PATIENCE = timedelta(hours=24)
+# How long a stream may go without finishing a task or a batch.
+PATIENCE = timedelta(hours=2)
+_POLL_SECONDS = 0.05
 
 
 def finish(query: StreamingQuery, patience: timedelta = PATIENCE) -> None:
     """Wait until a stream that works off a backlog has ended. Its failure is raised here."""
     try:
-        if not query.awaitTermination(patience.total_seconds()):
-            raise TimeoutError(f"{query.name} did not finish within {patience}")
+        _wait(query, patience, until=lambda: False)
     finally:
         query.stop()
 
 
 def catch_up(query: StreamingQuery, patience: timedelta = PATIENCE) -> None:
-    """Wait until a stream has processed all its input; it is stopped if that takes too long."""
-    deadline = time.monotonic() + patience.total_seconds()
-    timer = Timer(patience.total_seconds(), query.stop)
-    timer.start()
-    try:
-        query.processAllAvailable()
-    finally:
-        timer.cancel()
-    if time.monotonic() >= deadline:
-        raise TimeoutError(f"{query.name} did not catch up within {patience}")
+    """Wait until a stream has processed all its input; it is stopped if it stalls."""
+    with ThreadPoolExecutor(1) as helper:
+        processed = helper.submit(query.processAllAvailable)
+        try:
+            _wait(query, patience, until=processed.done)
+        finally:
+            if not processed.done():
+                query.stop()
+        processed.result()
 
 
 def await_first_batch(query: StreamingQuery, patience: timedelta = PATIENCE) -> None:
     """Wait until a stream that keeps running has reported progress."""
-    if not _watch([query], patience, until=lambda: query.lastProgress is not None):
-        raise TimeoutError(f"{query.name} made no progress within {patience}")
+    _wait(query, patience, until=lambda: query.lastProgress is not None)
 
 
 def supervise(queries: list[StreamingQuery], duration: timedelta) -> None:
     """Let streams run for a time. Returns early if one is stopped, and raises if one fails."""
-    _watch(queries, duration, until=lambda: False)
+    deadline = time.monotonic() + duration.total_seconds()
+    while queries and time.monotonic() < deadline:
+        if any(query.awaitTermination(_POLL_SECONDS) for query in queries):
+            return
+
+
+def _wait(query: StreamingQuery, patience: timedelta, until: Callable[[], bool]) -> None:
+    """Return when the stream ends or the condition holds. Progress is checked once a patience."""
+    progress, deadline = _progress(query), time.monotonic() + patience.total_seconds()
+    while not query.awaitTermination(_POLL_SECONDS) and not until():
+        if time.monotonic() >= deadline:
+            if progress == (progress := _progress(query)):
+                raise TimeoutError(f"{query.name} made no progress within {patience}")
+            deadline = time.monotonic() + patience.total_seconds()
 
 
-def _watch(queries: list[StreamingQuery], limit: timedelta, until: Callable[[], bool]) -> bool:
-    """Whether the condition came true, or a stream ended, before the limit."""
-    deadline = time.monotonic() + limit.total_seconds()
-    while time.monotonic() < deadline:
-        if any(query.awaitTermination(0.1) for query in queries) or until():
-            return True
-    return False
+def _progress(query: StreamingQuery) -> tuple:
+    """A value that changes with every finished batch, and with every task within a long one."""
+    tracker = SparkContext.getOrCreate().statusTracker()
+    jobs = set(tracker.getJobIdsForGroup(str(query.runId)))
+    running = filter(None, map(tracker.getJobInfo, jobs & set(tracker.getActiveJobsIds())))
+    stages = filter(None, (tracker.getStageInfo(n) for job in running for n in job.stageIds))
+    last = query.lastProgress
+    tasks = sum(stage.numCompletedTasks for stage in stages)
+    return last and last.batchId, max(jobs, default=None), tasks

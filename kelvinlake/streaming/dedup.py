@@ -9,7 +9,7 @@ from kelvinlake.plans.bronze import FROM_BUS, as_bronze, decode_to_split, with_w
 from kelvinlake.schemas import READINGS
 from kelvinlake.sources.bus import BusSource
 from kelvinlake.storage.merge import cached
-from kelvinlake.storage.table import Table
+from kelvinlake.storage.table import Batch, Table
 from kelvinlake.storage.workspace import ScratchWorkspace, Workspace
 from kelvinlake.streaming.control import finish
 
@@ -19,17 +19,17 @@ def start_dedup_ingest(workspace: Workspace, source: BusSource) -> StreamingQuer
 
     A message that lacks one of the three goes to the error queue. Bronze itself is the memory: a
     state store would have to keep every key for ever, or forget keys and miss distant copies. A
-    batch scans only the dates that it touches.
+    batch scans only the hours that it touches.
     """
     complete = F.isnotnull("event_time") & F.isnotnull("device_id") & F.isnotnull("temperature")
 
-    def store(batch: DataFrame, label: str) -> None:
+    def store(batch: DataFrame, label: Batch) -> None:
         with cached(decode_to_split(batch, ~complete)) as decoded:
             unseen = _unseen(decoded.where(complete).drop("body", "payload"), workspace.bronze)
             workspace.bronze.append(as_bronze(unseen, FROM_BUS), label)
             workspace.error_queue.append(decoded.where(~complete), label)
 
-    return workspace.start_batches("bronze", source.stream(workspace.spark), store)
+    return workspace.start_batches("bronze", source.stream(workspace.spark, paced=True), store)
 
 
 def _unseen(readings: DataFrame, bronze: Table) -> DataFrame:
@@ -38,7 +38,7 @@ def _unseen(readings: DataFrame, bronze: Table) -> DataFrame:
     distinct = readings.dropDuplicates(keys)
     if not bronze.exists():
         return distinct
-    stored = bronze.read(bronze.dates_of(readings)).select(*keys)
+    stored = bronze.read_around(readings, "event_time").select(*keys)
     return distinct.join(distinct_matches(stored, distinct.select(*keys)), keys, "anti")
 
 

@@ -16,8 +16,8 @@ from kelvinlake.plans.bronze import BUS_POSITION, accepted, decode
 from kelvinlake.schemas import DOUBLE, INT, LONG, TIMESTAMP, schema
 from kelvinlake.sources.bus import BusSource
 from kelvinlake.sources.dataset import read_table
-from kelvinlake.storage.merge import accumulate, keep_latest
-from kelvinlake.storage.table import Table
+from kelvinlake.storage.merge import keep_greatest, keep_latest
+from kelvinlake.storage.table import Batch, Table
 from kelvinlake.storage.workspace import ScratchWorkspace, Workspace
 from kelvinlake.streaming.control import finish
 
@@ -41,11 +41,12 @@ def start_device_state(workspace: Workspace, source: BusSource) -> StreamingQuer
     """Keep the reading with the greatest event time; of equal ones, the last on the bus."""
     table = device_state(workspace)
 
-    def store(batch: DataFrame, _label: str) -> None:
+    def store(batch: DataFrame, _label: Batch) -> None:
         readings = accepted(decode(spread(batch))).dropna(subset=["device_id", "event_time"])
         keep_latest(table, readings, ["device_id"], ["event_time", "enqueued_time", *BUS_POSITION])
 
-    return workspace.start_batches("device_state", source.stream(workspace.spark), store)
+    messages = source.stream(workspace.spark, paced=True)
+    return workspace.start_batches("device_state", messages, store)
 
 
 def heartbeats(workspace: Workspace) -> Table:
@@ -56,12 +57,12 @@ def heartbeats(workspace: Workspace) -> Table:
 def start_heartbeats(workspace: Workspace, source: BusSource) -> StreamingQuery:
     """Record every message as a sign of life, whether or not it holds a reading."""
     table = heartbeats(workspace)
-    messages = source.stream(workspace.spark).select("body", "enqueued_time")
+    messages = source.stream(workspace.spark, paced=True).select("body", "enqueued_time")
 
-    def store(batch: DataFrame, _label: str) -> None:
+    def store(batch: DataFrame, _label: Batch) -> None:
         senders = decode(spread(batch)).groupBy("device_id")
         heard = senders.agg(F.max("enqueued_time").alias("last_seen"))
-        accumulate(table, heard, {"last_seen": F.max})
+        keep_greatest(table, heard, "last_seen")
 
     return workspace.start_batches("heartbeats", messages, store)
 

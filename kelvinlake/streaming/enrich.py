@@ -1,88 +1,94 @@
 """Streaming bronze into silver, against a fixed registry or one that changes meanwhile."""
 
 from collections.abc import Callable
-from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from kelvinlake.maintenance.registry import apply_changes, current_devices, stored_registry
+from kelvinlake.maintenance.restate import enrich_as_of
 from kelvinlake.plans.bronze import bronze_history
 from kelvinlake.plans.silver import enrich
-from kelvinlake.schemas import SILVER
+from kelvinlake.schemas import DEVICE_CHANGES, READINGS, SILVER
 from kelvinlake.sources.dataset import read_table, stream_table
 from kelvinlake.sources.registry import Registry
 from kelvinlake.sources.replay import deliver
+from kelvinlake.storage.table import Batch, Table
 from kelvinlake.storage.workspace import ScratchWorkspace, Workspace
 from kelvinlake.streaming.control import catch_up, finish
 
 
+def new_readings(workspace: Workspace) -> DataFrame:
+    """The bronze rows that the silver stream has not had yet."""
+    return workspace.follow(workspace.bronze, "silver", paced=True)
+
+
 def start_enrich(
     workspace: Workspace,
     readings: DataFrame,
-    fleet: DataFrame,
+    load_fleet: Callable[[], DataFrame],
     after_batch: Callable[[], None] = lambda: None,
 ) -> StreamingQuery:
-    """Join a stream of bronze readings to the fleet and append the result to silver."""
-
-    def store(batch: DataFrame, label: str) -> None:
-        workspace.silver.append(batch, label)
-        workspace.publish("silver")
-        after_batch()
+    """Append each batch of readings to silver, joined to the fleet as ``load_fleet`` finds it.
 
-    workspace.publish("silver")
-    return workspace.start_batches("silver", enrich(readings, fleet), store)
+    Both sides are measured anew, so neither a growing fleet nor a new hot device needs a restart.
+    """
+    return _start_silver(workspace, readings, lambda new: enrich(new, load_fleet()), after_batch)
 
 
-def start_live_enrich(
-    workspace: Workspace, readings: DataFrame, load_fleet: Callable[[], DataFrame]
+def start_enrich_as_of(
+    workspace: Workspace, readings: DataFrame, registry: Registry, changes: Table
 ) -> StreamingQuery:
-    """Like ``start_enrich``, but each batch joins the fleet as ``load_fleet`` then finds it.
+    """Like ``start_enrich``, but with each device's state at the time of the reading.
 
-    The fleet is measured anew too, so one that outgrows a broadcast needs no restart.
+    A batch knows the ``changes`` that are stored by then. If each is stored before the readings
+    that follow it arrive, the result does not depend on where the batches end.
     """
+    return _start_silver(workspace, readings, lambda new: enrich_as_of(new, registry, changes.read()))
+
 
-    def store(batch: DataFrame, label: str) -> None:
-        workspace.silver.append(enrich(batch, load_fleet()), label)
-        workspace.publish("silver")
+def _start_silver(
+    workspace: Workspace,
+    readings: DataFrame,
+    to_silver: Callable[[DataFrame], DataFrame],
+    after_batch: Callable[[], None] = lambda: None,
+) -> StreamingQuery:
+    def store(batch: DataFrame, label: Batch) -> None:
+        workspace.silver.append(to_silver(batch), label)
+        after_batch()
 
-    workspace.publish("silver")
-    return workspace.start_batches("silver", readings, store)
+    workspace.publish(workspace.silver)
+    return workspace.start_batches("silver", readings.select(*READINGS.names), store)
 
 
 def enrich_history(spark: SparkSession, folder: str) -> Workspace:
     """A new workspace into whose silver table an input folder's readings have been streamed."""
     workspace = ScratchWorkspace(spark)
-    readings = stream_table(spark, folder, "readings")
-    finish(start_enrich(workspace, readings, Registry.load(spark, folder).fleet()))
+    readings = stream_table(spark, folder, "readings", paced=True)
+    finish(start_enrich(workspace, readings, Registry.load(spark, folder).fleet))
     return workspace
 
 
 def stream_silver_enrich(spark: SparkSession, folder: str) -> DataFrame:
     """The silver table of the history, read by its catalog name."""
-    return spark.table(enrich_history(spark, folder).catalog_name("silver")).select(SILVER.names)
+    return enrich_history(spark, folder).view("silver").select(SILVER.names)
 
 
 def stream_silver_live_registry(spark: SparkSession, folder: str, deliveries: int = 3) -> DataFrame:
     """Silver as one uninterrupted stream writes it while the registry is being changed.
 
-    The history is replayed in time order. Between two deliveries, the changes that have become
-    due are applied to the stored registry, so a reading carries its device's state as of the start
-    of its delivery. ``silver_point_in_time`` restates that to the exact moment.
+    Readings and changes are replayed in time order, a stretch's changes ahead of its readings.
+    The number of ``deliveries`` has no bearing on the result.
     """
-    registry = Registry.load(spark, folder)
-    history = bronze_history(spark, folder)
-    changes = read_table(spark, folder, "device_changes")
+    registry, history = Registry.load(spark, folder), bronze_history(spark, folder)
+    waiting = read_table(spark, folder, "device_changes")
     with ScratchWorkspace(spark, every=timedelta(milliseconds=50)) as workspace:
-        devices = stored_registry(workspace, registry.devices)
-        query = start_live_enrich(
-            workspace,
-            workspace.bronze.stream(),
-            lambda: replace(registry, devices=current_devices(devices)).fleet(),
-        )
-        for now in deliver(history, "event_time", workspace.bronze, deliveries):
+        changes = workspace.table("device_changes", DEVICE_CHANGES)
+        query = start_enrich_as_of(workspace, new_readings(workspace), registry, changes)
+        for readings, until in deliver(history, "event_time", deliveries):
+            changes.append(waiting.where(F.col("changed_at") < until))
+            waiting = waiting.where(F.col("changed_at") >= until)
+            workspace.bronze.append(readings)
             catch_up(query)
-            apply_changes(devices, changes.where(F.col("changed_at") <= now))
     return workspace.silver.read()

@@ -13,14 +13,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from kelvinlake.functions.clock import micros, micros_between, period_start, shifted
 from kelvinlake.operators.series import as_of_join
-from kelvinlake.operators.skew import lookup_join
+from kelvinlake.operators.skew import lookup_join, spread
 from kelvinlake.plans.bronze import BUS_POSITION, decode
 from kelvinlake.plans.silver import assess, is_alarm
 from kelvinlake.schemas import BOOLEAN, INT, LONG, READINGS, TIMESTAMP, schema
+from kelvinlake.session import materialize
 from kelvinlake.sources.bus import BusSource
 from kelvinlake.sources.registry import Registry
-from kelvinlake.storage.merge import accumulate, cached
-from kelvinlake.storage.table import Table
+from kelvinlake.storage.merge import cached
+from kelvinlake.storage.table import Batch, Table
 from kelvinlake.storage.workspace import ScratchWorkspace, Workspace
 from kelvinlake.streaming.control import finish
 
@@ -36,8 +37,14 @@ FAULTS_AFTER_ALARM = schema(
 )
 
 
-def faults_after_alarm(workspace: Workspace) -> Table:
+def faults_after_alarm(workspace: Workspace) -> DataFrame:
     """Each fault message that followed an alarm, with the time of the latest such alarm."""
+    *fault, alarm = FAULTS_AFTER_ALARM.names
+    return _matches(workspace).read().groupBy(fault).agg(F.max(alarm).alias(alarm))
+
+
+def _matches(workspace: Workspace) -> Table:
+    """A fault gains a row whenever a batch brings it a later alarm."""
     return workspace.table("faults_after_alarm", FAULTS_AFTER_ALARM, "fault_time")
 
 
@@ -49,21 +56,30 @@ def start_fault_matching(
 ) -> StreamingQuery:
     """Match faults, which are messages without a temperature, to alarms up to ``within`` before."""
     log = workspace.table("faults_and_alarms", EVENTS, "event_time")
-    matches = faults_after_alarm(workspace)
-
-    def match(batch: DataFrame, label: str) -> None:
-        with cached(batch) as new:
-            nearby = new.unionByName(_logged_near(log, new, within)) if log.exists() else new
-            accumulate(matches, _match(nearby, within), {"last_alarm_time": F.max})
+    matches = _matches(workspace)
+
+    def match(messages: DataFrame, label: Batch) -> None:
+        with cached(_events(messages, limits)) as new:
+            if log.exists():
+                near = materialize(_logged_near(log, new, within))
+                found = _match(new.unionByName(near), within).subtract(_match(near, within))
+            else:
+                found = _match(new, within)
+            matches.append(found, label)
             log.append(new, label)
 
-    messages = decode(source.stream(workspace.spark)).select(*BUS_POSITION, *READINGS.names)
-    events = (
-        assess(messages.where(F.col("event_time").isNotNull()), limits)
+    messages = source.stream(workspace.spark, paced=True).select(*BUS_POSITION, "body")
+    return workspace.start_batches("faults_after_alarm", messages, match)
+
+
+def _events(messages: DataFrame, limits: DataFrame) -> DataFrame:
+    decoded = decode(spread(messages)).select(*BUS_POSITION, *READINGS.names)
+    return (
+        assess(decoded.where(F.col("event_time").isNotNull()), limits)
         .withColumn("is_fault", F.col("temperature").isNull())
         .where(F.col("is_fault") | is_alarm())
+        .select(*EVENTS.names)
     )
-    return workspace.start_batches("faults_after_alarm", events.select(*EVENTS.names), match)
 
 
 def _logged_near(log: Table, new: DataFrame, within: timedelta) -> DataFrame:
@@ -71,8 +87,7 @@ def _logged_near(log: Table, new: DataFrame, within: timedelta) -> DataFrame:
     own = period_start("event_time", within)
     around = F.array(shifted(own, -within), own, shifted(own, within))
     periods = new.select("device_id", F.explode(around).alias("period")).distinct()
-    reach = F.array(shifted("event_time", -within), "event_time", shifted("event_time", within))
-    logged = log.read(log.dates_of(new.select(F.explode(reach).alias("event_time"))))
+    logged = log.read_around(new, "event_time", within)
     keys = ["device_id", "period"]
     return lookup_join(logged.withColumn("period", own), periods, keys, "semi").drop("period")
 
@@ -94,4 +109,4 @@ def stream_fault_after_alarm(spark: SparkSession, folder: str) -> DataFrame:
     workspace = ScratchWorkspace(spark)
     limits = Registry.load(spark, folder).limits()
     finish(start_fault_matching(workspace, BusSource.retained(folder), limits))
-    return faults_after_alarm(workspace).read()
+    return faults_after_alarm(workspace)

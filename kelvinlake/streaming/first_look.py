@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from kelvinlake.plans.bronze import decode
 from kelvinlake.sources.bus import BusSource
+from kelvinlake.storage.table import Batch
 from kelvinlake.storage.workspace import ScratchWorkspace, Workspace
 from kelvinlake.streaming.control import finish
 
@@ -28,15 +29,13 @@ def start_live_view(
     """
     table = workspace.table(name, rows.schema.toNullable())
 
-    def store(batch: DataFrame, label: str) -> None:
+    def store(batch: DataFrame, label: Batch) -> None:
         if mode == "append":
             table.append(batch, label)
         else:
-            table.reclaim()
             table.replace(batch)
-        workspace.expose(name, table)
 
-    workspace.expose(name, table)
+    workspace.publish(table)
     return workspace.start_batches(name, rows, store, mode)
 
 

@@ -6,6 +6,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from kelvinlake.maintenance.dimensions import set_up_dimensions, stored_fleet
 from kelvinlake.maintenance.inventory import layer_totals
@@ -14,9 +15,9 @@ from kelvinlake.session import materialize
 from kelvinlake.sources.bus import BusSource, StartPosition
 from kelvinlake.sources.registry import Registry
 from kelvinlake.storage.workspace import ScratchWorkspace, Workspace
-from kelvinlake.streaming.alarms import current_report, start_alarm_report
+from kelvinlake.streaming.alarms import current_report, new_silver, start_alarm_report
 from kelvinlake.streaming.control import PATIENCE, await_first_batch, catch_up, finish, supervise
-from kelvinlake.streaming.enrich import start_enrich
+from kelvinlake.streaming.enrich import new_readings, start_enrich
 from kelvinlake.streaming.ingest import start_ingest
 
 
@@ -36,15 +37,18 @@ def run_flow(
     database: str,
     start: StartPosition = "earliest",
     live: Live | None = None,
+    patience: timedelta = PATIENCE,
 ) -> DataFrame:
     """Bring all layers in ``folder`` up to date, stop the streams and return the dashboard.
 
-    Without ``live``, each stream works off its backlog in turn, which suits a scheduled run.
+    Without ``live``, each stream works off its backlog in turn, which suits a scheduled run. A
+    stream fails if it makes no progress within ``patience``. ``registry`` fills the dimension
+    tables in the first run; after that, ``refresh_dimensions`` changes them.
     """
     with Workspace(spark, folder, database, live.every if live else None) as workspace:
-        start_flow(workspace, source, registry, start)
+        queries = start_flow(workspace, source, registry, start, patience)
         if live:
-            supervise(list(workspace.active_streams().values()), live.duration)
+            supervise(queries, live.duration)
     return current_report(workspace)
 
 
@@ -54,16 +58,20 @@ def start_flow(
     registry: Registry,
     start: StartPosition = "earliest",
     patience: timedelta = PATIENCE,
-) -> None:
+) -> list[StreamingQuery]:
     """Set up the database and start the three streams, each reading what the one before stored."""
-    wait = await_first_batch if workspace.every else finish
-    publish_ingested = partial(workspace.publish, "bronze", "error_queue")
-    publish_gold = partial(workspace.publish, "gold")
+
+    def waited(query: StreamingQuery) -> StreamingQuery:
+        (await_first_batch if workspace.every else finish)(query, patience)
+        return query
+
     set_up_dimensions(workspace, registry)
-    workspace.publish(*workspace.layers)
-    wait(start_ingest(workspace, source, start, publish_ingested), patience)
-    wait(start_enrich(workspace, workspace.bronze.stream(), stored_fleet(workspace)), patience)
-    wait(start_alarm_report(workspace, workspace.silver.stream(), publish_gold), patience)
+    workspace.publish(workspace.bronze, workspace.error_queue)
+    return [
+        waited(start_ingest(workspace, source, start)),
+        waited(start_enrich(workspace, new_readings(workspace), partial(stored_fleet, workspace))),
+        waited(start_alarm_report(workspace, new_silver(workspace))),
+    ]
 
 
 def bus_to_dashboard(spark: SparkSession, folder: str) -> DataFrame:
@@ -77,8 +85,8 @@ def bus_to_dashboard(spark: SparkSession, folder: str) -> DataFrame:
 def teardown_workspace(spark: SparkSession, folder: str) -> DataFrame:
     """Run the flow in a scratch workspace, tear it down, and report what went and what is left."""
     with ScratchWorkspace(spark, every=timedelta(milliseconds=100)) as workspace:
-        start_flow(workspace, BusSource.retained(folder), Registry.load(spark, folder))
-        for query in workspace.active_streams().values():
+        source, registry = BusSource.retained(folder), Registry.load(spark, folder)
+        for query in start_flow(workspace, source, registry):
             catch_up(query)
         running = len(workspace.active_streams())
         removed = materialize(layer_totals(workspace.layers))

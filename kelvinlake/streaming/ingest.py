@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from kelvinlake.functions.clock import MICROSECOND, latest_time
+from kelvinlake.operators.skew import lookup_join
 from kelvinlake.plans.bronze import (
     FROM_BUS,
     accepted,
@@ -17,9 +18,10 @@ from kelvinlake.plans.bronze import (
     rejected,
     with_wire_device_id,
 )
-from kelvinlake.schemas import READINGS, TIMESTAMP, schema
+from kelvinlake.schemas import LONG, READINGS, TIMESTAMP, schema
 from kelvinlake.sources.bus import BusSource, StartPosition
 from kelvinlake.storage.merge import cached
+from kelvinlake.storage.table import Batch, Table
 from kelvinlake.storage.workspace import ScratchWorkspace, Workspace
 from kelvinlake.streaming.control import finish
 
@@ -37,20 +39,35 @@ def start_ingest(
     A batch that is replayed after a crash completes whichever of its two appends is missing.
     """
 
-    def split(batch: DataFrame, label: str) -> None:
+    def split(batch: DataFrame, label: Batch) -> None:
         with cached(decode_to_split(batch, lacks_temperature())) as decoded:
             workspace.bronze.append(as_bronze(accepted(decoded), FROM_BUS), label)
             workspace.error_queue.append(rejected(decoded), label)
         after_batch()
 
-    return workspace.start_batches("bronze", _messages_from(workspace, source, start), split)
+    messages = _after_rebuild(workspace, _messages_from(workspace, source, start))
+    return workspace.start_batches("bronze", messages, split)
+
+
+def rebuilt_positions(workspace: Workspace) -> Table:
+    """The last message of each bus partition that a rebuild has stored; ingestion goes on there."""
+    return workspace.table("rebuilt_positions", schema(partition_id=LONG, rebuilt_through=LONG))
+
+
+def _after_rebuild(workspace: Workspace, messages: DataFrame) -> DataFrame:
+    positions = rebuilt_positions(workspace)
+    if not positions.exists():
+        return messages
+    marked = lookup_join(messages, positions.read(), ["partition_id"], "left")
+    is_new = F.isnull("rebuilt_through") | (F.col("sequence_number") > F.col("rebuilt_through"))
+    return marked.where(is_new).drop("rebuilt_through")
 
 
 def _messages_from(workspace: Workspace, source: BusSource, start: StartPosition) -> DataFrame:
     """The connector skips the backlog if it can; otherwise a filter in the scan does."""
     if positioned := source.seek(start):
-        return positioned.stream(workspace.spark)
-    messages = source.stream(workspace.spark)
+        return positioned.stream(workspace.spark, paced=True)
+    messages = source.stream(workspace.spark, paced=True)
     first_time = _first_enqueued_time(workspace, source, start)
     return messages.where(F.col("enqueued_time") >= first_time) if first_time else messages
 

@@ -16,7 +16,7 @@ from kelvinlake.plans.bronze import (
 from kelvinlake.schemas import INT, STRING, TIMESTAMP, schema
 from kelvinlake.session import file_stream
 from kelvinlake.storage.merge import cached
-from kelvinlake.storage.table import Table
+from kelvinlake.storage.table import Batch, Table
 from kelvinlake.storage.workspace import Workspace
 
 BAD_LINES = schema(source_file=STRING, payload=STRING, event_time=TIMESTAMP, device_id=INT)
@@ -37,13 +37,13 @@ def start_landing_ingest(workspace: Workspace, landing: str) -> StreamingQuery:
     instead spread a line that holds an array over several rows.
     """
     lines = (
-        file_stream(workspace.spark)
+        file_stream(workspace.spark, paced=True)
         .option("maxFileAge", _ANY_AGE)
         .text(landing, recursiveFileLookup=True)
         .select(F.col("value").alias("body"), F.col("_metadata.file_path").alias("source_file"))
     )
 
-    def split(batch: DataFrame, label: str) -> None:
+    def split(batch: DataFrame, label: Batch) -> None:
         with cached(decode_to_split(batch, lacks_temperature())) as decoded:
             workspace.bronze.append(as_bronze(accepted(decoded), FROM_FILE), label)
             bad_lines(workspace).append(rejected(decoded), label)

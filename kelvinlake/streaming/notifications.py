@@ -12,7 +12,7 @@ from kelvinlake.operators.throttle import throttle
 from kelvinlake.plans.silver import assessed_stream, timed_alarms
 from kelvinlake.schemas import DOUBLE, LONG, TIMESTAMP, schema
 from kelvinlake.storage.merge import cached
-from kelvinlake.storage.table import Table, partition_of
+from kelvinlake.storage.table import Batch, Table, partition_of
 from kelvinlake.storage.workspace import ScratchWorkspace, Workspace
 from kelvinlake.streaming.control import finish
 
@@ -20,7 +20,7 @@ NOTIFICATIONS = schema(device_id=LONG, notified_at=TIMESTAMP, l_id=LONG, tempera
 
 
 def notifications(workspace: Workspace) -> Table:
-    """The outbox of notifications; a sender follows it with ``stream()``."""
+    """The outbox of notifications; a sender reads it with ``Workspace.follow``."""
     return workspace.table("notifications", NOTIFICATIONS, "notified_at")
 
 
@@ -35,7 +35,7 @@ def start_notifications(
     """
     outbox = notifications(workspace)
 
-    def notify(batch: DataFrame, label: str) -> None:
+    def notify(batch: DataFrame, label: Batch) -> None:
         instants = batch.groupBy("device_id", "notified_at").agg(
             F.max_by("l_id", "temperature").alias("l_id"),
             F.max("temperature").alias("temperature"),
@@ -49,13 +49,15 @@ def start_notifications(
 
 
 def _after_last_pause(alarms: DataFrame, outbox: Table, pause: timedelta) -> DataFrame:
-    """The alarms that no earlier batch's notification silences. Older dates are not read."""
+    """The alarms that no earlier batch's notification silences. Older ones are not read."""
     if not outbox.exists():
         return alarms
-    oldest = alarms.agg(partition_of(shifted(F.min("notified_at"), -pause))).first()[0]
-    recent = [date for date in outbox.dates() if date >= oldest]
+    oldest = shifted(F.min("notified_at"), -pause)
+    since, first_date = alarms.agg(F.unix_micros(oldest), partition_of(oldest)).first()
+    recent = outbox.read([date for date in outbox.dates() if date >= first_date])
+    recent = recent.where(F.col("notified_at") >= F.timestamp_micros(F.lit(since).cast("long")))
     quiet_until = shifted(F.max("notified_at"), pause).alias("quiet_until")
-    pauses = outbox.read(recent).groupBy("device_id").agg(quiet_until)
+    pauses = recent.groupBy("device_id").agg(quiet_until)
     return (
         lookup_join(alarms, pauses, ["device_id"], "left")
         .where(F.col("quiet_until").isNull() | (F.col("notified_at") >= F.col("quiet_until")))
@@ -66,5 +68,5 @@ def _after_last_pause(alarms: DataFrame, outbox: Table, pause: timedelta) -> Dat
 def stream_alarm_notifications(spark: SparkSession, folder: str) -> DataFrame:
     """The notifications that the history gives, at most one per device in 30 minutes."""
     workspace = ScratchWorkspace(spark)
-    finish(start_notifications(workspace, assessed_stream(spark, folder, whole_backlog=True)))
+    finish(start_notifications(workspace, assessed_stream(spark, folder)))
     return notifications(workspace).read()

@@ -13,7 +13,7 @@ from kelvinlake.sources.bus import BusSource
 from kelvinlake.sources.registry import Registry
 from kelvinlake.storage.workspace import ScratchWorkspace, Workspace
 from kelvinlake.streaming.control import finish
-from kelvinlake.streaming.enrich import start_enrich
+from kelvinlake.streaming.enrich import new_readings, start_enrich
 from kelvinlake.streaming.ingest import start_ingest, stored_messages
 
 
@@ -54,7 +54,7 @@ def stored_rows_by_device(workspace: Workspace) -> DataFrame:
 def restart_after_stop(spark: SparkSession, folder: str) -> DataFrame:
     """The stored row counts after the drill, which equal those of an undisturbed run."""
     workspace = ScratchWorkspace(spark)
-    fleet = Registry.load(spark, folder).fleet()
+    fleet = Registry.load(spark, folder).fleet
     crash_and_resume(partial(start_ingest, workspace, BusSource.retained(folder)))
-    crash_and_resume(partial(start_enrich, workspace, workspace.bronze.stream(), fleet))
+    crash_and_resume(partial(start_enrich, workspace, new_readings(workspace), fleet))
     return with_wire_device_id(stored_rows_by_device(workspace))

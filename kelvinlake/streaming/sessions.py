@@ -1,22 +1,20 @@
 """Episodes of alarms that end when a device has been quiet for a while.
 
 Spark's session window sorts all alarms of a device in one task and either hides open sessions or
-keeps closed ones for ever. Here alarms are first reduced to one row per quiet period's length,
-and the sessions are stored per date, so that a batch reopens only the dates that it touches.
+keeps closed ones for ever. Here each batch appends one short span per device and quiet period's
+length. Reading joins the spans, of which a device has at most 48 a day by then.
 """
 
-from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from kelvinlake.functions.clock import micros, micros_between, period_number, utc_date
+from kelvinlake.functions.clock import micros, micros_between, period_number
 from kelvinlake.plans.silver import assessed_stream, timed_alarms
 from kelvinlake.schemas import LONG, TIMESTAMP, schema
-from kelvinlake.storage.merge import merge
-from kelvinlake.storage.table import Table
+from kelvinlake.storage.table import Batch, Table
 from kelvinlake.storage.workspace import ScratchWorkspace, Workspace
 from kelvinlake.streaming.control import finish
 
@@ -26,54 +24,40 @@ SESSIONS = schema(
 )
 
 
-def _daily_sessions(workspace: Workspace) -> Table:
-    return workspace.table("daily_sessions", SESSIONS, "first_alarm")
+def _spans(workspace: Workspace) -> Table:
+    return workspace.table("alarm_spans", SESSIONS, "first_alarm")
 
 
 def start_sessions(
     workspace: Workspace, silver: DataFrame, quiet: timedelta = QUIET_PERIOD
 ) -> StreamingQuery:
     """Extend, bridge or add stored sessions with each batch, in whatever order alarms arrive."""
-    table = _daily_sessions(workspace)
+    table = _spans(workspace)
 
-    def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
-        spans = stored.unionByName(new).withColumn("date", utc_date("first_alarm"))
-        return _join_spans(spans, ["device_id", "date"], quiet)
+    def add(batch: DataFrame, label: Batch) -> None:
+        table.append(_by_period(batch, quiet), label)
 
-    def add(batch: DataFrame, label: str) -> None:
-        merge(table, _short_spans(batch, quiet), combine, label)
-
-    alarms = timed_alarms(silver).select("device_id", "event_time", "temp_high_alert")
-    return workspace.start_batches("sessions", alarms, add)
+    time, high = F.col("event_time"), F.col("temp_high_alert").eqNullSafe(True).cast("long")
+    alarms = timed_alarms(silver).select("device_id", time, time, F.lit(1), high)
+    return workspace.start_batches("sessions", alarms.toDF(*SESSIONS.names), add)
 
 
 def alarm_sessions(workspace: Workspace, quiet: timedelta = QUIET_PERIOD) -> DataFrame:
-    """All sessions so far, open ones included, joined across midnight."""
-    return _join_spans(_daily_sessions(workspace).read(), ["device_id"], quiet)
+    """All sessions so far, open ones included: the spans that lie at most ``quiet`` apart."""
+    in_order = Window.partitionBy("device_id").orderBy("first_alarm")
+    opens = micros_between(F.lag("last_alarm").over(in_order), "first_alarm") > micros(quiet)
+    spans = _by_period(_spans(workspace).read(), quiet).withColumn("opens", opens)
+    return _joined(spans.withColumn("session", F.count_if("opens").over(in_order)), "session")
 
 
-def _short_spans(alarms: DataFrame, quiet: timedelta) -> DataFrame:
+def _by_period(spans: DataFrame, quiet: timedelta) -> DataFrame:
     """Alarms within one period as long as ``quiet`` are sure to share a session."""
-    return (
-        alarms.groupBy("device_id", utc_date("event_time"), period_number("event_time", quiet))
-        .agg(
-            F.min("event_time").alias("first_alarm"),
-            F.max("event_time").alias("last_alarm"),
-            F.count("*").alias("n_alarms"),
-            F.count_if("temp_high_alert").alias("n_high"),
-        )
-        .select(*SESSIONS.names)
-    )
+    return _joined(spans, period_number("first_alarm", quiet))
 
 
-def _join_spans(spans: DataFrame, keys: Sequence[str], quiet: timedelta) -> DataFrame:
-    """Merge spans that overlap or lie at most ``quiet`` apart."""
-    in_order = Window.partitionBy(*keys).orderBy("first_alarm")
-    reached = F.max("last_alarm").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+def _joined(spans: DataFrame, group: Column | str) -> DataFrame:
     return (
-        spans.withColumn("opens", micros_between(reached, "first_alarm") > micros(quiet))
-        .withColumn("session", F.count_if("opens").over(in_order))
-        .groupBy(*keys, "session")
+        spans.groupBy("device_id", group)
         .agg(
             F.min("first_alarm").alias("first_alarm"),
             F.max("last_alarm").alias("last_alarm"),
@@ -87,5 +71,5 @@ def _join_spans(spans: DataFrame, keys: Sequence[str], quiet: timedelta) -> Data
 def stream_alarm_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """The history's alarm episodes, each ending after 30 quiet minutes."""
     workspace = ScratchWorkspace(spark)
-    finish(start_sessions(workspace, assessed_stream(spark, folder)))
+    finish(start_sessions(workspace, assessed_stream(spark, folder, paced=True)))
     return alarm_sessions(workspace)

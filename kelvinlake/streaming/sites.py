@@ -10,92 +10,75 @@ from kelvinlake.functions.clock import HOUR, interval, period_start
 from kelvinlake.functions.temperature import is_finite
 from kelvinlake.plans.silver import assessed_stream, is_alarm
 from kelvinlake.schemas import DOUBLE, LONG, TIMESTAMP, schema
-from kelvinlake.storage.merge import accumulate
-from kelvinlake.storage.table import Table
+from kelvinlake.storage.table import Batch, Table
 from kelvinlake.storage.workspace import ScratchWorkspace, Workspace
 from kelvinlake.streaming.control import finish
 
-SITE_WINDOWS = schema(
+SLIDE = timedelta(minutes=15)
+SITE_STEPS = schema(
     l_id=LONG,
-    window_start=TIMESTAMP,
-    window_end=TIMESTAMP,
+    step=TIMESTAMP,
     n_readings=LONG,
     n_alarms=LONG,
     n_finite=LONG,
     temp_sum=DOUBLE,
     max_temp=DOUBLE,
 )
-_MEASURES = {
-    "n_readings": F.sum,
-    "n_alarms": F.sum,
-    "n_finite": F.sum,
-    "temp_sum": F.sum,
-    "max_temp": F.max,
-}
 
 
-def _site_windows(workspace: Workspace) -> Table:
-    return workspace.table("site_windows", SITE_WINDOWS, "window_start")
-
-
-def window_totals(silver: DataFrame, length: timedelta, slide: timedelta) -> DataFrame:
-    """Mergeable totals per location and sliding window; ``slide`` has to divide ``length``.
-
-    Readings are summed per slide first, so it is these sums that fall into several windows.
-    """
-    if length % slide:
-        raise ValueError(f"a window of {length} cannot move in steps of {slide}")
-    finite = F.when(is_finite(), F.col("temperature"))
-    steps = silver.groupBy("l_id", period_start("event_time", slide).alias("step")).agg(
-        F.count("*").alias("n_readings"),
-        F.count_if(is_alarm()).alias("n_alarms"),
-        F.count(finite).alias("n_finite"),
-        F.sum(finite).alias("temp_sum"),
-        F.max(finite).alias("max_temp"),
-    )
-    return (
-        steps.groupBy("l_id", F.window("step", interval(length), interval(slide)))
-        .agg(*(aggregate(name).alias(name) for name, aggregate in _MEASURES.items()))
-        .withColumns({"window_start": F.col("window.start"), "window_end": F.col("window.end")})
-        .drop("window")
-    )
+def _site_steps(workspace: Workspace) -> Table:
+    return workspace.table("site_steps", SITE_STEPS, "step")
 
 
 def start_site_stats(
-    workspace: Workspace,
-    silver: DataFrame,
-    length: timedelta = HOUR,
-    slide: timedelta = timedelta(minutes=15),
+    workspace: Workspace, silver: DataFrame, slide: timedelta = SLIDE
 ) -> StreamingQuery:
-    """Add each batch to the stored window totals, however late its readings are."""
-    table = _site_windows(workspace)
-
-    def add(batch: DataFrame, label: str) -> None:
-        accumulate(table, window_totals(batch, length, slide), _MEASURES, label)
+    """Append each batch's totals per location and ``slide``, however late its readings are."""
+    table, finite = _site_steps(workspace), F.when(is_finite(), F.col("temperature"))
+
+    def add(batch: DataFrame, label: Batch) -> None:
+        totals = batch.groupBy("l_id", period_start("event_time", slide).alias("step")).agg(
+            F.count("*").alias("n_readings"),
+            F.count_if(is_alarm()).alias("n_alarms"),
+            F.count(finite).alias("n_finite"),
+            F.sum(finite).alias("temp_sum"),
+            F.max(finite).alias("max_temp"),
+        )
+        table.append(totals, label)
 
     needed = ("l_id", "event_time", "temperature", "temp_high_alert", "temp_low_alert")
-    return workspace.start_batches("site_windows", silver.select(*needed), add)
+    timed = silver.select(*needed).dropna(subset="event_time")
+    return workspace.start_batches("site_steps", timed, add)
+
 
+def site_stats(
+    workspace: Workspace, length: timedelta = HOUR, slide: timedelta = SLIDE
+) -> DataFrame:
+    """Readings, alarms and the mean and greatest finite temperature per location and window.
 
-def site_stats(workspace: Workspace) -> DataFrame:
-    """Readings, alarms and the mean and greatest finite temperature per location and window."""
+    It is the stored totals that fall into several windows, so ``slide`` has to divide ``length``.
+    """
+    if length % slide:
+        raise ValueError(f"a window of {length} cannot move in steps of {slide}")
+    window = F.window("step", interval(length), interval(slide))
     return (
-        _site_windows(workspace)
+        _site_steps(workspace)
         .read()
-        .select(
-            "l_id",
-            "window_start",
-            "window_end",
-            "n_readings",
-            "n_alarms",
-            F.try_divide("temp_sum", "n_finite").alias("mean_temp"),
-            "max_temp",
+        .groupBy("l_id", window)
+        .agg(
+            F.col("window.start").alias("window_start"),
+            F.col("window.end").alias("window_end"),
+            F.sum("n_readings").alias("n_readings"),
+            F.sum("n_alarms").alias("n_alarms"),
+            F.try_divide(F.sum("temp_sum"), F.sum("n_finite")).alias("mean_temp"),
+            F.max("max_temp").alias("max_temp"),
         )
+        .drop("window")
     )
 
 
 def stream_site_sliding_stats(spark: SparkSession, folder: str) -> DataFrame:
     """The sliding statistics of every location over the history."""
     workspace = ScratchWorkspace(spark)
-    finish(start_site_stats(workspace, assessed_stream(spark, folder)))
+    finish(start_site_stats(workspace, assessed_stream(spark, folder, paced=True)))
     return site_stats(workspace)

@@ -34,13 +34,20 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def small_fleet():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+def data_folder():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")
-def medium_fleet():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+def small_fleet(data_folder):
+    return os.path.join(data_folder, "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def medium_fleet(data_folder):
+    return os.path.join(data_folder, "sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -86,6 +93,12 @@ def either_way(request):
         request.getfixturevalue("strained")
 
 
+@pytest.fixture
+def new_run(monkeypatch):
+    """Make the library forget which files it has made, as a restart of the application would."""
+    return lambda: monkeypatch.setattr("kelvinlake.storage.files._made", set())
+
+
 @pytest.fixture
 def workspace(spark):
     with ScratchWorkspace(spark) as scratch:

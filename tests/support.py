@@ -107,6 +107,19 @@ def records(rows: DataFrame | pa.Table) -> list[SimpleNamespace]:
     return [SimpleNamespace(**row) for row in table.to_pylist()]
 
 
+def local(path: str) -> Path:
+    """A path of the library's, which has a scheme, on this machine."""
+    return Path(path.removeprefix("file:"))
+
+
+def executed_plan(rows: DataFrame) -> str:
+    """The plan that ran in the end, with the exchanges that it reused."""
+    rows.collect()
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue().split("== Initial Plan ==")[0]
+
+
 def plan_of(rows: DataFrame) -> str:
     """The physical plan as text."""
     with redirect_stdout(StringIO()) as printed:

@@ -28,8 +28,10 @@ def test_every_job_runs_on_empty_tables_also_side_by_side(spark, empty_fleet):
     with ThreadPoolExecutor(4) as pool:
         sizes = pool.map(lambda job: len(job(spark, empty_fleet).collect()), JOBS.values())
     assert {name: size for name, size in zip(JOBS, sizes) if size} == {
+        "bronze_maintenance_cycle": 12,
         "describe_silver_table": 14,
         "layer_file_inventory": 2,
+        "stream_auto_compaction": 3,
         "teardown_workspace": 4,
         "watermark_loss_by_delay": 6,
     }
@@ -62,5 +64,6 @@ def test_sequence_numbers_may_use_all_64_bits(spark):
 def test_the_first_and_last_day_of_the_calendar_can_be_replayed_and_stored(spark, workspace):
     rows = [(time.replace(tzinfo=UTC), 1, 1.0) for time in (datetime.min, at(), datetime.max)]
     inbox = workspace.table("inbox", READINGS, "event_time")
-    list(deliver(frame(spark, READINGS, rows), "event_time", inbox, deliveries=2))
+    for stretch, _ in deliver(frame(spark, READINGS, rows), "event_time", deliveries=2):
+        inbox.append(stretch)
     assert tuples(inbox.read()) == rows

@@ -1,25 +1,45 @@
 """The whole flow, the control of its streams, and the command line."""
 
 import time
+from dataclasses import replace
 from datetime import timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from kelvinlake.cli import main
 from kelvinlake.jobs import JOBS
-from kelvinlake.storage.workspace import LAYERS, ScratchWorkspace
+from kelvinlake.maintenance.backfill import merge_replay
+from kelvinlake.maintenance.dimensions import refresh_dimensions
+from kelvinlake.maintenance.rebuild import rebuild
+from kelvinlake.plain_sql import with_layers
+from kelvinlake.plans.bronze import decode
+from kelvinlake.schemas import BRONZE, DEVICES
+from kelvinlake.storage.compaction import AutoCompaction
+from kelvinlake.storage.workspace import LAYERS, ScratchWorkspace, Workspace
 from kelvinlake.streaming.alarms import current_report
 from kelvinlake.streaming.control import await_first_batch, catch_up, finish, supervise
+from kelvinlake.streaming.enrich import new_readings, start_enrich
 from kelvinlake.streaming.flow import run_flow, start_flow, teardown_workspace
-from tests.support import at, body, records, tuples
+from kelvinlake.streaming.ingest import start_ingest
+from kelvinlake.streaming.tidy import stream_auto_compaction
+from tests.support import at, body, duckdb_result, frame, messages, records, tuples
 
 MOMENT = timedelta(milliseconds=100)
 REPORT = ("sensor_no", "interval_beginning", "no_of_alarms")
 
 
 def layer_sizes(spark, database: str) -> list[int]:
-    return [spark.table(f"{database}.{layer}").count() for layer in LAYERS]
+    names = ("bronze", "error_queue", "silver", "alarm_counts")
+    return [spark.table(f"{database}.{name}").count() for name in names]
+
+
+def widened(spark, registry):
+    """The registry with a new device 4, and with 30 degrees as the upper limit."""
+    devices = registry.devices.union(frame(spark, DEVICES, [(4, 1, 1)]))
+    types = registry.sensor_types.withColumn("max_accept_temp", F.lit(30.0))
+    return replace(registry, devices=devices, sensor_types=types)
 
 
 def test_scheduled_runs_start_empty_and_resume(spark, workspace, bus, registry):
@@ -41,9 +61,9 @@ def test_scheduled_runs_start_empty_and_resume(spark, workspace, bus, registry):
 def test_live_streams_pass_messages_on_until_they_are_torn_down(spark, bus, registry):
     with ScratchWorkspace(spark, MOMENT) as workspace, ScratchWorkspace(spark, MOMENT) as other:
         bystander = other.start("idle", bus.stream().writeStream.format("noop"))
-        start_flow(workspace, bus.source, registry)
+        queries = start_flow(workspace, bus.source, registry)
         bus.send(body(at(9), 1, 25.0))
-        for query in workspace.active_streams().values():
+        for query in queries:
             catch_up(query)
         assert tuples(current_report(workspace), *REPORT) == [(1, at(9), 1)]
         workspace.teardown()
@@ -74,6 +94,94 @@ def test_no_wait_is_endless(workspace, bus, wait):
         wait(query, MOMENT)
 
 
+@pytest.mark.parametrize("wait", [finish, catch_up])
+def test_a_stream_that_makes_progress_is_never_timed_out(spark, workspace, bus, wait):
+    def keep_busy(*_):
+        until = time.monotonic() + 3.5
+        while time.monotonic() < until:
+            spark.range(1).collect()
+
+    bus.send(b"")
+    query = workspace.start_batches("busy", bus.stream(), keep_busy)
+    wait(query, timedelta(seconds=1.5))
+    assert query.exception() is None
+
+
+def test_a_refreshed_registry_takes_effect_in_the_next_run(spark, workspace, bus, registry):
+    def run(hour: int) -> list[tuple]:
+        bus.send(body(at(hour), 1, 25.0), body(at(hour), 4, 35.0))
+        report = run_flow(spark, bus.source, registry, workspace.folder, workspace.database)
+        return tuples(report, *REPORT)
+
+    assert run(1) == [(1, at(1), 1)]
+    refresh_dimensions(workspace, widened(spark, registry))
+    assert run(2) == [(1, at(1), 1), (4, at(2), 1)]
+
+
+@pytest.mark.parametrize("before", ["never ran", "is behind", "crashed"])
+def test_a_flow_after_a_rebuild_doubles_nothing(spark, workspace, bus, registry, before):
+    bus.send(body(at(1), 1, 35.0))
+    if before == "is behind":
+        start_flow(workspace, bus.source, registry)
+    if before == "crashed":
+        finish(start_ingest(workspace, bus.source))
+        with pytest.raises(StreamingQueryException):
+            finish(start_enrich(workspace, new_readings(workspace), lambda: 1 / 0))
+    bus.send(body(at(2), 1, 35.0))
+    rebuild(workspace, bus.source.read(spark), widened(spark, registry))
+    bus.send(body(at(3), 1, 25.0), body(at(4), 1, 35.0))
+    start_flow(workspace, bus.source, registry)
+    assert tuples(current_report(workspace), *REPORT) == [(1, at(hour), 1) for hour in (1, 2, 4)]
+    assert layer_sizes(spark, workspace.database) == [4, 0, 4, 3]
+
+
+def test_a_running_flow_gets_backfilled_readings_once(spark, bus, registry):
+    with ScratchWorkspace(spark, MOMENT) as workspace:
+        bus.send(body(at(1), 1, 25.0))
+        queries = start_flow(workspace, bus.source, registry)
+        replay = decode(messages(spark, body(at(1), 1, 25.0), body(at(2), 1, 25.0)))
+        for _ in range(2):
+            merge_replay(workspace.bronze, workspace.table("keyless", BRONZE), replay)
+            for query in queries:
+                catch_up(query)
+        with pytest.raises(RuntimeError, match="stop these streams"):
+            rebuild(workspace, bus.source.read(spark), registry)
+    assert tuples(current_report(workspace), *REPORT) == [(1, at(1), 1), (1, at(2), 1)]
+
+
+def test_ending_a_named_workspace_spares_what_is_not_its_own(spark, bus, registry, tmp_path, new_run):
+    def opened() -> Workspace:
+        return Workspace(spark, str(tmp_path), "named_plant", MOMENT)
+
+    earlier = opened().table("earlier", BRONZE)
+    earlier.make_folder()
+    new_run()
+    bus.send(body(at(1), 1, 25.0))
+    start_flow(opened(), bus.source, registry)
+    spark.range(3).write.saveAsTable("named_plant.mine")
+    assert opened().teardown() == opened().teardown() == [earlier.path]
+    assert not spark.streams.active and not list(tmp_path.glob("checkpoints/*"))
+    assert not spark.catalog.tableExists("named_plant.bronze")
+    assert (spark.table("named_plant.mine").count(), bus.source.read(spark).count()) == (3, 1)
+    spark.sql("DROP TABLE named_plant.mine")
+    opened().teardown()
+    assert not spark.catalog.databaseExists("named_plant")
+
+
+def test_streams_keep_their_small_files_down_and_every_row(spark, awkward_fleet):
+    expected = """
+        SELECT 'silver', count(*), count(DISTINCT device_id) FROM bus_silver
+        UNION ALL
+        SELECT if(temperature IS NULL, 'error_queue', 'bronze'), count(*), count(DISTINCT device_id)
+        FROM decoded GROUP BY ALL
+    """
+    found = stream_auto_compaction(spark, awkward_fleet, 7, AutoCompaction(max_small_files=3))
+    counts = tuples(duckdb_result(awkward_fleet, with_layers(expected)))
+    assert tuples(found, "layer", "n_rows", "n_devices") == counts
+    for layer in records(found):
+        assert layer.rows_on_disk == layer.n_rows and layer.n_files <= layer.peak_small_files == 3
+
+
 def test_supervision_raises_the_failure_of_a_stream(workspace, bus):
     bus.send(b"")
     query = workspace.start_batches("broken", bus.stream(), lambda *_: 1 / 0)
@@ -111,3 +219,6 @@ def test_the_flow_goes_on_after_every_kind_of_upkeep(spark, workspace, two_sites
     capsys.readouterr()
     main(["files", "error_queue", *place])
     assert capsys.readouterr().out.count(".parquet") == 1
+    assert sizes_after("refresh", "--tables", two_sites) == [3, 1, 3, 3]
+    main(["end", *place])
+    assert not spark.catalog.databaseExists(workspace.database)

@@ -3,11 +3,15 @@
 import math
 import re
 
+import pytest
+
+from kelvinlake.jobs import JOBS
 from kelvinlake.plans.gold import alarm_counts, dashboard
 from kelvinlake.plans.silver import assess, assessed_history, enrich
 from kelvinlake.schemas import READINGS, SILVER
+from kelvinlake.session import BROADCAST_BYTES
 from kelvinlake.timeseries.defects import temperature_jumps
-from tests.support import INF, NAN, at, frame, plan_of, tuples
+from tests.support import INF, NAN, at, executed_plan, frame, plan_of, tuples, write_tables
 
 FLAGS = ("device_id", "temp_high_alert", "temp_low_alert")
 
@@ -61,7 +65,25 @@ def test_alarm_counts_shuffle_once_and_read_no_text(spark, small_fleet):
 
 
 def test_a_fleet_beyond_the_size_bound_is_not_broadcast(spark, small_fleet, strained):
-    assert "Broadcast" not in plan_of(alarm_counts(assessed_history(spark, small_fleet)))
+    plan = plan_of(alarm_counts(assessed_history(spark, small_fleet)))
+    broadcast = re.findall(r"\) BroadcastExchange\nInput \[\d+\]: (.*)", plan)
+    assert {re.sub(r"#\w+", "", columns) for columns in broadcast} == {"[device_id, _rows]"}
+
+
+@pytest.mark.parametrize(
+    ("job", "shuffles"), [("rolling_outliers", 3), ("temperature_excursions", 6)]
+)
+def test_a_crowded_key_costs_no_second_scan(spark, strained, configure, tmp_path, job, shuffles):
+    configure(BROADCAST_BYTES, 200)  # Room for the few crowded periods, but not for the fleet.
+    folder = write_tables(
+        tmp_path,
+        readings=[(at(0, minute), 1, minute % 7 + 99.0 * (minute == 90)) for minute in range(600)],
+        devices=[(device, 1, 1) for device in range(50)],
+        sensor_types=[(1, "probe", "Acme", 1.0, 5.0)],
+    )
+    plan = executed_plan(JOBS[job](spark, folder))
+    assert plan.count("FileScan parquet [event_time") == 1
+    assert len(re.findall(r"- Exchange hashpartitioning", plan)) <= shuffles
 
 
 def test_stitching_slices_together_reuses_the_shuffle_of_the_readings(spark, small_fleet):

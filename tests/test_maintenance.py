@@ -10,12 +10,7 @@ from pyspark.sql import functions as F
 
 from kelvinlake.maintenance.backfill import merge_replay
 from kelvinlake.maintenance.catch_up import catch_up
-from kelvinlake.maintenance.compaction import (
-    RowsDifferError,
-    compact,
-    compact_bronze_table,
-    require_same_rows,
-)
+from kelvinlake.maintenance.compaction import compact_bronze_table
 from kelvinlake.maintenance.dimensions import set_up_dimensions, stored_fleet
 from kelvinlake.maintenance.inventory import (
     describe_silver_table,
@@ -27,10 +22,12 @@ from kelvinlake.maintenance.registry import apply_changes, current_devices, stor
 from kelvinlake.maintenance.repair import replay_errors
 from kelvinlake.maintenance.restate import restate_silver
 from kelvinlake.maintenance.retention import purge
+from kelvinlake.maintenance.retraction import retract, retracted_readings
 from kelvinlake.maintenance.rollup import roll_up
 from kelvinlake.plans.bronze import FROM_HISTORY, as_bronze, decode, rejected
 from kelvinlake.quality.validation import validate
-from kelvinlake.schemas import DEVICE_CHANGES, READINGS, SILVER
+from kelvinlake.schemas import DEVICE_CHANGES, INSPECTIONS, READINGS, SILVER
+from kelvinlake.storage.compaction import RowsDifferError, compact, require_same_rows
 from kelvinlake.storage.files import Files
 from tests.support import (
     NAN,
@@ -130,7 +127,13 @@ def test_a_compacted_history_has_all_its_rows_in_fewer_files(spark, awkward_flee
     found = tuples(compact_bronze_table(spark, awkward_fleet))
     assert [row[:3] for row in found] == tuples(duckdb_result(awkward_fleet, dates))
     ((before, after),) = {row[3:] for row in found}
-    assert len(found) == after < before
+    assert 1 == after < before
+
+
+def test_small_dates_share_a_compacted_file(spark, tmp_path):
+    folder = write_tables(tmp_path, readings=[(at(hour), 1, 1.0) for hour in range(40 * 24)])
+    found = tuples(compact_bronze_table(spark, folder), "n_rows", "files_before", "files_after")
+    assert found == [(24, 32, 1)] * 40
 
 
 @pytest.mark.parametrize("changed", [[(1, None)], [(1, None), (None, 1)], [(1, None), (2, None)]])
@@ -144,9 +147,9 @@ def test_a_purge_keeps_the_cutoff_and_undated_rows_and_can_be_repeated(workspace
     expired = [(at(1), 1, 1.0), (at(30, seconds=-0.000001), 1, 1.0)]
     kept = [(at(30), 1, 1.0), (at(50), 1, 1.0), (None, 1, 1.0)]
     store(workspace, *expired, *kept)
-    assert tuples(purge(workspace.bronze, at(30)), *READINGS.names) == expired
-    assert purge(workspace.bronze, at(30)).isEmpty()
-    assert bronze_rows(workspace) == kept
+    for _ in range(2):
+        purge(workspace.bronze, at(30))
+        assert bronze_rows(workspace) == kept
 
 
 def test_a_merge_that_is_broken_off_or_repeated_doubles_nothing(spark, workspace, broken_off):
@@ -181,15 +184,29 @@ def test_a_rebuild_replaces_all_layers_or_none(spark, workspace, registry):
 
     store(workspace, *[(at(99), 2, 1.0)] * 5)
     retained = messages(spark, body(at(1), 1, 25.0), body(at(1), 9, 25.0), b"")
-    unreadable = F.when(F.col("device_id") == 1, F.raise_error("no registry")).cast("double")
+    unreadable = F.when(F.col("l_id") == 1, F.raise_error("no registry")).cast("double")
+    broken = replace(registry, locations=registry.locations.withColumn("latitude", unreadable))
     with pytest.raises(Exception, match="no registry"):
-        rebuild(workspace, retained, registry.fleet().withColumn("latitude", unreadable))
+        rebuild(workspace, retained, broken)
     assert sizes() == [5, 0, 0, 0]
     for _ in range(2):
-        rebuild(workspace, retained, registry.fleet())
+        rebuild(workspace, retained, registry)
         assert sizes() == [2, 1, 1, 1]
 
 
+@pytest.mark.parametrize("failing", ["silver", "gold", "bronze"])
+def test_a_retraction_that_is_broken_off_is_completed(spark, workspace, registry, broken_off, failing):
+    readings = [(at(1), 1, 25.0), (at(1), 1, 25.0), (at(1), 2, 25.0)]
+    rebuild(workspace, messages(spark, *(body(*reading) for reading in readings)), registry)
+    findings = frame(spark, INSPECTIONS, [(1, 1, at(30), True)])
+    broken_off(workspace.layers[failing], retract, workspace, findings)
+    for _ in range(2):
+        retract(workspace, findings)
+    assert tuples(retracted_readings(workspace).read(), *READINGS.names) == readings[:2]
+    for layer in (workspace.bronze, workspace.silver, workspace.gold):
+        assert tuples(layer.read(), "device_id") == [(2,)]
+
+
 def test_catching_up_counts_a_message_once_when_runs_overlap(spark, workspace, registry):
     history = frame(spark, READINGS, [(at(1), 1, 25.0), (at(2), 1, 15.0)])
     times = [at(1), at(2), at(1, 1), at(30)]

@@ -1,6 +1,7 @@
 """Learned and statistical models: on held-out data, against NumPy, and on planted patterns."""
 
 import math
+from datetime import timedelta
 from random import Random
 
 import numpy as np
@@ -16,12 +17,20 @@ from kelvinlake.learning.faults import (
 )
 from kelvinlake.learning.forecast import backtest, temperature_forecast
 from kelvinlake.learning.profiles import cluster_profiles, device_profile_clusters
+from kelvinlake.learning.warning import (
+    current_risks,
+    start_warnings,
+    stream_alarm_early_warning,
+    train_warning,
+)
 from kelvinlake.plain_sql import with_layers
+from kelvinlake.plans.silver import assess
 from kelvinlake.schemas import DEVICES, INSPECTIONS, READINGS
 from kelvinlake.sources.dataset import read_table
+from kelvinlake.streaming.control import finish
 from kelvinlake.timeseries.agreement import site_agreement
 from kelvinlake.timeseries.shifts import level_segments, temperature_change_points
-from tests.support import NAN, assert_same_rows, at, duckdb_result, frame, records, tuples
+from tests.support import NAN, assert_same_rows, at, body, duckdb_result, frame, records, tuples
 
 FINDINGS = "device_id long, found_faulty boolean"
 PLACES = "device_id long, st_id long, l_id long"
@@ -68,6 +77,61 @@ def test_only_lasting_shifts_split_a_series(spark):
     ]
 
 
+def test_a_steady_ramp_is_no_shift_but_a_step_within_one_is(spark):
+    shapes = {1: lambda hour: 0.2 * hour, 2: lambda hour: 0.2 * hour + 8 * (hour >= 50)}
+    segments = level_segments(hourly(spark, shapes))
+    assert tuples(segments, "device_id", "segment_start") == [(1, at(0)), (2, at(0)), (2, at(50))]
+
+
+def test_no_segment_bridges_a_long_outage_or_a_clock_reset(spark):
+    values = hourly(spark, {1: lambda hour: 9 * (hour >= 50), 2: rhythm, 3: rhythm})
+    hour, reset = F.col("hour_start"), timedelta(days=-9193)
+    down = F.when(F.col("device_id") == 1, at(59)).when(F.col("device_id") == 2, at(44))
+    values = values.where(~hour.between(at(40), down).eqNullSafe(True)).withColumn(
+        "hour_start", F.when((F.col("device_id") == 3) & (hour < at(30)), hour + reset).otherwise(hour)
+    )
+    assert tuples(level_segments(values), "device_id", "segment_start", "segment_end", "shift") == [
+        (1, at(0), at(40), None),
+        (1, at(60), at(96), None),
+        (2, at(0), at(96), None),
+        (3, at(0) + reset, at(30) + reset, None),
+        (3, at(30), at(96), None),
+    ]
+
+
+def test_early_warnings_rank_and_are_calibrated_on_unseen_messages(spark, medium_fleet):
+    outcomes = """
+        WITH hours AS (
+            SELECT device_id, time_bucket(INTERVAL 1 HOUR, event_time) AS hour_start,
+                   count(*) AS n_readings, count(*) FILTER (is_alarm) > 0 AS alarmed
+            FROM bus_silver WHERE event_time IS NOT NULL GROUP BY ALL)
+        SELECT a.device_id, a.hour_start, a.n_readings, b.alarmed AS alarm_followed
+        FROM hours a LEFT JOIN hours b
+          ON a.device_id = b.device_id AND b.hour_start = a.hour_start + INTERVAL 1 HOUR
+        WHERE NOT a.alarmed
+    """
+    found = stream_alarm_early_warning(spark, medium_fleet)
+    assert_same_rows(found.drop("risk"), duckdb_result(medium_fleet, with_layers(outcomes)))
+    followed, risks = map(np.array, zip(*tuples(found.dropna(), "alarm_followed", "risk")))
+    assert np.mean(risks[followed, None] > risks[~followed]) > 0.69
+    assert 0.5 < risks.mean() / followed.mean() < 2
+
+
+def test_an_hours_risk_follows_its_late_readings_and_no_later_hour(
+    spark, workspace, bus, registry, replayed
+):
+    history = [(at(hour), 1, (15.0, 15.0, 19.5, 25.0)[hour % 4]) for hour in range(200)]
+    train_warning(workspace, assess(frame(spark, READINGS, history), registry.limits()))
+    bus.send(body(at(1), 2, 15.0), body(at(1), 3, 15.0), body(at(5), 3, 15.0))
+    finish(start_warnings(workspace, bus.source, registry.limits()))
+    ((calm,),) = set(tuples(current_risks(workspace), "risk"))
+    bus.send(body(at(1, 9), 2, 19.9), body(at(2), 3, 25.0), body(at(5, 9), 3, NAN))
+    replayed(start_warnings, workspace, bus.source, registry.limits())
+    close, followed = tuples(current_risks(workspace))
+    assert close[:4] == (2, at(1), 2, None) and close[4] > calm
+    assert followed == (3, at(1), 1, True, calm)
+
+
 def test_segments_cover_every_hour_of_every_device_once(spark, awkward_fleet):
     segments = temperature_change_points(spark, awkward_fleet)
     covered = segments.groupBy("device_id").agg(F.sum("n_hours").alias("hours"))

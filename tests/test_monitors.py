@@ -3,14 +3,16 @@
 from dataclasses import replace
 from datetime import timedelta
 
+import pyarrow.parquet as pq
 import pytest
 
 from kelvinlake.maintenance.registry import apply_changes, current_devices, stored_registry
 from kelvinlake.plain_sql import with_layers
 from kelvinlake.plans.gold import ALLOWED_LATENESS, alarm_counts
-from kelvinlake.plans.silver import assess
-from kelvinlake.schemas import DEVICE_CHANGES
+from kelvinlake.plans.silver import assess, assessed_stream
+from kelvinlake.schemas import DEVICE_CHANGES, READINGS
 from kelvinlake.session import BATCH_BYTES
+from kelvinlake.storage.compaction import AutoCompaction
 from kelvinlake.storage.workspace import ScratchWorkspace
 from kelvinlake.streaming.alarms import (
     closed_windows,
@@ -19,6 +21,7 @@ from kelvinlake.streaming.alarms import (
     start_alarm_upsert,
     start_closed_windows,
     stream_gold_upsert,
+    upserted_counts,
 )
 from kelvinlake.streaming.control import catch_up, finish
 from kelvinlake.streaming.devices import (
@@ -28,13 +31,24 @@ from kelvinlake.streaming.devices import (
     start_device_state,
     start_heartbeats,
 )
-from kelvinlake.streaming.enrich import start_live_enrich, stream_silver_live_registry
+from kelvinlake.streaming.enrich import start_enrich, stream_silver_live_registry
 from kelvinlake.streaming.faults import faults_after_alarm, start_fault_matching
 from kelvinlake.streaming.first_look import first_look, start_first_look, start_live_view
 from kelvinlake.streaming.notifications import notifications, start_notifications
 from kelvinlake.streaming.sessions import alarm_sessions, start_sessions
 from kelvinlake.streaming.sites import site_stats, start_site_stats
-from tests.support import NAN, at, body, duckdb_result, frame, records, tuples, write_tables
+from tests.support import (
+    NAN,
+    Feed,
+    at,
+    body,
+    duckdb_result,
+    frame,
+    local,
+    records,
+    tuples,
+    write_tables,
+)
 
 HOT, FINE, COLD = 25.0, 15.0, 5.0
 COUNTS = ("interval_beginning", "no_of_alarms")
@@ -73,7 +87,7 @@ def test_the_report_counts_alarms_however_late(workspace, with_late_alarms):
 def test_the_upsert_forgets_the_windows_that_alarms_have_left_behind(workspace, with_late_alarms):
     first_run = with_late_alarms(start_alarm_upsert)
     expected = [(at(10), 1), (at(11, 30), 1), (at(12), 2), (at(12, 35), 1)]
-    assert tuples(workspace.gold.read(), *COUNTS) == expected
+    assert tuples(upserted_counts(workspace), *COUNTS) == expected
     assert first_run.lastProgress.stateOperators[0].numRowsTotal == 1
 
 
@@ -101,6 +115,62 @@ def test_an_open_window_survives_a_restart_and_is_written_once(workspace, readin
     assert tuples(closed_windows(workspace), *COUNTS) == [(at(10), 1), (at(12), 2)]
 
 
+def test_unordered_files_lose_no_alarm_under_any_batch_bound(spark, workspace, tmp_path, configure):
+    folder = write_tables(
+        tmp_path,
+        devices=[(1, 1, 1)],
+        sensor_types=[(1, "probe", "Acme", 10.0, 20.0)],
+        locations=[(1, None, None, None, None)],
+    )
+    (tmp_path / "readings.parquet").unlink()
+    history = Feed(spark, tmp_path / "readings.parquet", READINGS)
+    for hour in (9, 7, 5, 3):
+        history.add(*alarms(at(hour)))
+    configure(BATCH_BYTES, 1)
+    for start in (start_notifications, start_closed_windows, start_alarm_upsert):
+        finish(start(workspace, assessed_stream(spark, folder)))
+    results = notifications(workspace).read(), closed_windows(workspace), upserted_counts(workspace)
+    assert [rows.count() for rows in results] == [4, 3, 4]
+
+
+def stored_files(workspace) -> set:
+    return set(local(workspace.folder).glob("tables/**/*.parquet"))
+
+
+@pytest.mark.parametrize(
+    "start", [start_alarm_report, start_alarm_upsert, start_site_stats, start_sessions]
+)
+def test_one_more_alarm_writes_one_row_however_full_its_day(workspace, readings, silver, start):
+    readings.add(*alarms(*(at(minutes=minute) for minute in range(0, 1400, 35))))
+    finish(start(workspace, silver))
+    before = stored_files(workspace)
+    readings.add(*alarms(at(23, 59)))
+    finish(start(workspace, silver))
+    (added,) = stored_files(workspace) ^ before
+    assert pq.read_metadata(added).num_rows == 1
+
+
+def test_a_batch_leaves_and_lists_no_more_for_the_batches_before_it(spark, readings, silver):
+    policy, counts = AutoCompaction(max_small_files=2), []
+    with ScratchWorkspace(spark, timedelta(milliseconds=50), compaction=policy) as workspace:
+        query = start_alarm_report(workspace, silver)
+        for _ in range(6):
+            readings.add(*alarms(at(1)))
+            catch_up(query)
+            counts.append(len(list(local(workspace.gold.path).rglob("*"))))
+    assert counts[:2] * 3 == counts
+    assert tuples(current_report(workspace), *COUNTS) == [(at(1), 6)]
+
+
+def test_a_batch_looks_only_at_the_stored_hours_near_it(spark, workspace):
+    table = workspace.table("log", READINGS, "event_time")
+    table.append(frame(spark, READINGS, alarms(*(at(minutes=10 * n) for n in range(400)))))
+    batch = frame(spark, READINGS, alarms(at(5), at(24), None))
+    near = table.read_around(batch, "event_time", timedelta(minutes=10))
+    expected = [(at(hour, minutes),) for hour in (5, 24) for minutes in (-10, 0, 10)]
+    assert (tuples(near, "event_time"), len(near.inputFiles())) == (expected, 2)
+
+
 def test_replaying_the_bus_loses_no_alarm_that_is_in_time(spark, awkward_fleet, configure):
     bounds = """
         SELECT device_id, interval_beginning, count(*) AS sent,
@@ -190,7 +260,7 @@ def test_a_fault_finds_its_alarm_whichever_arrives_first(workspace, bus, registr
     bus.send(body(at(3), 2, "ERROR"), body(at(2, 59), 2, "ERROR"))
     bus.send(body(at(23, 55), 1, HOT), body(at(5, 8), 3, COLD), body(at(5, 9), 3, FINE))
     replayed(start_fault_matching, workspace, bus.source, registry.limits())
-    matched = tuples(faults_after_alarm(workspace).read(), "sequence_number", "last_alarm_time")
+    matched = tuples(faults_after_alarm(workspace), "sequence_number", "last_alarm_time")
     assert matched == [(0, at(23, 55)), (4, at(5, 8)), (5, at(3))]
 
 
@@ -199,7 +269,7 @@ def test_a_running_stream_follows_changes_to_the_registry(spark, readings, regis
     installed = (3, 4, at(), False, 1, 1)
     with ScratchWorkspace(spark, every=timedelta(milliseconds=50)) as workspace:
         devices = stored_registry(workspace, registry.devices)
-        query = start_live_enrich(
+        query = start_enrich(
             workspace,
             readings.stream(),
             lambda: replace(registry, devices=current_devices(devices)).fleet(),
@@ -213,7 +283,8 @@ def test_a_running_stream_follows_changes_to_the_registry(spark, readings, regis
     assert tuples(workspace.silver.read(), "event_time", "device_id", "l_id") == expected
 
 
-def test_a_replayed_history_sees_each_change_from_the_next_delivery_on(spark, tmp_path):
+@pytest.mark.parametrize("deliveries", [2, 3, 7])
+def test_a_replayed_history_sees_each_change_from_its_own_time_on(spark, tmp_path, deliveries):
     wrong_clock = at(days=-9000)
     folder = write_tables(
         tmp_path,
@@ -223,6 +294,6 @@ def test_a_replayed_history_sees_each_change_from_the_next_delivery_on(spark, tm
         locations=[(site, None, None, None, None) for site in (1, 2)],
         device_changes=[(1, 1, at(1), False, 1, 2), (2, 1, at(5, 30), True, None, None)],
     )
-    silver = stream_silver_live_registry(spark, folder, deliveries=3)
+    silver = stream_silver_live_registry(spark, folder, deliveries)
     expected = [(wrong_clock, 1), (at(0), 1), (at(4), 2), (at(5), 2), (None, 1)]
     assert tuples(silver, "event_time", "l_id") == expected

@@ -1,14 +1,17 @@
 """The general operators against brute force, on series in which one key floods in bursts."""
 
 import statistics
+from collections import Counter
 from datetime import timedelta
 from itertools import combinations, groupby, pairwise
 from random import Random
+from time import monotonic
 
 import pytest
 from pyspark.sql import functions as F
 
 from kelvinlake.functions.clock import EPOCH, HOUR, MICROSECOND, MINUTE
+from kelvinlake.operators import overlap
 from kelvinlake.operators.components import connected_components
 from kelvinlake.operators.medians import medians
 from kelvinlake.operators.overlap import spanning_links
@@ -16,7 +19,8 @@ from kelvinlake.operators.series import SLICE, as_of_join, runs, with_previous,
 from kelvinlake.operators.skew import crowded_groups, distinct_matches, fits_broadcast, lookup_join
 from kelvinlake.operators.throttle import throttle
 from kelvinlake.operators.trailing import trailing_stats
-from kelvinlake.session import BROADCAST_BYTES, rows_per_task
+from kelvinlake.session import BROADCAST_BYTES, SHUFFLE_PARTITIONS, rows_per_task, setting
+from kelvinlake.streaming.control import finish
 from tests.support import at, frame, tuples
 
 COLUMNS = "key long, time timestamp, value double"
@@ -120,6 +124,14 @@ def test_throttling_keeps_the_first_row_after_each_pause(series, rows, either_wa
     assert tuples(throttle(rows, ["key"], "time", pause)) == expected
 
 
+def test_throttling_a_key_that_fills_a_task_takes_one_pass(spark):
+    times = F.timestamp_seconds(F.col("id") * 1000).alias("time")
+    rows = spark.range(480_000).select(F.lit(1).alias("key"), times)
+    started = monotonic()
+    assert throttle(rows, ["key"], "time", 30 * MINUTE).count() == 240_000
+    assert monotonic() - started < 30
+
+
 def test_medians_are_exact_for_groups_of_any_size(spark, either_way):
     random = Random(5)
     groups = {
@@ -156,6 +168,19 @@ def test_a_salted_lookup_equals_a_plain_join(spark, strained, how):
     assert tuples(lookup_join(facts, names, ["key"], how)) == tuples(facts.join(names, "key", how))
 
 
+def test_only_a_hot_key_is_salted_and_by_its_share_of_the_backlog(spark, strained, tmp_path):
+    keys = F.when(F.col("id") % 100 > 0, 0).otherwise(F.col("id") + 1).alias("key")
+    spark.range(2000, numPartitions=50).select(keys).write.parquet(str(tmp_path / "facts"))
+    backlog, tasks = spark.read.parquet(str(tmp_path / "facts")), []
+    stream = spark.readStream.schema(backlog.schema).parquet(str(tmp_path / "facts"))
+    joined = lookup_join(stream.repartition(50), backlog.distinct(), ["key"], backlog=backlog)
+    hot_tasks = joined.select("key", F.spark_partition_id())
+    with setting(spark, SHUFFLE_PARTITIONS, 64), setting(spark, "spark.sql.adaptive.enabled", False):
+        writer = hot_tasks.writeStream.foreachBatch(lambda rows, _: tasks.extend(tuples(rows)))
+        finish(writer.trigger(availableNow=True).start())
+    assert len(tasks) == 2000 and len({task for key, task in tasks if key == 0}) > 25
+
+
 def test_each_matching_row_is_found_once(spark, either_way):
     rows = [(1, "a")] * 50 + [(1, "b"), (2, "c"), (None, "d")]
     facts = frame(spark, "key long, name string", rows)
@@ -189,6 +214,20 @@ def test_spanning_links_connect_what_all_pairs_would(spark, few_items):
     assert components_by_brute_force(links) == components_by_brute_force(pairs) != []
 
 
+def test_twice_the_unlinked_busy_members_meet_about_twice_as_often(spark, monkeypatch):
+    compare, met = overlap._compare, Counter()
+
+    def counting(leaders, waiting, *arguments):
+        met[members] += leaders.select("item").join(waiting, "item").count()
+        return compare(leaders, waiting, *arguments)
+
+    monkeypatch.setattr(overlap, "_compare", counting)
+    for members in (1000, 2000):
+        rows = [(n, item) for n in range(members) for item in Random(n).sample(range(1152), 15)]
+        spanning_links(frame(spark, HOLDINGS, rows), "id", ["item"], 3)
+    assert met[2000] < 2.2 * met[1000] < 2.2 * 15 * 1000
+
+
 @pytest.mark.parametrize("items", [5, 50])
 def test_a_crowd_that_belongs_together_takes_one_link_per_member(spark, items):
     rows = [(member, item) for member in range(200) for item in range(items)]

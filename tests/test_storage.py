@@ -1,5 +1,6 @@
 """Stored tables, their catalog entries, and the workspace around them."""
 
+from collections import Counter
 from pathlib import Path
 from urllib.parse import unquote, urlparse
 
@@ -7,15 +8,17 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from kelvinlake.maintenance.retention import purge
 from kelvinlake.schemas import READINGS
 from kelvinlake.session import SHARED_FOLDER, SHUFFLE_PARTITIONS, materialize, shared_folder
-from kelvinlake.storage.catalog import register
+from kelvinlake.storage.compaction import compact
 from kelvinlake.storage.files import Files
-from kelvinlake.storage.merge import accumulate, upsert
-from kelvinlake.storage.table import UNDATED, ConcurrentWriteError, Table
+from kelvinlake.storage.merge import keep_greatest
+from kelvinlake.storage.staging import ConcurrentWriteError
+from kelvinlake.storage.table import UNDATED, Batch, StreamsBehindError, Table
 from kelvinlake.storage.workspace import ScratchWorkspace, Workspace
 from kelvinlake.streaming.control import finish
-from tests.support import at, frame, tuples
+from tests.support import at, frame, local, tuples
 
 MONDAY, TUESDAY = "2025-03-03", "2025-03-04"
 ON_MONDAY, ON_TUESDAY, TIMELESS = (at(23, 59), 1, 1.0), (at(24), 1, 2.0), (None, 1, 3.0)
@@ -25,7 +28,7 @@ LATE = (at(1), 2, 4.0)
 @pytest.fixture
 def table(spark, tmp_path):
     stored = Table(spark, str(tmp_path / "o'clock, readings"), READINGS, "event_time")
-    stored.append(frame(spark, READINGS, [ON_MONDAY, ON_TUESDAY, TIMELESS]), "first")
+    stored.append(frame(spark, READINGS, [ON_MONDAY, ON_TUESDAY, TIMELESS]), Batch("feed", 0))
     return stored
 
 
@@ -33,10 +36,6 @@ def reopened(table: Table) -> Table:
     return Table(table.spark, table.path, table.schema, table.dated_by)
 
 
-def exists(folder: str) -> bool:
-    return Path(urlparse(folder).path).exists()
-
-
 def failing(rows):
     return rows.withColumn("temperature", F.raise_error("disk full").cast("double"))
 
@@ -59,12 +58,14 @@ def test_stored_times_carry_statistics(table):
     assert times.statistics.min == at(24)
 
 
-def test_a_labelled_write_happens_once_also_after_a_restart(spark, table):
-    reopened(table).append(frame(spark, READINGS, [LATE]), "first")
-    for _ in range(2):
-        addition = frame(spark, READINGS, [ON_TUESDAY])
-        accumulate(reopened(table), addition, {"temperature": F.sum}, "second")
-    assert tuples(table.read()) == [ON_MONDAY, (at(24), 1, 4.0), TIMELESS]
+def test_a_batch_is_added_once_also_after_a_compaction_and_a_restart(spark, table, new_run):
+    late = frame(spark, READINGS, [LATE])
+    table.append(late, Batch("feed", 1))
+    assert compact(table) == [MONDAY]
+    new_run()
+    for number in (0, 1):
+        reopened(table).append(late, Batch("feed", number))
+    assert tuples(table.read()) == [LATE, ON_MONDAY, ON_TUESDAY, TIMELESS]
 
 
 @pytest.mark.parametrize(
@@ -85,18 +86,26 @@ def test_a_failed_write_leaves_the_table_as_it_was(table, write):
 def test_an_upsert_touches_only_the_dates_of_its_rows(spark, table):
     other_files = table.read([TUESDAY, UNDATED]).inputFiles()
     corrected = (at(23, 59), 1, 9.0)
-    upsert(table, frame(spark, READINGS, [corrected, LATE]), ["event_time", "device_id"])
+    keep_greatest(table, frame(spark, READINGS, [corrected, LATE]), "temperature")
     assert tuples(table.read()) == [LATE, corrected, ON_TUESDAY, TIMELESS]
     assert table.read([TUESDAY, UNDATED]).inputFiles() == other_files
 
 
-def test_the_newest_rewrite_wins_after_any_number_of_them(spark, table):
-    table.rewrite([MONDAY], lambda rows: rows)
-    listing = table.listing()
-    folder = Path(urlparse(listing.generation).path)
-    (folder / str(listing.last())).rename(folder / str(listing.last()._replace(revision=9999)))
-    table.rewrite([MONDAY], lambda _: frame(spark, READINGS, [LATE]))
-    assert tuples(table.read([MONDAY])) == [LATE]
+@pytest.mark.parametrize("renames", [1, 2, 4])
+def test_a_change_that_broke_off_among_its_renames_is_completed(table, monkeypatch, new_run, renames):
+    rename, allowed = Files.rename, iter(range(renames))
+
+    def rename_a_few(*arguments):
+        if next(allowed, None) is None:
+            raise OSError("power cut")
+        rename(*arguments)
+
+    new_run()
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="power cut"):
+        patch.setattr(Files, "rename", rename_a_few)
+        table.rewrite(table.dates(), lambda rows: rows.withColumn("device_id", F.lit(7)))
+    new_run()
+    assert tuples(reopened(table).read(), "device_id", "temperature") == [(7, 1), (7, 2), (7, 3)]
 
 
 def test_a_rewrite_may_not_leave_its_dates(spark, table):
@@ -114,52 +123,86 @@ def test_rows_appended_during_a_rewrite_stay(spark, table):
 
 
 def test_of_two_simultaneous_rewrites_the_slower_fails(table):
-    def overtaken(rows):
+    def overtake(*_):
         reopened(table).rewrite([MONDAY], lambda stored: stored.limit(0))
-        return rows
 
     with pytest.raises(ConcurrentWriteError):
-        table.rewrite([MONDAY], overtaken)
+        table.rewrite_files(list(table.file_sizes(MONDAY)), [MONDAY], lambda rows: rows, overtake)
     assert tuples(table.read()) == [ON_TUESDAY, TIMELESS]
 
 
-def test_a_run_deletes_only_superseded_folders_that_it_wrote_itself(table):
-    later_run = reopened(table)
-    later_run.rewrite([MONDAY], lambda rows: rows)
-    (old,) = later_run.superseded()
-    later_run.reclaim()
-    assert exists(old)
-    table.reclaim()
-    assert not exists(old)
-    assert tuples(reopened(table).read()) == [ON_MONDAY, ON_TUESDAY, TIMELESS]
+def test_a_run_deletes_only_replaced_files_that_it_wrote_itself(table, new_run):
+    def on_disk() -> int:
+        return len(list(local(table.path).rglob("*.parquet")))
+
+    table.rewrite([MONDAY], lambda rows: rows)
+    assert (on_disk(), table.retired_folder()) == (3, None)
+    new_run()
+    table.rewrite([MONDAY], lambda rows: rows)
+    assert on_disk() == 4
+    assert tuples(table.spark.read.parquet(f"{table.retired_folder()}/*")) == [ON_MONDAY]
+    assert tuples(table.read()) == [ON_MONDAY, ON_TUESDAY, TIMELESS]
 
 
-def test_a_folder_of_the_caller_is_neither_moved_nor_deleted(spark, tmp_path):
+def test_a_folder_of_the_caller_is_never_deleted(spark, tmp_path):
     files = Files(spark, str(tmp_path))
     files.make_folder(files.fresh(str(tmp_path)))
-    files.remove_if_own(files.absolute(str(tmp_path)))
-    with pytest.raises(PermissionError):
-        files.rename(str(tmp_path), f"{tmp_path}-moved")
+    files.claim(files.absolute(str(tmp_path)))
+    assert not files.remove_if_own(files.absolute(str(tmp_path)))
     assert len(list(tmp_path.iterdir())) == 1
 
 
-def test_the_catalog_shows_exactly_the_live_rows(spark, workspace, table):
-    name = workspace.catalog_name("readings")
-    workspace.create_database()
-    changes = [
-        lambda: None,
-        lambda: None,
-        lambda: table.append(frame(spark, READINGS, [LATE])),
-        lambda: table.rewrite([MONDAY, UNDATED], lambda rows: rows.where("device_id = 2")),
-        lambda: table.replace(frame(spark, READINGS, [ON_TUESDAY, TIMELESS])),
-    ]
-    for change in changes:
-        change()
-        register(table, name)
-        assert tuples(spark.table(name), *READINGS.names) == tuples(table.read())
-    tuesday = spark.sql(f"SELECT * FROM {name} WHERE utc_date = DATE'{TUESDAY}'")
+@pytest.mark.parametrize("dated_by", ["event_time", None])
+def test_the_path_the_catalog_and_a_new_stream_show_the_same_rows(spark, workspace, dated_by):
+    table = workspace.table("readings", READINGS, dated_by)
+    workspace.publish(table)
+
+    def check(*expected):
+        streamed = []
+        stream = spark.readStream.schema(READINGS).parquet(table.path)
+        writer = stream.writeStream.foreachBatch(lambda rows, _: streamed.extend(tuples(rows)))
+        finish(writer.trigger(availableNow=True).start())
+        assert [row[:3] for row in streamed] == list(expected)
+        for rows in (spark.read.parquet(table.path), workspace.view("readings"), table.read()):
+            assert tuples(rows, *READINGS.names) == list(expected)
+
+    table.append(frame(spark, READINGS, [ON_MONDAY, TIMELESS]))
+    table.append(frame(spark, READINGS, [LATE]))
+    check(LATE, ON_MONDAY, TIMELESS)
+    assert compact(table)
+    check(LATE, ON_MONDAY, TIMELESS)
+    purge(table, at(2))
+    check(ON_MONDAY, TIMELESS)
+    table.replace(frame(spark, READINGS, [ON_TUESDAY]))
+    check(ON_TUESDAY)
+
+
+def test_the_catalog_reads_only_the_dates_that_a_query_asks_for(spark, workspace):
+    table = workspace.table("readings", READINGS, "event_time")
+    table.append(frame(spark, READINGS, [ON_MONDAY, ON_TUESDAY]))
+    workspace.publish(table)
+    local(*table.file_sizes(MONDAY)).write_text("a made-up broken file")
+    tuesday = workspace.view("readings").where(f"utc_date = DATE'{TUESDAY}'")
     assert tuples(tuesday, *READINGS.names) == [ON_TUESDAY]
-    assert all(map(exists, table.superseded()))
+
+
+def test_old_and_new_followers_get_each_row_once_across_compactions(spark, workspace, table):
+    seen = {"old": [], "new": []}
+
+    def run(name):
+        rows = workspace.follow(table, name)
+        finish(workspace.start_batches(name, rows, lambda batch, _: seen[name].extend(tuples(batch))))
+
+    run("old")
+    table.append(frame(spark, READINGS, [LATE]))
+    assert compact(table) == []
+    with pytest.raises(StreamsBehindError):
+        table.rewrite([MONDAY], lambda rows: rows)
+    run("old")
+    assert compact(table) == [MONDAY]
+    run("old")
+    run("new")
+    assert Counter(seen["old"]) == Counter(seen["new"]) == Counter(tuples(table.read()))
 
 
 def test_a_local_stream_has_a_partition_per_core_and_changes_no_setting(spark, bus, configure):
@@ -186,7 +229,7 @@ def test_intermediate_results_and_scratch_tables_go_to_the_shared_folder(spark,
     stored = materialize(spark.range(3))
     assert set(Path(folder).glob("*/rdd-*")) - before
     assert stored.count() == 3
-    assert Path(urlparse(workspace.folder).path).parent == Path(folder)
+    assert local(workspace.folder).parent == Path(folder)
 
 
 def test_a_cluster_without_a_shared_folder_is_refused(spark, monkeypatch):
