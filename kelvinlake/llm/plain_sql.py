@@ -74,7 +74,7 @@ QUALITY_MEASURES_SQL = rf"""
 WITH texts AS (
   SELECT doc_id, coalesce(text, '') AS whole, {_WORDS} AS words,
          list_filter(string_split(whole, chr(10)),
-                     line -> regexp_matches(line, '[^\x20\x09-\x0D]')) AS lines
+                     lambda line: regexp_matches(line, '[^\x20\x09-\x0D]')) AS lines
   FROM documents),
 words AS (
   SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts),

@@ -33,7 +33,7 @@ def archived(docs):
 
 
 def decontaminated(docs):
-    items = docs.select("*", F.col("doc_id").alias("item_id"), F.col("text")[:99].alias("question"))
+    items = docs.withColumns({"item_id": F.col("doc_id"), "question": F.left("text", F.lit(99))})
     return flag_contaminated(docs, find_leaks(docs, items))
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from kelvinlake.llm.jobs import quality_verdicts, read_corpus
 from kelvinlake.llm.plain_sql import QUALITY_MEASURES_SQL
 from kelvinlake.llm.quality import fit_log_ratios, judge_quality
+from kelvinlake.llm.words import WORD
 from tests.llm.support import documents, prose, sql_result
 from tests.support import assert_same_rows, plan_of, records, tuples
 
@@ -56,4 +57,4 @@ def test_held_out_junk_goes_and_held_out_prose_stays(spark, medium_fleet):
 def test_judging_needs_neither_python_nor_a_shuffle_and_splits_a_text_once(spark, small_fleet):
     plan = plan_of(quality_verdicts(spark, small_fleet).where("kept"))
     assert not any(node in plan for node in ("Python", "Arrow", "Pandas", "Exchange"))
-    assert plan.count("regexp_extract_all") == 2
+    assert plan.count(f"{WORD}, 0)") == 1
