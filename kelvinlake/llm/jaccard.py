@@ -7,8 +7,7 @@ that survive its bound (``rtree``). A block too large for a task is cut into chu
 
 from collections.abc import Iterator
 from functools import partial
-from itertools import groupby
-from operator import itemgetter
+from itertools import chain, groupby
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -17,7 +16,7 @@ from pyspark.sql import functions as F
 from kelvinlake.llm.rtree import verified_links
 from kelvinlake.llm.scratch import Scratch, lasting
 from kelvinlake.llm.shingles import Similarity, blocks, profiles
-from kelvinlake.llm.tasks import Columns, columns_of, id_and_text, map_pieces, map_sorted_rows
+from kelvinlake.llm.tasks import Columns, columns_of, id_and_text, map_stream
 from kelvinlake.operators.components import connected_components
 from kelvinlake.operators.skew import lookup_join
 
@@ -88,10 +87,10 @@ class _Join:
         unique = known.where(F.col("representative").isNull())
         chosen = known.where(F.col("representative") == F.col("doc_id")).dropDuplicates(["digest"])
         seats = scratch.table(blocks(unique.union(chosen), similarity, scratch))
-        sizes = seats.groupBy("block").agg(self._chunks().alias("chunks"), F.count("*").alias("n"))
-        sizes = scratch.table(sizes.where("n > 1").drop("n"))
-        self._seats = scratch.table(lookup_join(seats, sizes, ["block"]))
-        self._sets = scratch.table(self._sets_of_members(rows))
+        needed = scratch.table(self._needed_blocks(seats))
+        self._seats = scratch.table(lookup_join(seats, needed, ["block"]))
+        members = scratch.table(self._seats.select("doc_id").distinct())
+        self._texts = scratch.table(lookup_join(rows, members, ["doc_id"], "semi").distinct())
 
     def membership(self) -> DataFrame:
         rows = self._profiles.select("doc_id", "n_shingles", "digest")
@@ -129,10 +128,17 @@ class _Join:
     def _chunks(self) -> Column:
         return F.ceil(F.sum(F.col("n_shingles") + _MEMBER_WEIGHT) / self._chunk)
 
-    def _sets_of_members(self, rows: DataFrame) -> DataFrame:
-        members = self._scratch.table(self._seats.select("doc_id").distinct())
-        texts = lookup_join(rows, members, ["doc_id"], "semi").distinct()
-        return map_pieces(texts, partial(_sets, self._similarity), "doc_id long, shingles binary")
+    def _needed_blocks(self, seats: DataFrame) -> DataFrame:
+        """Of the blocks with the same two or more members, one, and its number of ``chunks``.
+
+        Long near copies follow each other into the block of every stranger that shares a shingle.
+        """
+        roster = F.array(*(F.bit_xor(F.xxhash64("doc_id", F.lit(half))) for half in (0, 1)))
+        sizes = seats.groupBy("block").agg(
+            self._chunks().alias("chunks"), F.count("*").alias("n"), roster.alias("roster")
+        )
+        alike = sizes.where("n > 1").groupBy("roster", "chunks")
+        return alike.agg(F.min("block").alias("block")).drop("roster")
 
     def _within_chunks(self) -> DataFrame:
         """A tile for each chunk. A large block is dealt twice, so that its chunks overlap."""
@@ -164,22 +170,20 @@ class _Join:
         )
 
     def _links(self, tiles: DataFrame, spanning: bool) -> DataFrame:
-        members = tiles.join(self._sets, "doc_id").repartition("tile")
+        members = tiles.join(self._texts, "doc_id").repartition("tile")
         work = partial(_join_tiles, self._similarity, spanning)
         schema = "first long, second long, similarity double"
-        return map_sorted_rows(members, ["tile", "doc_id"], work, schema)
-
-
-def _sets(similarity: Similarity, piece) -> Columns:
-    sets = similarity.sets(piece["text"])
-    return {"doc_id": piece["doc_id"], "shingles": [shingles.tobytes() for shingles in sets]}
+        return map_stream(members.sortWithinPartitions("tile", "doc_id"), work, schema)
 
 
-def _join_tiles(similarity: Similarity, spanning: bool, rows: Iterator[dict]) -> Iterator[Columns]:
+def _join_tiles(similarity: Similarity, spanning: bool, pieces: Iterator) -> Iterator[Columns]:
     threshold, fields = similarity.fraction, ("doc_id", "indexed", "probing", "label")
-    for _, tile in groupby(rows, itemgetter("tile")):
-        members = list(tile)
-        sets = [np.frombuffer(row["shingles"], np.uint64) for row in members]
+    with_sets = chain.from_iterable(
+        zip(piece.drop_columns("text").to_pylist(), similarity.sets(piece["text"]))
+        for piece in pieces
+    )
+    for _, tile in groupby(with_sets, lambda member: member[0]["tile"]):
+        members, sets = zip(*tile)
         ids, *roles = (np.array([row[field] for row in members]) for field in fields)
         found = verified_links(sets, *roles, threshold, spanning)
         links = ((*sorted(ids[[one, two]].tolist()), value) for one, two, value in found)
