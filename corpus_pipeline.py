@@ -43,9 +43,14 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's token ``ids`` and their number; a null or empty text has none."""
-    encoded = bpe.encode(docs, jobs.default_tokenizer())
-    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids")
+    """Each document's token ``ids``, none for a null text, and a digest of what they decode to."""
+    tokenizer = jobs.default_tokenizer()
+    return bpe.decode(bpe.encode(docs, tokenizer), tokenizer).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        "ids",
+        F.sha2("text", 256).alias("decoded_sha256"),
+    )
 
 
 STAGES = [
