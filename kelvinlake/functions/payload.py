@@ -29,7 +29,8 @@ def event_time(value: Column, payload: Column) -> Column:
     today's date and let a huge number wrap around; both give null here. Only an unusual payload is
     parsed a second time for that.
     """
-    well_formed = payload.rlike(_PLAIN_TIME) | _text_of(payload, "timestamp").rlike(_DATE_OR_SECONDS)
+    as_sent = _text_of(payload, "timestamp")
+    well_formed = payload.rlike(_PLAIN_TIME) | as_sent.rlike(_DATE_OR_SECONDS)
     in_calendar = F.unix_micros(value).between(*_CALENDAR)
     return F.when(value.isNotNull() & in_calendar & well_formed, value)
 

@@ -96,7 +96,8 @@ def _with_site_features(hours: DataFrame) -> DataFrame:
     )
     neighbours = count - F.isnotnull("movement").cast("int")
     neighbours_now = cautious_mean(total - own - neighbours * F.col("site_rhythm"), neighbours)
-    return hours.join(sites, site_hour).withColumn("neighbours_now", neighbours_now)
+    at_site = lookup_join(hours, materialize(sites), site_hour)
+    return at_site.withColumn("neighbours_now", neighbours_now)
 
 
 def learned_anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,6 +11,7 @@ from kelvinlake.functions.statistics import MIN_SPREAD, clipped
 from kelvinlake.functions.temperature import too_high, too_low
 from kelvinlake.learning.hours import device_hours
 from kelvinlake.learning.linear import fit_risk
+from kelvinlake.operators.skew import lookup_join
 from kelvinlake.session import materialize
 from kelvinlake.sources.dataset import read_table
 from kelvinlake.sources.registry import LIMITS, Registry
@@ -75,11 +76,9 @@ def _habits(hours: DataFrame, registry: Registry) -> DataFrame:
         F.percentile_approx("level", 0.5).alias("type_level"),
         F.percentile_approx("own_spread", 0.5).alias("type_spread"),
     )
-    return (
-        own.join(types, "st_id", "left")
-        .join(registry.sensor_types.select("st_id", *LIMITS), "st_id", "left")
-        .withColumn("type_spread", F.coalesce("type_spread", "own_spread"))
-    )
+    types = materialize(types.join(registry.sensor_types.select("st_id", *LIMITS), "st_id", "left"))
+    typed = lookup_join(own, types, ["st_id"], "left")
+    return typed.withColumn("type_spread", F.coalesce("type_spread", "own_spread"))
 
 
 def _day() -> Column:

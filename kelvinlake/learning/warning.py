@@ -41,7 +41,7 @@ _PRIOR_HOURS, _PRIOR_RATE = 8, 0.05
 
 
 def train_warning(workspace: Workspace, silver: DataFrame) -> None:
-    """Store the model of a history of readings with their limits and flags, in place of any other."""
+    """Store the model of a history of readings with limits and flags, in place of any other."""
     hours = materialize(_with_outcome(_summaries(silver)).dropna(subset="alarm_followed"))
     hours = hours.withColumn("hour_of_day", utc_hour("hour_start"))
     quiet, followed = F.col("n_alarms") == 0, F.col("alarm_followed")
@@ -122,7 +122,8 @@ def _summaries(silver: DataFrame) -> DataFrame:
 def _with_outcome(hours: DataFrame) -> DataFrame:
     in_order = Window.partitionBy("device_id").orderBy("hour_start")
     is_next = F.lead("hour_start").over(in_order) == shifted("hour_start", HOUR)
-    return hours.withColumn("alarm_followed", F.when(is_next, F.lead("n_alarms").over(in_order) > 0))
+    alarms_next = F.lead("n_alarms").over(in_order)
+    return hours.withColumn("alarm_followed", F.when(is_next, alarms_next > 0))
 
 
 def _with_habits(hours: DataFrame, workspace: Workspace) -> DataFrame:

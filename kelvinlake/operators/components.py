@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kelvinlake.operators.skew import lookup_join
 from kelvinlake.session import materialize
 
 
@@ -26,7 +27,8 @@ def connected_components(links: DataFrame, first: str, second: str) -> DataFrame
 def _large_star(edges: DataFrame) -> DataFrame:
     """Point each node's greater neighbours at its least neighbour."""
     least = edges.groupBy("high").agg(F.min("low").alias("least")).withColumnRenamed("high", "low")
-    return edges.join(least, "low", "left").select("high", F.coalesce("least", "low").alias("low"))
+    pointed = lookup_join(edges, least, ["low"], "left", small=False)
+    return pointed.select("high", F.coalesce("least", "low").alias("low"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:

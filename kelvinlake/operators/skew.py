@@ -57,30 +57,48 @@ def lookup_join(
     """Join a large, skewed batch or stream to a dimension that has one or a few rows per key.
 
     The dimension is broadcast if it is ``small``, which is measured unless the caller has done so.
-    Otherwise the facts are counted, and those of a crowded key are spread over a copy of its
-    dimension rows for each task that they fill. A stream cannot be counted, so it is judged by the
-    batch ``backlog``; without one, every key gets a few copies. The salt is the input partition,
-    which also spreads identical rows and is the same when a task is retried. ``how`` is ``inner``,
-    ``left``, ``semi`` or ``anti``.
+    Otherwise the facts are counted for a ``salted_join``. A stream cannot be counted, so it is
+    judged by the batch ``backlog``; without one, every key is spread over a few tasks. ``how`` is
+    ``inner``, ``left``, ``semi`` or ``anti``.
     """
-    keys = list(keys)
     if fits_broadcast(dimension) if small is None else small:
-        return facts.join(F.broadcast(dimension), keys, how)
+        return facts.join(F.broadcast(dimension), list(keys), how)
     counted = backlog if facts.isStreaming else facts
     if counted is None:
-        salts = F.lit(_UNCOUNTED_SALTS)
-    elif (crowded := crowded_groups(counted, keys)) is None:
+        return _join_with_salts(facts, dimension, keys, F.lit(_UNCOUNTED_SALTS), how)
+    return salted_join(facts, dimension, keys, counted.groupBy(*keys).count(), how)
+
+
+def salted_join(
+    facts: DataFrame,
+    dimension: DataFrame,
+    keys: Sequence[str],
+    sizes: DataFrame,
+    how: str = "inner",
+) -> DataFrame:
+    """Join by shuffling, with a copy of a key's dimension rows for each task that its facts fill.
+
+    ``sizes`` has the keys and, as its last column, their numbers of facts.
+    """
+    keys, limit = list(keys), rows_per_task(facts.sparkSession)
+    crowded = sizes.toDF(*keys, "_rows").where(F.col("_rows") > limit)
+    hot = materialize(crowded.orderBy(F.desc("_rows")).limit(_SALTED_KEYS))
+    if hot.isEmpty():
         return facts.join(dimension, keys, how)
-    else:
-        hottest = F.broadcast(crowded.orderBy(F.desc("group_rows"), *keys).limit(_SALTED_KEYS))
-        hottest = hottest.withColumnRenamed("group_rows", "_rows")
-        facts, dimension = (side.join(hottest, keys, "left") for side in (facts, dimension))
-        salts = F.coalesce(F.ceil(F.col("_rows") / rows_per_task(facts.sparkSession)), F.lit(1))
+    facts, dimension = (side.join(F.broadcast(hot), keys, "left") for side in (facts, dimension))
+    salts = F.coalesce(F.ceil(F.col("_rows") / limit), F.lit(1))
+    return _join_with_salts(facts, dimension, keys, salts, how).drop("_rows")
+
+
+def _join_with_salts(
+    facts: DataFrame, dimension: DataFrame, keys: Sequence[str], salts: Column, how: str
+) -> DataFrame:
+    """The salt is the input partition, which spreads identical rows and survives a retry."""
+    partition = F.spark_partition_id()
     # A null key matches nothing, so any salt will do for it.
     has_null = F.greatest(F.lit(False), *map(F.isnull, keys))
-    salt = F.when(has_null, F.spark_partition_id()).otherwise(F.spark_partition_id() % salts)
-    copies = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))).drop("_rows")
-    salted = facts.withColumn("_salt", salt).drop("_rows")
+    salted = facts.withColumn("_salt", F.when(has_null, partition).otherwise(partition % salts))
+    copies = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from kelvinlake.functions.clock import DAY, HOUR, period_start
 from kelvinlake.functions.temperature import is_finite
 from kelvinlake.operators.medians import medians
+from kelvinlake.operators.skew import lookup_join
 from kelvinlake.session import materialize
 from kelvinlake.sources.dataset import read_table
 
@@ -18,7 +19,8 @@ def hot_sensors(readings: DataFrame, devices: DataFrame, excess: float = 10.0) -
         .agg(F.count("*").alias("n_readings"), F.avg("temperature").alias("mean_temp"))
         .join(devices.select("device_id", "s_st_id").dropna(), "device_id")
     )
-    return means.join(medians(means, ["s_st_id"], "mean_temp", "peer_median"), "s_st_id").select(
+    peers = materialize(medians(means, ["s_st_id"], "mean_temp", "peer_median"))
+    return lookup_join(means, peers, ["s_st_id"]).select(
         "device_id",
         "s_st_id",
         "n_readings",

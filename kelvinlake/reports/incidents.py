@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from kelvinlake.functions.clock import shifted
 from kelvinlake.operators.components import connected_components
 from kelvinlake.operators.overlap import spanning_links
+from kelvinlake.operators.skew import lookup_join
 from kelvinlake.plans.gold import ALARM_WINDOW, alarm_window
 from kelvinlake.plans.silver import assessed_history, timed_alarms
 from kelvinlake.session import materialize
@@ -32,7 +33,7 @@ def incidents(silver: DataFrame, min_devices: int = 3) -> DataFrame:
         "incident_start", F.max("opening").over(in_order)
     )
     return (
-        alarms.join(labelled, site_window)
+        lookup_join(alarms, materialize(labelled), site_window)
         .groupBy("l_id", "incident_start")
         .agg(
             shifted(F.max(start), ALARM_WINDOW).alias("incident_end"),
@@ -54,7 +55,7 @@ def common_cause_groups(silver: DataFrame, devices: DataFrame, min_windows: int
     members = connected_components(links, "leader", "member").toDF("device_id", "group_id")
     sizes = members.groupBy("group_id").agg(F.count("*").alias("group_size"))
     return (
-        members.join(sizes, "group_id")
+        lookup_join(members, sizes, ["group_id"])
         .join(devices, "device_id")
         .select("device_id", "l_id", "group_id", "group_size")
     )

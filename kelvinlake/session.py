@@ -1,5 +1,6 @@
 """The Spark session and the settings that the library reads from it."""
 
+import atexit
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -92,7 +93,8 @@ def fitting_state_partitions(spark: SparkSession) -> Iterator[None]:
 def shared_folder(spark: SparkSession) -> str:
     """The folder for intermediate results, which every executor can reach.
 
-    A cluster has to name it. Only a local session falls back to a temporary folder.
+    A cluster has to name it. Only a local session falls back to a temporary folder, which goes
+    when the program ends.
     """
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER, None) or context.getCheckpointDir()
@@ -100,7 +102,9 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if not _is_local(spark):
         raise ValueError(f"set {SHARED_FOLDER} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="kelvinlake-"))
+    temporary = tempfile.TemporaryDirectory(prefix="kelvinlake-", ignore_cleanup_errors=True)
+    atexit.register(temporary.cleanup)
+    context.setCheckpointDir(temporary.name)
     return context.getCheckpointDir()
 
 

@@ -20,7 +20,7 @@ def sql_text(value: str) -> str:
 
 
 def register(table: Table, name: str) -> None:
-    """Create an external table over the folder of ``table`` if there is none, with all its dates."""
+    """Create an external table over a table's folder if there is none, and add its dates."""
     table.make_folder()
     layout = f"PARTITIONED BY ({DATE_COLUMN} DATE)" if table.dated_by else ""
     table.spark.sql(

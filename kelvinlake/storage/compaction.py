@@ -61,7 +61,7 @@ def _smaller_than(limit: float, table: Table, date: str) -> dict[str, int]:
 
 
 def _merge(table: Table, files: dict[str, dict[str, int]], target_bytes: int) -> list[str]:
-    """Each target file gets a task, and they take over once they are known to hold the same rows."""
+    """Each target file gets a task, and they take over once they prove to hold the same rows."""
     unread = table.followers.unread(path for own in files.values() for path in own)
     paths, wanted = [], {}
     for date, sizes in files.items():

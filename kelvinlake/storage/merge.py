@@ -1,9 +1,9 @@
 """Upserts into a stored table that read and rewrite only the dates they touch."""
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kelvinlake.storage.table import Table

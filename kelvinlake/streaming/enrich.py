@@ -45,7 +45,9 @@ def start_enrich_as_of(
     A batch knows the ``changes`` that are stored by then. If each is stored before the readings
     that follow it arrive, the result does not depend on where the batches end.
     """
-    return _start_silver(workspace, readings, lambda new: enrich_as_of(new, registry, changes.read()))
+    return _start_silver(
+        workspace, readings, lambda new: enrich_as_of(new, registry, changes.read())
+    )
 
 
 def _start_silver(

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kelvinlake.functions.statistics import clipped, robust_sigma
+from kelvinlake.operators.skew import lookup_join
 from kelvinlake.session import materialize
 from kelvinlake.sources.dataset import read_table
 from kelvinlake.timeseries.points import hourly_values
@@ -33,7 +34,7 @@ def site_agreement(hourly: DataFrame, devices: DataFrame, min_hours: int = 24) -
     others = F.round((F.col("total") - F.col("own")) / F.col("neighbours"), 9)
     spreads = F.stddev_pop("own") * F.stddev_pop("others")
     return (
-        movements.join(totals.where(F.col("neighbours") > 0), site_hour)
+        lookup_join(movements, materialize(totals.where(F.col("neighbours") > 0)), site_hour)
         .withColumn("others", others)
         .groupBy("l_id", "device_id")
         .agg(

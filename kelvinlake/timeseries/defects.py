@@ -16,6 +16,7 @@ from kelvinlake.functions.clock import (
 )
 from kelvinlake.operators.medians import medians
 from kelvinlake.operators.series import runs
+from kelvinlake.operators.skew import lookup_join
 from kelvinlake.session import materialize
 from kelvinlake.sources.dataset import read_table
 from kelvinlake.timeseries.points import hourly_values, points, steps
@@ -52,7 +53,8 @@ def peer_deviations(hourly: DataFrame, devices: DataFrame, min_peers: int = 3) -
     typed = materialize(hourly.join(devices.select("device_id", "s_st_id").dropna(), "device_id"))
     type_hour = ["s_st_id", "hour_start"]
     peers = medians(typed, type_hour, "temperature", "peer_temp")
-    return typed.join(peers.where(F.col("n_values") >= min_peers), type_hour).select(
+    peers = materialize(peers.where(F.col("n_values") >= min_peers))
+    return lookup_join(typed, peers, type_hour).select(
         "device_id", *type_hour, (F.col("temperature") - F.col("peer_temp")).alias("deviation")
     )
 

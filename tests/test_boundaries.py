@@ -100,8 +100,8 @@ def test_a_hot_sensor_is_over_ten_degrees_above_the_median_device(run):
 def test_limits_need_two_values_or_else_take_the_defaults(run):
     readings = [(at(), 1, 9.0), (None, 1, 11.0), (at(), 2, 9.0), (at(), 2, NAN)]
     types = [(kind, None, None, None, None) for kind in (1, 2)]
-    devices = [(1, 1, None), (2, 2, None)]
-    assert run("normal_acceptance_limits", readings=readings, devices=devices, sensor_types=types) == [
+    registry = {"devices": [(1, 1, None), (2, 2, None)], "sensor_types": types}
+    assert run("normal_acceptance_limits", readings=readings, **registry) == [
         approx((1, 2, 10, 1.4142136, 6.7100473, 13.2899527)),
         approx((2, 1, 15, 5, 3.3682606, 26.6317394)),
     ]
@@ -123,7 +123,8 @@ def test_a_redelivered_fault_lengthens_no_streak_and_nan_ends_one(run):
 
 
 def test_a_dropped_device_gets_the_first_reason_that_applies(run):
-    readings = [(at(device or 0), device, FINE) for device in (1, 2, 3, 4, None)] + [(None, 4, FINE)]
+    readings = [(at(device or 0), device, FINE) for device in (1, 2, 3, 4, None)]
+    readings.append((None, 4, FINE))
     devices = [(1, 1, 1), (2, 9, 9), (3, 1, None)]
     assert run("unmatched_device_report", readings=readings, devices=devices) == [
         (2, "no_type", 1, at(2), at(2)),
@@ -175,7 +176,7 @@ def test_each_reporting_device_weighs_the_same_for_its_maker(run):
 
 
 def test_an_excursion_recovers_on_the_limit_but_not_on_the_other_side(run):
-    readings = series((0, 21.0), (2000, 15.0), (2000, 23.0), (2001, 9.0), (2002, 10.0), (2003, 21.0))
+    readings = series((0, 21), (2000, 15), (2000, 23), (2001, 9), (2002, 10), (2003, 21))
     assert run("temperature_excursions", readings=readings) == [
         (1, at(0, 0), at(0, 2000), "high", 2, 23.0, None),
         (1, at(0, 2001), at(0, 2001), "low", 1, 9.0, at(0, 2002)),
@@ -208,12 +209,14 @@ def test_an_outlier_needs_ten_points_in_six_hours_and_over_four_deviations(run):
         return series(*baseline, (360, value), device=device)
 
     readings = with_baseline(1, 0, 8.001) + with_baseline(2, 0, 7.999) + with_baseline(3, -1, 99.0)
-    assert run("rolling_outliers", readings=readings) == [(1, at(6), 8.001, 10, approx(0), approx(2))]
+    expected = [(1, at(6), 8.001, 10, approx(0), approx(2))]
+    assert run("rolling_outliers", readings=readings) == expected
 
 
 def test_a_jump_is_over_five_degrees_within_30_minutes(run):
     readings = [*series((0, 10.0), (1, 15.0), (31, 9.0)), (at(0, 61, TICK), 1, 90.0)]
-    assert run("temperature_jumps", readings=readings) == [(1, at(0, 31), 9.0, at(0, 1), -6.0, -0.2)]
+    expected = [(1, at(0, 31), 9.0, at(0, 1), -6.0, -0.2)]
+    assert run("temperature_jumps", readings=readings) == expected
 
 
 def test_a_stuck_sensor_has_six_points_over_an_hour(run):
@@ -246,7 +249,8 @@ def test_the_census_tells_types_apart_and_skips_nested_keys_and_broken_bodies(ru
 
 def test_a_retraction_includes_both_ends_of_its_48_hours(run):
     times = [at(2, 0, -TICK), at(2), at(50), at(50, 0, TICK), None]
-    findings = [(1, 1, at(50), True), (2, 1, at(51), None), (3, 2, at(50), True), (4, 2, at(50), False)]
+    findings = [(1, 1, at(50), True), (2, 1, at(51), None)]
+    findings += [(3, 2, at(50), True), (4, 2, at(50), False)]
     readings = [(time, device, HOT) for time in times for device in (1, 2)]
     expected = [(1, 2, 3, 3, 2, 2), (2, 0, 5, 5, 3, 4)]
     assert run("retract_faulty_readings", readings=readings, inspections=findings) == expected

@@ -149,7 +149,7 @@ def test_a_running_flow_gets_backfilled_readings_once(spark, bus, registry):
     assert tuples(current_report(workspace), *REPORT) == [(1, at(1), 1), (1, at(2), 1)]
 
 
-def test_ending_a_named_workspace_spares_what_is_not_its_own(spark, bus, registry, tmp_path, new_run):
+def test_ending_a_named_workspace_spares_what_others_made(spark, bus, registry, tmp_path, new_run):
     def opened() -> Workspace:
         return Workspace(spark, str(tmp_path), "named_plant", MOMENT)
 

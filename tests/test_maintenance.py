@@ -195,7 +195,7 @@ def test_a_rebuild_replaces_all_layers_or_none(spark, workspace, registry):
 
 
 @pytest.mark.parametrize("failing", ["silver", "gold", "bronze"])
-def test_a_retraction_that_is_broken_off_is_completed(spark, workspace, registry, broken_off, failing):
+def test_a_broken_off_retraction_is_completed(spark, workspace, registry, broken_off, failing):
     readings = [(at(1), 1, 25.0), (at(1), 1, 25.0), (at(1), 2, 25.0)]
     rebuild(workspace, messages(spark, *(body(*reading) for reading in readings)), registry)
     findings = frame(spark, INSPECTIONS, [(1, 1, at(30), True)])

@@ -87,9 +87,9 @@ def test_no_segment_bridges_a_long_outage_or_a_clock_reset(spark):
     values = hourly(spark, {1: lambda hour: 9 * (hour >= 50), 2: rhythm, 3: rhythm})
     hour, reset = F.col("hour_start"), timedelta(days=-9193)
     down = F.when(F.col("device_id") == 1, at(59)).when(F.col("device_id") == 2, at(44))
-    values = values.where(~hour.between(at(40), down).eqNullSafe(True)).withColumn(
-        "hour_start", F.when((F.col("device_id") == 3) & (hour < at(30)), hour + reset).otherwise(hour)
-    )
+    clock = F.when((F.col("device_id") == 3) & (hour < at(30)), hour + reset).otherwise(hour)
+    values = values.where(~hour.between(at(40), down).eqNullSafe(True))
+    values = values.withColumn("hour_start", clock)
     assert tuples(level_segments(values), "device_id", "segment_start", "segment_end", "shift") == [
         (1, at(0), at(40), None),
         (1, at(60), at(96), None),

@@ -19,7 +19,7 @@ from kelvinlake.operators.series import SLICE, as_of_join, runs, with_previous,
 from kelvinlake.operators.skew import crowded_groups, distinct_matches, fits_broadcast, lookup_join
 from kelvinlake.operators.throttle import throttle
 from kelvinlake.operators.trailing import trailing_stats
-from kelvinlake.session import BROADCAST_BYTES, SHUFFLE_PARTITIONS, rows_per_task, setting
+from kelvinlake.session import BROADCAST_BYTES, SHUFFLE_PARTITIONS, rows_per_task
 from kelvinlake.streaming.control import finish
 from tests.support import at, frame, tuples
 
@@ -168,16 +168,17 @@ def test_a_salted_lookup_equals_a_plain_join(spark, strained, how):
     assert tuples(lookup_join(facts, names, ["key"], how)) == tuples(facts.join(names, "key", how))
 
 
-def test_only_a_hot_key_is_salted_and_by_its_share_of_the_backlog(spark, strained, tmp_path):
+def test_a_hot_key_is_salted_by_its_share_of_the_backlog(spark, strained, configure, tmp_path):
     keys = F.when(F.col("id") % 100 > 0, 0).otherwise(F.col("id") + 1).alias("key")
     spark.range(2000, numPartitions=50).select(keys).write.parquet(str(tmp_path / "facts"))
     backlog, tasks = spark.read.parquet(str(tmp_path / "facts")), []
     stream = spark.readStream.schema(backlog.schema).parquet(str(tmp_path / "facts"))
     joined = lookup_join(stream.repartition(50), backlog.distinct(), ["key"], backlog=backlog)
     hot_tasks = joined.select("key", F.spark_partition_id())
-    with setting(spark, SHUFFLE_PARTITIONS, 64), setting(spark, "spark.sql.adaptive.enabled", False):
-        writer = hot_tasks.writeStream.foreachBatch(lambda rows, _: tasks.extend(tuples(rows)))
-        finish(writer.trigger(availableNow=True).start())
+    configure(SHUFFLE_PARTITIONS, 64)
+    configure("spark.sql.adaptive.enabled", False)  # As in a stream with state.
+    writer = hot_tasks.writeStream.foreachBatch(lambda rows, _: tasks.extend(tuples(rows)))
+    finish(writer.trigger(availableNow=True).start())
     assert len(tasks) == 2000 and len({task for key, task in tasks if key == 0}) > 25
 
 

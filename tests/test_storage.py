@@ -92,7 +92,7 @@ def test_an_upsert_touches_only_the_dates_of_its_rows(spark, table):
 
 
 @pytest.mark.parametrize("renames", [1, 2, 4])
-def test_a_change_that_broke_off_among_its_renames_is_completed(table, monkeypatch, new_run, renames):
+def test_a_change_broken_off_among_its_renames_is_completed(table, monkeypatch, new_run, renames):
     rename, allowed = Files.rename, iter(range(renames))
 
     def rename_a_few(*arguments):
@@ -190,8 +190,8 @@ def test_old_and_new_followers_get_each_row_once_across_compactions(spark, works
     seen = {"old": [], "new": []}
 
     def run(name):
-        rows = workspace.follow(table, name)
-        finish(workspace.start_batches(name, rows, lambda batch, _: seen[name].extend(tuples(batch))))
+        rows, own = workspace.follow(table, name), seen[name]
+        finish(workspace.start_batches(name, rows, lambda batch, _: own.extend(tuples(batch))))
 
     run("old")
     table.append(frame(spark, READINGS, [LATE]))
