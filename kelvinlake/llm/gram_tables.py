@@ -3,22 +3,27 @@
 A corpus has as many n-grams as words, and a row for each would be ten times the size of the text.
 So a block of text makes its n-grams distinct, deals them to shards by hash, and sends one packed
 row to each shard. However frequent an n-gram is, a block sends it only once.
+
+With very many shards, such rows would hold only a few n-grams each. Blocks then address ranges of
+shards, and relays pool what some blocks have sent to one range and deal it on more finely.
 """
 
 import math
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from dataclasses import dataclass
-from functools import reduce
+from dataclasses import dataclass, replace
+from functools import partial, reduce
 from itertools import groupby, pairwise
 from operator import itemgetter
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kelvinlake.llm.arrays import combine, run_bounds
+from kelvinlake.llm.arrays import bounds_of, combine, run_bounds
 from kelvinlake.llm.packing import pack, unpack
+from kelvinlake.llm.scratch import Scratch
 from kelvinlake.llm.tasks import Columns, columns_of, map_sorted_rows, map_stream, rows_of
 
 # Columns of equal length, with one entry of a table at each position.
@@ -31,29 +36,52 @@ _SORT_BITS = 32
 _BLOCKS_PER_COPY = 4
 
 
-@dataclass(frozen=True)
 class Blocks:
-    """``count`` rows, each a unique ``block`` number and some packed columns as its ``content``."""
+    """Stored rows, each a unique ``block`` number and some packed columns as its ``content``."""
 
-    rows: DataFrame
-    count: int
+    def __init__(self, rows: DataFrame):
+        self.rows, self.count = rows, rows.count()
+
+    @classmethod
+    def stored(cls, rows: DataFrame, scratch: Scratch) -> "Blocks":
+        """Number rows that have a ``content``, and store them."""
+        return cls(scratch.table(rows.withColumn("block", F.monotonically_increasing_id())))
+
+
+class Hop(NamedTuple):
+    """One step towards the ``shards``, in which each address stands for ``span`` of them."""
+
+    shards: int
+    span: int = 1
+    fanout: int = 1
+
+    @classmethod
+    def first(cls, shards: int, max_fanout: int) -> "Hop":
+        """The first of the fewest equal steps in which nobody sends to over ``max_fanout``."""
+        steps = max(1, math.ceil(math.log(shards, max_fanout)))
+        fanout = math.ceil(shards ** (1 / steps))
+        return cls(shards, fanout ** (steps - 1), fanout)
+
+    def next(self) -> "Hop":
+        """The step that relays take."""
+        return self._replace(span=self.span // self.fanout)
 
 
 class Dealt:
-    """The distinct entries of ``keys``, sorted by shard and so that they pack well."""
+    """The distinct entries of ``keys``, sorted by address and so that they pack well."""
 
-    def __init__(self, keys: Entries, shards: int):
+    def __init__(self, keys: Entries, hop: Hop = Hop(shards=1)):
         codes, prints = pd.factorize(_fingerprints(keys))
         examples = np.empty(len(prints), np.int64)
         examples[codes] = np.arange(len(codes))
-        shard = (prints % np.uint64(shards)).view(np.int64)
-        order = np.argsort(shard << _SORT_BITS | keys[0][examples] % 2**_SORT_BITS, kind="stable")
+        address = (prints % np.uint64(hop.shards)).view(np.int64) // hop.span
+        order = np.argsort(address << _SORT_BITS | keys[0][examples] % 2**_SORT_BITS, kind="stable")
         places = np.empty_like(order)
         places[order] = np.arange(len(order))
-        bounds = run_bounds(shard[order])
+        bounds = run_bounds(address[order])
         self.keys = [column[examples[order]] for column in keys]
         self._places = places[codes]
-        self._shards = shard[order[bounds[:-1]]]
+        self._addresses = address[order[bounds[:-1]]]
         self._slices = [slice(*ends) for ends in pairwise(bounds.tolist())]
 
     def sums(self, values: Entries) -> Entries:
@@ -61,19 +89,19 @@ class Dealt:
         return [np.bincount(self._places, column) for column in values]
 
     def parts(self, table: str, values: Entries = ()) -> Columns:
-        """A row for each shard, with the sums of ``values`` for its entries."""
+        """A row for each address, with the sums of ``values`` for its entries."""
         return {
-            "table": [table] * len(self._shards),
-            "shard": self._shards,
+            "table": [table] * len(self._addresses),
+            "shard": self._addresses,
             "keys": self._packed(self.keys),
             "values": self._packed(self.sums(values)),
         }
 
     def spread(self, replies: Mapping[int, bytes]) -> Entries:
-        """The shards' replies as values for the original keys; a silent shard's are 0."""
+        """The replies by address as values for the original keys; without a reply they are 0."""
         values = []
-        for shard, own in zip(self._shards.tolist(), self._slices):
-            columns = unpack(replies[shard]) if shard in replies else []
+        for address, own in zip(self._addresses.tolist(), self._slices):
+            columns = unpack(replies[address]) if address in replies else []
             values = values or [np.zeros(len(self.keys[0])) for _ in columns]
             for whole, part in zip(values, columns):
                 whole[own] = part
@@ -83,36 +111,43 @@ class Dealt:
         return [pack(column[own] for column in columns) for own in self._slices]
 
 
-def tally(parts: DataFrame, finish: Callable = lambda shard, sums: sums) -> DataFrame:
-    """Merge parts into a row for each table and shard, whose values are ``finish(shard, sums)``."""
+def tally(parts: DataFrame, hop: Hop, finish: Callable = lambda shard, sums: sums) -> DataFrame:
+    """Merge the parts dealt for ``hop`` into a row for each table and shard.
+
+    The values of that row are ``finish(shard, sums)``.
+    """
 
     def merge(rows: Iterator[dict]) -> Iterator[Columns]:
-        for (table, shard), own in groupby(rows, itemgetter("table", "shard")):
-            keys, values = zip(*map(itemgetter("keys", "values"), own))
-            entries = Dealt(_joined(keys), 1)
-            values = finish(shard, entries.sums(_joined(values)))
-            merged = table, shard, pack(entries.keys), pack(values)
-            yield columns_of([merged], "table", "shard", "keys", "values")
+        for (table, shard, _), own in groupby(rows, itemgetter("table", "shard", "relay")):
+            keys, values = map(_joined, zip(*map(itemgetter("keys", "values"), own)))
+            if hop.span > 1:
+                yield Dealt(keys, hop.next()).parts(table, values)
+            else:
+                entries = Dealt(keys)
+                merged = table, shard, pack(entries.keys), pack(finish(shard, entries.sums(values)))
+                yield columns_of([merged], "table", "shard", "keys", "values")
 
-    return map_sorted_rows(parts.repartition("table", "shard"), ["table", "shard"], merge, PARTS)
+    relay = F.pmod(F.hash("keys", F.spark_partition_id()), hop.span)
+    merged = _by_relay(parts, relay, merge, PARTS)
+    return tally(merged, hop.next(), finish) if hop.span > 1 else merged
 
 
 @dataclass(frozen=True)
 class GramTables:
-    """Tallied tables, told apart by name, that each have ``shards`` rows at most."""
+    """Tallied tables, told apart by name, and the first step on the way to their shards."""
 
     rows: DataFrame
-    shards: int
+    hop: Hop
 
     def plus(self, rows: DataFrame) -> "GramTables":
         """These tables and some more."""
-        return GramTables(self.rows.unionByName(rows), self.shards)
+        return replace(self, rows=self.rows.unionByName(rows))
 
     def as_blocks(self, table: str) -> Blocks:
         """A block for each shard of a table, with its keys and its values as the content."""
         content = F.array("keys", "values").alias("content")
         rows = self.rows.where(F.col("table") == table)
-        return Blocks(rows.select(F.col("shard").cast("long").alias("block"), content), self.shards)
+        return Blocks(rows.select(F.col("shard").cast("long").alias("block"), content))
 
     def consult(
         self,
@@ -121,19 +156,20 @@ class GramTables:
         ask: Callable[[Entries], dict[str, Entries]],
         use: Callable[[Entries, dict[str, Entries]], Iterable[Columns]],
         schema: str,
+        scratch: Scratch,
     ) -> DataFrame:
         """For each block, the rows of ``use(content, values)``.
 
         ``values`` has what each of the ``tables`` holds for the keys of ``ask(content)``. That is
         0 for an unknown key, and no columns at all if none of the keys' shards has an entry.
         """
-        copies = max(1, math.ceil(blocks.count / self.shards / _BLOCKS_PER_COPY))
-        held = self.rows.where(F.col("table").isin(*tables))
-        held = held.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
-        asked = self._requests(blocks.rows, ask).withColumn("copy", F.pmod(F.hash("block"), copies))
-        met = _stack(held, asked).repartition("table", "shard", "copy")
-        answers = map_sorted_rows(met, ["table", "shard", "block"], _answer, _REPLIES)
-        shards = self.shards
+        hop = self.hop
+
+        def request(pieces) -> Iterator[Columns]:
+            for row in rows_of(pieces):
+                for table, keys in ask(_content(row)).items():
+                    parts = Dealt(keys, hop).parts(table)
+                    yield {**parts, "block": [row["block"]] * len(parts["shard"])}
 
         def receive(rows: Iterator[dict]) -> Iterator[Columns]:
             for _, own in groupby(rows, itemgetter("block")):
@@ -142,25 +178,65 @@ class GramTables:
                 for row in own:
                     replies[row["table"]][row["shard"]] = row["values"]
                 values = {
-                    table: Dealt(keys, shards).spread(replies[table])
+                    table: Dealt(keys, hop).spread(replies[table])
                     for table, keys in ask(content).items()
                 }
                 yield from use(content, values)
 
-        returned = _stack(blocks.rows.select("block", "content"), answers).repartition("block")
+        askers = blocks.rows.select("block", "content")
+        requests = map_stream(askers, request, "table string, shard int, keys binary, block long")
+        demand = blocks.count / hop.shards
+        if hop.span > 1:
+            answers = self._relayed(requests, tables, math.ceil(demand * hop.span) or 1, scratch)
+        else:
+            answers = self._answered(requests, tables, math.ceil(demand / _BLOCKS_PER_COPY) or 1)
+        returned = _stack(askers, answers).repartition("block")
         return map_sorted_rows(returned, ["block", "table"], receive, schema)
 
-    def _requests(self, blocks: DataFrame, ask: Callable) -> DataFrame:
-        shards = self.shards
+    def _answered(self, requests: DataFrame, tables: Sequence[str], copies: int) -> DataFrame:
+        held = self.rows.where(F.col("table").isin(*tables))
+        held = held.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
+        asked = requests.withColumn("copy", F.pmod(F.hash("block"), copies))
+        met = _stack(held, asked).repartition("table", "shard", "copy")
+        return map_sorted_rows(met, ["table", "shard", "block"], _answer, _REPLIES)
+
+    def _relayed(
+        self, requests: DataFrame, tables: Sequence[str], relays: int, scratch: Scratch
+    ) -> DataFrame:
+        """Each of an address's ``relays`` is a block that asks on behalf of several others."""
+        relay, pool = F.pmod(F.hash("block"), relays), partial(_pool, tables)
+        pooled = Blocks.stored(_by_relay(requests, relay, pool, "content array<binary>"), scratch)
+
+        def ask(content: Entries) -> dict[str, Entries]:
+            (table, _), _, _, *keys = content
+            return {tables[table]: keys}
+
+        onward = replace(self, hop=self.hop.next())
+        return onward.consult(pooled, tables, ask, _hand_back, _REPLIES, scratch)
+
+
+def _by_relay(parts: DataFrame, relay: Column, work: Callable, schema: str) -> DataFrame:
+    receiver = ["table", "shard", "relay"]
+    dealt = parts.withColumn("relay", relay).repartition(*receiver)
+    return map_sorted_rows(dealt, receiver, work, schema)
+
+
+def _pool(tables: Sequence[str], requests: Iterator[dict]) -> Iterator[Columns]:
+    """A relay's content: its table and address, who asked and for how many keys, and the keys."""
+    for (table, address, _), own in groupby(requests, itemgetter("table", "shard", "relay")):
+        askers, keys = zip(*((row["block"], unpack(row["keys"])) for row in own))
+        about = [tables.index(table), address], askers, [len(one[0]) for one in keys]
+        yield {"content": [[pack([*map(np.array, about), *map(np.concatenate, zip(*keys))])]]}
 
-        def request(pieces) -> Iterator[Columns]:
-            for row in rows_of(pieces):
-                for table, keys in ask(_content(row)).items():
-                    parts = Dealt(keys, shards).parts(table)
-                    yield {**parts, "block": [row["block"]] * len(parts["shard"])}
 
-        schema = "table string, shard int, keys binary, block long"
-        return map_stream(blocks.select("block", "content"), request, schema)
+def _hand_back(content: Entries, found: dict[str, Entries]) -> Iterator[Columns]:
+    (_, address), askers, lengths, *_ = content
+    ((table, values),) = found.items()
+    replies = (
+        (asker, table, address, pack(column[start:end] for column in values))
+        for asker, (start, end) in zip(askers, pairwise(bounds_of(lengths)))
+    )
+    yield columns_of(replies, "block", "table", "shard", "values")
 
 
 def _answer(rows: Iterator[dict]) -> Iterator[Columns]:

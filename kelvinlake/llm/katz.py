@@ -29,7 +29,7 @@ from kelvinlake.llm.backoff import (
     lookups,
     tables_up_to,
 )
-from kelvinlake.llm.gram_tables import PARTS, Blocks, Dealt, Entries, GramTables, tally
+from kelvinlake.llm.gram_tables import PARTS, Blocks, Dealt, Entries, GramTables, Hop, tally
 from kelvinlake.llm.packing import pack, unpack
 from kelvinlake.llm.scratch import Scratch, lasting
 from kelvinlake.llm.tasks import MEGABYTE, Columns, id_and_text, map_pieces, map_rows
@@ -52,7 +52,7 @@ class KatzModel:
     def save(self, folder: str) -> None:
         """Store the model in a new folder."""
         self.tables.rows.write.partitionBy("table").parquet(f"{folder}/tables")
-        settings = json.dumps({"shards": self.tables.shards, **asdict(self.discounting)})
+        settings = json.dumps({"hop": self.tables.hop, **asdict(self.discounting)})
         spark = self.tables.rows.sparkSession
         spark.range(1).select(F.lit(settings)).write.text(f"{folder}/settings")
 
@@ -61,29 +61,34 @@ class KatzModel:
         """The model that was saved in a folder."""
         settings = json.loads(spark.read.text(f"{folder}/settings").first()[0])
         rows = spark.read.schema(PARTS).parquet(f"{folder}/tables")
-        return cls(GramTables(rows, settings.pop("shards")), Discounting(**settings))
+        return cls(GramTables(rows, Hop(*settings.pop("hop"))), Discounting(**settings))
 
 
 def train(
-    docs: DataFrame, order: int = 2, shard_tokens: int = 1_500_000, block_bytes: int = 6 * MEGABYTE
+    docs: DataFrame,
+    order: int = 2,
+    shard_tokens: int = 1_500_000,
+    block_bytes: int = 6 * MEGABYTE,
+    max_fanout: int = 2048,
 ) -> KatzModel:
     """Learn from every row, repeats included; a null text is one end token.
 
-    A shard of a table serves ``shard_tokens`` tokens of the corpus, and a task works on
-    ``block_bytes`` of text at once. Raise both with the executors' memory for a large corpus, so
-    that each packed row stays long. Neither changes the model.
+    A shard of a table serves ``shard_tokens`` tokens of the corpus. A task works on ``block_bytes``
+    of text at once and sends its n-grams to ``max_fanout`` places at most. None of the three
+    changes the model.
     """
     with Scratch(docs.sparkSession) as scratch:
         blocks = _blocks(docs, block_bytes, scratch)
         n_tokens = blocks.rows.agg(F.sum("n_tokens")).first()[0] or 0
-        shards = math.ceil(n_tokens / shard_tokens) or 1
-        words = map_rows(blocks.rows.select("content"), partial(_count_words, shards), PARTS)
-        tables = GramTables(lasting(tally(words, partial(_assign_ids, shards))), shards)
-        count = partial(_count_grams, order, shards)
-        counts = lasting(tally(tables.consult(blocks, [_VOCABULARY], _spellings, count, PARTS)))
+        hop = Hop.first(math.ceil(n_tokens / shard_tokens) or 1, max_fanout)
+        words = map_rows(blocks.rows.select("content"), partial(_count_words, hop), PARTS)
+        tables = GramTables(lasting(tally(words, hop, partial(_assign_ids, hop.shards))), hop)
+        count = partial(_count_grams, order, hop)
+        grams = tables.consult(blocks, [_VOCABULARY], _spellings, count, PARTS, scratch)
+        counts = lasting(tally(grams, hop))
     tables, discounting = tables.plus(counts), _discounting(counts, order, n_tokens)
     for length in range(2, order + 1):
-        tables = tables.plus(lasting(_contexts(tables, discounting, length)))
+        tables = tables.plus(_contexts(tables, discounting, length))
     return KatzModel(tables, discounting)
 
 
@@ -94,7 +99,7 @@ def score(docs: DataFrame, model: KatzModel, block_bytes: int = 6 * MEGABYTE) ->
     them were seen in training. ``unigram_score`` is a baseline: the same under unigram counts with
     0.1 added. Under a model that was trained on nothing, both scores are 0.
     """
-    order, discounting = len(model.discounting.losses), model.discounting
+    order, consult = len(model.discounting.losses), model.tables.consult
 
     def ask(content: Entries) -> dict[str, Entries]:
         return lookups(_grams(*content[-2:], order))
@@ -102,20 +107,15 @@ def score(docs: DataFrame, model: KatzModel, block_bytes: int = 6 * MEGABYTE) ->
     with Scratch(docs.sparkSession) as scratch:
         with Scratch(docs.sparkSession) as brief:
             blocks, schema = _blocks(docs, block_bytes, brief), "content array<binary>"
-            encoded = model.tables.consult(blocks, [_VOCABULARY], _spellings, _encode, schema)
-            encoded = _numbered(encoded, scratch)
-        use = partial(_score_block, discounting)
-        return lasting(model.tables.consult(encoded, tables_up_to(order), ask, use, _SCORES))
+            encoded = consult(blocks, [_VOCABULARY], _spellings, _encode, schema, brief)
+            encoded = Blocks.stored(encoded, scratch)
+        use = partial(_score_block, model.discounting)
+        return lasting(consult(encoded, tables_up_to(order), ask, use, _SCORES, scratch))
 
 
 def _blocks(docs: DataFrame, block_bytes: int, scratch: Scratch) -> Blocks:
     schema = "n_tokens long, content array<binary>"
-    return _numbered(map_pieces(id_and_text(docs), _tokenise, schema, block_bytes), scratch)
-
-
-def _numbered(rows: DataFrame, scratch: Scratch) -> Blocks:
-    rows = scratch.table(rows.withColumn("block", F.monotonically_increasing_id()))
-    return Blocks(rows, rows.count())
+    return Blocks.stored(map_pieces(id_and_text(docs), _tokenise, schema, block_bytes), scratch)
 
 
 def _tokenise(piece: pa.RecordBatch) -> Columns:
@@ -126,9 +126,9 @@ def _tokenise(piece: pa.RecordBatch) -> Columns:
     return {"n_tokens": [len(words.hashes) + len(piece)], "content": [content]}
 
 
-def _count_words(shards: int, block: dict) -> Columns:
+def _count_words(hop: Hop, block: dict) -> Columns:
     words, spellings = unpack(block["content"][-1])
-    return Dealt([spellings], shards).parts(_VOCABULARY, [np.bincount(words)])
+    return Dealt([spellings], hop).parts(_VOCABULARY, [np.bincount(words)])
 
 
 def _assign_ids(shards: int, shard: int, sums: Entries) -> Entries:
@@ -159,10 +159,10 @@ def _grams(n_words: np.ndarray, word_ids: np.ndarray, order: int) -> Entries:
     return [np.where(positions >= back, np.roll(tokens, back), _START) for back in steps_back]
 
 
-def _count_grams(order: int, shards: int, content: Entries, values: dict) -> Iterator[Columns]:
+def _count_grams(order: int, hop: Hop, content: Entries, values: dict) -> Iterator[Columns]:
     grams = _grams(content[2], _word_ids(content, values), order)
     for length in range(1, order + 1):
-        yield Dealt(grams[-length:], shards).parts(counts_table(length), [np.ones(len(grams[0]))])
+        yield Dealt(grams[-length:], hop).parts(counts_table(length), [np.ones(len(grams[0]))])
 
 
 def _discounting(counts: DataFrame, order: int, n_tokens: int) -> Discounting:
@@ -183,17 +183,21 @@ def _discounting(counts: DataFrame, order: int, n_tokens: int) -> Discounting:
 
 def _contexts(tables: GramTables, discounting: Discounting, order: int) -> DataFrame:
     """The weights of one order, given all lower ones. No context's followers are gathered."""
-    shards = tables.shards
+    hop = tables.hop
+
+    def suffixes(content: Entries) -> dict[str, Entries]:
+        return lookups(content[1:order])
 
     def sum_up(content: Entries, values: dict[str, Entries]) -> Iterator[Columns]:
         *context, _, counts = content
         lower = discounting.probability(order - 1, values, len(counts))
         sums = [counts, discounting.loss(order, counts), lower]
-        yield Dealt(context, shards).parts(contexts_table(order), sums)
+        yield Dealt(context, hop).parts(contexts_table(order), sums)
 
     grams, lower_tables = tables.as_blocks(counts_table(order)), tables_up_to(order - 1)
-    parts = tables.consult(grams, lower_tables, lambda seen: lookups(seen[1:-1]), sum_up, PARTS)
-    return tally(parts, lambda _, sums: context_weights(*sums))
+    with Scratch(tables.rows.sparkSession) as scratch:
+        parts = tables.consult(grams, lower_tables, suffixes, sum_up, PARTS, scratch)
+        return lasting(tally(parts, hop, lambda _, sums: context_weights(*sums)))
 
 
 def _score_block(discounting: Discounting, content: Entries, values: dict) -> Iterator[Columns]:

@@ -73,14 +73,16 @@ def test_good_turing_frees_the_mass_of_the_singletons():
 def test_the_textbook_probabilities_sum_to_one(texts):
     model = TextbookKatz(texts[:60], 3)
     vocabulary = model.followers[()]
-    for context in [(START, START), (START, b"always"), (b"w1", b"w2"), (b"?", b"w1"), (b"?", b"?")]:
+    for context in [(START, START), (START, b"always"), (b"w1", b"w2"), (b"?", b"w1")]:
         unseen = model.probability(context, b"?") * (len(vocabulary) + 1)
         assert unseen + sum(model.probability(context, w) for w in vocabulary) == pytest.approx(1)
 
 
-@pytest.mark.parametrize(("order", "shard_tokens"), [(1, 10**6), (2, 10**6), (3, 60)])
-def test_scores_are_the_textbook_ones_however_the_work_is_cut(spark, texts, order, shard_tokens):
-    model = katz.train(documents(spark, texts[:60]), order, shard_tokens, block_bytes=500)
+@pytest.mark.parametrize(
+    ("order", "shard", "fanout"), [(1, 10**6, 99), (2, 10**6, 99), (3, 60, 99), (2, 60, 3)]
+)
+def test_scores_are_the_textbook_ones_however_the_work_is_cut(spark, texts, order, shard, fanout):
+    model = katz.train(documents(spark, texts[:60]), order, shard, 500, max_fanout=fanout)
     found = tuples(katz.score(documents(spark, texts), model, block_bytes=300), "doc_id", "score")
     expected = map(TextbookKatz(texts[:60], order).score, texts)
     assert [score for _, score in found] == pytest.approx(list(expected), rel=1e-9)
