@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from kelvinlake.llm.arrays import bounds_of
 from kelvinlake.llm.html_lines import HEADINGS, LISTS, TEXT_BLOCKS, Element, Line, split_lines
-from kelvinlake.llm.tasks import map_pieces
+from kelvinlake.llm.tasks import map_pieces, valid_text
 
 # Tags, ARIA roles and words in a class or id by which a page declares what is not its article.
 _FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
@@ -29,7 +29,10 @@ _FURNITURE_NAMES = frozenset(
     "share sharing side sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# As in "has-sidebar", which says what is beside an element and not what it is.
+_MODIFIER = re.compile(r"\b(?:has|no|with|without)[-_]\S*")
 _PARTS_OF_REGIONS = TEXT_BLOCKS | LISTS | {"header"}
+_WHOLE_PAGE = ("", "html", "body")
 _MOSTLY_LINKED = 0.7
 # The share of the content that a region must hold, with the page's headline and without it.
 _SHARE_WITH_HEADLINE, _SHARE_WITHOUT = 0.4, 0.8
@@ -39,9 +42,7 @@ _HEAD_LINES = 3
 
 def extract_main_text(pages: DataFrame, sigma: float = 1.0) -> DataFrame:
     """Each page's ``page_id``, ``url`` and main ``text``, without a shuffle; see ``main_text``."""
-    rows = pages.select(
-        F.col("page_id").cast("long"), F.col("url").cast("string"), F.col("html").cast("string")
-    )
+    rows = pages.select(F.col("page_id").cast("long"), valid_text("url"), valid_text("html"))
 
     def work(piece):
         texts = [main_text(html, sigma) for html in piece["html"].to_pylist()]
@@ -107,8 +108,16 @@ def _furniture(lines: list[Line], blocks: list[Element]) -> np.ndarray:
             return has_main or has_headline and in_article[block.first]
         return has_main or has_headline and has_most
 
-    declared = (block for block in blocks if block.stop > block.first and _is_furniture(block))
-    return _cover(len(lines), [block for block in declared if not is_overruled(block)])
+    declared = (block for block in blocks if _n_lines(block) and _is_furniture(block))
+    declared = [block for block in declared if not is_overruled(block)]
+    furniture = _cover(len(lines), declared)
+    if declared and not np.diff(chars)[~furniture].any():
+        # All text is declared away. An element that has furniture of its own is then a wrapper.
+        widest = max(declared, key=lambda block: chars[block.stop] - chars[block.first])
+        inner = _cover(len(lines), [block for block in declared if block is not widest])
+        if widest.tag in ("div", "form") and inner[widest.first : widest.stop].any():
+            return inner
+    return furniture
 
 
 def _region(
@@ -125,14 +134,20 @@ def _region(
         return held[stop] - held[first] >= share and others[stop] > others[first]
 
     groups = (block for block in reversed(blocks) if block.tag not in _PARTS_OF_REGIONS)
-    around = chosen = min(filter(holds_enough, groups), key=_n_lines, default=blocks[0])
-    while around.parent:
+    chosen = min(filter(holds_enough, groups), key=_n_lines, default=blocks[0])
+    if any(_is_sequel(chosen, other) and held[other.stop] > held[other.first] for other in blocks):
+        chosen = chosen.parent
+    around = chosen
+    while around.parent and around.tag not in _WHOLE_PAGE:
         adds_headline = headlines[around.first] < headlines[chosen.first] == headlines[chosen.stop]
-        is_close = _n_lines(around) - _n_lines(chosen) <= _HEAD_LINES or _is_main(around)
-        if around.tag == "article" or adds_headline and is_close:
+        opens_with_it = headlines[around.first] < headlines[around.first + 1]
+        is_close = _n_lines(around) - _n_lines(chosen) <= _HEAD_LINES
+        is_unbroken = opens_with_it and eligible[around.first : chosen.first].all()
+        is_declared = around.tag == "article" or _is_main(around)
+        if is_declared or adds_headline and (is_close or is_unbroken):
             return range(around.first, around.stop)
         around = around.parent
-    if chosen.tag not in ("", "html", "body"):
+    if chosen.tag not in _WHOLE_PAGE:
         return range(chosen.first, chosen.stop)
     # With no element to go by, the region ends at the nearest furniture or link beyond its content.
     found, walls = np.flatnonzero(content), np.flatnonzero(~eligible)
@@ -140,6 +155,13 @@ def _region(
     return range(first, walls[walls > found[-1]].min(initial=len(lines)))
 
 
+def _is_sequel(one: Element, other: Element) -> bool:
+    """Whether two elements are parts of one text: sections, or of one class, side by side."""
+    kind, other_kind = ((own.tag, own.attributes.get("class")) for own in (one, other))
+    is_named = one.tag == "section" or bool(kind[1])
+    return other is not one and other.parent is one.parent and kind == other_kind and is_named
+
+
 def _n_lines(block: Element) -> int:
     return block.stop - block.first
 
@@ -154,7 +176,7 @@ def _cover(n_lines: int, blocks: list[Element]) -> np.ndarray:
 
 def _names(block: Element) -> set[str]:
     names = f"{block.attributes.get('class') or ''} {block.attributes.get('id') or ''}"
-    return {word.lower() for word in _NAME_WORD.findall(names)}
+    return {word.lower() for word in _NAME_WORD.findall(_MODIFIER.sub("", names))}
 
 
 def _is_main(block: Element) -> bool:
@@ -162,7 +184,7 @@ def _is_main(block: Element) -> bool:
 
 
 def _is_furniture(block: Element) -> bool:
-    return block.tag not in ("html", "body") and (
+    return block.tag not in _WHOLE_PAGE and (
         block.tag in _FURNITURE_TAGS
         or block.attributes.get("role") in _FURNITURE_ROLES
         or bool(block.attributes and _names(block) & _FURNITURE_NAMES)

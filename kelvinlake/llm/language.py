@@ -12,7 +12,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kelvinlake.llm.arrays import run_bounds
-from kelvinlake.llm.tasks import columns_of, id_and_text, map_pieces, map_sorted_rows, map_stream
+from kelvinlake.llm.tasks import (
+    columns_of,
+    id_and_text,
+    map_pieces,
+    map_sorted_rows,
+    map_stream,
+    valid_text,
+)
 
 UNDETERMINED = "und"
 # Together with the number of clusters, these two bound the size of the broadcast model.
@@ -62,7 +69,7 @@ def fit_languages(
     come from spherical k-means on at most ``examples_per_language`` distinct texts, which are
     chosen by their hash and so do not depend on the order of the rows.
     """
-    rows = labelled.select(F.col("lang").cast("string"), F.col("text").cast("string"))
+    rows = labelled.select(valid_text("lang"), valid_text("text"))
     rows = rows.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     sizes = _sizes_by_language(rows)
     idf = np.log((1 + sum(size.n_rows for size in sizes)) / (1 + _document_frequencies(rows))) + 1

@@ -8,7 +8,7 @@ from weakref import WeakSet
 
 import pyarrow as pa
 from pyspark import SparkContext, SparkFiles
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -22,7 +22,12 @@ _equipped: WeakSet[SparkContext] = WeakSet()
 
 def id_and_text(docs: DataFrame, *others) -> DataFrame:
     """The two columns that the operators read, in the types that they expect."""
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), *others)
+    return docs.select(F.col("doc_id").cast("long"), valid_text("text"), *others)
+
+
+def valid_text(name: str) -> Column:
+    """A column as text that Python can decode; Spark also admits bytes that are no UTF-8."""
+    return F.make_valid_utf8(F.col(name).cast("string")).alias(name)
 
 
 def map_stream(

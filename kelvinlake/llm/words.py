@@ -84,4 +84,4 @@ class Words:
         first, end = self._text_starts[text : text + 2]
         characters = np.flatnonzero(np.frombuffer(self.data[first:end], np.uint8) >> 6 != 0b10)
         own = slice(*self.bounds[text : text + 2])
-        return tuple(np.searchsorted(characters, at[own] - first) for at in (self.starts, self.ends))
+        return tuple(characters.searchsorted(at[own] - first) for at in (self.starts, self.ends))

@@ -20,29 +20,35 @@ ARTICLE = HEADLINE + BODY
 LINKS = "<ul>" + '<li><a href="/">Another page</a></li>' * 6 + "</ul>"
 CHATTER = f"<p>{prose(3, 150)}</p>"
 LAYOUTS = {
-    "semantic": f"<header><h1>Site</h1></header><nav>{LINKS}</nav><main><article>{ARTICLE}</article>"
-    f"<aside>{CHATTER}</aside></main><footer>{CHATTER}</footer>",
+    "semantic": f"<header><h1>Site</h1></header><nav>{LINKS}</nav><main>"
+    f"<article>{ARTICLE}</article><aside>{CHATTER}</aside></main><footer>{CHATTER}</footer>",
     "named": f'<div id="cookieNotice">{CHATTER}</div><div class="post">{ARTICLE}</div>'
     f'<div class="user-comments"><article>{CHATTER}</article></div>',
     "nameless": f"<div><div>{LINKS}</div><div><b>Buy</b> <i>now</i></div></div><div>{ARTICLE}</div>"
     f"<div>{LINKS}<div><span>©</span> <span>2025</span></div></div>",
-    "nameless comments": f"<div><div>{ARTICLE}</div><div><div><p>{prose(4, 40)}</p></div></div></div>",
+    "nameless comments": f"<div><div>{ARTICLE}</div><div><p>{prose(4, 40)}</p></div></div>",
     "table": f"<table><tr><td>{LINKS}<td>{ARTICLE}<td><b>Offer</b></table>",
     "flat": f"<body><div>Log in</div>{LINKS}{ARTICLE}{LINKS}<div>Imprint</div></body>",
     "form around all": f"<form><nav>{LINKS}</nav><div>{ARTICLE}</div></form>",
     "misleading wrapper": f'<div class="has-sidebar"><main>{ARTICLE}</main><aside>{CHATTER}</div>',
     "headline apart": f'<div><div>{HEADLINE}</div><div class="text">{BODY}</div></div>{LINKS}',
+    "wrapper without h1": f'<div class="sidebar-left"><nav>{LINKS}</nav>'
+    f"<div>{ARTICLE.replace('h1', 'h3')}</div></div>",
+    "in parts": f"<div><section>{ARTICLE.replace('<h2>', '</section><section><h2>')}</div>",
     "article header": f"<article><header>{HEADLINE}</header><div>{BODY}</div></article>",
-    "clutter within": f'<article>{HEADLINE}<div class="ad">{CHATTER}</div><script>"<p>x</p>"</script>'
+    "clutter within": f'<article>{HEADLINE}<div class="ad">{CHATTER}</div><script>"<p>x"</script>'
     f"{BODY}<form><p>Sign up</p></form><p hidden>Secret</p><!-- <p>x</p> -->{LINKS}</article>",
 }
-SHARDS = ["<p>", "</p>", "<div hidden>", "</div>", "<a>", "<li>", "<![x", "<!--", "<", "&#x", "word "]
-SHARDS += ["<nav>", "<h1>", "<td>", "<tr>", "<script>", "</body>", "<br/>", "<main>", "<article>", ">"]
+SHARDS = (
+    "<p>|</p>|<div hidden>|</div>|<a>|<li>|<![x|<!--|<|>|&#x|word |<nav>|<h1>|<td>|<tr>|<script>|"
+    "</body>|<br/>|<main>|<article>|<section>|</section>|<div class=ad>"
+).split("|")
 
 
 @pytest.mark.parametrize("layout", LAYOUTS)
 def test_the_article_is_found_whole_and_alone(layout):
-    assert main_text(f"<html><head><title>Site</title></head>{LAYOUTS[layout]}").split("\n") == BLOCKS
+    page = f"<html><head><title>Site</title></head>{LAYOUTS[layout]}"
+    assert main_text(page).split("\n") == BLOCKS
 
 
 def test_references_white_space_and_inline_markup_are_resolved():
