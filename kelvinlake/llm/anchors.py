@@ -18,6 +18,7 @@ from kelvinlake.llm.arrays import ranges, rolling, run_bounds
 from kelvinlake.llm.scratch import Scratch
 from kelvinlake.llm.tasks import Columns, map_pieces, map_stream
 from kelvinlake.llm.words import Words
+from kelvinlake.operators.skew import salted_join
 
 # Rows that share an id but not their text differ in version.
 DOCUMENT = ["doc_id", "version"]
@@ -63,7 +64,8 @@ def _with_holders(runs: DataFrame, scratch: Scratch) -> DataFrame:
         F.count("*").alias("occurrences"),
         F.xxhash64(F.min("doc_id"), stretch).alias("site"),
     )
-    return runs.join(scratch.table(holders.where(F.col("first") < F.col("last"))), "key")
+    holders = scratch.table(holders.where(F.col("first") < F.col("last")))
+    return salted_join(runs, holders, ["key"], holders.select("key", "occurrences"))
 
 
 def _routes(routed: DataFrame) -> DataFrame:

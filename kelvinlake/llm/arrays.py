@@ -69,7 +69,7 @@ class HashLookup:
 
     def __init__(self, members: np.ndarray):
         self.members = members
-        bits = min(26, len(members).bit_length() + 7)
+        bits = min(24, len(members).bit_length() + 7)
         self._shift = 64 - bits
         self._occupied = np.zeros(1 << bits, bool)
         self._occupied[members >> self._shift] = True

@@ -22,11 +22,10 @@ from kelvinlake.llm.scratch import lasting
 from kelvinlake.llm.tasks import columns_of, id_and_text, map_pieces
 from kelvinlake.llm.words import Words
 from kelvinlake.operators.skew import lookup_join
-from kelvinlake.session import broadcast_bytes
 
 _TERM_WORDS = 3
-# An index takes at most about this many bytes for each byte of the items' text.
-_INDEX_GROWTH = 16
+# What an item costs in an index besides its words, in words.
+_ITEM_WEIGHT = 4
 _EVIDENCE = ("score", "question_overlap", "answer_overlap")
 
 
@@ -49,7 +48,9 @@ class LeakRule:
         return max(1, min(in_run, covering) if question_words >= _TERM_WORDS else in_run)
 
 
-def find_leaks(docs: DataFrame, items: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
+def find_leaks(
+    docs: DataFrame, items: DataFrame, rule: LeakRule = LeakRule(), index_words: int = 2_000_000
+) -> DataFrame:
     """A row for each document and item that it contains, with the evidence.
 
     ``items`` has ``item_id``, ``question`` and, if there are any, ``answer``. The ``score`` is the
@@ -57,14 +58,14 @@ def find_leaks(docs: DataFrame, items: DataFrame, rule: LeakRule = LeakRule()) -
     ``answer_overlap`` are the shares of their words found around it, and 0 for a null or empty
     one. Null texts contain nothing. An item with under three words in both parts is never found.
 
-    A benchmark whose index would exceed the broadcast bound is split, with a scan for each part.
+    A broadcast index holds ``index_words`` of the items, at some 80 bytes each. A larger benchmark
+    is split, with a scan for each part.
     """
     answer = F.col("answer") if "answer" in items.columns else F.lit(None).alias("answer")
     texts = [F.col("question").cast("string"), answer.cast("string")]
     items = items.select(F.col("item_id").cast("long"), *texts).distinct()
-    size = items.agg(F.sum(F.octet_length(F.concat_ws(" ", "question", "answer")) + 8)).first()[0]
-    bound = max(broadcast_bytes(docs.sparkSession), 1 << 16)
-    parts = max(1, math.ceil(_INDEX_GROWTH * (size or 0) / bound))
+    n_words = F.regexp_count(F.concat_ws(" ", "question", "answer"), F.lit(r"[\pL\pM\pN]+"))
+    parts = math.ceil((items.agg(F.sum(n_words + _ITEM_WEIGHT)).first()[0] or 1) / index_words)
     part = F.pmod(F.xxhash64(*items.columns), parts)
     found = (_scan(docs, items.where(part == number), rule) for number in range(parts))
     return reduce(DataFrame.union, found)

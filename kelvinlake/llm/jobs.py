@@ -21,7 +21,7 @@ from kelvinlake.llm.scratch import Scratch, lasting
 from kelvinlake.llm.shingles import Similarity
 from kelvinlake.llm.substrings import remove_repeats
 from kelvinlake.llm.warc import Archive
-from kelvinlake.operators.skew import lookup_join
+from kelvinlake.operators.skew import lookup_join, spread
 
 
 def read_corpus(spark: SparkSession, sf_dir: str, table: str = "documents") -> DataFrame:
@@ -51,7 +51,7 @@ def judge_against_labels(docs: DataFrame, sf_dir: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's number of BPE tokens, with digests of its ids and of their decoding."""
     tokenizer = default_tokenizer()
-    encoded = bpe.encode(read_corpus(spark, sf_dir), tokenizer, packed=True)
+    encoded = bpe.encode(_spread_table(spark, sf_dir), tokenizer, packed=True)
     return bpe.decode(encoded, tokenizer).select(
         "doc_id",
         (F.length("ids") / 4).cast("long").alias("n_tokens"),
@@ -65,7 +65,7 @@ def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     ``rejected`` marks a text that is too far from all centroids to be taken for that language.
     """
-    docs, held_out = read_corpus(spark, sf_dir), _in_fold(2, of=4)
+    docs, held_out = _spread_table(spark, sf_dir), _in_fold(2, of=4)
     return identify_languages(docs, fit_languages(docs.where(~held_out))).select(
         "doc_id",
         held_out.alias("held_out"),
@@ -77,13 +77,13 @@ def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Whether each document contains test items, and which."""
-    docs = read_corpus(spark, sf_dir)
+    docs = _spread_table(spark, sf_dir)
     return flag_contaminated(docs, find_leaks(docs, benchmark_items(spark, sf_dir)))
 
 
 def repeated_passage_removal(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What each document loses to repeats of 50 words, with a digest of the words that it keeps."""
-    cut = remove_repeats(read_corpus(spark, sf_dir).select("doc_id", "text"), min_words=50)
+    cut = remove_repeats(_spread_table(spark, sf_dir).select("doc_id", "text"), min_words=50)
     # Only white space other than a single blank has to change.
     spaced = F.regexp_replace(F.coalesce("text", F.lit("")), r"\s{2,}|[\x09-\x0D]", " ")
     digest = F.sha2(F.trim(spaced), 256).alias("kept_sha256")
@@ -112,18 +112,18 @@ def archive_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def near_duplicate_components(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's group of near duplicates, at 85 % similarity of four-word shingles."""
-    return near_duplicate_groups(read_corpus(spark, sf_dir), Similarity(width=4, threshold=0.85))
+    return near_duplicate_groups(_spread_table(spark, sf_dir), Similarity(width=4, threshold=0.85))
 
 
 def page_main_text(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each page's article as plain text."""
-    extracted = extract_main_text(read_corpus(spark, sf_dir, "pages"))
+    extracted = extract_main_text(_spread_table(spark, sf_dir, "pages"))
     return extracted.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's log10 probability under a bigram model trained without a held-out tenth."""
-    docs, held_out = read_corpus(spark, sf_dir), _in_fold(0, of=10)
+    docs, held_out = _spread_table(spark, sf_dir), _in_fold(0, of=10)
     model = katz.train(docs.where(~held_out))
     return katz.score(docs, model).select(
         "doc_id",
@@ -154,7 +154,11 @@ def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def license_findings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The licenses in each document, with the coverage and span of every match."""
-    return scan_licenses(read_corpus(spark, sf_dir))
+    return scan_licenses(_spread_table(spark, sf_dir))
+
+
+def _spread_table(spark: SparkSession, sf_dir: str, table: str = "documents") -> DataFrame:
+    return spread(read_corpus(spark, sf_dir, table))
 
 
 def _in_fold(fold: int, of: int) -> Column:

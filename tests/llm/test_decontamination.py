@@ -59,7 +59,7 @@ def test_leaks_are_found_however_they_are_written(spark):
         "old capital of the kingdom?",
         None,
     ]
-    items = [(1, QUESTION, ANSWER), (1, QUESTION, ANSWER), (2, LONG_QUESTION, None), (3, None, None)]
+    items = [*[(1, QUESTION, ANSWER)] * 2, (2, LONG_QUESTION, None), (3, None, None)]
     docs = documents(spark, texts).coalesce(1).sortWithinPartitions("doc_id")
     leaks = find_leaks(docs, frame(spark, ITEMS, items))
     assert tuples(leaks, "doc_id", "item_id", "question_overlap", "answer_overlap") == [
@@ -74,10 +74,11 @@ def test_leaks_are_found_however_they_are_written(spark):
     assert flags == dict(enumerate([[1]] * 3 + [[2]] * 2 + [[]] * 6))
 
 
-def test_a_leak_is_found_at_any_position_also_if_the_benchmark_is_split(spark, strained):
+def test_a_leak_is_found_at_any_position_also_if_the_benchmark_is_split(spark):
     items = [(n, prose(1000 + n, 13), None) for n in range(140)]
     texts = [f"{prose(n, n)} {question} {prose(-n, 70)}" for n, question, _ in items]
-    leaks = find_leaks(documents(spark, texts), frame(spark, ITEMS, items).drop("answer"))
+    questions = frame(spark, ITEMS, items).drop("answer")
+    leaks = find_leaks(documents(spark, texts), questions, index_words=1000)
     assert tuples(leaks, "doc_id", "item_id") == [(n, n) for n in range(140)]
 
 
@@ -87,7 +88,7 @@ def test_the_job_flags_the_documents_that_contain_an_item(spark, medium_fleet):
 
     items = {row["item_id"]: plain(row) for row in rows_of(medium_fleet, "benchmark")}
     texts = {row["doc_id"]: plain(row) for row in rows_of(medium_fleet, "documents")}
-    expected = {doc: [n for n, item in items.items() if item in text] for doc, text in texts.items()}
+    expected = {doc: [n for n in items if items[n] in text] for doc, text in texts.items()}
     found = records(benchmark_contamination(spark, medium_fleet))
     assert {row.doc_id: row.item_ids for row in found} == expected
     assert sum(row.contaminated for row in found) == sum(map(bool, expected.values())) > 10

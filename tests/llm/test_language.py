@@ -55,7 +55,7 @@ def test_both_scripts_of_a_language_are_accepted_and_a_strange_one_is_not(spark,
 
 
 def test_the_model_does_not_depend_on_the_order_of_rows(examples):
-    one, other = (fit_languages(examples.repartition(n), 3, examples_per_language=9) for n in (1, 5))
+    one, other = (fit_languages(examples.repartition(n), 3, 9) for n in (1, 5))
     assert one.languages == other.languages
     assert np.array_equal(one.centroids, other.centroids)
     assert np.linalg.norm(one.centroids, axis=0) == pytest.approx(1, abs=1e-4)

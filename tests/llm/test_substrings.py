@@ -36,7 +36,7 @@ def test_matching_statistics_count_only_earlier_documents(references, text, doc_
         return [letter.encode() for letter in letters]
 
     def longest(end):
-        starts = (at for at in range(end) if any(text[at:end] in own for own in references[:doc_id]))
+        starts = (at for at in range(end) if text[at:end] in " ".join(references[:doc_id]))
         return end - next(starts, end)
 
     automaton = SuffixAutomaton(build_automaton(enumerate(map(words, references))))
