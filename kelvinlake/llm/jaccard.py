@@ -1,22 +1,24 @@
 """An exact Jaccard self-join on word shingles, and the groups of near duplicates that it links.
 
 Equal sets are represented by their smallest id. Spark deals the representatives into blocks
-(``shingles``), and each task indexes a block's count vectors in an R-tree and verifies the pairs
-that survive its bound (``rtree``). A block too large for a task is cut into chunks.
+(``shingles``), and each task indexes a block's count vectors in an R-tree (``rtree``). Only the
+documents that survive its bound are fetched, to verify their pairs. A block too large for a task
+is cut into chunks.
 """
 
 from collections.abc import Iterator
 from functools import partial
-from itertools import chain, groupby
+from itertools import batched, chain, groupby
+from operator import itemgetter
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kelvinlake.llm.rtree import verified_links
+from kelvinlake.llm.rtree import candidate_groups, verified_links
 from kelvinlake.llm.scratch import Scratch, lasting
 from kelvinlake.llm.shingles import Similarity, blocks, profiles
-from kelvinlake.llm.tasks import Columns, columns_of, id_and_text, map_stream
+from kelvinlake.llm.tasks import Columns, columns_of, id_and_text, map_sorted_rows, map_stream
 from kelvinlake.operators.components import connected_components
 from kelvinlake.operators.skew import lookup_join
 
@@ -24,6 +26,8 @@ CHUNK_SHINGLES = 2_000_000
 COUNTERS = 1 << 22
 # What a member's count vector weighs, in shingles.
 _MEMBER_WEIGHT = 1000
+_SEATS = "doc_id long, n_shingles long, block long"
+_SEATS_AT_ONCE = 10_000
 
 
 def near_duplicate_groups(
@@ -86,9 +90,8 @@ class _Join:
         known = lookup_join(linkable, self._copied, ["digest"], "left")
         unique = known.where(F.col("representative").isNull())
         chosen = known.where(F.col("representative") == F.col("doc_id")).dropDuplicates(["digest"])
-        seats = scratch.table(blocks(unique.union(chosen), similarity, scratch))
-        needed = scratch.table(self._needed_blocks(seats))
-        self._seats = scratch.table(lookup_join(seats, needed, ["block"]))
+        seats = self._in_needed_blocks(blocks(unique.union(chosen), similarity, scratch))
+        self._seats = scratch.table(self._in_needed_blocks(self._screened(seats)))
         members = scratch.table(self._seats.select("doc_id").distinct())
         self._texts = scratch.table(lookup_join(rows, members, ["doc_id"], "semi").distinct())
 
@@ -128,17 +131,26 @@ class _Join:
     def _chunks(self) -> Column:
         return F.ceil(F.sum(F.col("n_shingles") + _MEMBER_WEIGHT) / self._chunk)
 
-    def _needed_blocks(self, seats: DataFrame) -> DataFrame:
-        """Of the blocks with the same two or more members, one, and its number of ``chunks``.
+    def _in_needed_blocks(self, seats: DataFrame) -> DataFrame:
+        """The seats of one of the blocks with the same two or more members, and its ``chunks``.
 
-        Long near copies follow each other into the block of every stranger that shares a shingle.
+        Near copies follow each other into the block of every stranger that shares a shingle.
         """
+        seats = self._scratch.table(seats)
         roster = F.array(*(F.bit_xor(F.xxhash64("doc_id", F.lit(half))) for half in (0, 1)))
         sizes = seats.groupBy("block").agg(
             self._chunks().alias("chunks"), F.count("*").alias("n"), roster.alias("roster")
         )
-        alike = sizes.where("n > 1").groupBy("roster", "chunks")
-        return alike.agg(F.min("block").alias("block")).drop("roster")
+        needed = sizes.where("n > 1").groupBy("roster", "chunks").agg(F.min("block").alias("block"))
+        return lookup_join(seats, self._scratch.table(needed.drop("roster")), ["block"])
+
+    def _screened(self, seats: DataFrame) -> DataFrame:
+        """Split each block that fits a task into the groups that its count vectors allow."""
+        vectors = self._profiles.select("doc_id", "n_shingles", "vector").distinct()
+        whole = seats.where("chunks = 1").join(vectors, ["doc_id", "n_shingles"])
+        screen = partial(_screen_blocks, self._similarity)
+        groups = map_sorted_rows(whole.repartition("block"), ["block", "doc_id"], screen, _SEATS)
+        return groups.unionByName(seats.where("chunks > 1").drop("chunks"))
 
     def _within_chunks(self) -> DataFrame:
         """A tile for each chunk. A large block is dealt twice, so that its chunks overlap."""
@@ -176,6 +188,22 @@ class _Join:
         return map_stream(members.sortWithinPartitions("tile", "doc_id"), work, schema)
 
 
+def _screen_blocks(similarity: Similarity, rows: Iterator[dict]) -> Iterator[Columns]:
+    threshold = similarity.fraction
+
+    def survivors() -> Iterator[tuple]:
+        for block, own in groupby(rows, itemgetter("block")):
+            members = list(own)
+            vectors = [np.frombuffer(row["vector"], np.uint8) for row in members]
+            labels = candidate_groups(vectors, threshold)
+            for one in np.flatnonzero(np.bincount(labels)[labels] > 1):
+                group = hash((block, members[labels[one]]["doc_id"]))
+                yield members[one]["doc_id"], members[one]["n_shingles"], group
+
+    for seats in batched(survivors(), _SEATS_AT_ONCE):
+        yield columns_of(seats, "doc_id", "n_shingles", "block")
+
+
 def _join_tiles(similarity: Similarity, spanning: bool, pieces: Iterator) -> Iterator[Columns]:
     threshold, fields = similarity.fraction, ("doc_id", "indexed", "probing", "label")
     with_sets = chain.from_iterable(

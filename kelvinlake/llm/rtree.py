@@ -13,7 +13,8 @@ from typing import NamedTuple
 import numpy as np
 
 _FANOUT = 16
-_FEWEST_GROUPS, _MOST_GROUPS = 16, 1024
+_FEWEST_GROUPS, _MOST_GROUPS = 64, 1024
+_TOKENS_PER_GROUP = 8
 
 
 def reaches(overlap, size, other_size, threshold: Fraction):
@@ -62,6 +63,37 @@ class CountTree:
         return self._order[boxes[np.argsort(-overlap, kind="stable")]]
 
 
+def count_vector(tokens: np.ndarray, groups: int) -> np.ndarray:
+    """How many of some hashes fall into each of ``groups``."""
+    return np.bincount((tokens % groups).astype(np.intp), minlength=groups).astype(np.int32)
+
+
+def compact_vector(tokens: np.ndarray) -> np.ndarray:
+    """A count vector that is just fine enough to tell unrelated sets apart.
+
+    The number of groups is a power of two, so it can be folded onto that of a smaller set.
+    """
+    groups = max(_FEWEST_GROUPS, 1 << (len(tokens) // _TOKENS_PER_GROUP).bit_length())
+    return count_vector(tokens, groups).astype(np.uint8)
+
+
+def candidate_groups(vectors: Sequence[np.ndarray], threshold: Fraction) -> np.ndarray:
+    """A label for each ``compact_vector``, such that sets of different labels are not similar."""
+    sizes = np.array([vector.sum() for vector in vectors], np.int64)
+    widths, labels = np.array(list(map(len, vectors))), np.arange(len(vectors))
+    for width in set(widths.tolist()):
+        largest = sizes[widths == width].max()
+        in_reach = (widths > width) & reaches(largest, largest, sizes, threshold)
+        near = np.flatnonzero((widths == width) | in_reach)
+        if len(near) > 1:
+            folded = [vectors[one].reshape(-1, width).sum(axis=0, dtype=np.int32) for one in near]
+            search = _Search(np.array(folded), widths[near] == width, labels[near], threshold)
+            for one, other in search.pairs(np.ones(len(near), bool)):
+                search.merge(one, other)
+                labels[labels == labels[near[other]]] = labels[near[one]]
+    return labels
+
+
 def verified_links(
     sets: Sequence[np.ndarray],
     indexed: np.ndarray,
@@ -76,27 +108,40 @@ def verified_links(
     ``spanning``, each link merges two labels, so that a group of near copies costs about one
     comparison for each member and not one for each pair.
     """
-    members, labels = np.flatnonzero(indexed), labels.copy()
     groups = int(np.clip(max(map(len, sets)), _FEWEST_GROUPS, _MOST_GROUPS))
-    counts = (np.bincount((own % groups).astype(np.intp), minlength=groups) for own in sets)
-    points = np.array(list(counts), np.int32)
-    tree = CountTree(points[members])
-    unprobed = np.ones(len(sets), bool)
-    for probe in np.flatnonzero(probing).tolist():
-        # A pair that could be found from both ends is left to the earlier one.
-        wanted = (labels != labels[probe]) & (unprobed | ~indexed[probe])
-        unprobed[probe] = False
-        if not wanted[members].any():
-            continue
-        for other in members[tree.search(points[probe], threshold, wanted[members])].tolist():
-            if labels[other] == labels[probe]:
-                continue
-            one, two = sets[probe], sets[other]
-            overlap = np.count_nonzero(two.take(two.searchsorted(one), mode="clip") == one)
-            if reaches(overlap, len(one), len(two), threshold):
-                yield probe, other, overlap / (len(one) + len(two) - overlap)
-                if spanning:
-                    labels[labels == labels[other]] = labels[probe]
+    points = np.array([count_vector(own, groups) for own in sets])
+    search = _Search(points, indexed, labels, threshold)
+    for probe, other in search.pairs(probing):
+        one, two = sets[probe], sets[other]
+        overlap = np.count_nonzero(two.take(two.searchsorted(one), mode="clip") == one)
+        if reaches(overlap, len(one), len(two), threshold):
+            yield probe, other, overlap / (len(one) + len(two) - overlap)
+            if spanning:
+                search.merge(probe, other)
+
+
+class _Search:
+    """The pairs of points within the bound, less those whose labels are equal by then."""
+
+    def __init__(
+        self, points: np.ndarray, indexed: np.ndarray, labels: np.ndarray, threshold: Fraction
+    ):
+        self._points, self._indexed, self._threshold = points, indexed, threshold
+        self._labels = labels.copy()
+
+    def pairs(self, probing: np.ndarray) -> Iterator[tuple[int, int]]:
+        members, labels = np.flatnonzero(self._indexed), self._labels
+        tree, unprobed = CountTree(self._points[members]), np.ones(len(labels), bool)
+        for probe in np.flatnonzero(probing).tolist():
+            # A pair that could be found from both ends is left to the earlier one.
+            wanted = ((labels != labels[probe]) & (unprobed | ~self._indexed[probe]))[members]
+            unprobed[probe] = False
+            if wanted.any():
+                found = members[tree.search(self._points[probe], self._threshold, wanted)]
+                yield from ((probe, one) for one in found.tolist() if labels[one] != labels[probe])
+
+    def merge(self, one: int, other: int) -> None:
+        self._labels[self._labels == self._labels[other]] = self._labels[one]
 
 
 def _packing_order(points: np.ndarray, chosen: np.ndarray) -> np.ndarray:

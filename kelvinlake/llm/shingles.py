@@ -20,11 +20,15 @@ from pyspark.sql import functions as F
 
 from kelvinlake.llm.arrays import combine, rolling, sorted_set
 from kelvinlake.llm.packing import pack, unpack
-from kelvinlake.llm.rtree import reaches
+from kelvinlake.llm.rtree import compact_vector, reaches
 from kelvinlake.llm.scratch import Scratch
 from kelvinlake.llm.tasks import columns_of, map_pieces, map_sorted_rows, map_stream
 from kelvinlake.llm.words import Words
+from kelvinlake.operators.skew import salted_join
 
+_PROFILES = (
+    "doc_id long, n_shingles long, digest binary, vector binary, witnesses int, prefix array<long>"
+)
 _COUNTER_SLICES = 16
 # A prefix is longer by one shingle in this many, so that a few chance matches make no candidate.
 _SHINGLES_PER_WITNESS = 40
@@ -64,7 +68,8 @@ class Similarity:
 def profiles(rows: DataFrame, similarity: Similarity, counters: int) -> DataFrame:
     """Each row's ``doc_id``, ``n_shingles``, a ``digest`` of its set and the set's ``prefix``.
 
-    ``witnesses`` is how many prefix shingles it has in common with any similar document at least.
+    ``witnesses`` is how many prefix shingles it has in common with any similar document at least,
+    and ``vector`` has its counts by group, in about a thirtieth of the bytes of its text.
     """
     frequencies = rows.sparkSession.sparkContext.broadcast(_frequencies(rows, similarity, counters))
     numerator, denominator = similarity.fraction.as_integer_ratio()
@@ -75,15 +80,15 @@ def profiles(rows: DataFrame, similarity: Similarity, counters: int) -> DataFram
         rare_first = np.argsort(frequencies.value[_counter(shingles, counters)], kind="stable")
         prefix = shingles[rare_first[: size - least_overlap + _witnesses(size)]]
         digest = xxhash.xxh3_128_digest(shingles.tobytes())
-        return size, digest, _witnesses(least_overlap), prefix.view(np.int64)
+        vector = compact_vector(shingles).tobytes()
+        return size, digest, vector, _witnesses(least_overlap), prefix.view(np.int64)
 
     def work(piece):
         found = map(profile, similarity.sets(piece["text"]))
-        columns = columns_of(found, "n_shingles", "digest", "witnesses", "prefix")
+        columns = columns_of(found, "n_shingles", "digest", "vector", "witnesses", "prefix")
         return {"doc_id": piece["doc_id"], **columns}
 
-    schema = "doc_id long, n_shingles long, digest binary, witnesses int, prefix array<long>"
-    return map_pieces(rows, work, schema)
+    return map_pieces(rows, work, _PROFILES)
 
 
 def blocks(sets: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
@@ -95,7 +100,8 @@ def blocks(sets: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFra
         F.min("n_shingles").alias("smallest"),
         F.count("*").alias("holders"),
     )
-    shared = postings.join(scratch.table(holders.where(F.col("holders") > 1)), "shingle")
+    holders = scratch.table(holders.where(F.col("holders") > 1))
+    shared = salted_join(postings, holders, ["shingle"], holders.select("shingle", "holders"))
     # A pair need only meet at its first common shingle, and has nothing in common before that.
     size = F.col("n_shingles")
     in_reach = reaches(size - F.col("position"), size, F.col("smallest"), similarity.fraction)

@@ -10,7 +10,13 @@ import pytest
 from kelvinlake.llm.jaccard import drop_near_duplicates, near_duplicate_groups, similar_pairs
 from kelvinlake.llm.jobs import near_duplicate_components
 from kelvinlake.llm.plain_sql import NEAR_DUPLICATE_COMPONENTS_SQL
-from kelvinlake.llm.rtree import CountTree, reaches, verified_links
+from kelvinlake.llm.rtree import (
+    CountTree,
+    candidate_groups,
+    compact_vector,
+    reaches,
+    verified_links,
+)
 from kelvinlake.llm.scratch import Scratch
 from kelvinlake.llm.shingles import Similarity, blocks, profiles
 from tests.llm.support import documents, edited, prose, sql_result
@@ -39,7 +45,8 @@ def families():
 
 def test_the_tree_leaves_exactly_the_points_within_the_bound():
     random = np.random.default_rng(1)
-    points = random.poisson(2, (20, 32))[random.integers(0, 20, 700)] + random.poisson(0.2, (700, 32))
+    points = random.poisson(2, (20, 32))[random.integers(0, 20, 700)]
+    points += random.poisson(0.2, points.shape)
     tree, sizes = CountTree(points), points.sum(axis=1)
     for point in points[:40]:
         within = reaches(np.minimum(points, point).sum(axis=1), point.sum(), sizes, FOUR_FIFTHS)
@@ -48,6 +55,15 @@ def test_the_tree_leaves_exactly_the_points_within_the_bound():
         assert 0 < len(found) < 70
 
 
+def test_compact_vectors_part_strangers_of_any_size_and_never_a_similar_pair():
+    random, sets = np.random.default_rng(2), []
+    for size in (5, 40, 500, 520, 600, 1030, 1100, 20_000) * 5:
+        tokens = random.integers(0, 2**64, size, np.uint64)
+        sets += [tokens, tokens[size // 5 :]]
+    labels = candidate_groups(list(map(compact_vector, sets)), FOUR_FIFTHS)
+    assert (labels[::2] == labels[1::2]).all() and len(set(labels)) == 40
+
+
 def test_a_crowd_of_near_copies_takes_one_link_per_member():
     sets = [np.array([*range(100), 1000 + n], np.uint64) for n in range(500)]
     everyone = np.ones(len(sets), bool)
