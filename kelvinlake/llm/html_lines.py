@@ -2,9 +2,12 @@
 
 import re
 from collections import Counter
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
+# The tags of the root, which stands for the page, and of the elements that hold all of it.
+WHOLE_PAGE = ("", "html", "body")
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Elements that are one block of text, and elements that group such blocks.
 TEXT_BLOCKS = HEADINGS | set("address caption dd dt figcaption legend li p pre summary th".split())
@@ -35,15 +38,15 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 
 @dataclass(slots=True)
 class Line:
-    """The text between two block tags, the tags since the previous text, and its linked part."""
+    """The text between two block tags, the tags since the previous text, and its block's tag."""
 
     text: str
     tags: int
-    linked_chars: int
+    unlinked_chars: int
     block: str
 
 
-@dataclass(slots=True)
+@dataclass(slots=True, eq=False)
 class Element:
     """An element; if it is a block, it has the lines from ``first`` to before ``stop``."""
 
@@ -54,6 +57,25 @@ class Element:
     stop: int = 0
     unshown: bool = False
 
+    @property
+    def n_lines(self) -> int:
+        return self.stop - self.first
+
+    @property
+    def is_main(self) -> bool:
+        return self.tag == "main" or self.attributes.get("role") == "main"
+
+    def total(self, running_sum: Sequence[float]) -> float:
+        """The sum of some quantity over this element's lines, from its sums before each line."""
+        return running_sum[self.stop] - running_sum[self.first]
+
+    def lineage(self) -> Iterator["Element"]:
+        """This element and the blocks around it, from the inside out."""
+        element = self
+        while element:
+            yield element
+            element = element.parent
+
 
 def split_lines(html: str) -> tuple[list[Line], list[Element]]:
     """A page's lines, and its block elements in the order of their opening, the root first."""
@@ -134,7 +156,8 @@ class _LineParser(HTMLParser):
 
     def _end_line(self) -> None:
         if text := " ".join("".join(self._texts).split()):
-            self.lines.append(Line(text, self._tags, self._linked_chars, self._block.tag))
+            unlinked = max(0, len(text) - self._linked_chars)
+            self.lines.append(Line(text, self._tags, unlinked, self._block.tag))
             self._tags = 0
         self._texts.clear()
         self._linked_chars = 0

@@ -6,38 +6,31 @@ parts content from the rest, after Weninger et al., "CETR: Content Extraction vi
 keeps an article's headings and short paragraphs, whose own ratios are low.
 """
 
-import re
-
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kelvinlake.llm.arrays import bounds_of
-from kelvinlake.llm.html_lines import HEADINGS, LISTS, TEXT_BLOCKS, Element, Line, split_lines
+from kelvinlake.llm.html_furniture import furniture
+from kelvinlake.llm.html_lines import (
+    HEADINGS,
+    LISTS,
+    TEXT_BLOCKS,
+    WHOLE_PAGE,
+    Element,
+    Line,
+    split_lines,
+)
 from kelvinlake.llm.tasks import map_pieces, valid_text
 
-# Tags, ARIA roles and words in a class or id by which a page declares what is not its article.
-_FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
-_FURNITURE_ROLES = frozenset(
-    "alert alertdialog banner complementary contentinfo dialog form menu menubar navigation "
-    "search".split()
-)
-_FURNITURE_NAMES = frozenset(
-    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent "
-    "cookie cookies copyright disclaimer foot footer gdpr header masthead menu modal nav navbar "
-    "navigation newsletter notice pager pagination popup promo recommended related replies reply "
-    "share sharing side sidebar signup social sponsor sponsored subscribe toolbar widget".split()
-)
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-# As in "has-sidebar", which says what is beside an element and not what it is.
-_MODIFIER = re.compile(r"\b(?:has|no|with|without)[-_]\S*")
 _PARTS_OF_REGIONS = TEXT_BLOCKS | LISTS | {"header"}
-_WHOLE_PAGE = ("", "html", "body")
 _MOSTLY_LINKED = 0.7
-# The share of the content that a region must hold, with the page's headline and without it.
-_SHARE_WITH_HEADLINE, _SHARE_WITHOUT = 0.4, 0.8
+# How many times its content an element counts if it has the page's headline.
+_HEADLINE_BONUS = 4
 # The most lines that a region takes in to reach a headline above it.
 _HEAD_LINES = 3
+# The share of the content that a region without a headline must hold.
+_ENOUGH_CONTENT = 0.7
 
 
 def extract_main_text(pages: DataFrame, sigma: float = 1.0) -> DataFrame:
@@ -58,10 +51,9 @@ def main_text(html: str | None, sigma: float = 1.0) -> str:
     links. ``sigma`` is the width of the smoothing, in lines.
     """
     lines, blocks = split_lines(html or "")
-    chars = np.array([len(line.text) for line in lines], np.int64)
-    unlinked = (chars - np.array([line.linked_chars for line in lines], np.int64)).clip(min=0)
-    is_prose = np.array([line.block == "p" or line.block in HEADINGS for line in lines], bool)
-    eligible = ~_furniture(lines, blocks) & (is_prose | (unlinked > (1 - _MOSTLY_LINKED) * chars))
+    unlinked = np.array([line.unlinked_chars for line in lines], np.int64)
+    # The text of furniture and of lists of links counts as markup.
+    eligible = ~(furniture(lines, blocks) | np.array(list(map(_is_link, lines)), bool))
     weights = unlinked * eligible
     if not weights.any():
         return ""
@@ -88,104 +80,60 @@ def split_threshold(values: np.ndarray) -> float:
     return values[1 + np.argmax(deviations**2 / (below * (len(values) - below)))]
 
 
-def _furniture(lines: list[Line], blocks: list[Element]) -> np.ndarray:
-    """The lines in elements that are declared as furniture; their text counts as markup.
-
-    The declaration is overruled for an element around the article, such as a form around the
-    whole page, and for the header of an article, which holds its headline.
-    """
-    chars = bounds_of([max(0, len(line.text) - line.linked_chars) for line in lines])
-    headlines = bounds_of([line.block == "h1" for line in lines])
-    in_main = _cover(len(lines), [block for block in blocks if _is_main(block)])
-    in_article = _cover(len(lines), [block for block in blocks if block.tag == "article"]) | in_main
-    mains = bounds_of(in_main)
-
-    def is_overruled(block: Element) -> bool:
-        has_headline = headlines[block.stop] > headlines[block.first]
-        has_most = 2 * (chars[block.stop] - chars[block.first]) > chars[-1]
-        has_main = 0 < mains[-1] == mains[block.stop] - mains[block.first]
-        if block.tag == "header" or _names(block) & _FURNITURE_NAMES == {"header"}:
-            return has_main or has_headline and in_article[block.first]
-        return has_main or has_headline and has_most
-
-    declared = (block for block in blocks if _n_lines(block) and _is_furniture(block))
-    declared = [block for block in declared if not is_overruled(block)]
-    furniture = _cover(len(lines), declared)
-    if declared and not np.diff(chars)[~furniture].any():
-        # All text is declared away. An element that has furniture of its own is then a wrapper.
-        widest = max(declared, key=lambda block: chars[block.stop] - chars[block.first])
-        inner = _cover(len(lines), [block for block in declared if block is not widest])
-        if widest.tag in ("div", "form") and inner[widest.first : widest.stop].any():
-            return inner
-    return furniture
+def _is_link(line: Line) -> bool:
+    is_prose = line.block == "p" or line.block in HEADINGS
+    return not is_prose and line.unlinked_chars <= (1 - _MOSTLY_LINKED) * len(line.text)
 
 
 def _region(
     lines: list[Line], blocks: list[Element], content: np.ndarray, eligible: np.ndarray
 ) -> range:
-    """The lines of the innermost element that holds enough of the content, or of its article."""
-    held = bounds_of(content) / content.sum()
-    headlines = bounds_of(eligible & [line.block == "h1" for line in lines])
-    others = bounds_of(eligible & [line.block not in HEADINGS for line in lines])
-
-    def holds_enough(block: Element) -> bool:
-        first, stop = block.first, block.stop
-        share = _SHARE_WITH_HEADLINE if headlines[stop] > headlines[first] else _SHARE_WITHOUT
-        return held[stop] - held[first] >= share and others[stop] > others[first]
-
-    groups = (block for block in reversed(blocks) if block.tag not in _PARTS_OF_REGIONS)
-    chosen = min(filter(holds_enough, groups), key=_n_lines, default=blocks[0])
-    if any(_is_sequel(chosen, other) and held[other.stop] > held[other.first] for other in blocks):
-        chosen = chosen.parent
-    around = chosen
-    while around.parent and around.tag not in _WHOLE_PAGE:
-        adds_headline = headlines[around.first] < headlines[chosen.first] == headlines[chosen.stop]
-        opens_with_it = headlines[around.first] < headlines[around.first + 1]
-        is_close = _n_lines(around) - _n_lines(chosen) <= _HEAD_LINES
-        is_unbroken = opens_with_it and eligible[around.first : chosen.first].all()
-        is_declared = around.tag == "article" or _is_main(around)
-        if is_declared or adds_headline and (is_close or is_unbroken):
-            return range(around.first, around.stop)
-        around = around.parent
-    if chosen.tag not in _WHOLE_PAGE:
-        return range(chosen.first, chosen.stop)
+    """The lines of the element with the most content of its own, widened to the whole article."""
+    held, kinds = bounds_of(content) / content.sum(), np.array([line.block for line in lines])
+    level = "h1" if (eligible & (kinds == "h1")).any() else "h2"
+    headlines = bounds_of(eligible & (kinds == level))
+    own, titled = _own_totals(blocks, held), _own_totals(blocks, headlines)
+    core = max(own, key=lambda group: own[group] * (_HEADLINE_BONUS if titled[group] else 1))
+    if any(_is_sequel(core, other) and other.total(held) for other in blocks):
+        core = core.parent
+    region = _article_around(core, headlines, eligible) or next(
+        around for around in core.lineage() if around.total(held) >= _ENOUGH_CONTENT
+    )
+    if region.tag not in WHOLE_PAGE:
+        return range(region.first, region.stop)
     # With no element to go by, the region ends at the nearest furniture or link beyond its content.
     found, walls = np.flatnonzero(content), np.flatnonzero(~eligible)
     first = walls[walls < found[0]].max(initial=-1) + 1
     return range(first, walls[walls > found[-1]].min(initial=len(lines)))
 
 
-def _is_sequel(one: Element, other: Element) -> bool:
-    """Whether two elements are parts of one text: sections, or of one class, side by side."""
-    kind, other_kind = ((own.tag, own.attributes.get("class")) for own in (one, other))
-    is_named = one.tag == "section" or bool(kind[1])
-    return other is not one and other.parent is one.parent and kind == other_kind and is_named
-
-
-def _n_lines(block: Element) -> int:
-    return block.stop - block.first
+def _own_totals(blocks: list[Element], running_sum: np.ndarray) -> dict[Element, float]:
+    """For each element that groups lines, a total over those that are in no smaller group."""
+    root = blocks[0]
+    own, group_of = {root: root.total(running_sum)}, {root: root}
+    for block in blocks[1:]:
+        group_of[block] = group_of[block.parent]
+        if block.n_lines > 1 and block.tag not in _PARTS_OF_REGIONS:
+            own[block], group_of[block] = block.total(running_sum), block
+            own[group_of[block.parent]] -= own[block]
+    return own
 
 
-def _cover(n_lines: int, blocks: list[Element]) -> np.ndarray:
-    changes = np.zeros(n_lines + 1, np.int64)
-    for block in blocks:
-        changes[block.first] += 1
-        changes[block.stop] -= 1
-    return changes.cumsum()[:-1] > 0
-
-
-def _names(block: Element) -> set[str]:
-    names = f"{block.attributes.get('class') or ''} {block.attributes.get('id') or ''}"
-    return {word.lower() for word in _NAME_WORD.findall(_MODIFIER.sub("", names))}
+def _article_around(core: Element, headlines: np.ndarray, eligible: np.ndarray) -> Element | None:
+    """The ``article`` element, or else the nearest one with a headline that belongs to ``core``."""
 
+    def is_whole(around: Element) -> bool:
+        is_close = around.n_lines - core.n_lines <= _HEAD_LINES
+        opens_with_it = headlines[around.first] < headlines[around.first + 1]
+        leads_here = opens_with_it and eligible[around.first : core.first].all()
+        return around.is_main or around.total(headlines) > 0 and (is_close or leads_here)
 
-def _is_main(block: Element) -> bool:
-    return block.tag == "main" or block.attributes.get("role") == "main"
+    articles = (around for around in core.lineage() if around.tag == "article")
+    return next(articles, None) or next(filter(is_whole, core.lineage()), None)
 
 
-def _is_furniture(block: Element) -> bool:
-    return block.tag not in _WHOLE_PAGE and (
-        block.tag in _FURNITURE_TAGS
-        or block.attributes.get("role") in _FURNITURE_ROLES
-        or bool(block.attributes and _names(block) & _FURNITURE_NAMES)
-    )
+def _is_sequel(one: Element, other: Element) -> bool:
+    """Whether two elements are parts of one text: sections, or of one class, side by side."""
+    kind, other_kind = ((own.tag, own.attributes.get("class")) for own in (one, other))
+    is_named = one.tag == "section" or bool(kind[1])
+    return other is not one and other.parent is one.parent and kind == other_kind and is_named

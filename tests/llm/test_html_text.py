@@ -19,6 +19,7 @@ BODY = "<p>{}</p><p>{}<h2>{}</h2><p>{}</p><ul><li>{}<li>{}</ul><p>{}</p>".format
 ARTICLE = HEADLINE + BODY
 LINKS = "<ul>" + '<li><a href="/">Another page</a></li>' * 6 + "</ul>"
 CHATTER = f"<p>{prose(3, 150)}</p>"
+THREAD = f"<div><b>A reader</b>{CHATTER}</div>" * 5
 LAYOUTS = {
     "semantic": f"<header><h1>Site</h1></header><nav>{LINKS}</nav><main>"
     f"<article>{ARTICLE}</article><aside>{CHATTER}</aside></main><footer>{CHATTER}</footer>",
@@ -26,7 +27,7 @@ LAYOUTS = {
     f'<div class="user-comments"><article>{CHATTER}</article></div>',
     "nameless": f"<div><div>{LINKS}</div><div><b>Buy</b> <i>now</i></div></div><div>{ARTICLE}</div>"
     f"<div>{LINKS}<div><span>©</span> <span>2025</span></div></div>",
-    "nameless comments": f"<div><div>{ARTICLE}</div><div><p>{prose(4, 40)}</p></div></div>",
+    "nameless comments": f"<div>{CHATTER}</div><div><div>{ARTICLE}</div><div>{THREAD}</div></div>",
     "table": f"<table><tr><td>{LINKS}<td>{ARTICLE}<td><b>Offer</b></table>",
     "flat": f"<body><div>Log in</div>{LINKS}{ARTICLE}{LINKS}<div>Imprint</div></body>",
     "form around all": f"<form><nav>{LINKS}</nav><div>{ARTICLE}</div></form>",
@@ -35,6 +36,7 @@ LAYOUTS = {
     "wrapper without h1": f'<div class="sidebar-left"><nav>{LINKS}</nav>'
     f"<div>{ARTICLE.replace('h1', 'h3')}</div></div>",
     "in parts": f"<div><section>{ARTICLE.replace('<h2>', '</section><section><h2>')}</div>",
+    "nameless parts": f"<div>{HEADLINE}<div>{BODY.replace('<h2>', '</div><div><h2>')}</div></div>",
     "article header": f"<article><header>{HEADLINE}</header><div>{BODY}</div></article>",
     "clutter within": f'<article>{HEADLINE}<div class="ad">{CHATTER}</div><script>"<p>x"</script>'
     f"{BODY}<form><p>Sign up</p></form><p hidden>Secret</p><!-- <p>x</p> -->{LINKS}</article>",
