@@ -44,8 +44,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's token ``ids``, none for a null text, and a digest of what they decode to."""
-    tokenizer = jobs.default_tokenizer()
-    return bpe.decode(bpe.encode(docs, tokenizer), tokenizer).select(
+    return bpe.round_trip(docs, jobs.default_tokenizer()).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         "ids",

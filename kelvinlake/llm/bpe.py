@@ -87,14 +87,12 @@ def encode(docs: DataFrame, tokenizer: Tokenizer, packed: bool = False) -> DataF
     loaders read. A null or empty text has none. No special token is added, but one that is spelled
     out in a text gets its id.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
+    return _encode(docs, tokenizer, packed, with_text=False)
 
-    def work(piece):
-        ids = shared.value.encode(piece["text"])
-        return {"doc_id": piece["doc_id"], "ids": _pack(ids) if packed else ids}
 
-    schema = f"doc_id long, ids {'binary' if packed else 'array<int>'}"
-    return map_pieces(id_and_text(docs), work, schema, 4 * MEGABYTE)
+def round_trip(docs: DataFrame, tokenizer: Tokenizer, packed: bool = False) -> DataFrame:
+    """``decode(encode(docs))`` in one Python worker for each task instead of two."""
+    return _encode(docs, tokenizer, packed, with_text=True)
 
 
 def decode(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
@@ -113,6 +111,19 @@ def decode(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     return map_pieces(rows, work, f"doc_id long, ids {kind}, text string")
 
 
+def _encode(docs: DataFrame, tokenizer: Tokenizer, packed: bool, with_text: bool) -> DataFrame:
+    shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
+
+    def work(piece):
+        ids = shared.value.encode(piece["text"])
+        columns = {"doc_id": piece["doc_id"], "ids": _pack(ids) if packed else ids}
+        return columns | {"text": shared.value.decode(ids)} if with_text else columns
+
+    schema = f"doc_id long, ids {'binary' if packed else 'array<int>'}"
+    schema += ", text string" if with_text else ""
+    return map_pieces(id_and_text(docs), work, schema, 4 * MEGABYTE)
+
+
 def _pack(ids: pa.ListArray) -> list[bytes]:
     flat = ids.values.to_numpy().astype(_PACKED_ID)
     return [flat[start:end].tobytes() for start, end in pairwise(ids.offsets.to_pylist())]

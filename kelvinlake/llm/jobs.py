@@ -50,9 +50,7 @@ def judge_against_labels(docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's number of BPE tokens, with digests of its ids and of their decoding."""
-    tokenizer = default_tokenizer()
-    encoded = bpe.encode(_spread_table(spark, sf_dir), tokenizer, packed=True)
-    return bpe.decode(encoded, tokenizer).select(
+    return bpe.round_trip(_spread_table(spark, sf_dir), default_tokenizer(), packed=True).select(
         "doc_id",
         (F.length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
