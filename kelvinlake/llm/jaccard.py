@@ -26,6 +26,8 @@ CHUNK_SHINGLES = 2_000_000
 COUNTERS = 1 << 22
 # What a member's count vector weighs, in shingles.
 _MEMBER_WEIGHT = 1000
+# A task holds the compact vectors of this many chunks.
+_CHUNKS_OF_VECTORS = 8
 _SEATS = "doc_id long, n_shingles long, block long"
 _SEATS_AT_ONCE = 10_000
 
@@ -145,12 +147,13 @@ class _Join:
         return lookup_join(seats, self._scratch.table(needed.drop("roster")), ["block"])
 
     def _screened(self, seats: DataFrame) -> DataFrame:
-        """Split each block that fits a task into the groups that its count vectors allow."""
+        """Split each block whose count vectors fit a task into the groups that they allow."""
         vectors = self._profiles.select("doc_id", "n_shingles", "vector").distinct()
-        whole = seats.where("chunks = 1").join(vectors, ["doc_id", "n_shingles"])
+        fits = F.col("chunks") <= _CHUNKS_OF_VECTORS
+        whole = seats.where(fits).join(vectors, ["doc_id", "n_shingles"])
         screen = partial(_screen_blocks, self._similarity)
         groups = map_sorted_rows(whole.repartition("block"), ["block", "doc_id"], screen, _SEATS)
-        return groups.unionByName(seats.where("chunks > 1").drop("chunks"))
+        return groups.unionByName(seats.where(~fits).drop("chunks"))
 
     def _within_chunks(self) -> DataFrame:
         """A tile for each chunk. A large block is dealt twice, so that its chunks overlap."""

@@ -1,9 +1,9 @@
 """Shingle sets, and small blocks of documents such that every similar pair shares one.
 
 Shingles are put in one order for the whole corpus, rare ones first. Two similar sets then have
-their first few common shingles in short prefixes of both. A document joins the block of the first
-document that has one of its prefix shingles, so near copies meet in a few blocks, not in one for
-each shingle. The filters are exact: the order decides only how many strangers meet.
+their first few common shingles in short prefixes of both. Shingles that have the same first and
+last document make one block, so near copies meet in a few blocks, not in one for each shingle.
+The filters are exact: the order decides only how many strangers meet.
 """
 
 from collections.abc import Iterator
@@ -29,7 +29,9 @@ from kelvinlake.operators.skew import salted_join
 _PROFILES = (
     "doc_id long, n_shingles long, digest binary, vector binary, witnesses int, prefix array<long>"
 )
-_COUNTER_SLICES = 16
+_COUNTER_SLICES = 128
+# A shingle in more prefixes marks a crowd of copies, which its first document alone keeps together.
+_CROWD = 10_000
 # A prefix is longer by one shingle in this many, so that a few chance matches make no candidate.
 _SHINGLES_PER_WITNESS = 40
 
@@ -96,7 +98,7 @@ def blocks(sets: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFra
     entry = F.posexplode("prefix").alias("position", "shingle")
     postings = sets.select("doc_id", "n_shingles", "witnesses", entry)
     holders = postings.groupBy("shingle").agg(
-        F.min("doc_id").alias("block"),
+        F.xxhash64(F.min("doc_id"), F.when(F.count("*") <= _CROWD, F.max("doc_id"))).alias("block"),
         F.min("n_shingles").alias("smallest"),
         F.count("*").alias("holders"),
     )
