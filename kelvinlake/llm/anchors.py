@@ -36,8 +36,8 @@ def routed_passages(rows: DataFrame, width: int, crowd: int, scratch: Scratch) -
     passage of the first and in a lookup passage of each other one.
 
     An anchor with over ``crowd`` occurrences would bring all their surroundings to one site. Its
-    windows are keyed by their own hashes instead, for which the first occurrence is reference
-    enough. So a site holds at most ``crowd`` variants of a stretch of one document.
+    windows are keyed by their own hashes instead, for which one occurrence in the first document is
+    reference enough. So a site holds at most ``crowd`` variants of a stretch of one document.
     """
     anchors = scratch.table(map_pieces(rows, partial(_anchor_runs, width=width), _RUNS))
     routed = _with_holders(anchors, scratch).withColumns(
@@ -48,8 +48,9 @@ def routed_passages(rows: DataFrame, width: int, crowd: int, scratch: Scratch) -
     crowded = suspects.where(F.array_contains("routes.crowded", True))
     if not crowded.isEmpty():
         windows = scratch.table(map_pieces(crowded, partial(_crowded_windows, width=width), _RUNS))
+        is_first = (F.col("doc_id") == F.col("first")) & (F.col("start") == F.col("first_start"))
         routed = _with_holders(windows, scratch).withColumns(
-            {"crowded": F.lit(False), "indexed": F.col("doc_id") == F.col("first")}
+            {"crowded": F.lit(False), "indexed": is_first}
         )
         suspects = suspects.unionByName(crowded.drop("routes").join(_routes(routed), DOCUMENT))
     return scratch.table(map_stream(suspects, partial(_passages, width=width), _PASSAGES))
@@ -57,14 +58,15 @@ def routed_passages(rows: DataFrame, width: int, crowd: int, scratch: Scratch) -
 
 def _with_holders(runs: DataFrame, scratch: Scratch) -> DataFrame:
     """The runs whose key is in several documents, with the first and last of those and the site."""
-    stretch = F.floor(F.min_by("start", "doc_id") / _SITE_WORDS)
     holders = runs.groupBy("key").agg(
         F.min("doc_id").alias("first"),
         F.max("doc_id").alias("last"),
         F.count("*").alias("occurrences"),
-        F.xxhash64(F.min("doc_id"), stretch).alias("site"),
+        F.min_by("start", "doc_id").alias("first_start"),
     )
     holders = scratch.table(holders.where(F.col("first") < F.col("last")))
+    stretch = F.floor(F.col("first_start") / _SITE_WORDS)
+    holders = holders.withColumn("site", F.xxhash64("first", stretch))
     return salted_join(runs, holders, ["key"], holders.select("key", "occurrences"))
 
 
@@ -76,12 +78,12 @@ def _routes(routed: DataFrame) -> DataFrame:
 
 
 def _anchor_runs(piece: pa.RecordBatch, width: int) -> Columns:
-    """The runs of consecutive windows that have the same anchor."""
+    """The runs of consecutive windows that have the same anchor, none longer than a site."""
     words, gram = Words(piece["text"]), max(1, 2 * width // 5)
     starts = words.window_starts(width)
     anchors = rolling(rolling(words.hashes, gram), width - gram + 1, np.minimum)[starts]
     texts = np.repeat(np.arange(len(piece)), np.maximum(words.counts - width + 1, 0))
-    runs = run_bounds(texts, anchors)
+    runs = run_bounds(texts, anchors, (starts - words.bounds[texts]) // _SITE_WORDS)
     return _runs(piece, words, anchors[runs[:-1]], starts[runs[:-1]], np.diff(runs))
 
 

@@ -79,13 +79,27 @@ def test_fifty_words_go_and_forty_nine_stay_and_the_layout_is_kept(spark):
     assert [row.spans for row in records(found) if row.doc_id == 6] == [[{"start": 2, "stop": 52}]]
 
 
-def test_a_passage_that_all_documents_share_is_indexed_in_few_variants(spark):
-    popular, crowd = prose(0, 200), 8
-    docs = documents(spark, [edited(popular, n, 1) for n in range(400)])
+def indexed_bytes(spark, texts: list[str], crowd: int) -> int:
+    rows = documents(spark, texts).withColumn("version", F.lit(0))
     with Scratch(spark) as scratch:
-        passages = routed_passages(docs.withColumn("version", F.lit(0)), 50, crowd, scratch)
-        indexed = passages.where("is_reference").agg(F.sum(F.length("text"))).first()[0]
-    assert indexed < crowd * len(popular)
+        references = routed_passages(rows, 50, crowd, scratch).where("is_reference")
+        return references.agg(F.sum(F.length("text"))).first()[0]
+
+
+def test_a_passage_that_all_documents_share_is_indexed_in_few_variants(spark):
+    popular = prose(0, 200)
+    assert indexed_bytes(spark, [edited(popular, n, 1) for n in range(400)], 8) < 8 * len(popular)
+
+
+def test_an_endless_repetition_is_indexed_as_one_window(spark):
+    assert indexed_bytes(spark, ["la " * 100_000] * 2, 32) == len("la " * 50) - 1
+
+
+def test_other_columns_of_any_type_pass_through(spark, strained):
+    extras = ["timestamp'2025-03-03 08:00:00' AS `a.b`", "map('k', array(1.5)) AS m", "null AS n"]
+    docs = documents(spark, ["one", None]).selectExpr("*", *extras)
+    found = remove_repeats(docs).drop("n_words", "n_removed", "spans")
+    assert sorted(found.collect()) == sorted(docs.collect())
 
 
 @pytest.mark.parametrize("corpus", ["small_fleet", "odd_corpus"])
