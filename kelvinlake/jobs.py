@@ -65,7 +65,6 @@ from kelvinlake.streaming.ingest import (
     stream_error_queue,
     stream_ingest_from_position,
 )
-from kelvinlake.streaming.life_cycle import workspace_life_cycle
 from kelvinlake.streaming.notifications import stream_alarm_notifications
 from kelvinlake.streaming.recovery import restart_after_stop
 from kelvinlake.streaming.sessions import stream_alarm_sessions
@@ -157,7 +156,6 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
         bronze_maintenance_cycle,
         retract_faulty_readings,
         payload_schema_drift,
-        workspace_life_cycle,
         stream_auto_compaction,
     )
 }

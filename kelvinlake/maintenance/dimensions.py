@@ -26,14 +26,19 @@ def set_up_dimensions(workspace: Workspace, registry: Registry) -> None:
 
 
 def refresh_dimensions(workspace: Workspace, registry: Registry) -> None:
-    """Replace the dimension tables. The flow judges by them from its next batch on."""
+    """Replace the dimension tables. The flow judges by them from its next batch on.
+
+    This is best done between two runs, as a batch that is reading them just then fails.
+    """
     for table, rows in dimension_tables(workspace, registry):
         table.replace(rows)
         workspace.publish(table)
 
 
 def stored_fleet(workspace: Workspace) -> DataFrame:
-    """The monitored devices according to the catalog's dimension tables."""
+    """The monitored devices as the catalog's dimension tables have them now."""
+    for name in ("sensors", "locations"):
+        workspace.spark.catalog.refreshTable(workspace.catalog_name(name))
     return workspace.view("sensors").join(workspace.view("locations"), "l_id")
 
 

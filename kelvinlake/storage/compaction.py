@@ -2,12 +2,14 @@
 
 import math
 from collections.abc import Collection
+from contextlib import suppress
 from dataclasses import dataclass
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kelvinlake.storage.staging import ConcurrentWriteError
 from kelvinlake.storage.table import Table
 
 TARGET_FILE_BYTES = 128 * 1024**2
@@ -29,10 +31,11 @@ class AutoCompaction:
         return _smaller_than(self.target_bytes / 4, table, date)
 
     def tidy(self, table: Table, dates: Collection[str]) -> None:
-        """Merge the small files of those of ``dates`` that have too many."""
+        """Merge the small files of those ``dates`` that have too many, if no job was faster."""
         small = {date: self.small_files(table, date) for date in dates}
         crowded = {date: own for date, own in small.items() if len(own) > self.max_small_files}
-        _merge(table, crowded, self.target_bytes)
+        with suppress(ConcurrentWriteError):
+            _merge(table, crowded, self.target_bytes)
 
 
 def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> list[str]:

@@ -8,6 +8,7 @@ import posixpath
 import re
 from collections.abc import Iterable
 
+import pyarrow as pa
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,7 +52,7 @@ class Followers:
         """Those data files that some follower has yet to finish."""
         seen_by = {path: int((re.findall(_SEEN_BY, path) or [0])[0]) for path in paths}
         unread = set()
-        for number in range(self.count()):
+        for number in range(self.count() if seen_by else 0):
             checkpoint = self._files.read_text(f"{self._roll}/{number}")
             due = {posixpath.basename(path): path for path, n in seen_by.items() if n <= number}
             if due and self._files.exists(f"{checkpoint}/{self._ticket}"):
@@ -65,6 +66,7 @@ class Followers:
             return set()
         reader = self._spark.read.schema("path string, batchId long")
         entries = reader.option("ignoreMissingFiles", True).json(f"{checkpoint}/sources/*")
-        name = F.substring_index("path", "/", -1)
-        found = entries.where((F.col("batchId") <= max(map(int, committed))) & name.isin(names))
-        return {row[0] for row in found.select(name).collect()}
+        done = entries.where(F.col("batchId") <= max(map(int, committed)))
+        done = done.select(F.substring_index("path", "/", -1).alias("name"))
+        asked = self._spark.createDataFrame(pa.table({"name": names}))
+        return {row.name for row in done.join(asked, "name", "semi").collect()}

@@ -27,6 +27,8 @@ LAYERS = {
     "silver": (schemas.SILVER, "event_time"),
     "gold": (schemas.GOLD, "interval_beginning"),
 }
+# A stream cannot be stored in the database, so the decoded bus is a temporary view.
+MESSAGES_VIEW = "messages"
 
 
 class Workspace:
@@ -164,7 +166,7 @@ class Workspace:
         workspace's folder and any other files in it.
         """
         self.stop_streams()
-        self.spark.catalog.dropTempView(self.session_name("messages"))
+        self.spark.catalog.dropTempView(self.session_name(MESSAGES_VIEW))
         if self.spark.catalog.databaseExists(self.database):
             self._drop_catalog_entries()
         folders = [

@@ -8,13 +8,13 @@ from pyspark.sql.streaming import StreamingQuery
 from kelvinlake.plans.bronze import decode
 from kelvinlake.sources.bus import BusSource
 from kelvinlake.storage.table import Batch
-from kelvinlake.storage.workspace import ScratchWorkspace, Workspace
+from kelvinlake.storage.workspace import MESSAGES_VIEW, ScratchWorkspace, Workspace
 from kelvinlake.streaming.control import finish
 
 
 def expose_messages(workspace: Workspace, source: BusSource) -> str:
     """Make the decoded stream a temporary view for SQL and return the view's name."""
-    view = workspace.session_name("messages")
+    view = workspace.session_name(MESSAGES_VIEW)
     decode(source.stream(workspace.spark)).createOrReplaceTempView(view)
     return view
 
