@@ -182,6 +182,21 @@ def test_streams_keep_their_small_files_down_and_every_row(spark, awkward_fleet)
         assert layer.rows_on_disk == layer.n_rows and layer.n_files <= layer.peak_small_files == 3
 
 
+def test_compactions_that_race_with_the_following_streams_lose_and_double_nothing(
+    spark, bus, registry
+):
+    sent, eager = 40, AutoCompaction(max_small_files=1)
+    with ScratchWorkspace(spark, MOMENT / 10, compaction=eager) as workspace:
+        queries = start_flow(workspace, bus.source, registry)
+        for number in range(sent):
+            bus.send(body(at(days=number % 2), 1, 25.0))
+            time.sleep(0.2)
+        for query in queries:
+            catch_up(query)
+    assert layer_sizes(spark, workspace.database) == [sent, 0, sent, 2]
+    assert tuples(current_report(workspace), "no_of_alarms") == [(sent // 2,)] * 2
+
+
 def test_supervision_raises_the_failure_of_a_stream(workspace, bus):
     bus.send(b"")
     query = workspace.start_batches("broken", bus.stream(), lambda *_: 1 / 0)
