@@ -29,7 +29,7 @@ def fit_log_ratios(
 ) -> list[float]:
     """For each bucket, the log of its share in the ``trusted`` rows over its share in all rows.
 
-    One pass counts every n-gram of ``text``; only the ``buckets`` totals reach the driver. Each
+    One pass counts every n-gram of ``text``; only the ``buckets`` totals are collected. Each
     bucket gets ``prior`` imagined occurrences at the raw rate, so that one with little evidence
     stays near 0. Null is not trusted, and without trusted text all ratios are 0.
     """
