@@ -31,7 +31,6 @@ Entries = Sequence[np.ndarray]
 
 PARTS = "table string, shard int, keys binary, values binary"
 _REPLIES = "block long, table string, shard int, values binary"
-_SORT_BITS = 32
 # A model is copied once more for each so many blocks per shard that consult it.
 _BLOCKS_PER_COPY = 4
 
@@ -75,11 +74,12 @@ class Dealt:
         examples = np.empty(len(prints), np.int64)
         examples[codes] = np.arange(len(codes))
         address = (prints % np.uint64(hop.shards)).view(np.int64) // hop.span
-        order = np.argsort(address << _SORT_BITS | keys[0][examples] % 2**_SORT_BITS, kind="stable")
+        order = _order_by(address, keys[0][examples])
         places = np.empty_like(order)
         places[order] = np.arange(len(order))
         bounds = run_bounds(address[order])
-        self.keys = [column[examples[order]] for column in keys]
+        examples = examples[order]
+        self.keys = [column[examples] for column in keys]
         self._places = places[codes]
         self._addresses = address[order[bounds[:-1]]]
         self._slices = [slice(*ends) for ends in pairwise(bounds.tolist())]
@@ -255,6 +255,15 @@ def _answer(rows: Iterator[dict]) -> Iterator[Columns]:
         yield columns_of(replies, "block", "table", "shard", "values")
 
 
+def _order_by(address: np.ndarray, key: np.ndarray) -> np.ndarray:
+    """A stable order by address and the key's low bits, from one fast sort of plain numbers."""
+    address = address - address.min(initial=np.iinfo(np.int64).max)
+    index_bits = len(key).bit_length()
+    key_bits = 62 - index_bits - int(address.max(initial=0)).bit_length()
+    ranks = address << key_bits | key & (2**key_bits - 1)
+    return np.sort(ranks << index_bits | np.arange(len(key))) & (2**index_bits - 1)
+
+
 def _content(row: dict) -> Entries:
     return [column for packed in row["content"] for column in unpack(packed)]
 
