@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from kelvinlake.session import setting, shared_folder
 from kelvinlake.storage.files import Files
 
-_FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"
+# An Arrow batch lies outside the executor's heap, and once more in its Python worker.
+_SMALL_BATCHES = "spark.sql.execution.arrow.maxBytesPerBatch", 10 * 1024**2
 # A row may hold megabytes. Small row groups bound what a writer and a reader keep in memory.
 _PARQUET_OPTIONS = {
     "compression": "zstd",
@@ -34,7 +36,7 @@ class Scratch:
     def table(self, rows: DataFrame) -> DataFrame:
         """Write ``rows`` and read them back. The shuffle files that led to them are freed."""
         path = self._files.fresh(self.folder)
-        with setting(self._spark, _FREE_SHUFFLE_FILES, "true"):
+        with setting(self._spark, *_FREE_SHUFFLE_FILES), setting(self._spark, *_SMALL_BATCHES):
             rows.write.options(**_PARQUET_OPTIONS).parquet(path)
         return self._spark.read.schema(rows.schema).parquet(path)
 
