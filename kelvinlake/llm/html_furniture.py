@@ -1,31 +1,23 @@
-"""What a page itself declares not to be its article, by tag, role, class or id."""
+"""The lines that a page itself declares not to be its article, as far as it can be believed."""
 
 import re
 
 import numpy as np
 
 from kelvinlake.llm.arrays import bounds_of
-from kelvinlake.llm.html_lines import WHOLE_PAGE, Element, Line
+from kelvinlake.llm.html_lines import HEADINGS, WHOLE_PAGE, Element, Line
+from kelvinlake.llm.html_names import SIDEBARS
 
-# The tags, ARIA roles and words in a class or id that make such a declaration.
-_TAGS = frozenset("aside dialog footer form header menu nav".split())
-_ROLES = frozenset(
-    "alert alertdialog banner complementary contentinfo dialog form menu menubar navigation "
-    "search".split()
+# The headings that open a thread of reader comments.
+_THREAD_HEADING = re.compile(
+    r"(\d+ (comments?|repl(y|ies)|responses?)|((reader|user) )?comments( \(\d+\))?"
+    r"|leave a (comment|reply)):?",
+    re.IGNORECASE,
 )
-_NAMES = frozenset(
-    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent "
-    "cookie cookies copyright disclaimer foot footer gdpr header masthead menu modal nav navbar "
-    "navigation newsletter notice pager pagination popup promo recommended related replies reply "
-    "share sharing side sidebar signup social sponsor sponsored subscribe toolbar widget".split()
-)
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-# As in "has-sidebar", which says what is beside an element and not what it is.
-_MODIFIER = re.compile(r"\b(?:has|no|with|without)[-_]\S*")
 
 
 def furniture(lines: list[Line], blocks: list[Element]) -> np.ndarray:
-    """Whether each line is in an element that is declared as furniture.
+    """Whether each line is in an element that its name or its heading declares as furniture.
 
     The declaration is overruled for an element around the article, such as a form around the
     whole page, and for the header of an article, which holds its headline.
@@ -34,38 +26,35 @@ def furniture(lines: list[Line], blocks: list[Element]) -> np.ndarray:
     headlines = bounds_of([line.block == "h1" for line in lines])
     in_main = _cover(len(lines), [block for block in blocks if block.is_main])
     in_article = _cover(len(lines), [block for block in blocks if block.tag == "article"]) | in_main
-    mains = bounds_of(in_main)
+    mains, landmarks = bounds_of(in_main), headlines + bounds_of(in_article)
 
     def is_overruled(block: Element) -> bool:
-        if 0 < mains[-1] == block.total(mains):
+        if block.tag in WHOLE_PAGE or 0 < mains[-1] == block.total(mains):
             return True
-        if block.tag == "header" or _names(block) & _NAMES == {"header"}:
+        if block.tag == "header" or block.declared == {"header"}:
             return block.total(headlines) > 0 and in_article[block.first]
         return block.total(headlines) > 0 and 2 * block.total(chars) > chars[-1]
 
-    declared = (block for block in blocks if block.n_lines and _is_declared(block))
+    declared = (block for block in blocks if block.n_lines and _is_declared(block, lines))
     declared = [block for block in declared if not is_overruled(block)]
     covered = _cover(len(lines), declared)
-    if declared and not np.diff(chars)[~covered].any():
-        # All text is declared away. An element that has furniture of its own is then a wrapper.
-        widest = max(declared, key=lambda block: block.total(chars))
-        inner = _cover(len(lines), [block for block in declared if block is not widest])
-        if widest.tag in ("div", "form") and inner[widest.first : widest.stop].any():
-            return inner
-    return covered
-
+    widest = max(declared, key=lambda block: block.total(chars), default=None)
+    if widest is None or widest.tag not in ("div", "form"):
+        return covered
 
-def _is_declared(block: Element) -> bool:
-    return block.tag not in WHOLE_PAGE and (
-        block.tag in _TAGS
-        or block.attributes.get("role") in _ROLES
-        or bool(block.attributes and _names(block) & _NAMES)
-    )
+    # An element with furniture of its own is a wrapper if no text would be left without it, or if
+    # it is named after a sidebar but has most of the text, with no sign of an article elsewhere.
+    inner = _cover(len(lines), [block for block in declared if block is not widest])
+    left, own = (np.diff(chars)[chosen].sum() for chosen in (~covered, covered & ~inner))
+    is_layout = bool(widest.declared & SIDEBARS) and widest.total(landmarks) == landmarks[-1]
+    is_wrapper = not left or is_layout and 2 * own > chars[-1]
+    return inner if is_wrapper and inner[widest.first : widest.stop].any() else covered
 
 
-def _names(block: Element) -> set[str]:
-    names = f"{block.attributes.get('class') or ''} {block.attributes.get('id') or ''}"
-    return {word.lower() for word in _NAME_WORD.findall(_MODIFIER.sub("", names))}
+def _is_declared(block: Element, lines: list[Line]) -> bool:
+    opening = lines[block.first]
+    is_headed = block.n_lines > 1 and opening.block in HEADINGS and opening.block != "h1"
+    return bool(block.declared or is_headed and _THREAD_HEADING.fullmatch(opening.text))
 
 
 def _cover(n_lines: int, blocks: list[Element]) -> np.ndarray:

@@ -6,6 +6,8 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
+from kelvinlake.llm.html_names import ADVERTS, declarations
+
 # The tags of the root, which stands for the page, and of the elements that hold all of it.
 WHOLE_PAGE = ("", "html", "body")
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -34,6 +36,9 @@ _ENDS = {
     "tr": {"td", "th", "tr"},
 }
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_MARKUP_START = re.compile(r"<[a-zA-Z/!?]")
+# Python refuses to read thousands of digits. The first eight that count already name no character.
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
 @dataclass(slots=True)
@@ -48,7 +53,10 @@ class Line:
 
 @dataclass(slots=True, eq=False)
 class Element:
-    """An element; if it is a block, it has the lines from ``first`` to before ``stop``."""
+    """An element; if it is a block, it has the lines from ``first`` to before ``stop``.
+
+    ``declared`` has the words, if any, by which the page calls it furniture.
+    """
 
     tag: str
     attributes: dict[str, str | None] = field(default_factory=dict)
@@ -56,6 +64,7 @@ class Element:
     first: int = 0
     stop: int = 0
     unshown: bool = False
+    declared: frozenset[str] = frozenset()
 
     @property
     def n_lines(self) -> int:
@@ -80,7 +89,7 @@ class Element:
 def split_lines(html: str) -> tuple[list[Line], list[Element]]:
     """A page's lines, and its block elements in the order of their opening, the root first."""
     parser = _LineParser()
-    parser.feed(html)
+    parser.feed(_LONG_REFERENCE.sub(r"&#\1", html))
     parser.close()
     return parser.lines, parser.blocks
 
@@ -117,7 +126,7 @@ class _LineParser(HTMLParser):
             self._end_line()
 
     def handle_data(self, data):
-        if not self._stack[-1].unshown:
+        if not self._stack[-1].unshown and (self._texts or not data.isspace()):
             self._texts.append(data)
             if self._open["a"]:
                 self._linked_chars += len(" ".join(data.split()))
@@ -127,6 +136,10 @@ class _LineParser(HTMLParser):
         return self.parse_bogus_comment(i, report)
 
     def close(self):
+        # Browsers drop a tag or comment that never ends. The base class may take it for text and
+        # look for an end again from each later "<", in quadratic time.
+        if _MARKUP_START.match(self.rawdata):
+            self.rawdata = ""
         super().close()
         self._end_line()
         for element in self._stack:
@@ -136,11 +149,19 @@ class _LineParser(HTMLParser):
         hidden = "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style") or "")
         unshown = self._stack[-1].unshown or tag in _UNSHOWN or bool(hidden and tag != "body")
         element = Element(tag, attributes, self._block, len(self.lines), unshown=unshown)
+        # A heading's id is an anchor that is made of its words.
+        in_heading = tag in HEADINGS or self._block.tag in HEADINGS
+        element.declared = declarations(tag, attributes | {"id": ""} if in_heading else attributes)
         self._stack.append(element)
         self._open[tag] += 1
-        if tag in _BLOCKS:
+        if tag in _BLOCKS or element.declared and self._is_between_blocks():
             self.blocks.append(element)
             self._block = element
+        elif element.declared & ADVERTS:
+            element.unshown = True
+
+    def _is_between_blocks(self) -> bool:
+        return self._block.tag not in TEXT_BLOCKS and not self._texts
 
     def _close(self, tag: str) -> None:
         """End the innermost open element with this tag, and all that are open within it."""

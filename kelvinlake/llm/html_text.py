@@ -47,8 +47,9 @@ def extract_main_text(pages: DataFrame, sigma: float = 1.0) -> DataFrame:
 def main_text(html: str | None, sigma: float = 1.0) -> str:
     """The blocks of the article, one on each line, with white space and references resolved.
 
-    ``<br>`` ends a block. The result is empty for null and for a page that has only furniture or
-    links. ``sigma`` is the width of the smoothing, in lines.
+    ``<br>`` ends a block, and a tag or comment that never ends hides the rest, as in a browser.
+    The result is empty for null and for a page that has only furniture or links. ``sigma`` is the
+    width of the smoothing, in lines.
     """
     lines, blocks = split_lines(html or "")
     unlinked = np.array([line.unlinked_chars for line in lines], np.int64)

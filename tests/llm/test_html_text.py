@@ -2,6 +2,7 @@
 
 import html
 import re
+import time
 
 import numpy as np
 import pytest
@@ -40,10 +41,20 @@ LAYOUTS = {
     "article header": f"<article><header>{HEADLINE}</header><div>{BODY}</div></article>",
     "clutter within": f'<article>{HEADLINE}<div class="ad">{CHATTER}</div><script>"<p>x"</script>'
     f"{BODY}<form><p>Sign up</p></form><p hidden>Secret</p><!-- <p>x</p> -->{LINKS}</article>",
+    "inline clutter": f'<article>{HEADLINE} <span class="share">Share this</span><amp-ad>Buy'
+    f'</amp-ad>{BODY.replace("Yes.", "Yes.<ins class=adsbygoogle>Buy</ins>")}'
+    f'<cookie-banner>{CHATTER}</cookie-banner><div aria-label="Advertisement">Buy</div></article>',
+    "comments within": f'<article>{ARTICLE}<div itemprop="comment">{CHATTER}</div>'
+    f"<section><h3>5 Comments</h3>{THREAD}</section></article>",
+    "topics as names": '<article class="post category-social tag-ads" aria-label="The far side">'
+    f'{ARTICLE.replace("h1>", "h3>").replace("<h2>", "<h2 id=side-effects>")}</article><p>About',
+    "wrapper beside text": f'<div class="content-sidebar-wrap"><div>{ARTICLE.replace("h1", "h3")}'
+    '</div><div class="sidebar"><p>Aside</p></div></div><p>Imprint</p>',
+    "long sidebar": f'<div>{ARTICLE}</div><div id="sidebar"><nav>{LINKS}</nav>{CHATTER * 3}</div>',
 }
 SHARDS = (
     "<p>|</p>|<div hidden>|</div>|<a>|<li>|<![x|<!--|<|>|&#x|word |<nav>|<h1>|<td>|<tr>|<script>|"
-    "</body>|<br/>|<main>|<article>|<section>|</section>|<div class=ad>"
+    "</body>|<br/>|<main>|<article>|<section>|</section>|<div class=ad>|<b class=ad>|</b>|<a b='"
 ).split("|")
 
 
@@ -69,6 +80,23 @@ def test_nothing_is_capped():
     assert main_text("<article>" + "<p>A line of text.</p>" * 20_000).count("\n") == 19_999
 
 
+def test_a_reference_of_thousands_of_digits_is_read():
+    huge, padded = f"&#{'9' * 5000};", f"&#{'0' * 5000}65;"
+    assert main_text(f'<p title="{huge}">{huge} {padded}') == "\N{REPLACEMENT CHARACTER} A"
+
+
+def test_a_name_takes_no_words_out_of_running_text():
+    page = '<div>See <a class="related">this</a> now.<pre>x <i class="comment"># why</i></pre>'
+    assert main_text(page) == "See this now.\nx # why"
+
+
+@pytest.mark.parametrize("unfinished", ['<a href="', "<a ", "<!--", "</", "<?", "<!"])
+def test_markup_that_never_ends_is_dropped_in_linear_time(unfinished):
+    started = time.process_time()
+    assert main_text("<p>The text, 1 < 2.</p>" + unfinished * 100_000) == "The text, 1 < 2."
+    assert time.process_time() - started < 5
+
+
 @settings(deadline=None, database=None, derandomize=True, max_examples=500)
 @given(st.lists(st.sampled_from(SHARDS), max_size=30))
 def test_broken_markup_gives_trimmed_lines(shards):
