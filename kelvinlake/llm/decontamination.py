@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from kelvinlake.llm.arrays import rolling, run_bounds
 from kelvinlake.llm.bm25 import Bm25Index
 from kelvinlake.llm.scratch import lasting
-from kelvinlake.llm.tasks import columns_of, id_and_text, map_pieces
+from kelvinlake.llm.tasks import columns_of, id_and_text, map_pieces, valid_text
 from kelvinlake.llm.words import Words
 from kelvinlake.operators.skew import lookup_join
 
@@ -34,7 +34,8 @@ class LeakRule:
     """An item has leaked if a stretch of text covers ``min_overlap`` of its question's words with
     shared trigrams, or repeats ``min_run`` consecutive words of its question or of its answer.
 
-    Passages are ``2 * stride`` trigrams long and overlap by half.
+    A trigram that the question repeats is shared only as often as the text has it. Passages are
+    ``2 * stride`` trigrams long and overlap by half.
     """
 
     min_overlap: float = 0.7
@@ -61,8 +62,9 @@ def find_leaks(
     A broadcast index holds ``index_words`` of the items, at some 80 bytes each. A larger benchmark
     is split, with a scan for each part.
     """
-    answer = F.col("answer") if "answer" in items.columns else F.lit(None).alias("answer")
-    texts = [F.col("question").cast("string"), answer.cast("string")]
+    if "answer" not in items.columns:
+        items = items.withColumn("answer", F.lit(None))
+    texts = map(valid_text, ("question", "answer"))
     items = items.select(F.col("item_id").cast("long"), *texts).distinct()
     n_words = F.regexp_count(F.concat_ws(" ", "question", "answer"), F.lit(r"[\pL\pM\pN]+"))
     parts = math.ceil((items.agg(F.sum(n_words + _ITEM_WEIGHT)).first()[0] or 1) / index_words)
@@ -121,18 +123,29 @@ class _Benchmark:
 
     def leaks(self, texts: pa.Array) -> Iterator[tuple]:
         """The text's number, the item's id and the best evidence for each leak."""
-        words, stride = Words.normalised(texts), self._rule.stride
+        words = Words.normalised(texts)
         for (text, item), passages in self._retrieve(words).items():
-            question, answer = self._words[item]
-            margin, evidence = len(question) + len(answer), []
-            for passage, score in passages:
-                start, end = max(0, passage * stride - margin), (passage + 2) * stride + margin
-                around = words.of_text(text)[start:end]
-                overlaps = _overlap(question, around), _overlap(answer, around)
-                if overlaps[0] >= self._rule.min_overlap or self._shares_run(item, around):
-                    evidence.append((score, *overlaps))
-            if evidence:
-                yield text, self._ids[item], *max(evidence)
+            if evidence := self._verify(item, words.of_text(text), passages):
+                yield text, self._ids[item], *evidence
+
+    def _verify(self, item: int, text: np.ndarray, passages: list[tuple]) -> tuple | None:
+        """The evidence around the best, and of those the first, passage that holds a leak.
+
+        Passages within the item's length of each other are judged as one stretch, so that the work
+        grows with the text alone.
+        """
+        (question, answer), stride = self._words[item], self._rule.stride
+        margin, stretches = len(question) + len(answer), {}
+        together = max(1, margin // stride)
+        for passage, score in sorted(passages, key=lambda found: -found[1]):
+            stretches.setdefault(passage - passage % together, score)
+        for first, score in stretches.items():
+            start, end = first * stride - margin, (first + together + 1) * stride + margin
+            around = text[max(0, start) : end]
+            overlap = _overlap(question, around)
+            if overlap >= self._rule.min_overlap or self._shares_run(item, around):
+                return score, overlap, _overlap(answer, around)
+        return None
 
     def _retrieve(self, words: Words) -> dict[tuple[int, int], list[tuple[int, float]]]:
         """For each text and item, the passages that retrieve the item and their scores."""
@@ -154,7 +167,13 @@ class _Benchmark:
 
 
 def _shared(part: np.ndarray, text: np.ndarray, width: int) -> np.ndarray:
-    return np.isin(rolling(part, width), rolling(text, width))
+    """Whether ``text`` has each window of ``part``; each of its own stands for one at most."""
+    wanted, offered = rolling(part, width), np.sort(rolling(text, width))
+    order = np.argsort(wanted, kind="stable")
+    wanted, shared = wanted[order], np.empty(len(order), bool)
+    earlier = np.arange(len(wanted)) - wanted.searchsorted(wanted)
+    shared[order] = offered.searchsorted(wanted) + earlier < offered.searchsorted(wanted, "right")
+    return shared
 
 
 def _overlap(part: np.ndarray, text: np.ndarray) -> float:

@@ -6,6 +6,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from kelvinlake.llm.bm25 import THRESHOLD, Bm25Index
 from kelvinlake.llm.decontamination import drop_contaminated, find_leaks, flag_contaminated
@@ -82,6 +83,22 @@ def test_a_leak_is_found_at_any_position_also_if_the_benchmark_is_split(spark):
     assert tuples(leaks, "doc_id", "item_id") == [(n, n) for n in range(140)]
 
 
+def test_a_repetitive_item_has_not_leaked_with_one_of_its_repeats(spark):
+    matrix = "Invert " + "0 0 0 1 " * 9
+    docs = documents(spark, [f"{prose(1, 40)} 0 0 0 1 0 0 {prose(2, 40)}", f"Task: {matrix}"])
+    leaks = find_leaks(docs, frame(spark, ITEMS, [(1, matrix, None)]))
+    assert tuples(leaks, "doc_id", "question_overlap") == [(1, 1.0)]
+
+
+def test_a_very_long_item_with_invalid_bytes_is_found(spark):
+    book = prose(1, 60_000)
+    # The byte at the end is made up to be no UTF-8.
+    broken = F.concat("question", F.lit(b" \xff").cast("string"))
+    items = frame(spark, ITEMS, [(1, book, None)]).withColumn("question", broken)
+    leaks = find_leaks(documents(spark, [book, prose(2, 60_000)]), items)
+    assert tuples(leaks, "doc_id", "question_overlap") == [(0, 1.0)]
+
+
 def test_the_job_flags_the_documents_that_contain_an_item(spark, medium_fleet):
     def plain(row) -> str:
         return " ".join(re.findall(r"\w+", row["text"].lower()))
