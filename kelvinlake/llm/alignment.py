@@ -2,6 +2,8 @@
 
 from collections.abc import Sequence
 
+import numpy as np
+
 _MATCH, _MISMATCH, _GAP = 2, -1, -1
 
 
@@ -13,28 +15,43 @@ def align_in_band(
     Position ``i`` of the pattern meets only those within ``band`` of ``i + shift`` in the text, so
     the work grows with the pattern and the band, not with the text.
     """
-    width = 2 * band + 1
-    # Cell k of row i + 1 ends at pattern[i] and text[i + shift - band + k]; the last cell stays 0.
-    rows, best = [[0] * (width + 1)], (0, -1, 0)
-    for i, symbol in enumerate(pattern):
-        above, row, offset = rows[-1], [0] * (width + 1), i + shift - band
-        for k in range(max(0, -offset), min(width, len(text) - offset)):
-            diagonal = above[k] + (_MATCH if text[offset + k] == symbol else _MISMATCH)
-            row[k] = score = max(0, diagonal, above[k + 1] + _GAP, row[k - 1] + _GAP)
-            if score > best[0]:
-                best = score, i, k
-        rows.append(row)
-
-    _, i, k = best
-    matches = []
-    while i >= 0 and (score := rows[i + 1][k]) > 0:
-        at = i + shift - band + k
-        if score == rows[i][k] + (_MATCH if text[at] == pattern[i] else _MISMATCH):
-            if text[at] == pattern[i]:
-                matches.append((i, at))
-            i -= 1
-        elif score == rows[i][k + 1] + _GAP:
-            i, k = i - 1, k + 1
+    if not pattern or not text:
+        return []
+    # No alignment scores more than a verbatim copy.
+    if shift >= 0 and pattern == text[shift : shift + len(pattern)]:
+        return [(i, i + shift) for i in range(len(pattern))]
+
+    codes = {symbol: code for code, symbol in enumerate(pattern)}
+    wanted, offered = (np.array([codes.get(one, -1) for one in own]) for own in (pattern, text))
+    met = np.arange(len(pattern))[:, None] + np.arange(shift - band, shift + band + 1)
+    equal = (met >= 0) & (met < len(text)) & (offered.take(met, mode="clip") == wanted[:, None])
+    gains = np.where(equal, _MATCH, _MISMATCH)
+    return [(i, met.item(i, k)) for i, k in _matched_cells(_scores(gains), gains)]
+
+
+def _scores(gains: np.ndarray) -> np.ndarray:
+    """The best score that ends in each cell of the band, below a row and beside a column of 0."""
+    length, width = gains.shape
+    scores, gaps = np.zeros((length + 1, width + 1), np.int64), _GAP * np.arange(width)
+    for above, row, gain in zip(scores, scores[1:], gains):
+        from_above = np.maximum(np.maximum(above[:-1] + gain, above[1:] + _GAP), 0)
+        # As every gap costs the same, the best run of gaps within a row is a running maximum.
+        row[:-1] = np.maximum.accumulate(from_above - gaps) + gaps
+    return scores
+
+
+def _matched_cells(scores: np.ndarray, gains: np.ndarray) -> list[tuple[int, int]]:
+    """The matches on the way to the best score."""
+    row, k = divmod(int(scores.argmax()), scores.shape[1])
+    cells = []
+    while score := scores.item(row, k):
+        gain = gains.item(row - 1, k)
+        if score == scores.item(row - 1, k) + gain:
+            row -= 1
+            if gain == _MATCH:
+                cells.append((row, k))
+        elif score == scores.item(row - 1, k + 1) + _GAP:
+            row, k = row - 1, k + 1
         else:
             k -= 1
-    return matches[::-1]
+    return cells[::-1]

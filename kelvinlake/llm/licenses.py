@@ -8,7 +8,7 @@ Case, punctuation, comment signs and line breaks do not count.
 
 import re
 from bisect import bisect_left, bisect_right, insort
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
@@ -73,6 +73,13 @@ class _Template(NamedTuple):
     required: set[int]
     n_fingerprints: int
 
+    def coverage_bound(self, text: list[int]) -> float:
+        """The share of the words that ``text`` has in any order; 0 without a required one."""
+        present = Counter(text)
+        if not all(present[self.words[at]] for at in self.required):
+            return 0.0
+        return (Counter(self.words) & present).total() / len(self.words)
+
 
 class _Match(NamedTuple):
     """A match in word positions. The better of two sorts last."""
@@ -127,21 +134,25 @@ class LicenseIndex:
         return matches
 
     def _align(self, template: _Template, text: np.ndarray, diagonals: list) -> Iterator[_Match]:
-        size = len(template.words)
-        band, done = min(self._band, size // 3), -size
-        for diagonal in dict.fromkeys(diagonals):
+        """Try the diagonals with the most fingerprints first, and none within a match's band."""
+        size, taken = len(template.words), set()
+        band = min(self._band, size // 3)
+        for diagonal, _ in Counter(diagonals).most_common():
             support = bisect_right(diagonals, diagonal + band)
             support -= bisect_left(diagonals, diagonal - band)
-            if diagonal <= done or support < _CANDIDATE_SHARE * template.n_fingerprints:
+            if diagonal in taken or support < _CANDIDATE_SHARE * template.n_fingerprints:
                 continue
             start = max(0, diagonal - band)
             around = text[start : diagonal + size + band].tolist()
+            if template.coverage_bound(around) < self._min_coverage:
+                continue
             pairs = align_in_band(template.words, around, diagonal - start, band)
             coverage = len(pairs) / size
             if coverage >= self._min_coverage and template.required <= {own for own, _ in pairs}:
                 first, last = start + pairs[0][1], start + pairs[-1][1]
                 yield _Match(len(pairs), coverage, template.license, first, last)
-                done = start + max(at - own for own, at in pairs)
+                followed = [start + at - own for own, at in pairs]
+                taken.update(range(min(followed) - band, max(followed) + band + 1))
 
 
 def _best_apart(matches: list[_Match]) -> list[_Match]:

@@ -1,6 +1,7 @@
 """License scans on made-up documents with planted notices."""
 
 import textwrap
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
@@ -79,6 +80,13 @@ def test_each_occurrence_is_reported_in_order():
     assert [match[0] for match in found[499:]] == [found[0][0], "MIT", "MIT", "CC-BY-SA-3.0"]
 
 
+def test_a_whole_license_is_not_aligned_again_for_each_stray_fingerprint(monkeypatch):
+    aligned = Mock(wraps=align_in_band)
+    monkeypatch.setattr("kelvinlake.llm.licenses.align_in_band", aligned)
+    assert [match[0] for match in scan(f"{prose(1, 30)} {edited(MIT, 1, 5)}")[0]] == ["MIT"]
+    assert aligned.call_count <= 2
+
+
 def test_a_caller_brings_their_own_templates(spark):
     docs = documents(spark, ["For use at Acme only.", MIT])
     found = records(scan_licenses(docs, [("Acme", "for use at {Acme} only")]))
