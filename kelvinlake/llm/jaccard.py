@@ -113,10 +113,12 @@ class _Join:
         Joining within chunks connects most of a large block. Only the members outside of its
         largest component then still have to meet all the others.
         """
-        links = self._scratch.table(self._links(self._within_chunks(), spanning=True))
-        components = self._scratch.table(connected_components(links, "first", "second"))
         crowded = self._seats.where(F.col("chunks") > 1)
-        if crowded.isEmpty():
+        all_fit = crowded.isEmpty()
+        seats = self._seats.withColumn("hub", F.lit(None)) if all_fit else self._with_hubs(crowded)
+        links = self._scratch.table(self._links(self._within_chunks(seats), spanning=True))
+        components = self._scratch.table(connected_components(links, "first", "second"))
+        if all_fit:
             return components
         seats = crowded.join(components.toDF("doc_id", "label"), "doc_id", "left")
         seats = self._scratch.table(seats.withColumn("label", F.coalesce("label", "doc_id")))
@@ -155,13 +157,26 @@ class _Join:
         groups = map_sorted_rows(whole.repartition("block"), ["block", "doc_id"], screen, _SEATS)
         return groups.unionByName(seats.where(~fits).drop("chunks"))
 
-    def _within_chunks(self) -> DataFrame:
-        """A tile for each chunk. A large block is dealt twice, so that its chunks overlap."""
+    def _with_hubs(self, crowded: DataFrame) -> DataFrame:
+        """All seats, with the likeliest original of each ``crowded`` block as its ``hub``."""
+        members = crowded.join(self._profiles.select("doc_id", "commonness"), "doc_id")
+        hub = F.max(F.struct("commonness", "doc_id"))["doc_id"].alias("hub")
+        hubs = self._scratch.table(members.groupBy("block").agg(hub))
+        return lookup_join(self._seats, hubs, ["block"], "left")
+
+    def _within_chunks(self, seats: DataFrame) -> DataFrame:
+        """A tile for each chunk. A large block is dealt twice, so that its chunks overlap.
+
+        Its ``hub`` sits in every chunk, as copies may be similar to it and not to each other.
+        """
         deal = F.explode(F.sequence(F.lit(1), F.least("chunks", F.lit(2))))
-        chunk = F.pmod(F.xxhash64("doc_id", "block", "deal"), F.col("chunks"))
-        return self._seats.withColumn("deal", deal).select(
+        own = F.array(F.pmod(F.xxhash64("doc_id", "block", "deal"), F.col("chunks")))
+        every = F.sequence(F.lit(0), F.col("chunks") - 1)
+        chunk = F.explode(F.when(F.col("doc_id") == F.col("hub"), every).otherwise(own))
+        seats = seats.withColumn("deal", deal).withColumn("chunk", chunk)
+        return seats.select(
             "doc_id",
-            F.array("block", "deal", chunk).alias("tile"),
+            F.array("block", "deal", "chunk").alias("tile"),
             F.col("doc_id").alias("label"),
             F.lit(True).alias("indexed"),
             F.lit(True).alias("probing"),

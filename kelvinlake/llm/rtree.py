@@ -132,7 +132,7 @@ class _Search:
     def pairs(self, probing: np.ndarray) -> Iterator[tuple[int, int]]:
         members, labels = np.flatnonzero(self._indexed), self._labels
         tree, unprobed = CountTree(self._points[members]), np.ones(len(labels), bool)
-        for probe in np.flatnonzero(probing).tolist():
+        for probe in self._central_first(np.flatnonzero(probing)).tolist():
             # A pair that could be found from both ends is left to the earlier one.
             wanted = ((labels != labels[probe]) & (unprobed | ~self._indexed[probe]))[members]
             unprobed[probe] = False
@@ -143,6 +143,13 @@ class _Search:
     def merge(self, one: int, other: int) -> None:
         self._labels[self._labels == self._labels[other]] = self._labels[one]
 
+    def _central_first(self, probes: np.ndarray) -> np.ndarray:
+        """An original lies amid its edited copies and links them before they are compared."""
+        if len(probes) <= _FANOUT:
+            return probes
+        points = self._points[probes].astype(np.float32)
+        return probes[np.argsort(np.abs(points - points.mean(axis=0)).sum(axis=1), kind="stable")]
+
 
 def _packing_order(points: np.ndarray, chosen: np.ndarray) -> np.ndarray:
     """Near points next to each other: split along the widest axis, at the edge of a subtree."""

@@ -27,7 +27,8 @@ from kelvinlake.llm.words import Words
 from kelvinlake.operators.skew import salted_join
 
 _PROFILES = (
-    "doc_id long, n_shingles long, digest binary, vector binary, witnesses int, prefix array<long>"
+    "doc_id long, n_shingles long, digest binary, vector binary, commonness int, witnesses int, "
+    "prefix array<long>"
 )
 _COUNTER_SLICES = 128
 # A shingle in more prefixes marks a crowd of copies, which its first document alone keeps together.
@@ -72,6 +73,7 @@ def profiles(rows: DataFrame, similarity: Similarity, counters: int) -> DataFram
 
     ``witnesses`` is how many prefix shingles it has in common with any similar document at least,
     and ``vector`` has its counts by group, in about a thirtieth of the bytes of its text.
+    ``commonness`` is the frequency rank of its rarest shingle, so an original beats edited copies.
     """
     frequencies = rows.sparkSession.sparkContext.broadcast(_frequencies(rows, similarity, counters))
     numerator, denominator = similarity.fraction.as_integer_ratio()
@@ -79,16 +81,17 @@ def profiles(rows: DataFrame, similarity: Similarity, counters: int) -> DataFram
     def profile(shingles: np.ndarray) -> tuple:
         size = len(shingles)
         least_overlap = -(-size * numerator // denominator)
-        rare_first = np.argsort(frequencies.value[_counter(shingles, counters)], kind="stable")
+        ranks = frequencies.value[_counter(shingles, counters)]
+        rare_first, commonness = np.argsort(ranks, kind="stable"), int(ranks.min()) if size else 0
         prefix = shingles[rare_first[: size - least_overlap + _witnesses(size)]]
         digest = xxhash.xxh3_128_digest(shingles.tobytes())
         vector = compact_vector(shingles).tobytes()
-        return size, digest, vector, _witnesses(least_overlap), prefix.view(np.int64)
+        return size, digest, vector, commonness, _witnesses(least_overlap), prefix.view(np.int64)
 
     def work(piece):
         found = map(profile, similarity.sets(piece["text"]))
-        columns = columns_of(found, "n_shingles", "digest", "vector", "witnesses", "prefix")
-        return {"doc_id": piece["doc_id"], **columns}
+        names = "n_shingles", "digest", "vector", "commonness", "witnesses", "prefix"
+        return {"doc_id": piece["doc_id"], **columns_of(found, *names)}
 
     return map_pieces(rows, work, _PROFILES)
 

@@ -3,11 +3,12 @@
 from fractions import Fraction
 from itertools import combinations
 from random import Random
+from unittest.mock import patch
 
 import numpy as np
 import pytest
 
-from kelvinlake.llm.jaccard import drop_near_duplicates, near_duplicate_groups, similar_pairs
+from kelvinlake.llm.jaccard import _Join, drop_near_duplicates, near_duplicate_groups, similar_pairs
 from kelvinlake.llm.jobs import near_duplicate_components
 from kelvinlake.llm.plain_sql import NEAR_DUPLICATE_COMPONENTS_SQL
 from kelvinlake.llm.rtree import (
@@ -71,6 +72,31 @@ def test_a_crowd_of_near_copies_takes_one_link_per_member():
     assert len(list(links)) == 499
 
 
+def test_an_original_links_its_copies_in_one_search():
+    random = np.random.default_rng(3)
+    original, edits = (random.integers(0, 2**64, shape, np.uint64) for shape in (100, (300, 10)))
+    copies = (np.append(random.choice(original, 90, replace=False), own) for own in edits)
+    sets, everyone = list(map(np.sort, [*copies, original])), np.ones(301, bool)
+    with patch.object(CountTree, "search", autospec=True, side_effect=CountTree.search) as search:
+        links = verified_links(sets, everyone, everyone, np.arange(len(sets)), FOUR_FIFTHS, True)
+        assert [link[0] for link in links] == [300] * 300
+    assert search.call_count == 1
+
+
+def test_copies_that_resemble_only_their_original_never_meet_across_chunks(spark):
+    texts = [edited(prose(1, 200), n, 4) for n in range(150)]
+    docs = documents(spark, [*texts[:70], prose(1, 200), *texts[70:]])
+    across_chunks, pending = _Join._across_chunks, []
+
+    def watched(join, seats):
+        pending.append(seats.where("pending").count())
+        return across_chunks(join, seats)
+
+    with patch.object(_Join, "_across_chunks", watched):
+        found = near_duplicate_groups(docs, chunk_shingles=12_000, counters=1 << 16)
+    assert tuples(found, "component_id") == [(0,)] * 151 and pending == [0]
+
+
 @pytest.mark.parametrize("chunk", [10**6, 5000], ids=["whole blocks", "chunks"])
 def test_groups_are_those_of_all_pairs(spark, families, chunk):
     links = [link[:2] for link in links_by_brute_force(families, Similarity())]
