@@ -20,7 +20,7 @@ from kelvinlake.llm.quality import fit_log_ratios, judge_quality
 from kelvinlake.llm.scratch import Scratch, lasting
 from kelvinlake.llm.shingles import Similarity
 from kelvinlake.llm.substrings import remove_repeats
-from kelvinlake.llm.warc import Archive
+from kelvinlake.llm.warc import Archive, resolve_revisits
 from kelvinlake.operators.skew import lookup_join, spread
 
 
@@ -97,14 +97,7 @@ def archive_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
         "payload_digest": F.sha2("payload", 256),
     }
     records = lasting(archive.read().withColumns(measures).drop("payload", "url"))
-    responses = records.where(F.col("record_type") == "response")
-    revisits = records.where(F.col("record_type") == "revisit").drop(*measures)
-    targets = responses.select(
-        F.col("record_id").alias("refers_to_record"), F.col("page_id").alias("refers_to"), *measures
-    )
-    targets = targets.join(revisits.select("refers_to_record").distinct(), "refers_to_record")
-    resolved = lookup_join(revisits, lasting(targets.distinct()), ["refers_to_record"], "left")
-    whole = responses.unionByName(resolved, allowMissingColumns=True)
+    whole = resolve_revisits(records, list(measures))
     return whole.select("page_id", *measures, "record_type", "refers_to")
 
 
@@ -155,6 +148,20 @@ def license_findings(spark: SparkSession, sf_dir: str) -> DataFrame:
     return scan_licenses(_spread_table(spark, sf_dir))
 
 
+JOBS = (
+    token_round_trip,
+    document_languages,
+    benchmark_contamination,
+    repeated_passage_removal,
+    archive_round_trip,
+    near_duplicate_components,
+    page_main_text,
+    language_model_scores,
+    quality_verdicts,
+    license_findings,
+)
+
+
 def _spread_table(spark: SparkSession, sf_dir: str, table: str = "documents") -> DataFrame:
     return spread(read_corpus(spark, sf_dir, table))
 

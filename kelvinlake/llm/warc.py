@@ -11,7 +11,7 @@ HDFS, object stores and a shared mount.
 """
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from datetime import UTC, datetime
 from functools import partial
 from itertools import chain, groupby
@@ -23,7 +23,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kelvinlake.llm.scratch import Scratch
+from kelvinlake.llm.scratch import Scratch, lasting
 from kelvinlake.llm.seekable import SeekableReader, SeekableWriter
 from kelvinlake.llm.tasks import MEGABYTE, Columns, columns_of, map_sorted_rows, map_stream, rows_of
 from kelvinlake.llm.warc_records import Record, parse, serialise
@@ -105,6 +105,23 @@ class Archive:
         return map_sorted_rows(frames, ["bundle", "frame"], read, _RECORDS)
 
 
+def resolve_revisits(records: DataFrame, inherited: Sequence[str] = ("payload",)) -> DataFrame:
+    """``records``, in which a revisit has the ``inherited`` columns of the response that it names.
+
+    The added ``refers_to`` is that response's ``page_id``. It is null for a response, and all are
+    null for a revisit whose response is not among the records. Only revisited responses travel,
+    salted if they have many revisits. ``records`` is read more than once.
+    """
+    responses = records.where(F.col("record_type") == "response").drop("refers_to")
+    revisits = records.where(F.col("record_type") == "revisit").drop("refers_to", *inherited)
+    key = "refers_to_record"
+    names = F.col("record_id").alias(key), F.col("page_id").alias("refers_to")
+    wanted = lasting(revisits.select(key).distinct())
+    targets = lookup_join(responses.select(*names, *inherited), wanted, [key], "semi")
+    resolved = lookup_join(revisits, lasting(targets.distinct()), [key], "left")
+    return responses.unionByName(resolved, allowMissingColumns=True)
+
+
 def _originals(rows: DataFrame) -> DataFrame:
     """The page of smallest id for each payload that several rows have."""
     first = F.min(F.when(F.col("page_id").isNotNull(), F.struct("page_id", "url"))).alias("first")

@@ -49,18 +49,6 @@ OPERATORS = {
     "quality": lambda docs: judge_quality(docs, fit_log_ratios(docs, F.col("lang") == "en")),
     "licenses": scan_licenses,
 }
-JOBS = [
-    jobs.token_round_trip,
-    jobs.document_languages,
-    jobs.benchmark_contamination,
-    jobs.repeated_passage_removal,
-    jobs.archive_round_trip,
-    jobs.near_duplicate_components,
-    jobs.page_main_text,
-    jobs.language_model_scores,
-    jobs.quality_verdicts,
-    jobs.license_findings,
-]
 
 
 @pytest.mark.parametrize("name", OPERATORS)
@@ -74,6 +62,6 @@ def test_each_row_gets_a_result_and_repeated_rows_the_same(spark, name):
     assert one == other
 
 
-@pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
+@pytest.mark.parametrize("job", jobs.JOBS, ids=lambda job: job.__name__)
 def test_empty_tables_give_an_empty_result(spark, empty_corpus, job):
     assert job(spark, empty_corpus).collect() == []

@@ -9,8 +9,9 @@ from pyspark.errors import AnalysisException
 
 from kelvinlake.llm.jobs import archive_round_trip
 from kelvinlake.llm.plain_sql import ARCHIVED_PAYLOADS_SQL
+from kelvinlake.llm.scratch import lasting
 from kelvinlake.llm.seekable import SeekableReader, SeekableWriter
-from kelvinlake.llm.warc import Archive
+from kelvinlake.llm.warc import Archive, resolve_revisits
 from kelvinlake.llm.warc_records import parse
 from tests.llm.support import TABLES, prose, sql_result
 from tests.support import assert_same_rows, frame, records, tuples
@@ -53,6 +54,17 @@ def test_equal_payloads_from_a_hundred_bytes_on_revisit_the_first(spark, either_
     assert [by_id[n].url for n in (4, 5, 6)] == ["http://a.example/4", None, "a%0D%0AB:%20%C3%BC"]
 
 
+def test_a_revisit_gets_its_payload_back_if_its_response_is_there(spark, tmp_path):
+    pages = [(n, None, prose(n % 2, 50)) for n in range(5)]
+    archive = Archive(spark, str(tmp_path))
+    archive.write(frame(spark, TABLES["pages"], pages))
+    stored = lasting(archive.read())
+    assert tuples(resolve_revisits(stored), "page_id", "refers_to", "payload") == [
+        (n, n % 2 if n > 1 else None, html.encode()) for n, _, html in pages
+    ]
+    assert tuples(resolve_revisits(stored.where("page_id = 4")), "payload") == [(None,)]
+
+
 def test_a_record_is_fetched_without_the_other_frames(spark, tmp_path):
     pages = [(n, f"http://a.example/{n}", prose(n, 100)) for n in range(60)]
     archive, rows = Archive(spark, str(tmp_path)), frame(spark, TABLES["pages"], pages).coalesce(1)
