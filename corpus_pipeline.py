@@ -4,15 +4,19 @@ Each stage works on all that the one before it kept. All but the last return the
 ``documents``, so any of them can be run alone or left out.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kelvinlake.llm import bpe, jobs
 from kelvinlake.llm.decontamination import drop_contaminated, find_leaks
 from kelvinlake.llm.jaccard import drop_near_duplicates
-from kelvinlake.llm.scratch import Scratch, lasting
+from kelvinlake.llm.scratch import Scratch, lasting, stored
 from kelvinlake.llm.shingles import Similarity
 from kelvinlake.llm.substrings import remove_repeats
+from kelvinlake.session import session_builder
+from kelvinlake.storage.files import Files
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -69,3 +73,38 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in filters:
             docs = scratch.table(stage(spark, docs, sf_dir))
         return lasting(last(spark, docs, sf_dir))
+
+
+def run_into(spark: SparkSession, sf_dir: str, folder: str) -> dict[str, int]:
+    """Like ``run``, but keep each stage's table in ``folder``, and count the documents in each.
+
+    A table gets its stage's name only once it is whole. A second call with the same folder skips
+    the stages that have one, so it resumes a run that died. Take a new folder for new input.
+    """
+    files, docs, counts = Files(spark, folder), jobs.read_corpus(spark, sf_dir), {}
+    for name, stage in STAGES:
+        if not files.exists(path := f"{folder}/{name}"):
+            unfinished = files.fresh(folder, prefix="_")
+            try:
+                stored(stage(spark, docs, sf_dir), unfinished)
+                files.rename(unfinished, path)
+            finally:
+                files.remove_if_own(unfinished)
+        docs = spark.read.parquet(path)
+        counts[name] = docs.count()
+    return counts
+
+
+def main() -> None:
+    """Run or resume the pipeline, and print how many documents each stage has left."""
+    parser = ArgumentParser(description=main.__doc__)
+    parser.add_argument("--tables", required=True, help="folder of the input tables")
+    parser.add_argument("--output", required=True, help="folder for the table of each stage")
+    options = parser.parse_args()
+    counts = run_into(session_builder().getOrCreate(), options.tables, options.output)
+    for name, count in counts.items():
+        print(f"{name:20}{count:>15,}")
+
+
+if __name__ == "__main__":
+    main()

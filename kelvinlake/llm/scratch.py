@@ -22,7 +22,6 @@ class Scratch:
     """A fresh folder for the steps of one job. A ``with`` block removes it at its end."""
 
     def __init__(self, spark: SparkSession):
-        self._spark = spark
         shared = shared_folder(spark)
         self._files = Files(spark, shared)
         self.folder = self._files.fresh(shared, prefix="corpus_")
@@ -34,11 +33,16 @@ class Scratch:
         self._files.remove_if_own(self.folder)
 
     def table(self, rows: DataFrame) -> DataFrame:
-        """Write ``rows`` and read them back. The shuffle files that led to them are freed."""
-        path = self._files.fresh(self.folder)
-        with setting(self._spark, *_FREE_SHUFFLE_FILES), setting(self._spark, *_SMALL_BATCHES):
-            rows.write.options(**_PARQUET_OPTIONS).parquet(path)
-        return self._spark.read.schema(rows.schema).parquet(path)
+        """``rows`` as a table in this folder."""
+        return stored(rows, self._files.fresh(self.folder))
+
+
+def stored(rows: DataFrame, path: str) -> DataFrame:
+    """Write ``rows`` to a new path and read them back. The shuffle files behind them are freed."""
+    spark = rows.sparkSession
+    with setting(spark, *_FREE_SHUFFLE_FILES), setting(spark, *_SMALL_BATCHES):
+        rows.write.options(**_PARQUET_OPTIONS).parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def lasting(rows: DataFrame) -> DataFrame:
