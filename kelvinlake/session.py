@@ -2,8 +2,10 @@
 
 import atexit
 import tempfile
+from collections import Counter
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
@@ -18,7 +20,7 @@ _WRITE_SETTINGS = {
     # Only these timestamps carry the statistics that let a time filter skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A task keeps a file open for each of its few dates instead of sorting its rows by date.
-    "spark.sql.maxConcurrentOutputFileWriters": "8",
+    "spark.sql.maxConcurrentOutputFileWriters": "32",
 }
 _SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -29,6 +31,10 @@ _SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+_tuning = Lock()
+_running_writes: Counter[SparkSession] = Counter()
+_lent_settings: dict[SparkSession, ExitStack] = {}
+
 
 def session_builder(app_name: str = "kelvinlake") -> SparkSession.Builder:
     """A builder with settings that suit the jobs; results do not depend on any of them."""
@@ -41,6 +47,30 @@ def tune_writes(spark: SparkSession) -> None:
         spark.conf.set(key, spark.conf.get(key, value))
 
 
+@contextmanager
+def tuned_writes(spark: SparkSession) -> Iterator[None]:
+    """``tune_writes`` and adaptive execution for the length of a block.
+
+    Threads share a session's settings, so these are restored only when the last block ends.
+    """
+    with _tuning:
+        if not _running_writes[spark]:
+            lent = _lent_settings[spark] = ExitStack()
+            for key, value in _WRITE_SETTINGS.items():
+                lent.enter_context(setting(spark, key, spark.conf.get(key, value)))
+            # The session of a stream with state has adaptive execution switched off.
+            lent.enter_context(setting(spark, "spark.sql.adaptive.enabled", "true"))
+        _running_writes[spark] += 1
+    try:
+        yield
+    finally:
+        with _tuning:
+            _running_writes[spark] -= 1
+            if not _running_writes[spark]:
+                del _running_writes[spark]
+                _lent_settings.pop(spark).close()
+
+
 def rows_per_task(spark: SparkSession) -> int:
     """The size from which a group of rows is split over several tasks."""
     return int(spark.conf.get(ROWS_PER_TASK, "500000"))

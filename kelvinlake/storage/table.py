@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from kelvinlake.functions.clock import DAY, HOUR, floor_to, micros, period_start, utc_date
-from kelvinlake.session import file_stream, setting
+from kelvinlake.session import file_stream, tuned_writes
 from kelvinlake.storage.files import Files
 from kelvinlake.storage.followers import Followers, file_suffix, is_new_to
 from kelvinlake.storage.staging import Staging
@@ -235,8 +235,7 @@ class Table:
         """To ``rebalance`` is to give each date a task, which adaptive execution splits by size."""
         self.make_folder()
         with self._staging.folder() as staged:
-            # The session of a stream with state has adaptive execution switched off.
-            with setting(rows.sparkSession, "spark.sql.adaptive.enabled", "true"):
+            with tuned_writes(rows.sparkSession):
                 rows = rows.select(*self.schema.names).to(self.schema)
                 date = utc_date(self.dated_by) if self.dated_by else F.lit(UNDATED)
                 rows = rows.withColumn(DATE_COLUMN, date)
