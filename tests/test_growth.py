@@ -9,7 +9,7 @@ from kelvinlake.session import tuned_writes
 from kelvinlake.sources.bus import BusSource
 from kelvinlake.sources.registry import Registry
 from kelvinlake.storage.compaction import AutoCompaction
-from kelvinlake.streaming.flow import run_flow
+from kelvinlake.streaming.flow import bus_to_dashboard, run_flow
 from tests.support import at, body, message, plan_of, write_tables
 
 OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
@@ -80,3 +80,15 @@ def test_overlapping_writes_keep_their_settings_until_the_last_ends(plain_sessio
         first.__exit__(None, None, None)
         assert plain_session.conf.get(OPEN_FILES) != "0"
     assert plain_session.conf.getAll == before
+
+
+INGESTING = [
+    bus_to_dashboard,
+]
+
+
+@pytest.mark.parametrize("job", INGESTING)
+def test_ingesting_jobs_write_without_sorting(plain_session, fleet, writes, compacting, job):
+    job(plain_session, fleet)
+    assert sum(write.table == "bronze" for write in writes) >= 2
+    assert not any(write.sorts for write in writes)
