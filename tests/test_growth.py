@@ -5,6 +5,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from kelvinlake.maintenance.inventory import layer_file_inventory
 from kelvinlake.session import tuned_writes
 from kelvinlake.sources.bus import BusSource
 from kelvinlake.sources.registry import Registry
@@ -84,6 +85,7 @@ def test_overlapping_writes_keep_their_settings_until_the_last_ends(plain_sessio
 
 INGESTING = [
     bus_to_dashboard,
+    layer_file_inventory,
 ]
 
 
