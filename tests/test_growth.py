@@ -11,6 +11,7 @@ from kelvinlake.sources.bus import BusSource
 from kelvinlake.sources.registry import Registry
 from kelvinlake.storage.compaction import AutoCompaction
 from kelvinlake.streaming.flow import bus_to_dashboard, run_flow
+from kelvinlake.streaming.ingest import stream_bronze_ingest
 from kelvinlake.streaming.recovery import restart_after_stop
 from tests.support import at, body, message, plan_of, write_tables
 
@@ -88,6 +89,7 @@ INGESTING = [
     bus_to_dashboard,
     layer_file_inventory,
     restart_after_stop,
+    stream_bronze_ingest,
 ]
 
 
