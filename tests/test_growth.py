@@ -10,7 +10,7 @@ from kelvinlake.session import tuned_writes
 from kelvinlake.sources.bus import BusSource
 from kelvinlake.sources.registry import Registry
 from kelvinlake.storage.compaction import AutoCompaction
-from kelvinlake.streaming.flow import bus_to_dashboard, run_flow
+from kelvinlake.streaming.flow import bus_to_dashboard, run_flow, teardown_workspace
 from kelvinlake.streaming.ingest import stream_bronze_ingest, stream_error_queue
 from kelvinlake.streaming.recovery import restart_after_stop
 from tests.support import at, body, message, plan_of, write_tables
@@ -91,6 +91,7 @@ INGESTING = [
     restart_after_stop,
     stream_bronze_ingest,
     stream_error_queue,
+    teardown_workspace,
 ]
 
 
