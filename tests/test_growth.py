@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from kelvinlake.maintenance.inventory import layer_file_inventory
+from kelvinlake.maintenance.repair import error_queue_replay
 from kelvinlake.session import tuned_writes
 from kelvinlake.sources.bus import BusSource
 from kelvinlake.sources.registry import Registry
@@ -92,6 +93,7 @@ INGESTING = [
     stream_bronze_ingest,
     stream_error_queue,
     teardown_workspace,
+    error_queue_replay,
 ]
 
 
