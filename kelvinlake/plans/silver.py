@@ -23,17 +23,23 @@ def is_alarm() -> Column:
     return F.col("temp_high_alert") | F.col("temp_low_alert")
 
 
-def assess(readings: DataFrame, devices: DataFrame, backlog: DataFrame | None = None) -> DataFrame:
+def assess(
+    readings: DataFrame,
+    devices: DataFrame,
+    backlog: DataFrame | None = None,
+    small: bool | None = None,
+) -> DataFrame:
     """Join a batch or stream of readings to per-device data that has limits, and flag them.
 
-    For a stream, a ``backlog`` of stored readings tells which devices are hot.
+    For a stream, a ``backlog`` of stored readings tells which devices are hot. Whether ``devices``
+    is ``small`` enough to broadcast is measured, unless the caller has done so.
     """
-    return with_alerts(lookup_join(readings, devices, ["device_id"], backlog=backlog))
+    return with_alerts(lookup_join(readings, devices, ["device_id"], small=small, backlog=backlog))
 
 
-def enrich(readings: DataFrame, fleet: DataFrame) -> DataFrame:
+def enrich(readings: DataFrame, fleet: DataFrame, small: bool | None = None) -> DataFrame:
     """The full silver rows of a batch or stream of readings."""
-    return assess(readings.select(*READINGS.names), fleet).select(*SILVER.names)
+    return assess(readings.select(*READINGS.names), fleet, small=small).select(*SILVER.names)
 
 
 def timed_alarms(silver: DataFrame) -> DataFrame:

@@ -141,15 +141,27 @@ class Table:
         days = rows.select(period_start(self.dated_by, DAY).alias("day")).distinct()
         return [row[0] for row in days.select(partition_of("day")).collect()]
 
+    def by_date(self, rows: DataFrame) -> DataFrame:
+        """Give each date of ``rows`` a task, which adaptive execution splits by size."""
+        dated = rows.withColumn(DATE_COLUMN, self._date())
+        return dated.hint("rebalance", DATE_COLUMN).drop(DATE_COLUMN)
+
     def append(
-        self, rows: DataFrame, batch: Batch | None = None, rows_per_file: int | None = None
+        self,
+        rows: DataFrame,
+        batch: Batch | None = None,
+        rows_per_file: int | None = None,
+        rebalance: bool = True,
     ) -> None:
-        """Add ``rows`` in as few files as their bytes need, unless this batch has been added."""
+        """Add ``rows`` in as few files as their bytes need, unless this batch has been added.
+
+        Without ``rebalance`` nothing is shuffled, and each task writes one file per date.
+        """
         markers = self._markers(batch.stream) if batch else {}
         if any(number >= batch.number for number in markers):
             rows.count()  # A stream with state fails if a batch is not run, even a replayed one.
             return
-        with self._staged(rows, not rows_per_file, rows_per_file) as staged:
+        with self._staged(rows, rebalance and not rows_per_file, rows_per_file) as staged:
             self._publish(staged, list(markers.values()), seen_by=0, batch=batch)
 
     def rewrite(self, dates: Collection[str], change: Callable[[DataFrame], DataFrame]) -> None:
@@ -202,6 +214,9 @@ class Table:
         with self.replacing(rows):
             pass
 
+    def _date(self) -> Column:
+        return utc_date(self.dated_by) if self.dated_by else F.lit(UNDATED)
+
     def _folder(self, root: str, date: str) -> str:
         return f"{root}/{DATE_COLUMN}={date}" if self.dated_by else root
 
@@ -232,16 +247,13 @@ class Table:
     def _staged(
         self, rows: DataFrame, rebalance: bool, rows_per_file: int | None = None
     ) -> Iterator[str]:
-        """To ``rebalance`` is to give each date a task, which adaptive execution splits by size."""
         self.make_folder()
         with self._staging.folder() as staged:
             with tuned_writes(rows.sparkSession):
                 rows = rows.select(*self.schema.names).to(self.schema)
-                date = utc_date(self.dated_by) if self.dated_by else F.lit(UNDATED)
-                rows = rows.withColumn(DATE_COLUMN, date)
-                rows = rows.hint("rebalance", DATE_COLUMN) if rebalance else rows
-                undated = rows.drop(DATE_COLUMN)
-                writer = rows.write.partitionBy(DATE_COLUMN) if self.dated_by else undated.write
+                rows = self.by_date(rows) if rebalance else rows
+                dated = rows.withColumn(DATE_COLUMN, self._date())
+                writer = dated.write.partitionBy(DATE_COLUMN) if self.dated_by else rows.write
                 writer.option("maxRecordsPerFile", rows_per_file or 0).parquet(staged)
             yield staged
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from kelvinlake.maintenance.restate import enrich_as_of
+from kelvinlake.operators.skew import fits_broadcast
 from kelvinlake.plans.bronze import bronze_history
 from kelvinlake.plans.silver import enrich
 from kelvinlake.schemas import DEVICE_CHANGES, READINGS, SILVER
@@ -33,8 +34,16 @@ def start_enrich(
     """Append each batch of readings to silver, joined to the fleet as ``load_fleet`` finds it.
 
     Both sides are measured anew, so neither a growing fleet nor a new hot device needs a restart.
+    Readings are shuffled once, before they gain the fleet's texts: by date if the fleet is
+    broadcast, and otherwise by the join.
     """
-    return _start_silver(workspace, readings, lambda new: enrich(new, load_fleet()), after_batch)
+
+    def to_silver(new: DataFrame) -> DataFrame:
+        fleet = load_fleet()
+        small = fits_broadcast(fleet)
+        return enrich(workspace.silver.by_date(new) if small else new, fleet, small)
+
+    return _start_silver(workspace, readings, to_silver, after_batch)
 
 
 def start_enrich_as_of(
@@ -45,8 +54,9 @@ def start_enrich_as_of(
     A batch knows the ``changes`` that are stored by then. If each is stored before the readings
     that follow it arrive, the result does not depend on where the batches end.
     """
+    by_date = workspace.silver.by_date
     return _start_silver(
-        workspace, readings, lambda new: enrich_as_of(new, registry, changes.read())
+        workspace, readings, lambda new: by_date(enrich_as_of(new, registry, changes.read()))
     )
 
 
@@ -57,7 +67,7 @@ def _start_silver(
     after_batch: Callable[[], None] = lambda: None,
 ) -> StreamingQuery:
     def store(batch: DataFrame, label: Batch) -> None:
-        workspace.silver.append(to_silver(batch), label)
+        workspace.silver.append(to_silver(batch), label, rebalance=False)
         after_batch()
 
     workspace.publish(workspace.silver)

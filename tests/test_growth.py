@@ -1,5 +1,6 @@
 """What keeps a task's memory, the shuffles and the broadcasts small as the tables grow."""
 
+import re
 from types import SimpleNamespace
 
 import pytest
@@ -11,6 +12,7 @@ from kelvinlake.session import tuned_writes
 from kelvinlake.sources.bus import BusSource
 from kelvinlake.sources.registry import Registry
 from kelvinlake.storage.compaction import AutoCompaction
+from kelvinlake.streaming.enrich import stream_silver_enrich
 from kelvinlake.streaming.flow import bus_to_dashboard, run_flow, teardown_workspace
 from kelvinlake.streaming.ingest import stream_bronze_ingest, stream_error_queue
 from kelvinlake.streaming.recovery import restart_after_stop
@@ -102,3 +104,23 @@ def test_ingesting_jobs_write_without_sorting(plain_session, fleet, writes, comp
     job(plain_session, fleet)
     assert sum(write.table == "bronze" for write in writes) >= 2
     assert not any(write.sorts for write in writes)
+
+
+def carried(plan: str, exchange: str = "Exchange") -> list[set[str]]:
+    """The columns that pass through each exchange of one kind."""
+    inputs = re.findall(rf"\) {exchange}\nInput \[\d+\]: (.*)", plan)
+    return [set(re.findall(r"(\w+)#", columns)) for columns in inputs]
+
+
+WRITING_SILVER = [
+    stream_silver_enrich,
+]
+
+
+@pytest.mark.parametrize("job", WRITING_SILVER)
+def test_readings_are_never_shuffled_with_the_texts_of_silver(spark, fleet, writes, job):
+    job(spark, fleet)
+    plans = [write.plan for write in writes if write.table == "silver"]
+    assert plans
+    for plan in plans:
+        assert not any({"temperature", "site_name"} <= columns for columns in carried(plan))
