@@ -12,6 +12,7 @@ from kelvinlake.session import tuned_writes
 from kelvinlake.sources.bus import BusSource
 from kelvinlake.sources.registry import Registry
 from kelvinlake.storage.compaction import AutoCompaction
+from kelvinlake.streaming.alarms import stream_gold_alarm_report
 from kelvinlake.streaming.enrich import stream_silver_enrich
 from kelvinlake.streaming.flow import bus_to_dashboard, run_flow, teardown_workspace
 from kelvinlake.streaming.ingest import stream_bronze_ingest, stream_error_queue
@@ -114,6 +115,7 @@ def carried(plan: str, exchange: str = "Exchange") -> list[set[str]]:
 
 WRITING_SILVER = [
     stream_silver_enrich,
+    stream_gold_alarm_report,
 ]
 
 
