@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kelvinlake.functions.clock import DAY, floor_to, micros
-from kelvinlake.operators.skew import crowded_groups, lookup_join
+from kelvinlake.operators.skew import crowded_groups, lookup_join, partitioned
 from kelvinlake.session import materialize, rows_per_task
 
 SLICE = "_slice"
@@ -52,20 +52,24 @@ def with_slices(
     return sliced
 
 
-def highest_only(sliced: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+def highest_only(
+    sliced: DataFrame, keys: Sequence[str], value: str, n_rows: int | None = None
+) -> DataFrame:
     """Of rows that differ in nothing but ``value``, the highest, partitioned by key and slice.
 
     Only a single instant can still hold enough copies to swamp a task, so only its rows are thinned
     out beforehand. All others are shuffled once, for this step and the windows that follow.
+    The number of tasks follows ``n_rows``, which is counted unless the caller knows a bound.
     """
     others = [name for name in sliced.columns if name != value]
 
     def thinned(rows: DataFrame) -> DataFrame:
         return rows.groupBy(others).agg(F.max(value).alias(value))
 
+    n_rows = sliced.count() if n_rows is None else n_rows
     if _FLOODED in sliced.columns:
         sliced = sliced.where(~F.col(_FLOODED)).unionByName(thinned(sliced.where(_FLOODED)))
-    return thinned(sliced.repartition(*keys, SLICE))
+    return thinned(partitioned(sliced, [*keys, SLICE], n_rows))
 
 
 def with_previous(

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kelvinlake.session import broadcast_bytes, materialize, rows_per_task
+from kelvinlake.session import broadcast_bytes, materialize, partitions_for, rows_per_task
 
 # Bounds the broadcast list of salted keys. A key beyond it has under 0.01 % of the rows.
 _SALTED_KEYS = 10_000
@@ -37,6 +37,12 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.repartition(wanted) if partitions < wanted else scan
 
 
+def partitioned(rows: DataFrame, keys: Sequence[str], n_rows: int) -> DataFrame:
+    """Shuffle at most ``n_rows`` by ``keys``, such that more rows give more tasks, not larger."""
+    partitions = partitions_for(rows.sparkSession, n_rows)
+    return rows.repartition(partitions, *keys) if partitions else rows.repartition(*keys)
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether a table of flat columns is small enough, by its uncompressed size. Runs one job."""
     row_bytes = F.lit(_FIELD_BYTES * (len(rows.columns) + 1))

@@ -1,6 +1,7 @@
 """The Spark session and the settings that the library reads from it."""
 
 import atexit
+import math
 import tempfile
 from collections import Counter
 from collections.abc import Iterator
@@ -12,6 +13,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 SHARED_FOLDER = "spark.checkpoint.dir"
 ROWS_PER_TASK = "spark.kelvinlake.rowsPerTask"
+ROWS_PER_PARTITION = "spark.kelvinlake.rowsPerPartition"
 BROADCAST_BYTES = "spark.kelvinlake.broadcastBytes"
 BATCH_BYTES = "spark.kelvinlake.batchBytes"
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
@@ -76,6 +78,16 @@ def rows_per_task(spark: SparkSession) -> int:
     return int(spark.conf.get(ROWS_PER_TASK, "500000"))
 
 
+def partitions_for(spark: SparkSession, n_rows: int) -> int | None:
+    """How many partitions keep a sort of ``n_rows`` small, or ``None`` if any number does.
+
+    Adaptive execution never splits the partitions of a window or an aggregation, and merges them by
+    their compressed bytes, which are a small part of what their rows take in memory.
+    """
+    needed = math.ceil(n_rows / int(spark.conf.get(ROWS_PER_PARTITION, "500000")))
+    return max(needed, spark.sparkContext.defaultParallelism) if needed > 1 else None
+
+
 def broadcast_bytes(spark: SparkSession) -> int:
     """The greatest measured size of a table that is still sent to every executor."""
     return int(spark.conf.get(BROADCAST_BYTES, str(64 * 1024**2)))

@@ -23,7 +23,7 @@ def excursions(readings: DataFrame, sensors: DataFrame) -> DataFrame:
     """
     side = F.col("side")
     sliced = _with_limits(with_slices(usable(readings), ["device_id"], "event_time"), sensors)
-    judged = _with_side(highest_only(sliced, ["device_id"], "temperature"))
+    judged = _with_side(highest_only(sliced, ["device_id"], "temperature", readings.count()))
     judged = judged.withColumn("peak", side * F.col("temperature"))
     found = runs(judged, ["device_id"], ["event_time"], "side", {"peak": F.max}, side != _IN_RANGE)
     return found.select(

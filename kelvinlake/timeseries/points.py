@@ -20,7 +20,7 @@ def usable(readings: DataFrame) -> DataFrame:
 def points(readings: DataFrame) -> DataFrame:
     """One temperature per device and time, the highest, sliced for the series operators."""
     sliced = with_slices(usable(readings), ["device_id"], "event_time")
-    return highest_only(sliced, ["device_id"], "temperature")
+    return highest_only(sliced, ["device_id"], "temperature", readings.count())
 
 
 def steps(readings: DataFrame) -> DataFrame:

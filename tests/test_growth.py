@@ -8,7 +8,7 @@ from pyspark.sql import DataFrameWriter
 
 from kelvinlake.maintenance.inventory import layer_file_inventory
 from kelvinlake.maintenance.repair import error_queue_replay
-from kelvinlake.session import tuned_writes
+from kelvinlake.session import ROWS_PER_PARTITION, tuned_writes
 from kelvinlake.sources.bus import BusSource
 from kelvinlake.sources.registry import Registry
 from kelvinlake.storage.compaction import AutoCompaction
@@ -17,6 +17,7 @@ from kelvinlake.streaming.enrich import stream_silver_enrich
 from kelvinlake.streaming.flow import bus_to_dashboard, run_flow, teardown_workspace
 from kelvinlake.streaming.ingest import stream_bronze_ingest, stream_error_queue
 from kelvinlake.streaming.recovery import restart_after_stop
+from kelvinlake.timeseries.defects import stuck_sensor_runs
 from tests.support import at, body, message, plan_of, write_tables
 
 OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
@@ -126,3 +127,16 @@ def test_readings_are_never_shuffled_with_the_texts_of_silver(spark, fleet, writ
     assert plans
     for plan in plans:
         assert not any({"temperature", "site_name"} <= columns for columns in carried(plan))
+
+
+ORDERING = [
+    stuck_sensor_runs,
+]
+
+
+@pytest.mark.parametrize("job", ORDERING)
+def test_series_are_sorted_in_as_many_tasks_as_their_rows_need(spark, fleet, configure, job):
+    configure(ROWS_PER_PARTITION, 4)
+    shuffle = r"hashpartitioning\(device_id.*, (\d+)\), REPARTITION_BY_NUM"
+    tasks = [int(n) for n in re.findall(shuffle, plan_of(job(spark, fleet)))]
+    assert tasks and min(tasks) >= 400 / 4
