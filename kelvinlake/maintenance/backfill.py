@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kelvinlake.operators.skew import distinct_matches
+from kelvinlake.operators.skew import crowded_groups, distinct_matches, lookup_join
 from kelvinlake.plans.bronze import (
     BUS_POSITION,
     FROM_BOTH,
@@ -15,7 +15,7 @@ from kelvinlake.plans.bronze import (
     decoded_messages,
 )
 from kelvinlake.schemas import BRONZE, READINGS
-from kelvinlake.session import materialize
+from kelvinlake.session import materialize, partitions_for
 from kelvinlake.storage.merge import latest_rows
 from kelvinlake.storage.table import Table
 from kelvinlake.storage.workspace import ScratchWorkspace
@@ -36,24 +36,43 @@ def merge_replay(
     """
     keyed = F.isnotnull("device_id") & F.isnotnull("event_time")
     replay = materialize(accepted(decoded).select(*READINGS.names, *BUS_POSITION, "enqueued_time"))
-    sent_keys = replay.where(keyed).select(_KEY).distinct()
-    stored_keys = bronze.read_around(replay, "event_time").select(_KEY)
-    known = materialize(distinct_matches(stored_keys, sent_keys))
     last_sent = latest_rows(replay.where(keyed), _KEY, ["enqueued_time", "temperature"])
     last_sent = materialize(as_bronze(last_sent, FROM_BUS))
+    stored_keys = bronze.read_around(replay, "event_time").select(_KEY)
+    known = materialize(distinct_matches(stored_keys, last_sent.select(_KEY)))
 
     def merged(stored: DataFrame) -> DataFrame:
         keyless = stored.unionByName(as_bronze(replay, FROM_BUS)).where(~keyed)
         quarantine.append(keyless.exceptAll(quarantine.read()))
-        return _one_per_key(stored.where(keyed), last_sent.join(known, _KEY, "semi"))
+        updates = materialize(last_sent.join(known, _KEY, "semi")).withColumn("sent", F.lit(True))
+        rows = stored.where(keyed).unionByName(updates, allowMissingColumns=True)
+        return _merged_by_date(rows, bronze)
 
-    bronze.rewrite({*bronze.dates_of(replay), *(bronze.dates() if whole_table else [])}, merged)
+    dates = {*bronze.dates_of(replay), *(bronze.dates() if whole_table else [])}
+    bronze.rewrite(dates, merged, rebalance=False)
     bronze.append(last_sent.join(known, _KEY, "anti"))
 
 
-def _one_per_key(stored: DataFrame, last_sent: DataFrame) -> DataFrame:
+def _merged_by_date(rows: DataFrame, bronze: Table) -> DataFrame:
+    """One shuffle into ranges of time brings both a key's rows and a date's together.
+
+    Only a crowded device can have enough copies of a key to swamp a task, so only its rows are
+    aggregated before they are shuffled.
+    """
+
+    def in_ranges(ordinary: DataFrame) -> DataFrame:
+        partitions = partitions_for(bronze.spark, ordinary.count()) or 1
+        return _one_per_key(ordinary.repartitionByRange(partitions, "event_time", "device_id"))
+
+    crowded = crowded_groups(rows, ["device_id"])
+    if crowded is None:
+        return in_ranges(rows)
+    busy, others = (lookup_join(rows, crowded, ["device_id"], how) for how in ("semi", "anti"))
+    return in_ranges(others).unionByName(bronze.by_date(_one_per_key(busy)))
+
+
+def _one_per_key(rows: DataFrame) -> DataFrame:
     """The replay was ranked on its own, so the much larger table needs no sort."""
-    rows = stored.unionByName(last_sent.withColumn("sent", F.lit(True)), allowMissingColumns=True)
     winner = (
         F.coalesce(F.max_by(name, "sent"), F.max_by(name, "temperature")).alias(name)
         for name in ("temperature", *BUS_POSITION)

@@ -74,7 +74,8 @@ def bronze_maintenance_cycle(
     def report(stage: str) -> None:
         reports.append(bronze_as_seen(workspace, stage).select(F.lit(stage).alias("stage"), "*"))
 
-    bronze.append(bronze_history(spark, folder))
+    # The backfill lays out every date anew, so the load need not.
+    bronze.append(bronze_history(spark, folder), rebalance=False)
     report("load")
     merge_replay(bronze, quarantine, decoded_messages(spark, folder), whole_table=True)
     report("backfill")

@@ -164,13 +164,19 @@ class Table:
         with self._staged(rows, rebalance and not rows_per_file, rows_per_file) as staged:
             self._publish(staged, list(markers.values()), seen_by=0, batch=batch)
 
-    def rewrite(self, dates: Collection[str], change: Callable[[DataFrame], DataFrame]) -> None:
+    def rewrite(
+        self,
+        dates: Collection[str],
+        change: Callable[[DataFrame], DataFrame],
+        rebalance: bool = True,
+    ) -> None:
         """Replace the rows of some dates by ``change(rows)``, which must stay in those dates.
 
         Rows that are appended meanwhile stay in the table. Followers get nothing of a rewrite.
+        A change that leaves each date's rows together needs no ``rebalance``.
         """
         if dates:
-            self.rewrite_files(self.require_followed(dates), dates, change, rebalance=True)
+            self.rewrite_files(self.require_followed(dates), dates, change, rebalance=rebalance)
 
     def require_followed(self, dates: Collection[str]) -> list[str]:
         """The data files of some dates, provided that every follower has read them."""

@@ -6,8 +6,10 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from kelvinlake.maintenance.cycle import bronze_maintenance_cycle
 from kelvinlake.maintenance.inventory import layer_file_inventory
 from kelvinlake.maintenance.repair import error_queue_replay
+from kelvinlake.schemas import BRONZE
 from kelvinlake.session import ROWS_PER_PARTITION, tuned_writes
 from kelvinlake.sources.bus import BusSource
 from kelvinlake.sources.registry import Registry
@@ -140,3 +142,16 @@ def test_series_are_sorted_in_as_many_tasks_as_their_rows_need(spark, fleet, con
     shuffle = r"hashpartitioning\(device_id.*, (\d+)\), REPARTITION_BY_NUM"
     tasks = [int(n) for n in re.findall(shuffle, plan_of(job(spark, fleet)))]
     assert tasks and min(tasks) >= 400 / 4
+
+
+BACKFILLING = [
+    bronze_maintenance_cycle,
+]
+
+
+@pytest.mark.parametrize("job", BACKFILLING)
+def test_loading_and_backfilling_shuffle_the_history_once(spark, fleet, writes, configure, job):
+    configure(ROWS_PER_PARTITION, 200)
+    job(spark, fleet)
+    load, merge, *_ = (write.plan for write in writes if write.table == "bronze")
+    assert carried(load) + carried(merge) == [{*BRONZE.names, "sent"}]
