@@ -86,7 +86,8 @@ def _one_per_key(rows: DataFrame) -> DataFrame:
 def bronze_backfill_merge(spark: SparkSession, folder: str) -> DataFrame:
     """The history merged with the retained messages, and on which side each reading was found."""
     workspace = ScratchWorkspace(spark)
-    workspace.bronze.append(bronze_history(spark, folder))
+    # The merge lays out every date anew, so the load need not.
+    workspace.bronze.append(bronze_history(spark, folder), rebalance=False)
     quarantine = workspace.table("keyless_readings", BRONZE)
     merge_replay(workspace.bronze, quarantine, decoded_messages(spark, folder), whole_table=True)
     return workspace.bronze.read().select(
