@@ -56,16 +56,17 @@ def retract(
     for layer in (bronze, silver):
         layer.require_followed(dates)
     quarantine.append(suspects.exceptAll(quarantine.read(dates)))
-    silver.rewrite(dates, lambda rows: part(rows, suspect=False))
+    silver.rewrite(dates, lambda rows: part(rows, suspect=False), rebalance=False)
     workspace.gold.rewrite(dates, lambda _: alarm_counts(silver.read(dates)))
-    bronze.rewrite(dates, lambda rows: part(rows, suspect=False))
+    bronze.rewrite(dates, lambda rows: part(rows, suspect=False), rebalance=False)
 
 
 def retract_faulty_readings(spark: SparkSession, folder: str) -> DataFrame:
     """Store the history's layers, retract faulty sensors' last 48 hours, and count what is left."""
     workspace = ScratchWorkspace(spark)
     workspace.bronze.append(bronze_history(spark, folder))
-    workspace.silver.append(enrich(workspace.bronze.read(), Registry.load(spark, folder).fleet()))
+    silver = enrich(workspace.bronze.read(), Registry.load(spark, folder).fleet())
+    workspace.silver.append(silver, rebalance=False)  # Bronze's files are by date already.
     workspace.gold.append(alarm_counts(workspace.silver.read()))
     retract(workspace, read_table(spark, folder, "inspections"))
 
