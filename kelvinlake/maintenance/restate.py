@@ -1,12 +1,14 @@
 """Restating silver with the location and limits that a device had at the time of each reading."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kelvinlake.maintenance.registry import as_changes
 from kelvinlake.operators.series import as_of_join
 from kelvinlake.operators.skew import lookup_join
-from kelvinlake.plans.silver import enrich, with_alerts
+from kelvinlake.plans.silver import with_alerts
 from kelvinlake.schemas import BOOLEAN, DOUBLE, LONG, READINGS, SILVER, TIMESTAMP, schema
 from kelvinlake.session import materialize
 from kelvinlake.sources.dataset import read_table
@@ -26,6 +28,7 @@ RESTATED_SILVER = schema(
 
 # Up to this many states, comparing a reading with all of its device's is cheaper than sorting it.
 _FEW_STATES = 32
+_IDS = ["st_id", "l_id"]
 
 
 def restate(readings: DataFrame, registry: Registry, changes: DataFrame) -> DataFrame:
@@ -33,16 +36,29 @@ def restate(readings: DataFrame, registry: Registry, changes: DataFrame) -> Data
 
     A reading is dropped if the device was then not in service, or of an unknown type or location.
     """
-    return _judged(readings, registry, changes, RESTATED_SILVER.names)
+    limited = _with_state(readings, registry, changes, [*_IDS, *LIMITS])
+    return with_alerts(limited).select(*RESTATED_SILVER.names)
+
 
+def enrich_as_of(
+    readings: DataFrame,
+    registry: Registry,
+    changes: DataFrame,
+    arrange: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> DataFrame:
+    """The same with all columns of silver. A reading without a time gets the starting state.
 
-def enrich_as_of(readings: DataFrame, registry: Registry, changes: DataFrame) -> DataFrame:
-    """The same with all columns of silver. A reading without a time gets the starting state."""
-    timeless = enrich(readings.where(F.isnull("event_time")), registry.fleet())
-    return _judged(readings, registry, changes, SILVER.names).unionByName(timeless)
+    States carry only ids, so the texts of a type or site are broadcast once and not with every
+    state of every device. ``arrange`` may shuffle the rows before they gain those texts.
+    """
+    timeless = readings.select(*READINGS.names).where(F.isnull("event_time"))
+    timeless = lookup_join(timeless, registry.fleet().select("device_id", *_IDS), ["device_id"])
+    placed = arrange(_with_state(readings, registry, changes, _IDS).unionByName(timeless))
+    sited = lookup_join(placed, registry.locations, ["l_id"])
+    return with_alerts(lookup_join(sited, registry.sensor_types, ["st_id"])).select(*SILVER.names)
 
 
-def _judged(
+def _with_state(
     readings: DataFrame, registry: Registry, changes: DataFrame, columns: list[str]
 ) -> DataFrame:
     timed = readings.select(*READINGS.names).dropna(subset=["device_id", "event_time"])
@@ -53,7 +69,7 @@ def _judged(
         their_readings = lookup_join(timed, restless, ["device_id"], "semi")
         their_states = states.join(restless, "device_id", "semi")
         judged = judged.unionByName(_by_sorting(their_readings, their_states))
-    return with_alerts(judged.where("monitored")).select(*columns)
+    return judged.where("monitored").select(*READINGS.names, *columns)
 
 
 def _by_lookup(readings: DataFrame, states: DataFrame) -> DataFrame:
@@ -82,7 +98,7 @@ def _by_sorting(readings: DataFrame, states: DataFrame) -> DataFrame:
 
 
 def _device_states(registry: Registry, changes: DataFrame, wanted: list[str]) -> DataFrame:
-    """Every state with its limits and the ``wanted`` data, so the readings need no further join."""
+    """Every state with the ``wanted`` data of its type and site."""
     sites = registry.locations.withColumn("site_known", F.lit(True))
     monitored = ~F.col("is_removal") & F.isnotnull("st_id") & F.isnotnull("site_known")
     known = registry.sensor_types.columns + registry.locations.columns
@@ -96,7 +112,7 @@ def _device_states(registry: Registry, changes: DataFrame, wanted: list[str]) ->
             "changed_at",
             "change_id",
             monitored.alias("monitored"),
-            *(name for name in known if name in (*wanted, *LIMITS)),
+            *(name for name in known if name in wanted),
         )
     )
 

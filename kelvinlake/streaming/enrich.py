@@ -56,7 +56,7 @@ def start_enrich_as_of(
     """
     by_date = workspace.silver.by_date
     return _start_silver(
-        workspace, readings, lambda new: by_date(enrich_as_of(new, registry, changes.read()))
+        workspace, readings, lambda new: enrich_as_of(new, registry, changes.read(), by_date)
     )
 
 

@@ -18,7 +18,7 @@ from kelvinlake.sources.registry import Registry
 from kelvinlake.storage.compaction import AutoCompaction
 from kelvinlake.streaming.alarms import stream_gold_alarm_report
 from kelvinlake.streaming.dedup import stream_dedup_ingest
-from kelvinlake.streaming.enrich import stream_silver_enrich
+from kelvinlake.streaming.enrich import stream_silver_enrich, stream_silver_live_registry
 from kelvinlake.streaming.flow import bus_to_dashboard, run_flow, teardown_workspace
 from kelvinlake.streaming.ingest import stream_bronze_ingest, stream_error_queue
 from kelvinlake.streaming.recovery import restart_after_stop
@@ -161,3 +161,11 @@ def test_loading_and_backfilling_shuffle_the_history_once(spark, fleet, writes,
     job(spark, fleet)
     load, merge, *_ = (write.plan for write in writes if write.table == "bronze")
     assert carried(load) + carried(merge) == [{*BRONZE.names, "sent"}]
+
+
+def test_a_live_registry_sends_no_texts_along_with_devices(spark, fleet, writes):
+    assert stream_silver_live_registry(spark, fleet, deliveries=1).count() == 400
+    (plan,) = (write.plan for write in writes if write.table == "silver")
+    sent = carried(plan, "BroadcastExchange") + carried(plan)
+    per_device = set().union(*(columns for columns in sent if "device_id" in columns))
+    assert "l_id" in per_device and not per_device & {"site_name", "manufacturer"}
