@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from kelvinlake.functions.clock import HOUR, period_number, shifted, utc_hour
 from kelvinlake.functions.statistics import middle, robust_sigma
+from kelvinlake.operators.skew import partitioned
 from kelvinlake.sources.dataset import read_table
 from kelvinlake.timeseries.points import hourly_values
 
@@ -20,6 +21,7 @@ def level_segments(
     min_shift: float = 2.0,
     sigmas: float = 3.0,
     outage_hours: int = 12,
+    n_rows: int | None = None,
 ) -> DataFrame:
     """One row per device and stretch of steady level, with the ``shift`` from the stretch before.
 
@@ -31,7 +33,10 @@ def level_segments(
 
     Over ``outage_hours`` without a value, as after a clock reset, always end a stretch. Nothing is
     compared across such a gap, so the stretch after it has no ``shift``.
+
+    The number of tasks follows ``n_rows``, which is counted unless the caller knows a bound.
     """
+    hourly = partitioned(hourly, ["device_id"], hourly.count() if n_rows is None else n_rows)
     smoothed = _smoothed(_without_rhythm(_with_spells(hourly, outage_hours)), incident_hours)
     needed = F.greatest(F.lit(min_shift), sigmas * F.col("noise"))
     proposed = _with_cuts(smoothed, lasting_hours, needed)
@@ -128,4 +133,5 @@ def _sorted_around(column: str, reach: int) -> Column:
 
 def temperature_change_points(spark: SparkSession, folder: str) -> DataFrame:
     """The history of every sensor as stretches of steady level."""
-    return level_segments(hourly_values(read_table(spark, folder, "readings")))
+    readings = read_table(spark, folder, "readings")
+    return level_segments(hourly_values(readings), n_rows=readings.count())
