@@ -54,7 +54,7 @@ def trailing_stats(
     """
     twice = F.posexplode(F.array(time, shifted(time, span))).alias("_copy", time)
     sliced = with_slices(rows.select(*keys, value, twice), keys, time, span)
-    sliced = highest_only(sliced, keys, value)
+    sliced = highest_only(sliced, keys, value, 2 * rows.count())
     is_copy = F.col("_copy") == 1
     originals, copies = (_Part.of(F.when(side, F.col(value))) for side in (~is_copy, is_copy))
     in_slice = Window.partitionBy(*keys, SLICE)
@@ -64,7 +64,7 @@ def trailing_stats(
         .where(~is_copy)
         .select("*", *originals.before(in_slice.orderBy(time)).store_as("head"))
         .join(_other_slices(sliced, keys, originals, copies, span), [*keys, SLICE], "left")
-        .select(*keys, time, value, *_pooled("head", "tail", "earlier", "later"))
+        .transform(_pooled, [*keys, time, value], ["head", "tail", "earlier", "later"])
     )
 
 
@@ -105,15 +105,22 @@ def _pool_before(slices: DataFrame, source: str, target: str, order: WindowSpec)
     return anchored.select(*slices.columns, *pooled.store_as(target))
 
 
-def _pooled(*names: str) -> list[Column]:
+def _pooled(rows: DataFrame, kept: Sequence[str], names: Sequence[str]) -> DataFrame:
+    """The ``kept`` columns and the statistics of the named parts taken together.
+
+    They come out of a one-row generator because the optimizer would otherwise copy the formulas
+    into every later filter, which works them out anew at each mention.
+    """
     parts = [_Part.stored_as(name) for name in names]
 
     def total(term: Callable[[_Part], Column]) -> Column:
         return sum(F.coalesce(term(part), F.lit(0)) for part in parts)
 
-    n = total(lambda part: part.n)
-    mean = F.try_divide(total(lambda part: part.n * part.mean), n)
+    n, mean = F.col("_n"), F.col("_mean")
+    rows = rows.withColumn("_n", total(lambda part: part.n))
+    rows = rows.withColumn("_mean", F.try_divide(total(lambda part: part.n * part.mean), n))
     squares = total(lambda part: part.n * (part.variance + (part.mean - mean) ** 2))
     low, high = F.least(*(part.low for part in parts)), F.greatest(*(part.high for part in parts))
     sigma = F.when(low < high, F.sqrt(F.try_divide(squares, n - 1))).when(n > 1, 0.0)
-    return [n.alias("n_before"), mean.alias("mean_before"), sigma.alias("sigma_before")]
+    stats = F.struct(n.alias("n_before"), mean.alias("mean_before"), sigma.alias("sigma_before"))
+    return rows.select(*kept, stats.alias("_stats")).select(*kept, F.inline(F.array("_stats")))

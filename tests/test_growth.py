@@ -23,6 +23,7 @@ from kelvinlake.streaming.flow import bus_to_dashboard, run_flow, teardown_works
 from kelvinlake.streaming.ingest import stream_bronze_ingest, stream_error_queue
 from kelvinlake.streaming.recovery import restart_after_stop
 from kelvinlake.timeseries.defects import stuck_sensor_runs
+from kelvinlake.timeseries.outliers import rolling_outliers
 from kelvinlake.timeseries.shifts import temperature_change_points
 from tests.support import at, body, message, plan_of, write_tables
 
@@ -140,6 +141,7 @@ def test_readings_are_never_shuffled_with_the_texts_of_silver(spark, fleet, writ
 ORDERING = [
     stuck_sensor_runs,
     temperature_change_points,
+    rolling_outliers,
 ]
 
 
@@ -171,3 +173,9 @@ def test_a_live_registry_sends_no_texts_along_with_devices(spark, fleet, writes)
     sent = carried(plan, "BroadcastExchange") + carried(plan)
     per_device = set().union(*(columns for columns in sent if "device_id" in columns))
     assert "l_id" in per_device and not per_device & {"site_name", "manufacturer"}
+
+
+def test_filters_on_a_baseline_do_not_work_it_out_again(spark, fleet):
+    conditions = re.findall(r"Condition : (.*)", plan_of(rolling_outliers(spark, fleet)))
+    assert any("sigma_before" in condition for condition in conditions)
+    assert not any("SQRT" in condition for condition in conditions)
