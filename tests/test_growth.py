@@ -24,6 +24,7 @@ from kelvinlake.streaming.ingest import stream_bronze_ingest, stream_error_queue
 from kelvinlake.streaming.recovery import restart_after_stop
 from kelvinlake.timeseries.defects import stuck_sensor_runs
 from kelvinlake.timeseries.outliers import rolling_outliers
+from kelvinlake.timeseries.sampling import resample_regular_grid
 from kelvinlake.timeseries.shifts import temperature_change_points
 from tests.support import at, body, message, plan_of, write_tables
 
@@ -142,6 +143,7 @@ ORDERING = [
     stuck_sensor_runs,
     temperature_change_points,
     rolling_outliers,
+    resample_regular_grid,
 ]
 
 
