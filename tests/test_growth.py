@@ -22,7 +22,7 @@ from kelvinlake.streaming.enrich import stream_silver_enrich, stream_silver_live
 from kelvinlake.streaming.flow import bus_to_dashboard, run_flow, teardown_workspace
 from kelvinlake.streaming.ingest import stream_bronze_ingest, stream_error_queue
 from kelvinlake.streaming.recovery import restart_after_stop
-from kelvinlake.timeseries.defects import stuck_sensor_runs
+from kelvinlake.timeseries.defects import stuck_sensor_runs, temperature_jumps
 from kelvinlake.timeseries.outliers import rolling_outliers
 from kelvinlake.timeseries.sampling import resample_regular_grid
 from kelvinlake.timeseries.shifts import temperature_change_points
@@ -144,6 +144,7 @@ ORDERING = [
     temperature_change_points,
     rolling_outliers,
     resample_regular_grid,
+    temperature_jumps,
 ]
 
 
