@@ -4,9 +4,10 @@ import math
 from collections.abc import Collection
 from contextlib import suppress
 from dataclasses import dataclass
-from itertools import accumulate
+from heapq import heapreplace
+from itertools import batched
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kelvinlake.storage.staging import ConcurrentWriteError
@@ -14,6 +15,9 @@ from kelvinlake.storage.table import Table
 
 TARGET_FILE_BYTES = 128 * 1024**2
 
+# Each target file has a scan of its own, so this bounds the size of a write's plan.
+_FILES_PER_WRITE = 256
+
 
 class RowsDifferError(RuntimeError):
     """What was written does not hold the rows that it should."""
@@ -64,25 +68,26 @@ def _smaller_than(limit: float, table: Table, date: str) -> dict[str, int]:
 
 
 def _merge(table: Table, files: dict[str, dict[str, int]], target_bytes: int) -> list[str]:
-    """Each target file gets a task, and they take over once they prove to hold the same rows."""
+    """Each target file gets a task, and they take over once they prove to hold the same rows.
+
+    A task reads whole files, as shuffled rows take several times the bytes that they do in Parquet.
+    """
     unread = table.followers.unread(path for own in files.values() for path in own)
-    paths, wanted = [], {}
+    wanted = []
     for date, sizes in files.items():
-        ready = sorted(sizes.keys() - unread)
-        if (needed := math.ceil(sum(map(sizes.get, ready)) / target_bytes)) < len(ready):
-            paths, wanted[date] = paths + ready, needed
-    first_task = dict(zip(wanted, accumulate(wanted.values(), initial=0)))
-
-    def of_date(values: dict[str, int]) -> Column:
-        lookup = F.map_from_arrays(F.lit(list(values)), F.lit(list(values.values())))
-        return lookup[table.partition()]
-
-    def pack(rows: DataFrame) -> DataFrame:
-        # Dealing rows by their place in the old files also spreads identical ones.
-        place = F.hash("_metadata.file_name", "_metadata.row_index")
-        task = of_date(first_task) + F.pmod(place, of_date(wanted))
-        return rows.withColumn("_task", task).repartitionById(sum(wanted.values()), "_task")
-
-    if wanted:
-        table.rewrite_files(paths, wanted, pack, check=require_same_rows)
-    return list(wanted)
+        ready = {path: sizes[path] for path in sorted(sizes.keys() - unread)}
+        wanted += [(date, paths) for paths in _even_groups(ready, target_bytes) if len(paths) > 1]
+    for some in batched(wanted, _FILES_PER_WRITE):
+        dates, groups = zip(*some, strict=True)
+        table.concatenate(groups, dates, check=require_same_rows)
+    return list(dict(wanted))
+
+
+def _even_groups(sizes: dict[str, int], target_bytes: int) -> list[list[str]]:
+    """As many groups as the bytes need. The largest file that is left joins the smallest group."""
+    groups = [(0, []) for _ in range(math.ceil(sum(sizes.values()) / target_bytes))]
+    for path in sorted(sizes, key=sizes.get, reverse=True):
+        n_bytes, paths = groups[0]
+        paths.append(path)
+        heapreplace(groups, (n_bytes + sizes[path], paths))
+    return [paths for _, paths in groups]

@@ -10,7 +10,7 @@ from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import timedelta
 from functools import reduce
-from itertools import starmap
+from itertools import chain, starmap
 from operator import or_
 from typing import NamedTuple
 
@@ -205,6 +205,18 @@ class Table:
                 check(stored, self._scan([staged]))
             self._publish(staged, paths, seen_by)
 
+    def concatenate(
+        self,
+        groups: Sequence[Sequence[str]],
+        dates: Collection[str],
+        check: Callable[[DataFrame, DataFrame], None] | None = None,
+    ) -> None:
+        """Make one file of each group of a date's files, with no shuffle; see ``rewrite_files``."""
+        tasks = (self._scan(group).coalesce(1) for group in groups)
+        # Without the empty scan, Spark would run a union of single partitions as a single task.
+        joined = reduce(DataFrame.union, tasks, self._scan([]))
+        self.rewrite_files(list(chain(*groups)), dates, lambda _: joined, check)
+
     @contextmanager
     def replacing(self, rows: DataFrame) -> Iterator[DataFrame]:
         """Write ``rows`` aside and yield them; they replace the table if the block succeeds.

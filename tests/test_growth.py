@@ -11,11 +11,11 @@ from kelvinlake.maintenance.cycle import bronze_maintenance_cycle
 from kelvinlake.maintenance.inventory import layer_file_inventory
 from kelvinlake.maintenance.repair import error_queue_replay
 from kelvinlake.maintenance.retraction import retract_faulty_readings
-from kelvinlake.schemas import BRONZE
-from kelvinlake.session import ROWS_PER_PARTITION, tuned_writes
+from kelvinlake.schemas import BRONZE, READINGS
+from kelvinlake.session import BROADCAST_BYTES, ROWS_PER_PARTITION, SHUFFLE_PARTITIONS, tuned_writes
 from kelvinlake.sources.bus import BusSource
 from kelvinlake.sources.registry import Registry
-from kelvinlake.storage.compaction import AutoCompaction
+from kelvinlake.storage.compaction import AutoCompaction, compact
 from kelvinlake.streaming.alarms import stream_gold_alarm_report
 from kelvinlake.streaming.dedup import stream_dedup_ingest
 from kelvinlake.streaming.enrich import stream_silver_enrich, stream_silver_live_registry
@@ -26,7 +26,7 @@ from kelvinlake.timeseries.defects import stuck_sensor_runs, temperature_jumps
 from kelvinlake.timeseries.outliers import rolling_outliers
 from kelvinlake.timeseries.sampling import resample_regular_grid
 from kelvinlake.timeseries.shifts import temperature_change_points
-from tests.support import at, body, message, plan_of, write_tables
+from tests.support import at, body, frame, message, plan_of, tuples, write_tables
 
 OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
 
@@ -139,6 +139,27 @@ def test_readings_are_never_shuffled_with_the_texts_of_silver(spark, fleet, writ
         assert not any({"temperature", "site_name"} <= columns for columns in carried(plan))
 
 
+def test_merging_the_small_files_of_silver_shuffles_nothing(spark, fleet, writes, configure):
+    configure(BROADCAST_BYTES, 0)
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    configure(SHUFFLE_PARTITIONS, 20)
+    assert stream_gold_alarm_report(spark, fleet).count() == 400
+    _, merged = (write.plan for write in writes if write.table == "silver")
+    assert carried(merged) == []
+
+
+def test_files_are_merged_over_several_writes_if_one_would_have_too_many(
+    spark, workspace, writes, monkeypatch
+):
+    monkeypatch.setattr("kelvinlake.storage.compaction._FILES_PER_WRITE", 2)
+    table = workspace.table("days", READINGS, "event_time")
+    rows = [(at(hour, days=day), 1, 25.0) for day in range(3) for hour in range(2)]
+    table.append(frame(spark, READINGS, rows), rows_per_file=1)
+    assert compact(table) == table.dates()
+    assert (len(writes), table.data_files().count(), tuples(table.read())) == (3, 3, rows)
+
+
 ORDERING = [
     stuck_sensor_runs,
     temperature_change_points,
