@@ -1,5 +1,6 @@
 """Finding the groups that are too large for one task, and joining despite them."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -13,6 +14,8 @@ _UNCOUNTED_SALTS = 16
 # Partitions that one partition of a small source is spread over at most.
 _MAX_SPREAD = 8
 _FIELD_BYTES = 8
+# With this many, a bucket holds too many rows for a task only if one key floods it.
+_BUCKETS_PER_TASK = 16
 
 
 def crowded_groups(rows: DataFrame, keys: Sequence[str], *measures: Column) -> DataFrame | None:
@@ -43,6 +46,29 @@ def partitioned(rows: DataFrame, keys: Sequence[str], n_rows: int) -> DataFrame:
     return rows.repartition(partitions, *keys) if partitions else rows.repartition(*keys)
 
 
+def without_copies(rows: DataFrame, keys: Sequence[str], dealt_by: Sequence[str]) -> DataFrame:
+    """One row for each value of ``keys``, such that more rows give more tasks, not larger.
+
+    ``dropDuplicates`` alone holds a whole input partition in memory ahead of its shuffle, which
+    pays only where copies are many. So only rows that would swamp a task are left to it. The others
+    are first shuffled by ``dealt_by``, some of the keys. Costs two passes over ``rows``.
+    """
+    keys, n_rows = list(keys), rows.count()
+    if not partitions_for(rows.sparkSession, n_rows):
+        return rows.dropDuplicates(keys)
+    buckets = _BUCKETS_PER_TASK * math.ceil(n_rows / rows_per_task(rows.sparkSession))
+    bucketed = rows.withColumn("_bucket", F.pmod(F.xxhash64(*dealt_by), buckets))
+    crowded = crowded_groups(bucketed, ["_bucket"])
+    if crowded is None:
+        return partitioned(rows, dealt_by, n_rows).dropDuplicates(keys)
+    calm, flooded = (
+        bucketed.join(F.broadcast(crowded), "_bucket", how).drop("_bucket")
+        for how in ("anti", "semi")
+    )
+    calm = partitioned(calm, dealt_by, n_rows)
+    return calm.dropDuplicates(keys).unionByName(flooded.dropDuplicates(keys))
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether a table of flat columns is small enough, by its uncompressed size. Runs one job."""
     row_bytes = F.lit(_FIELD_BYTES * (len(rows.columns) + 1))

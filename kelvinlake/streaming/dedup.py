@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from kelvinlake.operators.skew import distinct_matches
+from kelvinlake.operators.skew import distinct_matches, without_copies
 from kelvinlake.plans.bronze import FROM_BUS, as_bronze, decode_to_split, with_wire_device_id
 from kelvinlake.schemas import READINGS
 from kelvinlake.sources.bus import BusSource
@@ -35,7 +35,7 @@ def start_dedup_ingest(workspace: Workspace, source: BusSource) -> StreamingQuer
 def _unseen(readings: DataFrame, bronze: Table) -> DataFrame:
     """One of each reading that bronze lacks. Bronze is not shuffled if the batch is small."""
     keys = READINGS.names
-    distinct = readings.dropDuplicates(keys)
+    distinct = without_copies(readings, keys, ["device_id", "event_time"])
     if not bronze.exists():
         return distinct
     stored = bronze.read_around(readings, "event_time").select(*keys)
