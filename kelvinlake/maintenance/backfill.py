bronze_backfill_merge: take stock of the stored rows in one scan

Symptom: A backfill scanned the stored history six times when one device was busy, and four times otherwise.
Evidence: On 8.7 million readings the job read 77,397,672 rows in 11 Parquet scans and 44 stages; keyless rows, busy devices, the row count and the busy devices' rows each had a scan of their own.
Fix: One scan now yields the keyless rows and a count per minute, which sizes the shuffle; devices are counted and merged apart only where a minute is crowded, since only there can one key swamp a task.
Effect: at 1 GB of input CPU 1380 -> 1608 s, shuffle 4.40 -> 4.12 GB, spill 0.00 -> 0.00 GB, read 6.87 -> 4.77 GB, longest task 17 -> 27 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 5564 -> 5864 s, shuffle 26.83 -> 24.99 GB, spill 7.18 -> 8.60 GB, read 42.33 -> 29.31 GB, longest task 25 -> 33 s, peak JVM execution memory of a task 1007 -> 973 MB; with hot keys, at 1 GB of input CPU 1211 -> 1274 s, shuffle 4.81 -> 4.10 GB, spill 0.00 -> 0.00 GB, read 6.82 -> 4.74 GB, longest task 15 -> 17 s, peak JVM execution memory of a task 403 -> 268 MB.

@@ -1,8 +1,9 @@
 """Merging a replay of the bus into bronze, leaving one reading per device and time."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kelvinlake.functions.clock import MINUTE, period_start, shifted
 from kelvinlake.operators.skew import crowded_groups, distinct_matches, lookup_join
 from kelvinlake.plans.bronze import (
     BUS_POSITION,
@@ -15,7 +16,7 @@ from kelvinlake.plans.bronze import (
     decoded_messages,
 )
 from kelvinlake.schemas import BRONZE, READINGS
-from kelvinlake.session import materialize, partitions_for
+from kelvinlake.session import materialize, partitions_for, rows_per_task
 from kelvinlake.storage.merge import latest_rows
 from kelvinlake.storage.table import Table
 from kelvinlake.storage.workspace import ScratchWorkspace
@@ -42,29 +43,49 @@ def merge_replay(
     known = materialize(distinct_matches(stored_keys, last_sent.select(_KEY)))
 
     def merged(stored: DataFrame) -> DataFrame:
-        keyless = stored.unionByName(as_bronze(replay, FROM_BUS)).where(~keyed)
-        quarantine.append(keyless.exceptAll(quarantine.read()))
         updates = materialize(last_sent.join(known, _KEY, "semi")).withColumn("sent", F.lit(True))
-        rows = stored.where(keyed).unionByName(updates, allowMissingColumns=True)
-        return _merged_by_date(rows, bronze)
+        rows = stored.unionByName(updates, allowMissingColumns=True)
+        keyless, minutes = _take_stock(rows, keyed)
+        keyless = keyless.unionByName(as_bronze(replay, FROM_BUS).where(~keyed))
+        quarantine.append(keyless.exceptAll(quarantine.read()))
+        return _merged_by_date(rows.where(keyed), minutes, bronze)
 
     dates = {*bronze.dates_of(replay), *(bronze.dates() if whole_table else [])}
     bronze.rewrite(dates, merged, rebalance=False)
     bronze.append(last_sent.join(known, _KEY, "anti"))
 
 
-def _merged_by_date(rows: DataFrame, bronze: Table) -> DataFrame:
+def _take_stock(rows: DataFrame, keyed: Column) -> tuple[DataFrame, DataFrame]:
+    """From one scan: the rows that lack a key, and the ``count`` of the others per ``minute``."""
+    minute = F.when(keyed, period_start("event_time", MINUTE)).alias("minute")
+    if_keyless = (F.when(~keyed, F.col(name)).alias(name) for name in BRONZE.names)
+    counts = materialize(rows.groupBy(minute, *if_keyless).count())
+    each_copy = F.explode(F.sequence(F.lit(1), "count"))
+    keyless = counts.where(F.isnull("minute")).withColumn("copy", each_copy).select(BRONZE.names)
+    return keyless, counts.where(F.isnotnull("minute")).select("minute", "count")
+
+
+def _merged_by_date(rows: DataFrame, minutes: DataFrame, bronze: Table) -> DataFrame:
     """One shuffle into ranges of time brings both a key's rows and a date's together.
 
-    Only a crowded device can have enough copies of a key to swamp a task, so only its rows are
-    aggregated before they are shuffled.
+    A key with enough copies to swamp a task crowds both its minute and its device. So devices are
+    counted only from the first to the last crowded one of ``minutes``, and only the rows of those
+    that are crowded there are aggregated before they are shuffled.
     """
+    crowded_minute = F.when(F.col("count") > rows_per_task(bronze.spark), F.col("minute"))
+    n_rows, *ends = minutes.agg(
+        F.zeroifnull(F.sum("count")),
+        F.unix_micros(F.min(crowded_minute)),
+        F.unix_micros(shifted(F.max(crowded_minute), MINUTE)),
+    ).first()
+    since, until = (F.timestamp_micros(F.lit(end)) for end in ends)
 
     def in_ranges(ordinary: DataFrame) -> DataFrame:
-        partitions = partitions_for(bronze.spark, ordinary.count()) or 1
+        partitions = partitions_for(bronze.spark, n_rows) or 1
         return _one_per_key(ordinary.repartitionByRange(partitions, "event_time", "device_id"))
 
-    crowded = crowded_groups(rows, ["device_id"])
+    # Without a crowded minute both ends are null, and nothing is read for this count.
+    crowded = crowded_groups(rows.where(F.col("event_time").between(since, until)), ["device_id"])
     if crowded is None:
         return in_ranges(rows)
     busy, others = (lookup_join(rows, crowded, ["device_id"], how) for how in ("semi", "anti"))

@@ -12,7 +12,13 @@ from kelvinlake.maintenance.inventory import layer_file_inventory
 from kelvinlake.maintenance.repair import error_queue_replay
 from kelvinlake.maintenance.retraction import retract_faulty_readings
 from kelvinlake.schemas import BRONZE, READINGS
-from kelvinlake.session import BROADCAST_BYTES, ROWS_PER_PARTITION, SHUFFLE_PARTITIONS, tuned_writes
+from kelvinlake.session import (
+    BROADCAST_BYTES,
+    ROWS_PER_PARTITION,
+    ROWS_PER_TASK,
+    SHUFFLE_PARTITIONS,
+    tuned_writes,
+)
 from kelvinlake.sources.bus import BusSource
 from kelvinlake.sources.registry import Registry
 from kelvinlake.storage.compaction import AutoCompaction, compact
@@ -191,6 +197,18 @@ def test_loading_and_backfilling_shuffle_the_history_once(spark, fleet, writes,
     assert carried(load) + carried(merge) == [{*BRONZE.names, "sent"}]
 
 
+@pytest.mark.parametrize(("seconds_apart", "thinned_out"), [(0, True), (60, False)])
+def test_a_backfill_thins_out_a_busy_device_only_if_it_floods_a_minute(
+    spark, tmp_path, writes, configure, seconds_apart, thinned_out
+):
+    configure(ROWS_PER_TASK, 40)
+    readings = [(at(seconds=59.5 + n * seconds_apart), 1, 25.0) for n in range(41)]
+    merged = bronze_backfill_merge(spark, write_tables(tmp_path, readings=readings))
+    assert tuples(merged, *READINGS.names) == sorted(set(readings))
+    _, merge, *_ = (write.plan for write in writes if write.table == "bronze")
+    assert ("hashpartitioning(device_id" in merge) == thinned_out
+
+
 def test_a_live_registry_sends_no_texts_along_with_devices(spark, fleet, writes):
     assert stream_silver_live_registry(spark, fleet, deliveries=1).count() == 400
     (plan,) = (write.plan for write in writes if write.table == "silver")

@@ -27,8 +27,10 @@ from kelvinlake.maintenance.rollup import roll_up
 from kelvinlake.plans.bronze import FROM_HISTORY, as_bronze, decode, rejected
 from kelvinlake.quality.validation import validate
 from kelvinlake.schemas import DEVICE_CHANGES, INSPECTIONS, READINGS, SILVER
+from kelvinlake.session import ROWS_PER_PARTITION, ROWS_PER_TASK
 from kelvinlake.storage.compaction import RowsDifferError, compact, require_same_rows
 from kelvinlake.storage.files import Files
+from kelvinlake.storage.table import Table
 from tests.support import (
     NAN,
     at,
@@ -69,6 +71,20 @@ def broken_off(monkeypatch):
     return run
 
 
+@pytest.fixture
+def rows_read(spark, monkeypatch):
+    """An accumulator of the rows that the library reads from its tables."""
+    total, scan = spark.sparkContext.accumulator(0), Table._scan
+
+    def count() -> bool:
+        total.add(1)
+        return True
+
+    counted = F.udf(count, "boolean").asNondeterministic()
+    monkeypatch.setattr(Table, "_scan", lambda table, paths: scan(table, paths).where(counted()))
+    return total
+
+
 def test_existing_dimension_tables_are_left_untouched(workspace, registry):
     set_up_dimensions(workspace, registry)
     before = tuples(stored_fleet(workspace))
@@ -168,6 +184,35 @@ def test_a_merge_that_is_broken_off_or_repeated_doubles_nothing(spark, workspace
         assert tuples(quarantine.read(), "temperature") == [(3.0,), (3.0,), (7.0,)]
 
 
+def test_a_merge_reads_a_busy_device_only_to_count_sample_and_rewrite(
+    spark, workspace, configure, rows_read
+):
+    configure(ROWS_PER_TASK, 100)
+    configure(ROWS_PER_PARTITION, 100)
+    history = [(at(0, minute), 1, 9.0) for minute in range(300)]
+    store(workspace, *history)
+    # The message is made up for the test.
+    replay = decode(messages(spark, body(at(30), 1, 5.0)))
+    quarantine = workspace.table("keyless", workspace.bronze.schema)
+    merge_replay(workspace.bronze, quarantine, replay, whole_table=True)
+    assert len(history) <= rows_read.value <= 3 * len(history)
+    assert bronze_rows(workspace) == [*history, (at(30), 1, 5.0)]
+
+
+def test_a_merge_sets_aside_every_copy_of_a_row_without_key(spark, workspace, either_way):
+    keyless = [(at(1), None, 1.0)] * 50 + [(None, 1, 2.0)] * 2 + [(None, None, None)]
+    store(workspace, *keyless, *((at(1), 1, float(n)) for n in range(50)), (at(1), 2, 3.0))
+    # The messages are made up for the test.
+    replay = decode(messages(spark, body(None, 2, 4.0), body(at(1), 2, 0.5)))
+    quarantine = workspace.table("keyless", workspace.bronze.schema)
+    merge_replay(workspace.bronze, quarantine, replay.union(replay), whole_table=True)
+    assert bronze_rows(workspace) == [(at(1), 1, 49.0), (at(1), 2, 0.5)]
+    assert tuples(quarantine.read(), "origin", *READINGS.names, "sequence_number") == [
+        *[("bus", None, 2, 4.0, 0)] * 2,
+        *(("history", *row, None) for row in keyless),
+    ]
+
+
 def test_a_repair_that_is_broken_off_is_completed_by_the_next(spark, workspace, broken_off):
     errors = rejected(decode(messages(spark, body(at(1), 1, " 4,5"), body(at(2), 1, "ERROR"))))
     workspace.error_queue.append(errors.union(errors))
