@@ -1,6 +1,6 @@
 """Routine upkeep of one bronze table, checked by every kind of reader after each stage."""
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +14,7 @@ from kelvinlake.plans.bronze import bronze_history, decoded_messages
 from kelvinlake.schemas import BRONZE
 from kelvinlake.session import materialize
 from kelvinlake.storage.compaction import compact
+from kelvinlake.storage.table import UNDATED, Table
 from kelvinlake.storage.workspace import ScratchWorkspace, Workspace
 from kelvinlake.streaming.control import finish
 
@@ -62,6 +63,16 @@ def _summary(reader: str, by_device: DataFrame) -> DataFrame:
     )
 
 
+def _newest_time(bronze: Table) -> datetime | None:
+    """The greatest event time of a dated table. Only the last date that still has rows is read."""
+    # A year beyond 9999 is written with a plus sign, which would sort before the digits.
+    dates = sorted(set(bronze.dates()) - {UNDATED}, key=lambda date: (date.startswith("+"), date))
+    for date in reversed(dates):
+        if newest := latest_time(bronze.read([date]), "event_time"):
+            return newest
+    return None
+
+
 def bronze_maintenance_cycle(
     spark: SparkSession, folder: str, retention: timedelta = timedelta(hours=72)
 ) -> DataFrame:
@@ -79,7 +90,7 @@ def bronze_maintenance_cycle(
     report("load")
     merge_replay(bronze, quarantine, decoded_messages(spark, folder), whole_table=True)
     report("backfill")
-    purge(bronze, (latest_time(bronze.read(), "event_time") or EPOCH) - retention)
+    purge(bronze, (_newest_time(bronze) or EPOCH) - retention)
     report("purge")
     compact(bronze)
     report("compact")

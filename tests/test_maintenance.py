@@ -8,9 +8,11 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
+from kelvinlake.functions.clock import latest_time
 from kelvinlake.maintenance.backfill import merge_replay
 from kelvinlake.maintenance.catch_up import catch_up
 from kelvinlake.maintenance.compaction import compact_bronze_table
+from kelvinlake.maintenance.cycle import bronze_maintenance_cycle
 from kelvinlake.maintenance.dimensions import set_up_dimensions, stored_fleet
 from kelvinlake.maintenance.inventory import (
     describe_silver_table,
@@ -213,6 +215,24 @@ def test_a_merge_sets_aside_every_copy_of_a_row_without_key(spark, workspace, ei
     ]
 
 
+def test_upkeep_finds_its_cutoff_in_the_last_date_that_has_rows(spark, tmp_path, monkeypatch):
+    searched = []
+
+    def search(rows, column):
+        searched.extend(tuples(rows, *READINGS.names))
+        return latest_time(rows, column)
+
+    monkeypatch.setattr("kelvinlake.maintenance.cycle.latest_time", search)
+    newest = (at(1, days=3), 2, 3.0)
+    # The backfill sets these aside, which leaves their folders empty.
+    keyless = [(at(days=9), None, 4.0), (None, 1, 5.0)]
+    readings = [(at(0, 59), 1, 9.0), (at(1), 1, 1.0), newest, newest, *keyless]
+    report = bronze_maintenance_cycle(spark, write_tables(tmp_path, readings=readings))
+    purged = report.where("stage = 'purge'").drop("stage", "reader")
+    assert tuples(purged) == [(2, 2, at(1), at(1, days=3), 2.0)] * 3
+    assert searched == [newest]
+
+
 def test_a_repair_that_is_broken_off_is_completed_by_the_next(spark, workspace, broken_off):
     errors = rejected(decode(messages(spark, body(at(1), 1, " 4,5"), body(at(2), 1, "ERROR"))))
     workspace.error_queue.append(errors.union(errors))
