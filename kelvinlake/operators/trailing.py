@@ -6,6 +6,9 @@ block plus the tail of the block before. With a copy of every row moved one bloc
 running aggregates forwards over the originals and tails are running aggregates backwards over the
 copies. Parts are only ever pooled, never subtracted, so an extreme value leaves no rounding error
 behind once it has left the stretch.
+
+A task that feeds a large shuffle holds all that it sends, so most copies are made after the
+shuffle: where a key's blocks are small, a bundle of consecutive ones travels as one slice.
 """
 
 from collections.abc import Callable, Sequence
@@ -15,8 +18,15 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from kelvinlake.functions.clock import floor_to, micros, shifted
+from kelvinlake.functions.clock import floor_to, micros, period_start, shifted
 from kelvinlake.operators.series import CUT, SLICE, highest_only, with_slices
+from kelvinlake.operators.skew import lookup_join
+from kelvinlake.session import materialize, rows_per_task
+
+# Only the copies of a bundle's last block have to be shuffled.
+_BLOCKS_PER_BUNDLE = 16
+# A bundle stays together only if this many like it fit a task, which keeps the tasks even.
+_BUNDLES_PER_TASK = 32
 
 
 class _Part(NamedTuple):
@@ -52,15 +62,14 @@ def trailing_stats(
     These describe the key's such values from ``span`` earlier, included, up to that time,
     excluded. The sample deviation is exactly 0 if they are all equal, and null for fewer than two.
     """
-    twice = F.posexplode(F.array(time, shifted(time, span))).alias("_copy", time)
-    sliced = with_slices(rows.select(*keys, value, twice), keys, time, span)
-    sliced = highest_only(sliced, keys, value, 2 * rows.count())
-    is_copy = F.col("_copy") == 1
+    sliced = _in_slices(rows, keys, time, value, span)
+    is_copy = F.col("_copy")
     originals, copies = (_Part.of(F.when(side, F.col(value))) for side in (~is_copy, is_copy))
-    in_slice = Window.partitionBy(*keys, SLICE)
+    in_slice = Window.partitionBy(*keys, SLICE, period_start(time, span))
     backwards = in_slice.orderBy(F.desc(time), F.desc("_copy"))
     return (
-        sliced.select("*", *copies.before(backwards).store_as("tail"))
+        _with_all_copies(sliced, time, span)
+        .select("*", *copies.before(backwards).store_as("tail"))
         .where(~is_copy)
         .select("*", *originals.before(in_slice.orderBy(time)).store_as("head"))
         .join(_other_slices(sliced, keys, originals, copies, span), [*keys, SLICE], "left")
@@ -68,6 +77,44 @@ def trailing_stats(
     )
 
 
+def _in_slices(
+    rows: DataFrame, keys: Sequence[str], time: str, value: str, span: timedelta
+) -> DataFrame:
+    """The highest values by slice, and each ``_copy`` that is not in the slice of its original.
+
+    The number of tasks allows for the other copies too.
+    """
+    twice = F.posexplode(F.array(time, shifted(time, span))).alias("_copy", "_place")
+    doubled = rows.select(*keys, time, value, twice).withColumn("_bundle", _bundle("_place", span))
+    sizes = materialize(doubled.groupBy(*keys, "_bundle").agg(F.count("*").alias("_size")))
+    n_rows = sizes.agg(F.zeroifnull(F.sum("_size"))).first()[0]
+    large = sizes.where(F.col("_size") * _BUNDLES_PER_TASK > rows_per_task(rows.sparkSession))
+    is_small, bundle = F.isnull("_size"), F.col("_bundle")
+    made_later = is_small & (F.col("_copy") == 1) & (bundle == _bundle(time, span))
+    place = F.when(is_small, bundle).otherwise(F.col("_place")).alias("_place")
+    sent = lookup_join(doubled, large, [*keys, "_bundle"], "left").where(~made_later)
+    sliced = with_slices(sent.select(*keys, time, value, place), keys, "_place", span)
+    # A copy travels without a mark: it still has its original's time, which is before its slice.
+    is_copy = F.coalesce(F.unix_micros(time) < F.col(SLICE), F.lit(False))
+    return highest_only(sliced.drop("_place"), keys, value, n_rows).withColumn("_copy", is_copy)
+
+
+def _with_all_copies(sliced: DataFrame, time: str, span: timedelta) -> DataFrame:
+    """Make the copies that stay within a small bundle, and move every copy one block ahead.
+
+    The first slice of a large bundle gets such copies too, but has no original in their block.
+    """
+    is_copy, later = F.col("_copy"), shifted(time, span)
+    stays = F.unix_micros(_bundle(later, span)).eqNullSafe(F.col(SLICE))
+    sides = F.when(stays & ~is_copy, F.lit([False, True])).otherwise(F.array(is_copy))
+    doubled = sliced.withColumn("_copy", F.explode(sides))
+    return doubled.withColumn(time, F.when(is_copy, later).otherwise(F.col(time)))
+
+
+def _bundle(time: Column | str, span: timedelta) -> Column:
+    return period_start(time, _BLOCKS_PER_BUNDLE * span)
+
+
 def _other_slices(
     sliced: DataFrame, keys: Sequence[str], originals: _Part, copies: _Part, span: timedelta
 ) -> DataFrame:

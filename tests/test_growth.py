@@ -11,6 +11,7 @@ from kelvinlake.maintenance.cycle import bronze_maintenance_cycle
 from kelvinlake.maintenance.inventory import layer_file_inventory
 from kelvinlake.maintenance.repair import error_queue_replay
 from kelvinlake.maintenance.retraction import retract_faulty_readings
+from kelvinlake.operators.skew import partitioned
 from kelvinlake.schemas import BRONZE, READINGS
 from kelvinlake.session import (
     BROADCAST_BYTES,
@@ -32,7 +33,7 @@ from kelvinlake.timeseries.defects import stuck_sensor_runs, temperature_jumps
 from kelvinlake.timeseries.outliers import rolling_outliers
 from kelvinlake.timeseries.sampling import resample_regular_grid
 from kelvinlake.timeseries.shifts import temperature_change_points
-from tests.support import at, body, frame, message, plan_of, tuples, write_tables
+from tests.support import INF, NAN, at, body, frame, message, plan_of, tuples, write_tables
 
 OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
 
@@ -221,3 +222,20 @@ def test_filters_on_a_baseline_do_not_work_it_out_again(spark, fleet):
     conditions = re.findall(r"Condition : (.*)", plan_of(rolling_outliers(spark, fleet)))
     assert any("sigma_before" in condition for condition in conditions)
     assert not any("SQRT" in condition for condition in conditions)
+
+
+def test_baselines_shuffle_most_readings_once(spark, tmp_path, monkeypatch):
+    shuffled = []
+
+    def count_and_shuffle(rows, *arguments):
+        shuffled.append(rows.count())
+        return partitioned(rows, *arguments)
+
+    monkeypatch.setattr("kelvinlake.operators.series.partitioned", count_and_shuffle)
+    steady = [(at(n / 2), 1, 20.0 + n % 2) for n in range(1000)]
+    spike = (at(48), 1, 90.0)
+    unusable = [(None, 1, 90.0), (at(47), None, 90.0), (at(47), 1, NAN), (at(47), 1, INF)]
+    folder = write_tables(tmp_path, readings=[*steady, spike, spike, *unusable])
+    found = rolling_outliers(spark, folder)
+    assert tuples(found, *READINGS.names, "n_baseline", "baseline_mean") == [(*spike, 12, 20.5)]
+    assert len(steady) < sum(shuffled) < 1.1 * len(steady)

@@ -19,7 +19,7 @@ from kelvinlake.operators.series import SLICE, as_of_join, runs, with_previous,
 from kelvinlake.operators.skew import crowded_groups, distinct_matches, fits_broadcast, lookup_join
 from kelvinlake.operators.throttle import throttle
 from kelvinlake.operators.trailing import trailing_stats
-from kelvinlake.session import BROADCAST_BYTES, SHUFFLE_PARTITIONS, rows_per_task
+from kelvinlake.session import BROADCAST_BYTES, ROWS_PER_TASK, SHUFFLE_PARTITIONS, rows_per_task
 from kelvinlake.streaming.control import finish
 from tests.support import at, frame, tuples
 
@@ -106,6 +106,28 @@ def test_trailing_statistics_include_the_start_and_exclude_the_present(series, r
     assert tuples(found, "key", "time", "n_before", "mean_before", "sigma_before") == expected
 
 
+@pytest.mark.parametrize("burst", [200, 3000])
+def test_trailing_statistics_carry_over_between_quiet_and_busy_days(spark, configure, burst):
+    configure(ROWS_PER_TASK, 2500)
+    random = Random(6)
+    quiet = [at(hour) for hour in range(0, 14 * 24, 3)]
+    busy = [at(50, seconds=n) for n in range(1, burst)]
+    values = {
+        key: {time: random.choice([1.0, 2.5, -4.0, None]) for time in sorted(times)}
+        for key, times in {1: quiet + busy, None: quiet}.items()
+    }
+    flat = [(key, *point) for key, points in values.items() for point in points.items()]
+    lower = [(key, time, value - 1) for key, time, value in flat[::9] if value]
+    expected = []
+    for key, now, value in flat:
+        since = now - 6 * HOUR
+        before = [old for time, old in values[key].items() if old and since <= time < now]
+        mean = statistics.fmean(before) if before else None
+        expected.append((key, now, value, len(before), pytest.approx(mean)))
+    found = trailing_stats(frame(spark, COLUMNS, flat + lower), ["key"], "time", "value", 6 * HOUR)
+    assert tuples(found, "key", "time", "value", "n_before", "mean_before") == expected
+
+
 def test_a_huge_value_leaves_no_trace_once_it_has_left_the_trailing_stretch(spark):
     points = [(1, at(n), 1e15 if n == 0 else 0.1) for n in range(9)]
     found = trailing_stats(frame(spark, COLUMNS, points), ["key"], "time", "value", 6 * HOUR)
